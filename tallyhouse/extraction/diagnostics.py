@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.extraction.pages import (
-    TABLE_LAYOUT,
-    computed_once,
-    has_heading,
-    has_table,
-    sales_pages,
-)
+from tallyhouse.extraction.pages import TABLE_LAYOUT, first_per_report, has_heading, has_table
 from tallyhouse.extraction.reports import page_outcomes
 from tallyhouse.extraction.text_layout import data_lines, is_data_line
 from tallyhouse.functions.text import repair_glyphs, split_off_figures, squeeze, text_lines
@@ -82,12 +76,14 @@ def glyph_damage(pages: DataFrame, report_format: ReportFormat = HOUSE_FORMAT) -
 
 def crosscheck_layouts(pages: DataFrame, report_format: ReportFormat = HOUSE_FORMAT) -> DataFrame:
     """For each table-layout report, how many rows its table and its text have in common."""
-    chosen = sales_pages(pages, report_format).where(F.col("layout") == TABLE_LAYOUT)
-    in_text = computed_once(data_lines(repair_glyphs("page_text"))).alias("in_text")
+    is_table = F.col("layout") == TABLE_LAYOUT
+    in_text = F.when(is_table, data_lines(repair_glyphs("page_text"))).alias("in_text")
     readings = (
-        page_outcomes(chosen, report_format)
+        page_outcomes(pages, report_format, [TABLE_LAYOUT])
         .where("as_of IS NOT NULL")
-        .select("source", "sales", in_text)
+        .select("source", "page_no", "layout", "sales", in_text)
+        .transform(first_per_report)
+        .where(is_table)
         .selectExpr(
             "source",
             """

@@ -16,6 +16,7 @@ from tallyhouse.sources.landing import reports_in
 ROW_WIDTH = len(PRINTED_COLUMNS)
 TABLE_LAYOUT = "table"
 TEXT_LAYOUT = "text"
+LAYOUTS = (TABLE_LAYOUT, TEXT_LAYOUT)
 
 
 @dataclass(frozen=True)
@@ -101,19 +102,17 @@ def candidate_pages(pages: DataFrame, report_format: ReportFormat = HOUSE_FORMAT
     return qualifying.withColumn("layout", layout_of("page_tables"))
 
 
-def sales_pages(pages: DataFrame, report_format: ReportFormat = HOUSE_FORMAT) -> DataFrame:
-    """The first qualifying page of each report.
+def first_per_report(pages: DataFrame) -> DataFrame:
+    """The row with the least ``page_no`` of each ``source``.
 
     Each task reduces its pages to one per report before the shuffle, so a very long report
     never meets in one place.
     """
-    return (
-        candidate_pages(pages, report_format)
-        .groupBy("source")
-        .agg(
-            F.expr("min(page_no) AS page_no"),
-            F.expr("min_by(layout, page_no) AS layout"),
-            F.expr("min_by(page_text, page_no) AS page_text"),
-            F.expr("min_by(slice(page_tables, 1, 1), page_no) AS page_tables"),
-        )
-    )
+    page = F.struct(*(name for name in pages.columns if name != "source"))
+    first = pages.groupBy("source").agg(F.min_by(page, "page_no").alias("page"))
+    return first.select("source", "page.*")
+
+
+def sales_pages(pages: DataFrame, report_format: ReportFormat = HOUSE_FORMAT) -> DataFrame:
+    """The number and layout of each report's first qualifying page, which is the one extracted."""
+    return first_per_report(candidate_pages(pages, report_format)["source", "page_no", "layout"])

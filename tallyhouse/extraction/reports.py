@@ -5,6 +5,7 @@ extracted in one pass without a shuffle, and no report can affect another.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NoReportsError, RejectedReportsError
 from tallyhouse.extraction import table_layout, text_layout
 from tallyhouse.extraction.pages import (
+    LAYOUTS,
     ROW_WIDTH,
     TABLE_LAYOUT,
-    TEXT_LAYOUT,
+    candidate_pages,
     computed_once,
     decode_reports,
+    first_per_report,
     is_sales_page,
     layout_of,
 )
@@ -32,6 +35,7 @@ from tallyhouse.storage.scratch import write_scratch
 
 logger = logging.getLogger(__name__)
 
+_OUTCOME = ["source", "row_count", "as_of", "page_no", "layout", "reason", "sales"]
 _REASON = f"""
     CASE
         WHEN as_of IS NULL THEN 'bad_name'
@@ -87,9 +91,12 @@ class Extraction:
     @property
     def audit(self) -> DataFrame:
         """One row per report: how many rows it gave, and why if none."""
-        status = "if(reason IS NULL, 'OK', '--') AS status"
         return self.outcomes.selectExpr(
-            "source", "row_count", status, "reason", "page_no", "layout"
+            "source",
+            "row_count",
+            "if(reason IS NULL, 'OK', '--') AS status",
+            "reason",
+            *(f"if(as_of IS NULL, NULL, {name}) AS {name}" for name in ("page_no", "layout")),
         )
 
     @property
@@ -99,8 +106,7 @@ class Extraction:
 
     def once_per_report(self) -> "Extraction":
         """Keep one outcome, the fullest, for a file that was delivered several times."""
-        others = [name for name in self.outcomes.columns if name not in ("source", "row_count")]
-        fullest = F.max(F.struct("row_count", *others)).alias("outcome")
+        fullest = F.max(F.struct(*_OUTCOME[1:])).alias("outcome")
         return _stored(self.outcomes.groupBy("source").agg(fullest).select("source", "outcome.*"))
 
     def in_report_order(self) -> DataFrame:
@@ -113,32 +119,37 @@ class Extraction:
 
 def extract_files(files: DataFrame, options: ExtractOptions = DEFAULT_OPTIONS) -> Extraction:
     """Extract every report of a landing folder."""
-    documents = decode_reports(files, options.decoder).documents
-    chosen = documents.select(
-        "source", F.expr("pages IS NOT NULL AS is_decoded"), _first_sales_page(options.report_format)
-    ).withColumn("layout", F.when(F.isnotnull("page_no"), layout_of("page_tables")))
-    extraction = _run(_outcomes(chosen, options.report_format), options.strict)
+    chosen = (
+        decode_reports(files, options.decoder)
+        .documents.withColumn("is_decoded", F.isnotnull("pages"))
+        .select("source", "is_decoded", _first_sales_page(options.report_format))
+        .withColumn("layout", F.when(F.isnotnull("page_no"), layout_of("page_tables")))
+    )
+    extraction = _run(_outcomes(chosen, options.report_format, LAYOUTS), options.strict)
     if not extraction.report_count and not options.allow_empty:
         raise NoReportsError("the landing folder holds no report")
     return extraction
 
 
-def extract_pages(chosen: DataFrame, options: ExtractOptions = DEFAULT_OPTIONS) -> Extraction:
-    """Extract reports that are decoded already, given as their ``pages.sales_pages``."""
-    return _run(page_outcomes(chosen, options.report_format), options.strict)
+def extract_pages(
+    pages: DataFrame, options: ExtractOptions = DEFAULT_OPTIONS, layouts: Sequence[str] = LAYOUTS
+) -> Extraction:
+    """Extract those reports of a decoded archive whose sales page has one of the layouts."""
+    outcomes = first_per_report(page_outcomes(pages, options.report_format, layouts)[_OUTCOME])
+    return _run(outcomes.where(F.col("layout").isin(*layouts)), options.strict)
 
 
-def page_outcomes(chosen: DataFrame, report_format: ReportFormat = HOUSE_FORMAT) -> DataFrame:
-    """Add ``as_of``, the array ``sales``, ``row_count`` and ``reason`` to sales pages, lazily."""
-    return _outcomes(chosen.withColumn("is_decoded", F.lit(True)), report_format)
+def page_outcomes(pages: DataFrame, report_format: ReportFormat, layouts: Sequence[str]) -> DataFrame:
+    """Every qualifying page with what it would yield: ``sales``, ``row_count`` and ``reason``."""
+    candidates = candidate_pages(pages, report_format).withColumn("is_decoded", F.lit(True))
+    return _outcomes(candidates, report_format, layouts)
 
 
-def _outcomes(chosen: DataFrame, report_format: ReportFormat) -> DataFrame:
-    dated = chosen.withColumn("as_of", report_date("source").cast("string")).withColumns(
-        {name: F.expr(f"if(as_of IS NULL, NULL, {name})") for name in ("page_no", "layout")}
-    )
+def _outcomes(chosen: DataFrame, report_format: ReportFormat, layouts: Sequence[str]) -> DataFrame:
+    sales = F.coalesce(*(_sales_in_layout(layout, report_format) for layout in layouts))
     return (
-        dated.select("*", _sales_column(report_format))
+        chosen.withColumn("as_of", report_date("source").cast("string"))
+        .select("*", computed_once(sales).alias("sales"))
         .withColumn("reason", F.expr(_REASON))
         .withColumns(
             {
@@ -163,7 +174,7 @@ def _run(outcomes: DataFrame, strict: bool) -> Extraction:
 
 def _stored(outcomes: DataFrame) -> Extraction:
     written = write_scratch(
-        outcomes.select("source", "as_of", "page_no", "layout", "reason", "row_count", "sales"),
+        outcomes[_OUTCOME],
         F.expr(f"count_if({_IS_REJECTED}) AS rejected"),
         F.expr("coalesce(sum(row_count), 0) AS sales_rows"),
     )
@@ -199,9 +210,9 @@ def _first_sales_page(report_format: ReportFormat) -> Column:
 
 
 @cache
-def _sales_column(report_format: ReportFormat) -> Column:
-    layout = F.col("layout")
-    from_table = table_layout.sales_rows(F.get("page_tables", 0), report_format)
-    from_text = text_layout.sales_rows(repair_glyphs("page_text"), report_format)
-    sales = F.when(layout == TABLE_LAYOUT, from_table).when(layout == TEXT_LAYOUT, from_text)
-    return computed_once(sales).alias("sales")
+def _sales_in_layout(layout: str, report_format: ReportFormat) -> Column:
+    if layout == TABLE_LAYOUT:
+        sales = table_layout.sales_rows(F.get("page_tables", 0), report_format)
+    else:
+        sales = text_layout.sales_rows(repair_glyphs("page_text"), report_format)
+    return F.when(F.col("layout") == layout, sales)

@@ -8,8 +8,13 @@ from tallyhouse.functions.text import squeeze
 # Reports count in lots of ten thousand units.
 UNITS_PER_FIGURE = 10_000
 
-_APOSTROPHES = "\N{RIGHT SINGLE QUOTATION MARK}\N{MODIFIER LETTER APOSTROPHE}"
-_EN_DASH = "\N{EN DASH}"
+# Punctuation that varies between printings of a title, and what stands for it when cleaned.
+_TITLE_PUNCTUATION = {
+    "\N{RIGHT SINGLE QUOTATION MARK}": "'",
+    "\N{MODIFIER LETTER APOSTROPHE}": "'",
+    "\N{EN DASH}": "",
+    "/": " / ",
+}
 _PUBLISHER = r"[0-9]{6}_([^_.]+)"
 _SHORT_INTEGER = r"\A[0-9]{1,14}\z"
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
@@ -22,8 +27,10 @@ def clean_title(title: Column | str) -> Column:
 
     Only white space starts a word, so ``1-2-JUMP`` becomes ``1-2-jump``.
     """
-    plain = F.translate(F.lower(title), _APOSTROPHES + _EN_DASH, "'" * len(_APOSTROPHES))
-    return F.initcap(squeeze(F.replace(plain, F.lit("/"), F.lit(" / "))))
+    plain = F.lower(title)
+    for printed, replacement in _TITLE_PUNCTUATION.items():
+        plain = F.replace(plain, F.lit(printed), F.lit(replacement))
+    return F.initcap(squeeze(plain))
 
 
 def clean_fiscal_year(label: Column | str) -> Column:

@@ -33,7 +33,8 @@ def cluster_lifecycles(silver: DataFrame, clusters: int = 4, seed: int = 0) -> D
     if not stored.row_count:
         return stored.read().withColumn("cluster_no", F.lit(1))
     points = stored.read().withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    # The default block solver fails if there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points)
 
     openings = [centre[0] for centre in model.clusterCenters()]
     by_opening = sorted(range(len(openings)), key=openings.__getitem__, reverse=True)

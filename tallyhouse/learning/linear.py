@@ -62,7 +62,8 @@ def classify(examples: DataFrame, features: Sequence[str], label: str) -> Evalua
     positive, negative = stored.metrics["positive"], stored.metrics["negative"]
     if positive and negative:
         training = stored.read().where(f"{label} IS NOT NULL AND NOT held_out")
-        fitted = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(_points(training, features, label))
+        learner = LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4)
+        fitted = learner.fit(_points(training, features, label))
         weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
         model = LinearModel(fitted.intercept, weights)
     else:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.partitioning import is_small
+
 # Eight bytes each, so at most 32 MB of keys are broadcast.
 MAX_BROADCAST_HASHES = 4_000_000
 
@@ -39,20 +41,17 @@ def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _join(rows, other.select(*map(quoted, keys)).distinct(), keys, "left_anti")
 
 
-def narrowed_to(
-    stored: DataFrame,
-    delivery: DataFrame,
-    keys: Sequence[str],
-    max_hashes: int = MAX_BROADCAST_HASHES,
-) -> DataFrame:
-    """Cheaply drop stored rows that cannot match a delivery, ahead of an exact join.
+def narrowed_to(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cheaply drop rows of a large stored table that cannot match a delivery, ahead of a join.
 
     If the delivery's keys are counted to be few enough, their hashes are broadcast and the stored
     table is filtered where it is read instead of being shuffled. Otherwise it is returned whole.
     """
+    if is_small(stored):
+        return stored
     key_hash = F.xxhash64(*map(quoted, keys))
     hashes = delivery.select(key_hash.alias("_hash")).distinct()
-    if hashes.count() > max_hashes:
+    if hashes.count() > MAX_BROADCAST_HASHES:
         return stored
     return stored.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
 

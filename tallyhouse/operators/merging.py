@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import matching, missing_from, narrowed_to
+from tallyhouse.operators.partitioning import is_small
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.table import FILE_NAME, Table, is_in_files
 
@@ -15,15 +16,19 @@ CORRECTION_KEY = ("game_title", "platform", "source", "as_of")
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """In one commit, put ``rows`` in place of all stored rows that share a key with them.
 
-    Only the files that hold such a row are rewritten. ``rows`` is computed exactly once.
+    Of a large table, only the files that hold such a row are rewritten. ``rows`` is computed
+    exactly once.
     """
     arrived = table.stage(rows)
-    touched = _files_with_keys(table, arrived.read(), keys) if arrived.row_count else []
-    if not touched:
+    if not table.exists or not arrived.row_count:
+        table.append(arrived)
+    elif is_small(stored := table.read()):
+        table.replace(missing_from(stored, arrived.read(), keys), arrived, progress=table.progress)
+    elif touched := _files_with_keys(stored, arrived.read(), keys):
+        kept = missing_from(stored.where(is_in_files(touched)), arrived.read(), keys)
+        table.append(kept, arrived, retire=touched)
+    else:
         table.append(arrived)
-        return
-    kept = missing_from(table.read().where(is_in_files(touched)), arrived.read(), keys)
-    table.append(arrived, kept, retire=touched)
 
 
 def apply_corrections(table: Table, batches: DataFrame) -> None:
@@ -52,10 +57,8 @@ def _latest_deliveries(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.withColumnRenamed("extracted_at", "ingested_at")
 
 
-def _files_with_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+def _files_with_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """Only file names are collected: no more than Spark lists anyway to read the table."""
-    if not table.exists:
-        return []
-    stored = table.read().withColumn("_file", F.expr(FILE_NAME))
-    files = matching(narrowed_to(stored, rows, keys), rows, keys).select("_file").distinct()
+    candidates = narrowed_to(stored.withColumn("_file", F.expr(FILE_NAME)), rows, keys)
+    files = matching(candidates, rows, keys).select("_file").distinct()
     return sorted(row["_file"] for row in files.collect())

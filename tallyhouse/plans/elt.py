@@ -16,6 +16,7 @@ from tallyhouse import schemas
 from tallyhouse.extraction.reports import DEFAULT_OPTIONS, Extraction, ExtractOptions, extract_files
 from tallyhouse.operators import star
 from tallyhouse.operators.loading import append_batches, append_unseen
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.silver import clean_rows
 from tallyhouse.quality.constraints import STAR_CONSTRAINTS, CheckResult, Constraint, check_report
 from tallyhouse.session import side_by_side
@@ -119,8 +120,8 @@ def rebuild(warehouse: Warehouse, *, raise_on_failure: bool = True) -> Rebuild:
 def rebuild_silver(warehouse: Warehouse) -> int:
     """Replace silver by all of bronze, cleaned. A bronze that was never loaded counts as empty."""
     bronze = warehouse.bronze
-    raw = bronze.read() if bronze.exists else no_rows(warehouse.spark, schemas.BRONZE)
-    written = warehouse.silver.replace(clean_rows(raw), {"bronze": bronze.version})
+    raw = spread(bronze.read()) if bronze.exists else no_rows(warehouse.spark, schemas.BRONZE)
+    written = warehouse.silver.replace(clean_rows(raw), progress={"bronze": bronze.version})
     logger.info("silver holds %d rows", written)
     return written
 
@@ -134,12 +135,12 @@ def rebuild_star(warehouse: Warehouse) -> StarCounts:
         warehouse.spark,
         lambda: games.stage(star.dim_game(rows)),
         lambda: platforms.stage(star.dim_platform(rows)),
-        lambda: facts.stage(star.fct_sales(rows)),
+        lambda: facts.stage(star.fct_sales(spread(rows))),
     )
     counts = StarCounts(
         games.replace(new_games),
         platforms.replace(new_platforms),
-        facts.replace(new_facts, star_progress(silver, games)),
+        facts.replace(new_facts, progress=star_progress(silver, games)),
     )
     logger.info("the star holds %s", counts)
     return counts

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 from zlib import crc32
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,14 @@ logger = logging.getLogger(__name__)
 Tables = Mapping[str, DataFrame]
 
 
+class Probe(NamedTuple):
+    """A column that a constraint looks at: the checked one, or the one that it must refer to."""
+
+    table: str
+    column: str
+    is_parent: bool = False
+
+
 @dataclass(frozen=True)
 class Constraint(ABC):
     """A rule about one column of a named table."""
@@ -38,6 +46,10 @@ class Constraint(ABC):
         """A number for the rule that stays the same when other rules come and go."""
         return crc32(repr(self).encode())
 
+    @property
+    def probes(self) -> list[Probe]:
+        return [Probe(self.table, self.column)]
+
     @abstractmethod
     def violations(self, tables: Tables) -> DataFrame:
         """What breaks the rule; empty if it holds."""
@@ -80,6 +92,10 @@ class Relationship(Constraint):
     name = "relationships"
     failures = "if(has_parent, 0, occurrences)"
 
+    @property
+    def probes(self) -> list[Probe]:
+        return [*super().probes, Probe(self.parent_table, self.parent_column, is_parent=True)]
+
     def violations(self, tables: Tables) -> DataFrame:
         parents = tables[self.parent_table].select(quoted(self.parent_column)).toDF(self.column)
         return missing_from(self._watched_rows(tables), parents, [self.column])
@@ -139,62 +155,61 @@ def check_report(tables: Tables, constraints: Sequence[Constraint] = STAR_CONSTR
     """One row per constraint with its ``failures`` and whether it ``passed``.
 
     However many constraints there are, each table is read once and all share one aggregation.
-    There is no join, and values are counted before the shuffle, so hot keys cost nothing extra.
+    No tables are joined, and values are counted before the shuffle, so hot keys cost no extra.
     """
-    evidence = own_evidence(tables, constraints)
-    return total_failures(failing_values(evidence, tables, constraints), constraints)
-
-
-def own_evidence(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
-    """``(check_id, value, occurrences)`` for each watched value of a checked row."""
-    watched = _watched_values(tables, [(c, c.table, c.column) for c in constraints])
-    return watched.selectExpr("*", "1L AS occurrences")
+    found = union_all(evidence(name, tables[name], constraints) for name in tables_of(constraints))
+    return total_failures(failing_values(found, constraints), constraints)
+
+
+def tables_of(constraints: Sequence[Constraint]) -> list[str]:
+    """The names of all tables that the constraints look at."""
+    return sorted({probe.table for rule in constraints for probe in rule.probes})
+
+
+def evidence(table: str, rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
+    """``(check_id, value, occurrences, has_parent)`` for each value of a table that matters."""
+    items = [
+        f"""
+        if({quoted(probe.column)} {rule.watches}, struct(
+            {rule.check_id}L AS check_id,
+            CAST({quoted(probe.column)} AS STRING) AS value,
+            {0 if probe.is_parent else 1}L AS occurrences,
+            {probe.is_parent} AS has_parent
+        ), NULL)
+        """
+        for rule in dict.fromkeys(constraints)
+        for probe in rule.probes
+        if probe.table == table
+    ]
+    return rows.selectExpr(f"inline(array({', '.join(items)}))").where("check_id IS NOT NULL")
+
+
+def tallied(found: DataFrame) -> DataFrame:
+    """:func:`evidence` reduced to one row per check and value."""
+    return found.groupBy("check_id", "value").agg(
+        F.expr("sum(occurrences) AS occurrences"), F.expr("any(has_parent) AS has_parent")
+    )
 
 
-def failing_values(
-    evidence: DataFrame, parents: Tables, constraints: Sequence[Constraint]
-) -> DataFrame:
+def failing_values(found: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """``(check_id, value, failures)`` for each value in the evidence that breaks its rule."""
-    evidence = evidence.selectExpr("*", "false AS has_parent")
-    keys = [(c, c.parent_table, c.parent_column) for c in constraints if isinstance(c, Relationship)]
-    if keys:
-        evidence = evidence.union(_watched_values(parents, keys).selectExpr("*", "0L", "true"))
     cases = " ".join(f"WHEN {rule.check_id} THEN {rule.failures}" for rule in constraints)
-    return (
-        evidence.groupBy("check_id", "value")
-        .agg(F.expr("sum(occurrences) AS occurrences"), F.expr("any(has_parent) AS has_parent"))
-        .selectExpr("check_id", "value", f"CAST(CASE check_id {cases} END AS BIGINT) AS failures")
-        .where("failures > 0")
-    )
+    failures = f"CAST(CASE check_id {cases} END AS BIGINT) AS failures"
+    return tallied(found).selectExpr("check_id", "value", failures).where("failures > 0")
 
 
 def total_failures(failing: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """Add up :func:`failing_values` into one row per constraint, those that hold included."""
     declared = literal_rows(
         failing.sparkSession,
-        [
-            {"check_id": c.check_id, "table_name": c.table, "column_name": c.column, "check_name": c.name}
-            for c in constraints
-        ],
-        "check_id BIGINT, table_name STRING, column_name STRING, check_name STRING",
-    )
-    labels = ("table_name", "column_name", "check_name")
+        [{"check_id": rule.check_id, "name": rule.name, **vars(rule)} for rule in constraints],
+        "check_id BIGINT, `table` STRING, `column` STRING, name STRING",
+    ).toDF("check_id", "table_name", "column_name", "check_name")
     totals = failing.groupBy("check_id").agg(F.expr("sum(failures) AS failures"))
     return declared.join(totals, "check_id", "left").selectExpr(
-        *labels, "coalesce(failures, 0) AS failures", "failures IS NULL AS passed"
+        *declared.columns[1:], "coalesce(failures, 0) AS failures", "failures IS NULL AS passed"
     )
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
-
-
-def _watched_values(tables: Tables, columns: Sequence[tuple[Constraint, str, str]]) -> DataFrame:
-    """``(check_id, value)`` from each ``(constraint, table, column)``, in one scan per table."""
-    items: dict[str, list[str]] = {}
-    for rule, table, name in columns:
-        column = quoted(name)
-        item = f"struct({rule.check_id}L AS check_id, CAST({column} AS STRING) AS value)"
-        items.setdefault(table, []).append(f"if({column} {rule.watches}, {item}, NULL)")
-    values = (tables[name].selectExpr(f"inline(array({', '.join(items[name])}))") for name in items)
-    return union_all(values).where("check_id IS NOT NULL")

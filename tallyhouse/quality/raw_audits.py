@@ -9,7 +9,7 @@ from tallyhouse.functions.cleaning import clean_title, try_units
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.operators.joins import lookup, matching, missing_from, narrowed_to
 from tallyhouse.operators.loading import REPORT_KEY, load_key
-from tallyhouse.operators.ordered import running_sums
+from tallyhouse.operators.ordered import with_offsets
 from tallyhouse.operators.silver import titled_rows
 from tallyhouse.schemas import FIGURE_COLUMNS, PLACEHOLDER, RAW_COLUMNS
 from tallyhouse.sources.literals import literal_rows
@@ -74,7 +74,7 @@ def figure_readings(bronze: DataFrame) -> DataFrame:
 def load_lags(bronze: DataFrame, late_after_days: int = 30) -> DataFrame:
     """For each past load: its rows, the table's size after it, and how late its reports were."""
     reports = bronze.groupBy("ingested_at", *REPORT_KEY).count()
-    loads = materialize(
+    loads = (
         reports.withColumn("lag", F.date_diff(F.to_date("ingested_at"), iso_date("as_of")))
         .groupBy("ingested_at")
         .agg(
@@ -85,11 +85,10 @@ def load_lags(bronze: DataFrame, late_after_days: int = 30) -> DataFrame:
             F.expr("max(lag) AS max_lag_days"),
         )
     )
-    summed = running_sums(loads, ["row_count"], order="ingested_at", block=F.to_date("ingested_at"))
-    return summed.selectExpr(
+    return with_offsets(loads, order="ingested_at", size="row_count").selectExpr(
         "ingested_at",
         "row_count",
-        "row_count_before + row_count AS total_rows",
+        "offset + row_count AS total_rows",
         "reports",
         "undated_reports",
         "late_reports",

@@ -12,6 +12,7 @@ from tallyhouse.learning.page_detection import detect_sales_pages
 from tallyhouse.learning.title_matching import match_titles
 from tallyhouse.operators.key_filter import build_key_filter, screen_keys
 from tallyhouse.operators.loading import load_key
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.queries.trial import trial_warehouse
 from tallyhouse.schemas import RAW_COLUMNS
 from tallyhouse.sources.tables import read_table
@@ -63,7 +64,7 @@ def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page looks like a sales page. A quarter of reports is kept out of training."""
-    pages = read_table(spark, data_dir, "report_pages")
+    pages = spread(read_table(spark, data_dir, "report_pages"))
     return detect_sales_pages(pages, held_out=F.expr("md5(source) < '4'")).predictions.selectExpr(
         "source", "page_no", "is_sales_page", "held_out", "score AS page_score", "predicted"
     )

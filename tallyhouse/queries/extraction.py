@@ -1,28 +1,27 @@
 """From report files and decoded pages to raw sales rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.extraction import diagnostics, pages, table_layout, text_layout
 from tallyhouse.extraction.reports import (
     DEFAULT_OPTIONS,
-    Extraction,
     ExtractOptions,
     extract_files,
     extract_pages,
 )
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.sources import landing
 from tallyhouse.sources.tables import read_table
 
 
 def scan_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports in the landing folder, with the date that each file name carries."""
-    return landing.list_reports(_files(spark, data_dir))
+    return landing.list_reports(read_table(spark, data_dir, "report_files"))
 
 
 def newest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with the greatest file name."""
-    return landing.newest_report(_files(spark, data_dir))
+    return landing.newest_report(read_table(spark, data_dir, "report_files"))
 
 
 def decode_pages(
@@ -56,7 +55,7 @@ def filter_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_sales_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of each report that extraction reads, and its layout."""
-    return pages.sales_pages(_pages(spark, data_dir)).select("source", "page_no", "layout")
+    return pages.sales_pages(_pages(spark, data_dir))
 
 
 def expand_multiline_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,22 +82,21 @@ def extract_table_layout(
     spark: SparkSession, data_dir: str, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The sales rows of archived reports that list them in a table."""
-    return _extract_layout(_pages(spark, data_dir), pages.TABLE_LAYOUT, options).numbered_rows
+    return extract_pages(_pages(spark, data_dir), options, [pages.TABLE_LAYOUT]).numbered_rows
 
 
 def extract_text_layout(
     spark: SparkSession, data_dir: str, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The sales rows of archived reports that list them only in the page text."""
-    return _extract_layout(_pages(spark, data_dir), pages.TEXT_LAYOUT, options).numbered_rows
+    return extract_pages(_pages(spark, data_dir), options, [pages.TEXT_LAYOUT]).numbered_rows
 
 
 def extract_in_report_order(
     spark: SparkSession, data_dir: str, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The sales rows of all archived reports, numbered by file name and position."""
-    chosen = pages.sales_pages(_pages(spark, data_dir), options.report_format)
-    return extract_pages(chosen, options).in_report_order()
+    return extract_pages(_pages(spark, data_dir), options).in_report_order()
 
 
 def missed_sales_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +115,8 @@ def layout_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_files")
+    return spread(read_table(spark, data_dir, "report_files"))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_pages")
-
-
-def _extract_layout(archive: DataFrame, layout: str, options: ExtractOptions) -> Extraction:
-    chosen = pages.sales_pages(archive, options.report_format)
-    return extract_pages(chosen.where(F.col("layout") == layout), options)
+    return spread(read_table(spark, data_dir, "report_pages"))

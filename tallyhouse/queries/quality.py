@@ -5,6 +5,7 @@ A failed check is logged as an error here rather than raised, so that the report
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.plans import elt
 from tallyhouse.quality import (
     misreads,
@@ -46,7 +47,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each repeated sale key is repeated, traced back to its raw rows."""
-    return violations.key_collisions(_bronze(spark, data_dir))
+    return violations.key_collisions(spread(_bronze(spark, data_dir)))
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def skipped_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_misread_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that extraction glued, cut or shifted, with their restored title and figures."""
-    return misreads.repair_rows(_bronze(spark, data_dir))
+    return misreads.repair_rows(spread(_bronze(spark, data_dir)))
 
 
 def figure_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.extraction.reports import DEFAULT_OPTIONS, ExtractOptions, extract_files
 from tallyhouse.operators import loading, merging, star
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.silver import clean_rows
 from tallyhouse.plans import elt, incremental, publishing
 from tallyhouse.queries.trial import read_mart, trial_warehouse
@@ -121,7 +122,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the facts that the raw layer leads to, in one pass and without writing anything."""
-    return star.fct_sales(clean_rows(read_table(spark, data_dir, "bronze_sellers")))
+    return star.fct_sales(clean_rows(spread(read_table(spark, data_dir, "bronze_sellers"))))
 
 
 def build_dim_game(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +164,7 @@ def sales_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_files")
+    return spread(read_table(spark, data_dir, "report_files"))
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,12 +131,14 @@ class Table:
             )
         return sum(part.row_count for part in staged)
 
-    def replace(self, rows: DataFrame | Written, progress: Mapping[str, int] | None = None) -> int:
-        """Make these rows the whole table and return their number."""
-        staged = self._staged(rows)
-        folders = {self._folder_of(staged): None}
-        self._commit(_Manifest(staged.schema.jsonValue(), folders, progress=dict(progress or {})))
-        return staged.row_count
+    def replace(
+        self, *parts: DataFrame | Written, progress: Mapping[str, int] | None = None
+    ) -> int:
+        """Make these rows the whole table, with the first part's columns; return their number."""
+        staged = [self._staged(part) for part in parts]
+        folders = dict.fromkeys(map(self._folder_of, staged))
+        self._commit(_Manifest(parts[0].schema.jsonValue(), folders, [], dict(progress or {})))
+        return sum(part.row_count for part in staged)
 
     def adopt(self, location: str, schema: StructType) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
@@ -145,7 +147,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the folders of many small appends as one."""
-        self.replace(self.read(), self.progress)
+        self.replace(self.read(), progress=self.progress)
 
     def drop(self) -> None:
         """Make the table not exist."""

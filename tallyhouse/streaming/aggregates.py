@@ -16,9 +16,12 @@ from tallyhouse.quality.constraints import (
     FACT_CONSTRAINTS,
     Constraint,
     Tables,
+    evidence,
     failing_values,
-    own_evidence,
+    tables_of,
+    tallied,
     total_failures,
+    union_all,
 )
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.runner import MicroBatch, StreamOptions, start_stream
@@ -63,16 +66,18 @@ def monitor_facts(
     ``report`` holds the failures of each constraint so far, and ``offenders`` the values behind
     them.
     """
-    seen = (
-        own_evidence({"fct_sales": facts}, constraints)
-        .groupBy("check_id", "value")
-        .agg(F.expr("sum(occurrences) AS occurrences"))
-    )
+    parents = [
+        evidence(name, dimensions[name], constraints)
+        for name in tables_of(constraints)
+        if name != "fct_sales"
+    ]
 
     def write(batch: MicroBatch) -> None:
-        _merge(offenders, failing_values(batch.rows, dimensions, constraints), ["check_id", "value"])
+        failing = failing_values(union_all([batch.rows, *parents]), constraints)
+        _merge(offenders, failing, ["check_id", "value"])
         report.replace(total_failures(offenders.read(), constraints))
 
+    seen = tallied(evidence("fct_sales", facts, constraints))
     return start_stream(seen, write, options, "update")
 
 

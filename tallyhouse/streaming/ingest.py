@@ -14,6 +14,7 @@ from tallyhouse.extraction.reports import DEFAULT_OPTIONS, ExtractOptions, extra
 from tallyhouse.operators.joins import lookup, narrowed_to
 from tallyhouse.operators.loading import REPORT_KEY, first_deliveries, load_key, pending_rows
 from tallyhouse.operators.merging import upsert
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.silver import clean_rows
 from tallyhouse.plans.incremental import refresh_star
 from tallyhouse.session import side_by_side
@@ -32,7 +33,7 @@ def ingest_reports(
     extract_options = replace(extract_options, allow_empty=True)
 
     def write(batch: MicroBatch) -> None:
-        extraction = extract_files(batch.rows, extract_options).once_per_report()
+        extraction = extract_files(spread(batch.rows), extract_options).once_per_report()
         bronze = warehouse.bronze
         side_by_side(
             warehouse.spark,
@@ -63,7 +64,7 @@ def feed_star(bronze: DataFrame, warehouse: Warehouse, options: StreamOptions) -
     """Extend silver, both dimensions and the fact table by arriving raw rows."""
 
     def write(batch: MicroBatch) -> None:
-        batch.append_once(warehouse.silver, clean_rows(batch.rows))
+        batch.append_once(warehouse.silver, clean_rows(spread(batch.rows)))
         refresh_star(warehouse)
 
     return start_stream(bronze, write, options)

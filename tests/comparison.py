@@ -52,6 +52,11 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after the rows were collected, as adaptive execution finally ran it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _spark_type(name: str) -> str:
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"
