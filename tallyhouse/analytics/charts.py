@@ -55,7 +55,7 @@ def list_changes(silver: DataFrame) -> DataFrame:
             """
             stack(2,
                 quarter,
-                CASE WHEN earlier IS NULL THEN 'entered' WHEN earlier < quarter - 1 THEN 'returned' END,
+                if(earlier IS NULL, 'entered', if(earlier < quarter - 1, 'returned', NULL)),
                 earlier,
                 quarter + 1,
                 if(later <=> quarter + 1, NULL, 'dropped'),
@@ -72,7 +72,8 @@ def rank_moves(silver: DataFrame) -> DataFrame:
     """Each platform's full quarterly chart, with every title's move and best place so far."""
     chart = ["platform_name", "quarter"]
     units = quarterly(silver)
-    places = _ranked_units(units, chart).selectExpr(*chart, "units", "ties_before + 1 AS chart_rank")
+    ranked = _ranked_units(units, chart)
+    places = ranked.selectExpr(*chart, "units", "ties_before + 1 AS chart_rank")
     previous = f"max(chart_rank) OVER {quarters_around(-1, -1)}"
     moves = lookup(units, places, [*chart, "units"]).selectExpr(
         *SERIES,
@@ -109,7 +110,11 @@ def cohort_curves(silver: DataFrame) -> DataFrame:
             F.expr(f"({' + '.join(middle)}) / 2 AS median_units"),
         )
         .selectExpr(
-            *cell, "titles", f"titles / {cohort_size} AS listed_share", "total_units", "median_units"
+            *cell,
+            "titles",
+            f"titles / {cohort_size} AS listed_share",
+            "total_units",
+            "median_units",
         )
     )
 

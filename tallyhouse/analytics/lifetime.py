@@ -98,7 +98,7 @@ def at_fiscal_year_ends(silver: DataFrame) -> DataFrame:
 
 
 def without_gaps(silver: DataFrame) -> DataFrame:
-    """Each series in every quarter of its span, with unreported figures carried and interpolated."""
+    """Each series in every quarter of its span; unreported figures are carried and interpolated."""
     filled = (
         quarterly(silver, "ltd_global_sales", "ltd")
         .selectExpr(

@@ -19,7 +19,7 @@ def cube(facts: DataFrame, platforms: DataFrame) -> DataFrame:
     cells = ["platform_name", "fiscal_year"]
     grain = "elt(grouping_id() + 1, 'both', 'platform', 'year', 'total') AS grain"
     per_game = (
-        with_platform_name(facts.selectExpr("*", "1L AS fact_rows"), platforms)
+        with_platform_name(facts.selectExpr("*", "1L AS fact_rows"), platforms, hot_in=facts)
         .groupBy("game_id", *cells)
         .agg(*sums)
         .groupingSets(

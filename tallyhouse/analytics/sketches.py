@@ -43,7 +43,7 @@ def distinct_titles(silver: DataFrame, precision: int = 14) -> DataFrame:
 def unit_quantiles(
     silver: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001
 ) -> DataFrame:
-    """Percentiles of quarterly units per platform, each off by at most ``rank_error`` of the rows."""
+    """Percentiles of quarterly units per platform, off by at most ``rank_error`` of the rows."""
     estimates = F.percentile_approx(
         "global_sales", [pct / 100 for pct in percentiles], ceil(1 / rank_error)
     )

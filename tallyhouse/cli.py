@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.extraction.reports import ExtractOptions
+from tallyhouse.extraction.reports import ExtractOptions, extract_files
 from tallyhouse.operators.partitioning import spread
 from tallyhouse.plans import elt, incremental
-from tallyhouse.report_format import ReportFormat
+from tallyhouse.report_format import HOUSE_FORMAT, ReportFormat
 from tallyhouse.session import build_session
 from tallyhouse.sources.decoders import decode_page_dump, pdf_decoder
 from tallyhouse.sources.landing import read_folder
@@ -37,12 +37,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Extract the reports, load unseen rows, rebuild silver and the star, and check it."""
-    options = ExtractOptions(
-        report_format=ReportFormat(**json.loads(args.format.read_text()) if args.format else {}),
-        decoder=pdf_decoder() if args.decoder == "pdf" else decode_page_dump,
-        strict=args.strict,
-    )
-    elt.run_elt(_landing(warehouse.spark, args), warehouse, options, reset=args.reset)
+    elt.run_elt(_landing(warehouse.spark, args), warehouse, _options(args), reset=args.reset)
+
+
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Extract the reports and load unseen rows into bronze, and no more."""
+    elt.load_extraction(warehouse, extract_files(_landing(warehouse.spark, args), _options(args)))
 
 
 def _rebuild(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -73,22 +73,34 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spread(spark.read.schema(schemas.REPORT_FILES).parquet(args.packed))
 
 
+def _options(args: argparse.Namespace) -> ExtractOptions:
+    wording = ReportFormat(**json.loads(args.format.read_text())) if args.format else HOUSE_FORMAT
+    decoder = pdf_decoder(wording.headings) if args.decoder == "pdf" else decode_page_dump
+    return ExtractOptions(wording, decoder, strict=args.strict)
+
+
 def _parser() -> argparse.ArgumentParser:
+    reading = argparse.ArgumentParser(add_help=False)
+    reports = reading.add_mutually_exclusive_group(required=True)
+    reports.add_argument("--folder", help="folder of *.pdf reports")
+    reports.add_argument("--packed", help="Parquet table of (path, modified_at, content)")
+    reading.add_argument("--decoder", choices=["json", "pdf"], default="json", help="file content")
+    reading.add_argument("--format", type=Path, help="JSON file of headings and platform names")
+    reading.add_argument("--strict", action="store_true", help="stop if any report is rejected")
+
     parser = argparse.ArgumentParser(prog="tallyhouse")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (_run, _rebuild, _refresh, _model, _check):
-        name = command.__name__.lstrip("_")
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    for name, command, parents in (
+        ("run", _run, [reading]),
+        ("load", _load, [reading]),
+        ("refresh", _refresh, []),
+        ("rebuild", _rebuild, []),
+        ("model", _model, []),
+        ("check", _check, []),
+    ):
+        options = commands.add_parser(name, help=command.__doc__, parents=parents)
         options.add_argument("warehouse", help="folder of the warehouse")
         options.set_defaults(command=command)
-
-    run = commands.choices["run"]
-    reports = run.add_mutually_exclusive_group(required=True)
-    reports.add_argument("--folder", help="folder of *.pdf reports")
-    reports.add_argument("--packed", help="Parquet table of (path, modified_at, content)")
-    run.add_argument("--decoder", choices=["json", "pdf"], default="json", help="what files hold")
-    run.add_argument("--format", type=Path, help="JSON file of headings and platform names")
-    run.add_argument("--strict", action="store_true", help="stop if any report is rejected")
-    run.add_argument("--reset", action="store_true", help="discard all layers and load anew")
+    commands.choices["run"].add_argument("--reset", action="store_true", help="start from nothing")
     return parser

@@ -32,8 +32,9 @@ def missed_pages(
         .groupBy("source")
         .agg(F.expr("min(page_no) AS chosen_page_no"))
     )
+    lists = profiles.where(F.col("data_lines") >= min_data_lines)
     return (
-        lookup(profiles.where(F.col("data_lines") >= min_data_lines), chosen, ["source"])
+        lookup(lists, chosen, ["source"], hot_in=lists)
         .where("page_no IS DISTINCT FROM chosen_page_no")
         .selectExpr(
             "source",

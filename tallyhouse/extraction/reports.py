@@ -58,12 +58,14 @@ class ExtractOptions:
         decoder: Turns a document's bytes into pages.
         strict: Fail on a rejected report rather than list it and go on.
         allow_empty: Accept a landing folder without reports.
+        allow_repeats: Accept the same file name several times, and extract it once.
     """
 
     report_format: ReportFormat = HOUSE_FORMAT
     decoder: Decoder = decode_page_dump
     strict: bool = False
     allow_empty: bool = False
+    allow_repeats: bool = False
 
 
 DEFAULT_OPTIONS = ExtractOptions()
@@ -104,11 +106,6 @@ class Extraction:
         """The reports that could not be read, with the reason."""
         return self.outcomes.where(_IS_REJECTED).select("source", "reason")
 
-    def once_per_report(self) -> "Extraction":
-        """Keep one outcome, the fullest, for a file that was delivered several times."""
-        fullest = F.max(F.struct(*_OUTCOME[1:])).alias("outcome")
-        return _stored(self.outcomes.groupBy("source").agg(fullest).select("source", "outcome.*"))
-
     def in_report_order(self) -> DataFrame:
         """All rows with ``row_position``, which counts them by file name and position."""
         reports = with_offsets(self.outcomes, order="source", size="row_count")
@@ -125,7 +122,8 @@ def extract_files(files: DataFrame, options: ExtractOptions = DEFAULT_OPTIONS) -
         .select("source", "is_decoded", _first_sales_page(options.report_format))
         .withColumn("layout", F.when(F.isnotnull("page_no"), layout_of("page_tables")))
     )
-    extraction = _run(_outcomes(chosen, options.report_format, LAYOUTS), options.strict)
+    outcomes = _outcomes(chosen, options.report_format, LAYOUTS)
+    extraction = _run(_fullest(outcomes) if options.allow_repeats else outcomes, options.strict)
     if not extraction.report_count and not options.allow_empty:
         raise NoReportsError("the landing folder holds no report")
     return extraction
@@ -139,7 +137,9 @@ def extract_pages(
     return _run(outcomes.where(F.col("layout").isin(*layouts)), options.strict)
 
 
-def page_outcomes(pages: DataFrame, report_format: ReportFormat, layouts: Sequence[str]) -> DataFrame:
+def page_outcomes(
+    pages: DataFrame, report_format: ReportFormat, layouts: Sequence[str]
+) -> DataFrame:
     """Every qualifying page with what it would yield: ``sales``, ``row_count`` and ``reason``."""
     candidates = candidate_pages(pages, report_format).withColumn("is_decoded", F.lit(True))
     return _outcomes(candidates, report_format, layouts)
@@ -160,8 +160,24 @@ def _outcomes(chosen: DataFrame, report_format: ReportFormat, layouts: Sequence[
     )
 
 
+def _fullest(outcomes: DataFrame) -> DataFrame:
+    """Of each report's outcomes, the one with the most rows."""
+    fullest = F.max(F.struct(*_OUTCOME[1:])).alias("outcome")
+    return outcomes.groupBy("source").agg(fullest).select("source", "outcome.*")
+
+
 def _run(outcomes: DataFrame, strict: bool) -> Extraction:
-    extraction = _stored(outcomes)
+    written = write_scratch(
+        outcomes[_OUTCOME],
+        F.expr(f"count_if({_IS_REJECTED}) AS rejected"),
+        F.expr("coalesce(sum(row_count), 0) AS sales_rows"),
+    )
+    extraction = Extraction(
+        outcomes=written.read(),
+        report_count=written.row_count,
+        rejected_count=written.metrics["rejected"],
+        row_count=written.metrics["sales_rows"],
+    )
     logger.info("extracted %d rows from %d reports", extraction.row_count, extraction.report_count)
     if extraction.rejected_count:
         problem = f"{extraction.rejected_count} of {extraction.report_count} reports are rejected"
@@ -172,16 +188,6 @@ def _run(outcomes: DataFrame, strict: bool) -> Extraction:
     return extraction
 
 
-def _stored(outcomes: DataFrame) -> Extraction:
-    written = write_scratch(
-        outcomes[_OUTCOME],
-        F.expr(f"count_if({_IS_REJECTED}) AS rejected"),
-        F.expr("coalesce(sum(row_count), 0) AS sales_rows"),
-    )
-    counts = written.metrics
-    return Extraction(written.read(), written.row_count, counts["rejected"], counts["sales_rows"])
-
-
 def _unpacked(outcomes: DataFrame, *carried: str) -> DataFrame:
     return outcomes.selectExpr("*", "posexplode(sales) AS (index, sale)").selectExpr(
         *(f"sale.cells[{index}] AS {name}" for index, name in enumerate(PRINTED_COLUMNS)),

@@ -40,7 +40,8 @@ def forecast_units(silver: DataFrame, test_from: date) -> Evaluated:
     """
     cases = materialize(_cases(silver))
     is_test = F.col("quarter_start") >= F.to_date(F.lit(test_from.isoformat()))
-    model = fit_regression(cases.where(~is_test), list(_FEATURES), "ln(actual_units / previous_units)")
+    target = "ln(actual_units / previous_units)"
+    model = fit_regression(cases.where(~is_test), list(_FEATURES), target)
     change = F.greatest(F.lit(-_MAX_LOG_CHANGE), F.least(F.lit(_MAX_LOG_CHANGE), model.margin()))
     forecasts = (
         cases.where(is_test)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -44,8 +45,8 @@ def fit_regression(examples: DataFrame, features: Sequence[str], target: str) ->
     """Ridge regression in one pass over the examples. With none, the model predicts 0."""
     if examples.isEmpty():
         return LinearModel(0.0, {})
-    fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(_points(examples, features, target))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    learner = LinearRegression(regParam=_RIDGE, solver="normal")
+    return _fit(learner, examples, features, target)
 
 
 def classify(examples: DataFrame, features: Sequence[str], label: str) -> Evaluated:
@@ -63,9 +64,7 @@ def classify(examples: DataFrame, features: Sequence[str], label: str) -> Evalua
     if positive and negative:
         training = stored.read().where(f"{label} IS NOT NULL AND NOT held_out")
         learner = LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4)
-        fitted = learner.fit(_points(training, features, label))
-        weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
-        model = LinearModel(fitted.intercept, weights)
+        model = _fit(learner, training, features, label)
     else:
         model = LinearModel(log((positive + 1) / (negative + 1)), {})
 
@@ -79,6 +78,11 @@ def classify(examples: DataFrame, features: Sequence[str], label: str) -> Evalua
     return Evaluated(model, predictions, metrics.first().asDict())
 
 
-def _points(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def _fit(
+    learner: Estimator, examples: DataFrame, features: Sequence[str], label: str
+) -> LinearModel:
     values = F.expr(f"array({', '.join(f'double({name})' for name in features)})")
-    return examples.select(array_to_vector(values), F.expr(f"double({label})")).toDF("features", "label")
+    points = examples.select(array_to_vector(values), F.expr(f"double({label})"))
+    fitted = learner.fit(points.toDF("features", "label"))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))

@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:
     """Replace the nodes in a column by where they moved, if they did."""
-    found = lookup(rows, move.toDF(column, "_target"), [column])
+    found = lookup(rows, move.toDF(column, "_target"), [column], hot_in=rows)
     return found.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 

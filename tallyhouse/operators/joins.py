@@ -1,44 +1,48 @@
 """Joins that keep or drop the rows of their left side and never multiply them.
 
-Keys compare exactly, with null equal to null. All are safe when one key holds much of a table:
-
-* the right side is reduced to one row per key before it is shuffled;
-* the left side's hot partitions are split by adaptive execution. Spark does that only if both
-  sides come straight from a shuffle, which a plain join against an aggregate on the same key
-  does not satisfy. A null-safe join hashes derived keys, so it always does.
-
-Whether to broadcast is left to Spark's size threshold, except in :func:`narrowed_to`.
+Keys compare exactly, with null equal to null. One key may hold much of either side:
+
+* The right side is reduced to one row per key before it is shuffled.
+* If Spark's size estimate lets it broadcast that, the left side does not move at all.
+* Otherwise the left side's hot keys are salted. ``hot_in`` says where to look for them: the left
+  side itself, or the stored rows that it comes from if those are cheaper to read.
+* Milder skew is split by adaptive execution. Spark does that only if both sides come straight
+  from a shuffle, which a null-safe join ensures because it hashes derived keys.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.partitioning import is_small
+from tallyhouse.operators.partitioning import fits_broadcast, is_small, shuffle_partitions
 
 # Eight bytes each, so at most 32 MB of keys are broadcast.
 MAX_BROADCAST_HASHES = 4_000_000
+# A key with fewer rows than this is no burden to a task.
+MIN_HOT_ROWS = 1_000
+_MOST_HOT_KEYS = 500
 
 
-def quoted(name: str) -> str:
-    """A column name as an identifier, whatever characters it has."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], *, hot_in: DataFrame | None = None
+) -> DataFrame:
     """Add the other columns of ``values``, which has one row per key; null where it has none."""
-    return _join(rows, values, keys, "left")
+    return _join(rows, values, keys, "left", hot_in)
 
 
-def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matching(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, hot_in: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return _join(rows, other.select(*map(quoted, keys)).distinct(), keys, "left_semi")
+    return _join(rows, other.select(*map(quoted, keys)).distinct(), keys, "left_semi", hot_in)
 
 
-def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def missing_from(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, hot_in: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
-    return _join(rows, other.select(*map(quoted, keys)).distinct(), keys, "left_anti")
+    return _join(rows, other.select(*map(quoted, keys)).distinct(), keys, "left_anti", hot_in)
 
 
 def narrowed_to(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,15 +53,44 @@ def narrowed_to(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) ->
     """
     if is_small(stored):
         return stored
-    key_hash = F.xxhash64(*map(quoted, keys))
-    hashes = delivery.select(key_hash.alias("_hash")).distinct()
+    hashes = delivery.select(_hash_of(keys).alias("_hash")).distinct()
     if hashes.count() > MAX_BROADCAST_HASHES:
         return stored
-    return stored.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
+    return stored.join(F.broadcast(hashes), _hash_of(keys) == F.col("_hash"), "left_semi")
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot_in: DataFrame | None
+) -> DataFrame:
+    if hot_in is not None and not fits_broadcast(other) and (hot := _hot_hashes(hot_in, keys)):
+        # Both sides must hash a key alike, even if their columns differ in type.
+        key_hash = F.xxhash64(*(F.col(quoted(k)).try_cast(rows.schema[k].dataType) for k in keys))
+        salts = F.when(key_hash.isin(hot), shuffle_partitions(rows)).otherwise(1)
+        # Salting by input partition also parts identical copies, and a retried task repeats it.
+        rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, "_salt"]
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
     same_key = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in renamed.items())
     joined = rows.join(other.withColumnsRenamed(renamed), F.expr(same_key), how)
-    return joined.drop(*renamed.values())
+    return joined.drop("_salt", *renamed.values())
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The keys with more than one partition's share of the rows, from a sketch of fixed size."""
+    commonest, total = (
+        rows.select(_hash_of(keys).alias("key"))
+        .selectExpr(f"approx_top_k(key, {_MOST_HOT_KEYS})", "count(*)")
+        .first()
+    )
+    least = max(MIN_HOT_ROWS, total / shuffle_partitions(rows))
+    return [key for key, count in commonest if count >= least]
+
+
+def _hash_of(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, keys))

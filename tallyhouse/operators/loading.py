@@ -30,14 +30,19 @@ def load_key(header: Sequence[str]) -> list[str]:
 def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming rows whose load key is not stored."""
     keys = load_key(incoming.columns)
-    return missing_from(incoming, narrowed_to(stored, incoming, REPORT_KEY), keys)
+    return missing_from(incoming, narrowed_to(stored, incoming, REPORT_KEY), keys, hot_in=incoming)
 
 
-def first_deliveries(batches: DataFrame) -> DataFrame:
-    """Each load key's rows from the earliest batch, by ``extracted_at``, that brings it."""
-    keys = load_key(_header(batches))
-    first = batches.groupBy(*map(quoted, keys)).agg(F.expr("min(extracted_at) AS extracted_at"))
-    return matching(batches, first, [*keys, "extracted_at"])
+def first_arrivals(batches: DataFrame) -> DataFrame:
+    """Each load key with the ``extracted_at`` of the earliest batch that brings it."""
+    keys = map(quoted, load_key(_header(batches)))
+    return batches.groupBy(*keys).agg(F.expr("min(extracted_at) AS extracted_at"))
+
+
+def rows_of_arrivals(batches: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows that came under these keys in these batches, with the batch as their load time."""
+    rows = matching(batches, arrivals, arrivals.columns, hot_in=batches)
+    return rows.withColumnRenamed("extracted_at", "ingested_at")
 
 
 def pending_rows(table: Table, rows: DataFrame) -> DataFrame:
@@ -70,8 +75,11 @@ def append_batches(table: Table, batches: DataFrame) -> DataFrame:
         ``(extracted_at, offered_rows, inserted_rows)`` for each batch.
     """
     offered = batches.selectExpr(*_as_strings(_header(batches)), "extracted_at")
-    new = first_deliveries(unseen_rows(offered, table.read()) if table.exists else offered)
-    inserted = new.withColumnRenamed("extracted_at", "ingested_at")
+    arrivals = first_arrivals(offered)
+    if table.exists:
+        stored = narrowed_to(table.read(), offered, REPORT_KEY)
+        arrivals = missing_from(arrivals, stored, load_key(offered.columns))
+    inserted = rows_of_arrivals(offered, arrivals)
     if table.exists or not offered.isEmpty():
         staged = table.stage(inserted)
         logger.info("inserted %d rows into %s", table.append(staged), table.path)

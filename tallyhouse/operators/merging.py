@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import matching, missing_from, narrowed_to
+from tallyhouse.operators.loading import rows_of_arrivals
 from tallyhouse.operators.partitioning import is_small
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.table import FILE_NAME, Table, is_in_files
@@ -20,21 +21,23 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     exactly once.
     """
     arrived = table.stage(rows)
+
+    def survivors(stored: DataFrame) -> DataFrame:
+        return missing_from(stored, arrived.read(), keys, hot_in=stored)
+
     if not table.exists or not arrived.row_count:
         table.append(arrived)
-    elif is_small(stored := table.read()):
-        table.replace(missing_from(stored, arrived.read(), keys), arrived, progress=table.progress)
-    elif touched := _files_with_keys(stored, arrived.read(), keys):
-        kept = missing_from(stored.where(is_in_files(touched)), arrived.read(), keys)
-        table.append(kept, arrived, retire=touched)
+    elif is_small(whole := table.read()):
+        table.replace(survivors(whole), arrived, progress=table.progress)
+    elif touched := _files_with_keys(whole, arrived.read(), keys):
+        table.append(survivors(whole.where(is_in_files(touched))), arrived, retire=touched)
     else:
         table.append(arrived)
 
 
 def apply_corrections(table: Table, batches: DataFrame) -> None:
     """Merge batches into a raw table, so that the latest figures for a title and platform hold."""
-    latest = _latest_deliveries(batches.distinct(), CORRECTION_KEY)
-    upsert(table, latest, CORRECTION_KEY)
+    upsert(table, _latest_deliveries(batches, CORRECTION_KEY).distinct(), CORRECTION_KEY)
 
 
 def replace_reports(table: Table, batches: DataFrame, quarantine: Table) -> None:
@@ -53,12 +56,11 @@ def replace_reports(table: Table, batches: DataFrame, quarantine: Table) -> None
 def _latest_deliveries(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A later batch overwrites an earlier one, so only each key's last batch need be applied."""
     last = batches.groupBy(*keys).agg(F.expr("max(extracted_at) AS extracted_at"))
-    latest = matching(batches, last, [*keys, "extracted_at"])
-    return latest.withColumnRenamed("extracted_at", "ingested_at")
+    return rows_of_arrivals(batches, last)
 
 
 def _files_with_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """Only file names are collected: no more than Spark lists anyway to read the table."""
     candidates = narrowed_to(stored.withColumn("_file", F.expr(FILE_NAME)), rows, keys)
-    files = matching(candidates, rows, keys).select("_file").distinct()
+    files = matching(candidates.select("_file", *keys).distinct(), rows, keys)[["_file"]].distinct()
     return sorted(row["_file"] for row in files.collect())

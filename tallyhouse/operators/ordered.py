@@ -68,7 +68,8 @@ def with_offsets(rows: DataFrame, *, order: str, size: str) -> DataFrame:
     The blocks are Spark's own range partitions. They rest on a sample, so they are stored before
     they are used.
     """
-    ranged = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(order)
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     summed = running_sums(ranged, [size], order=order, block=F.col("_range"))
     return summed.withColumnRenamed(f"{size}_before", "offset").drop("_range", f"{size}_total")
 

@@ -1,18 +1,18 @@
-"""Adapting a plan to the size of a stored table. Use these on plain scans only."""
+"""Adapting a plan to the size of its input."""
 
 from pyspark.sql import DataFrame
 
-# Spark does not split files below 4 MB, so this leaves each task at least half a megabyte.
+# Spark does not split files below 4 MB, so this leaves each task about half a megabyte.
 _MAX_FAN_OUT = 8
 
 
 def is_small(scan: DataFrame) -> bool:
-    """Whether a scan has too few file splits to occupy every core even once."""
+    """Whether a plain scan has too few file splits to occupy every core even once."""
     return _splits(scan) < _cores(scan)
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to the idle cores, ahead of costly work on each row.
+    """Deal a small plain scan out to the idle cores, ahead of costly work on each row.
 
     A scan that occupies every core already is returned as it is, without a shuffle.
     """
@@ -21,6 +21,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(wanted) if splits < wanted else scan
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark estimates these rows to be under its own threshold for broadcasting."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions these rows would be shuffled."""
+    return rows.sparkSession._jconf.numShufflePartitions()
+
+
 def _splits(scan: DataFrame) -> int:
     return scan.select().rdd.getNumPartitions()
 

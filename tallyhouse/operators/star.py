@@ -1,5 +1,7 @@
 """Silver to gold: a sales fact with a title and a platform dimension."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,19 +34,25 @@ def fct_sales(silver: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
-def with_title(rows: DataFrame, games: DataFrame) -> DataFrame:
+def with_title(rows: DataFrame, games: DataFrame, hot_in: DataFrame | None = None) -> DataFrame:
     """Add the ``title`` of each row's ``game_id``."""
-    return _with_label(rows, games, "game_id", "min(title) AS title")
+    titles = _labels(games, "game_id", "min(title) AS title")
+    return lookup(rows, titles, ["game_id"], hot_in=hot_in)
 
 
-def with_platform_name(rows: DataFrame, platforms: DataFrame) -> DataFrame:
+def with_platform_name(
+    rows: DataFrame, platforms: DataFrame, hot_in: DataFrame | None = None
+) -> DataFrame:
     """Add the ``platform_name`` of each row's ``platform_id``."""
-    return _with_label(rows, platforms, "platform_id", "min(name) AS platform_name")
+    names = _labels(platforms, "platform_id", "min(name) AS platform_name")
+    return lookup(rows, names, ["platform_id"], hot_in=hot_in)
 
 
-def readable_facts(star: dict[str, DataFrame]) -> DataFrame:
+def readable_facts(star: Mapping[str, DataFrame]) -> DataFrame:
     """The facts of a star with their title and platform name."""
-    return with_platform_name(with_title(star["fct_sales"], star["dim_game"]), star["dim_platform"])
+    facts = star["fct_sales"]
+    titled = with_title(facts, star["dim_game"], hot_in=facts)
+    return with_platform_name(titled, star["dim_platform"], hot_in=facts)
 
 
 def _dimension(silver: DataFrame, column: str, *, key: str, label: str) -> DataFrame:
@@ -52,7 +60,6 @@ def _dimension(silver: DataFrame, column: str, *, key: str, label: str) -> DataF
     return labels.select(name_key(label).alias(key), label)
 
 
-def _with_label(rows: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
-    """An unchecked dimension may lack a key or repeat it; neither may lose or multiply rows."""
-    labels = dimension.where(F.isnotnull(key)).groupBy(key).agg(F.expr(label))
-    return lookup(rows, labels, [key])
+def _labels(dimension: DataFrame, key: str, label: str) -> DataFrame:
+    """One label per key, although an unchecked dimension may list a key several times."""
+    return dimension.where(F.isnotnull(key)).groupBy(key).agg(F.expr(label))

@@ -5,7 +5,7 @@ running the job again ends in the same warehouse as an uninterrupted run.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -99,7 +99,7 @@ def load_extraction(warehouse: Warehouse, extraction: Extraction) -> int:
     return inserted
 
 
-def load_batches(warehouse: Warehouse, **batches_by_table: DataFrame) -> None:
+def load_batches(warehouse: Warehouse, batches_by_table: Mapping[str, DataFrame]) -> None:
     """Load extracted batches into the named raw tables, and log each batch in the load audit."""
 
     def load(name: str) -> DataFrame:

@@ -33,7 +33,7 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     facts = star.fct_sales(clean_rows(loaded, "ingested_at"), F.expr("ingested_at AS extracted_at"))
     debuts = facts.groupBy("game_id").agg(F.expr("min(extracted_at) AS debut"))
     return (
-        lookup(facts, debuts.join(new_games, "game_id", "left_semi"), ["game_id"])
+        lookup(facts, debuts.join(new_games, "game_id", "left_semi"), ["game_id"], hot_in=facts)
         .withColumn("new_game", F.expr("debut <=> extracted_at"))
         .drop("debut")
     )

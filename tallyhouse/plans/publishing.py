@@ -84,7 +84,7 @@ def _with_reason(star: Tables) -> DataFrame:
             parents = star[rule.parent_table].selectExpr(
                 f"{rule.parent_column} AS {rule.column}", f"true AS {found}"
             )
-            facts = lookup(facts, parents.distinct(), [rule.column])
+            facts = lookup(facts, parents.distinct(), [rule.column], hot_in=star["fct_sales"])
             orphans.append(f"{found} IS NULL")
     reason = f"""
         CASE

@@ -78,8 +78,8 @@ class Unique(Constraint):
     failures = "if(occurrences > 1, 1, 0)"
 
     def violations(self, tables: Tables) -> DataFrame:
-        values = self._watched_rows(tables).groupBy(F.expr(f"{quoted(self.column)} AS repeated_value"))
-        return values.agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
+        values = self._watched_rows(tables).groupBy(quoted(self.column)).count()
+        return values.toDF("repeated_value", "occurrences").where("occurrences > 1")
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,8 @@ class Relationship(Constraint):
 
     def violations(self, tables: Tables) -> DataFrame:
         parents = tables[self.parent_table].select(quoted(self.parent_column)).toDF(self.column)
-        return missing_from(self._watched_rows(tables), parents, [self.column])
+        rows = self._watched_rows(tables)
+        return missing_from(rows, parents, [self.column], hot_in=rows)
 
 
 FACT_CONSTRAINTS = (

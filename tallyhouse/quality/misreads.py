@@ -5,22 +5,27 @@ global figure. Between a publisher's reports, the life-to-date figure that one q
 is the one that the next opens with, which links a game's rows even where its title is damaged.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cleaning import UNITS_PER_FIGURE, publisher_of
+from tallyhouse.functions.cleaning import UNITS_PER_FIGURE, publisher_of, units
 from tallyhouse.functions.dates import quarter_number
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.silver import clean_rows
 from tallyhouse.schemas import FIGURE_COLUMNS, MEASURE_COLUMNS, PLACEHOLDER
 from tallyhouse.storage.scratch import materialize
 
+_SOUND_FIGURE = r"\A([0-9]{1,3}(,[0-9]{3})?|-)\z"
 # A figure may have caught a dash from the cell above, brackets, a footnote or the next figure.
 _FIGURE_AMID_DEBRIS = r"\A[\s(+-]*([0-9]{1,3}(?:,[0-9]{3}){1,2}|[0-9]{1,9}|-)[)a-z*]?(?:\s.*)?\z"
 _FULL_WIDTH_DIGITS = "".join(chr(0xFF10 + digit) for digit in range(10))
 # The figures in printed lots of units, in the order of the table's columns.
 _LOTS = ("total", "japan", "abroad", "closing")
-_SHELF = ["publisher", "platform_name", "quarter"]
+_SERIES = ["publisher", "platform_name", "game_title"]
+_POINT = [*_SERIES, "quarter"]
 
 
 def repair_rows(bronze: DataFrame) -> DataFrame:
@@ -30,106 +35,134 @@ def repair_rows(bronze: DataFrame) -> DataFrame:
     number from the title pushed the figures one column on, and ``garbled`` otherwise. Either is
     null if that part is sound. A figure that cannot be restored is null.
     """
+    restored = [F.col(lots) * UNITS_PER_FIGURE for lots in _LOTS]
+    is_garbled = reduce(or_, (new != units(text) for new, text in zip(restored, FIGURE_COLUMNS)))
+    figure_fault = F.when(F.col("is_shifted"), "shifted").when(is_garbled, "garbled")
+    look_sound = " AND ".join(f"{text} RLIKE r'{_SOUND_FIGURE}'" for text in FIGURE_COLUMNS)
+
     rows = materialize(_read_within_row(bronze))
     points = materialize(_series_points(rows))
-    repaired = _with_neighbours_figures(_with_neighbours_title(rows, points), points)
-    restored = {name: f"{lots} * {UNITS_PER_FIGURE}" for name, lots in zip(MEASURE_COLUMNS, _LOTS)}
-    is_garbled = " OR ".join(f"{value} != {name}" for name, value in restored.items())
-    return repaired.selectExpr(
-        "source",
-        "snapshot_date",
-        "platform_name",
-        "raw_title",
-        *FIGURE_COLUMNS,
-        "game_title",
-        *(f"{value} AS {name}" for name, value in restored.items()),
-        "title_fault",
-        f"CASE WHEN is_shifted THEN 'shifted' WHEN {is_garbled} THEN 'garbled' END AS figure_fault",
-    ).where("title_fault IS NOT NULL OR figure_fault IS NOT NULL")
-
-
-def _salvaged(figure: str) -> Column:
+    suspects = (
+        lookup(rows, materialize(_title_repairs(points)), _POINT, hot_in=rows)
+        .where(f"title_fault IS NOT NULL OR is_shifted OR ({look_sound}) IS NOT TRUE")
+        .withColumn("game_title", F.coalesce("true_title", "game_title"))
+    )
+    return (
+        _with_neighbours_figures(suspects, points)
+        .select(
+            "source",
+            "snapshot_date",
+            "platform_name",
+            "raw_title",
+            *FIGURE_COLUMNS,
+            "game_title",
+            *(value.alias(name) for value, name in zip(restored, MEASURE_COLUMNS)),
+            "title_fault",
+            figure_fault.alias("figure_fault"),
+        )
+        .where("title_fault IS NOT NULL OR figure_fault IS NOT NULL")
+    )
+
+
+def _salvaged(figure: Column) -> Column:
     plain = F.translate(figure, _FULL_WIDTH_DIGITS, "0123456789")
     found = F.get(F.regexp_extract_all(plain, F.lit(_FIGURE_AMID_DEBRIS)), 0)
-    return F.translate(found, f"{PLACEHOLDER},", "0").cast("bigint")
+    bare = F.replace(F.when(figure.rlike(_SOUND_FIGURE), figure).otherwise(found), F.lit(","))
+    return F.replace(bare, F.lit(PLACEHOLDER), F.lit("0")).cast("bigint")
 
 
 def _read_within_row(bronze: DataFrame) -> DataFrame:
     """Cleaned rows with the best reading of their figures that needs no other row."""
-    is_shifted = "total < japan + abroad - 1 AND japan > total + 1 AND japan >= abroad"
+    # No region outsells the world, so the global figure must have slipped into Japan's column.
+    is_shifted = "(japan > total + 1 AND japan >= abroad) IS TRUE"
     return (
         clean_rows(bronze, F.expr("game_title AS raw_title"), *FIGURE_COLUMNS)
+        .drop(*MEASURE_COLUMNS)
         .withColumns(
             {
                 "publisher": publisher_of("source"),
                 "quarter": quarter_number("snapshot_date"),
-                **{lots: _salvaged(text) for lots, text in zip(_LOTS, FIGURE_COLUMNS)},
+                **{lots: _salvaged(F.col(text)) for lots, text in zip(_LOTS, FIGURE_COLUMNS)},
             }
         )
-        .withColumn("is_shifted", F.expr(f"coalesce({is_shifted}, false)"))
+        .withColumn("is_shifted", F.expr(is_shifted))
         .withColumns(
             {
                 "total": F.expr("if(is_shifted, japan, coalesce(total, japan + abroad))"),
                 "japan": F.expr("if(is_shifted, NULL, japan)"),
             }
         )
-        .withColumn("opening", F.expr("closing - total"))
     )
 
 
 def _series_points(rows: DataFrame) -> DataFrame:
     """One row per publisher, platform, title and quarter; ``support`` counts a title's quarters."""
+    series = f"PARTITION BY {', '.join(_SERIES)}"
     return (
-        rows.dropna(subset=_SHELF)
-        .groupBy(*_SHELF, "game_title")
-        .agg(F.expr("max(opening) AS opening"), F.expr("max(closing) AS closing"))
-        .selectExpr("*", "count(*) OVER (PARTITION BY publisher, platform_name, game_title) AS support")
+        rows.dropna(subset=_POINT)
+        .groupBy(*_POINT)
+        .agg(F.expr("max(closing - total) AS opening"), F.expr("max(closing) AS closing"))
+        .selectExpr(
+            "*",
+            f"count(*) OVER ({series}) AS support",
+            f"lag(quarter) OVER ({series} ORDER BY quarter) <=> quarter - 1 AS has_previous",
+            f"lead(quarter) OVER ({series} ORDER BY quarter) <=> quarter + 1 AS has_next",
+        )
     )
 
 
-def _with_neighbours_title(rows: DataFrame, points: DataFrame) -> DataFrame:
-    """Adopt the title of a row that links to this one, if it is similar and better attested."""
-    rows = lookup(rows, points.select(*_SHELF, "game_title", "support"), [*_SHELF, "game_title"])
-    for side, step, theirs, ours in (
-        ("earlier", 1, "closing", "opening"),
-        ("later", -1, "opening", "closing"),
-    ):
-        linked = (
-            points.where(f"{theirs} > 0")
-            .withColumns({"quarter": F.col("quarter") + step, ours: F.col(theirs)})
-            .groupBy(*_SHELF, ours)
-            .agg(F.expr(f"max(struct(support, game_title AS title)) AS {side}"))
-        )
-        rows = lookup(rows, linked, [*_SHELF, ours])
-
-    def offer(side: str) -> str:
-        fault = f"""
-            CASE
-                WHEN {side}.support <= support THEN NULL
-                WHEN startswith({side}.title, game_title || ' ') THEN 'cut'
-                WHEN startswith(game_title, {side}.title || ' ') THEN 'glued'
-                WHEN levenshtein({side}.title, game_title, 2) > 0 THEN 'misspelt'
-            END
-        """
-        offered = f"struct({side}.support, {side}.title, {fault} AS fault)"
-        return f"if({fault} IS NULL, NULL, {offered})"
+def _title_repairs(points: DataFrame) -> DataFrame:
+    """The ``true_title`` and ``title_fault`` of each point that continues a better attested series.
 
-    best = F.expr(f"greatest({offer('earlier')}, {offer('later')})")
-    return rows.withColumn("best", best).withColumns(
-        {"game_title": F.coalesce("best.title", "game_title"), "title_fault": F.col("best.fault")}
+    Where one series stops at the very figure at which a similarly titled one starts, they are the
+    same game. Each such seam is reduced to the best attested title on either side.
+    """
+    seam = ["publisher", "platform_name", "next_quarter", "figure"]
+    loose_ends = points.selectExpr(
+        "*",
+        """
+        stack(2,
+            true, quarter, if(has_previous, NULL, opening),
+            false, quarter + 1, if(has_next, NULL, closing)
+        ) AS (is_start, next_quarter, figure)
+        """,
+    ).where("figure > 0")
+    sides = loose_ends.groupBy(*seam).agg(
+        F.expr("max(if(is_start, struct(support, game_title), NULL)) AS starting"),
+        F.expr("max(if(is_start, NULL, struct(support, game_title))) AS stopping"),
+    )
+    fault = """
+        CASE
+            WHEN startswith(other.game_title, game_title || ' ') THEN 'cut'
+            WHEN startswith(game_title, other.game_title || ' ') THEN 'glued'
+            WHEN levenshtein(other.game_title, game_title, 2) > 0
+                AND other.support > 2 * support THEN 'misspelt'
+        END
+    """
+    return (
+        lookup(loose_ends, sides, seam, hot_in=loose_ends)
+        .withColumn("other", F.expr("if(is_start, stopping, starting)"))
+        .withColumn("fault", F.expr(fault))
+        .where("other.support > support AND fault IS NOT NULL")
+        .groupBy(*_POINT)
+        .agg(
+            F.expr("max(other).game_title AS true_title"),
+            F.expr("max_by(fault, other) AS title_fault"),
+        )
     )
 
 
 def _with_neighbours_figures(rows: DataFrame, points: DataFrame) -> DataFrame:
     """Fill unreadable figures from the title's adjacent quarters, then from the row's own sum."""
-    series = ["publisher", "platform_name", "game_title"]
     expected = (
         points.selectExpr(
-            *series,
-            "stack(2, quarter + 1, closing, NULL, quarter - 1, NULL, opening)"
-            " AS (quarter, opened_at, closed_at)",
+            *_SERIES,
+            """
+            stack(2, quarter + 1, closing, NULL, quarter - 1, NULL, opening)
+            AS (quarter, opened_at, closed_at)
+            """,
         )
-        .groupBy(*series, "quarter")
+        .groupBy(*_POINT)
         .agg(F.expr("max(opened_at) AS opened_at"), F.expr("max(closed_at) AS closed_at"))
     )
 
@@ -137,7 +170,7 @@ def _with_neighbours_figures(rows: DataFrame, points: DataFrame) -> DataFrame:
         return f"if({whole} >= {part}, {whole} - {part}, NULL)"
 
     return (
-        lookup(rows, expected, [*series, "quarter"])
+        lookup(rows, expected, _POINT)
         .withColumn("closing", F.expr("coalesce(closing, opened_at + total, nullif(closed_at, 0))"))
         .withColumn("total", F.expr(f"coalesce(total, {rest('closing', 'opened_at')})"))
         .withColumns(

@@ -24,20 +24,25 @@ def propose_platforms(silver: DataFrame) -> DataFrame:
     unknown = rows.where("platform IS NULL").drop("platform")
     usable = rows.where("snapshot_date IS NOT NULL AND game_title != ''")
 
+    asked = unknown.select(*_POINT).distinct()
     searches = materialize(
-        lookup(unknown.select(*_POINT).distinct(), _nearest_dates(usable), _DAY).selectExpr(
+        lookup(asked, _nearest_dates(usable), _DAY, hot_in=unknown).selectExpr(
             "game_title",
             "explode(nearest_dates) AS snapshot_date",
             "ltd_global_sales",
             "snapshot_date AS own_date",
         )
     )
-    found = lookup(searches, _nearest_figures(searches, usable), _POINT)
-    proposals = found.groupBy("game_title", "own_date", "ltd_global_sales").agg(
-        F.expr("min(nearest).platform AS proposed_platform"),
-        F.expr("min(abs(date_diff(snapshot_date, own_date))) AS distance_days"),
+    proposals = (
+        lookup(searches, _nearest_figures(searches, usable), _POINT)
+        .groupBy("game_title", "own_date", "ltd_global_sales")
+        .agg(
+            F.expr("min(nearest).platform AS proposed_platform"),
+            F.expr("min(abs(date_diff(snapshot_date, own_date))) AS distance_days"),
+        )
+        .withColumnRenamed("own_date", "snapshot_date")
     )
-    return lookup(unknown, proposals.withColumnRenamed("own_date", "snapshot_date"), _POINT)
+    return lookup(unknown, proposals, _POINT, hot_in=unknown)
 
 
 def _nearest_dates(rows: DataFrame) -> DataFrame:
@@ -69,9 +74,10 @@ def _nearest_dates(rows: DataFrame) -> DataFrame:
 
 def _nearest_figures(searches: DataFrame, rows: DataFrame) -> DataFrame:
     """Per searched title, date and figure, the ``(gap, platform)`` of the nearest known row."""
-    known = matching(rows.where("platform IS NOT NULL"), searches, _DAY).select(*_POINT, "platform")
+    known = rows.where("platform IS NOT NULL").select(*_POINT, "platform")
     points = materialize(
-        known.unionByName(searches.select(*_POINT), allowMissingColumns=True)
+        matching(known, searches, _DAY, hot_in=known)
+        .unionByName(searches.select(*_POINT), allowMissingColumns=True)
         .groupBy(*_POINT)
         .agg(F.expr("min(platform) AS platform"))
     )

@@ -31,7 +31,7 @@ def lifetime_breaks(silver: DataFrame, tolerance: int = UNITS_PER_FIGURE) -> Dat
     rows = dated_rows(silver).withColumn("quarter", quarter_number("snapshot_date") - 1)
     gap = "CAST(ltd_global_sales AS DECIMAL(20)) - previous_ltd - global_sales"
     return (
-        lookup(rows, previous, [*SERIES, "quarter"])
+        lookup(rows, previous, [*SERIES, "quarter"], hot_in=rows)
         .where(f"abs({gap}) > {tolerance:d}")
         .selectExpr(
             *_ROW_LABEL,
@@ -75,8 +75,8 @@ def copied_reports(silver: DataFrame) -> DataFrame:
     content = F.to_json(F.struct(*(name for name in silver.columns if name != "source")))
     digests = silver.where("source IS NOT NULL").select("source", F.sha2(content, 256).alias("hex"))
     parts = {
-        f"part_{index}": f"sum(CAST(conv(substr(hex, {index * 15 + 1}, 15), 16, 10) AS DECIMAL(28)))"
-        for index in range(4)
+        f"part_{start}": f"sum(CAST(conv(substr(hex, {start}, 15), 16, 10) AS DECIMAL(28)))"
+        for start in (1, 16, 31, 46)
     }
     reports = materialize(
         digests.distinct()
@@ -90,5 +90,5 @@ def copied_reports(silver: DataFrame) -> DataFrame:
     groups = reports.groupBy(*fingerprint).agg(
         F.expr("min(source) AS original_source"), F.expr("count(*) AS group_size")
     )
-    copies = lookup(reports, groups, fingerprint).where("group_size > 1")
+    copies = lookup(reports, groups, fingerprint, hot_in=reports).where("group_size > 1")
     return copies.select("source", "original_source", "group_size", "distinct_rows")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cleaning import clean_title, try_units
+from tallyhouse.functions.cleaning import clean_fiscal_year, clean_title, try_units
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.operators.joins import lookup, matching, missing_from, narrowed_to
 from tallyhouse.operators.loading import REPORT_KEY, load_key
@@ -56,7 +56,7 @@ def title_spellings(bronze: DataFrame) -> DataFrame:
         .select("raw_title", clean_title("raw_title").alias("clean_title"), "row_count")
     )
     shared = spellings.groupBy("clean_title").agg(F.expr("count(*) AS spellings"))
-    return lookup(spellings, shared, ["clean_title"])
+    return lookup(spellings, shared, ["clean_title"], hot_in=spellings)
 
 
 def figure_readings(bronze: DataFrame) -> DataFrame:
@@ -71,6 +71,19 @@ def figure_readings(bronze: DataFrame) -> DataFrame:
     )
 
 
+def year_readings(bronze: DataFrame) -> DataFrame:
+    """Each raw fiscal-year label with its cleaned form and its number of rows."""
+    counted = bronze.groupBy("fiscal_year").count().toDF("raw_label", "row_count")
+    clean_label = clean_fiscal_year("raw_label").alias("clean_label")
+    return counted.select("raw_label", clean_label, "row_count")
+
+
+def date_readings(bronze: DataFrame) -> DataFrame:
+    """Each raw report date with its parsed form, null if invalid, and its number of rows."""
+    counted = bronze.groupBy("as_of").agg(F.expr("count(*) AS row_count"))
+    return counted.select("as_of", iso_date("as_of").alias("snapshot_date"), "row_count")
+
+
 def load_lags(bronze: DataFrame, late_after_days: int = 30) -> DataFrame:
     """For each past load: its rows, the table's size after it, and how late its reports were."""
     reports = bronze.groupBy("ingested_at", *REPORT_KEY).count()
@@ -104,6 +117,8 @@ def skipped_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """
     keys = load_key(RAW_COLUMNS)
     known = materialize(narrowed_to(stored, incoming, REPORT_KEY).select(*RAW_COLUMNS))
-    skipped = matching(missing_from(incoming, known, RAW_COLUMNS), known, keys)
     platforms = known.selectExpr(*keys, "platform", "'changed' AS verdict").distinct()
-    return lookup(skipped, platforms, [*keys, "platform"]).fillna({"verdict": "other_platform"})
+    novel = missing_from(incoming, known, RAW_COLUMNS, hot_in=incoming)
+    skipped = matching(novel, known, keys, hot_in=incoming)
+    judged = lookup(skipped, platforms, [*keys, "platform"], hot_in=incoming)
+    return judged.fillna({"verdict": "other_platform"})

@@ -43,7 +43,7 @@ def variant_groups(silver: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame
         F.expr("count(*) AS group_titles"),
         F.expr("sum(row_count) AS group_rows"),
     )
-    return lookup(members, games, ["game"]).drop("row_count", "game")
+    return lookup(members, games, ["game"], hot_in=members).drop("row_count", "game")
 
 
 def _titles(silver: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def _titles(silver: DataFrame) -> DataFrame:
 
 
 def _links(titles: DataFrame, min_length: int) -> DataFrame:
-    """Linked titles, once per pair: their ids ``a`` and ``b`` and their rows ``one`` and ``other``."""
+    """Each linked pair once: the ids ``a`` and ``b``, and the titles ``one`` and ``other``."""
     stretches = titles.where(F.length("game_title") >= min_length).selectExpr(
         "id", "game_title", f"explode(sequence(0, length(game_title), {_STRETCH})) AS start"
     )

@@ -36,7 +36,9 @@ def null_rows(star: Tables) -> DataFrame:
 
 def repeated_values(star: Tables) -> DataFrame:
     """Each value that must be unique and is not, with its number of rows."""
-    return union_all(rule.violations(star).select(*_labels(rule), "*") for rule in _declared(Unique))
+    return union_all(
+        rule.violations(star).select(*_labels(rule), "*") for rule in _declared(Unique)
+    )
 
 
 def orphan_facts(star: Tables) -> DataFrame:

@@ -174,7 +174,8 @@ SALES_MILESTONES = f"""
     SELECT game_title, platform_name, milestone, min(snapshot_date) AS reached_on,
         arg_min(ltd, snapshot_date) AS ltd_then, min(snapshot_date - debut)::INT AS days_from_debut
     FROM (
-        SELECT *, min(snapshot_date) OVER (PARTITION BY game_title, platform_name) AS debut FROM daily
+        SELECT *, min(snapshot_date) OVER (PARTITION BY game_title, platform_name) AS debut
+        FROM daily
     )
     JOIN (SELECT unnest([1, 5, 10, 20]) * 1000000::BIGINT AS milestone) ON ltd >= milestone
     GROUP BY ALL

@@ -28,7 +28,8 @@ def decode_pages(
     spark: SparkSession, data_dir: str, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The text and tables of each page of every decodable report."""
-    return pages.decode_reports(_files(spark, data_dir), options.decoder, strict=options.strict).pages
+    files = _files(spark, data_dir)
+    return pages.decode_reports(files, options.decoder, strict=options.strict).pages
 
 
 def extract_reports(

@@ -33,7 +33,7 @@ def _has_heading(text: str) -> str:
     return f"regexp_matches(lower({text}), 'million-seller ({headings})')"
 
 
-def _date_of(name: str) -> str:
+def date_of(name: str) -> str:
     parsed = f"try_strptime({name}[:6], '%y%m%d')::DATE"
     return f"CASE WHEN regexp_matches({name}, '^[0-9]{{6}}') THEN {parsed} END"
 
@@ -67,7 +67,7 @@ def _steps(pages: str) -> str:
         FROM decoded
     ),
     candidates AS (
-        SELECT *, {_date_of("source")}::VARCHAR AS as_of,
+        SELECT *, {date_of("source")}::VARCHAR AS as_of,
             if(len(grid) > 0 AND coalesce(len(grid[1]), 0) < 5, 'text', 'table') AS layout
         FROM repaired WHERE has_table AND {_has_heading("text")}
     ),
@@ -80,7 +80,7 @@ def _steps(pages: str) -> str:
     ),
     grid_rows AS (
         SELECT *, list_transform(packed, lambda c: string_split(coalesce(c, ''), chr(10))) AS pieces
-        FROM (SELECT source, page_no, {_numbered("page_tables[1]", "packed", "row_no")} FROM decoded)
+        FROM (SELECT *, {_numbered("page_tables[1]", "packed", "row_no")} FROM decoded)
     ),
     grid_lines AS (
         SELECT source, page_no, row_no, line_no,
@@ -166,7 +166,7 @@ _REPORTS = """
 """
 
 SCAN_REPORTS = f"""
-    SELECT source, {_date_of("source")} AS report_date, size_bytes, modified_at FROM ({_REPORTS})
+    SELECT source, {date_of("source")} AS report_date, size_bytes, modified_at FROM ({_REPORTS})
 """
 
 NEWEST_REPORT = f"SELECT * EXCLUDE (content) FROM ({_REPORTS}) ORDER BY source DESC LIMIT 1"
@@ -178,7 +178,7 @@ def _only(path: str, *types: str) -> str:
 
 _DOCUMENTS = f"""
     SELECT source,
-        from_json(document -> 'pages', '[{{"text": "VARCHAR", "tables": "VARCHAR[][][]"}}]') AS pages
+        from_json(document -> 'pages', '[{{"text":"VARCHAR", "tables":"VARCHAR[][][]"}}]') AS pages
     FROM (
         SELECT source, if(json_valid(try(decode(content))), try(decode(content)), NULL) AS document
         FROM ({_REPORTS})

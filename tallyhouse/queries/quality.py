@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.partitioning import spread
 from tallyhouse.plans import elt
 from tallyhouse.quality import (
+    coverage,
     misreads,
     platforms,
     plausibility,
@@ -65,6 +66,21 @@ def parse_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audits.figure_readings(_bronze(spark, data_dir))
 
 
+def normalize_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned form of each raw fiscal-year label, showing those that stay irregular."""
+    return raw_audits.year_readings(_bronze(spark, data_dir))
+
+
+def parse_snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date that each raw report date becomes, showing those that become null."""
+    return raw_audits.date_readings(_bronze(spark, data_dir))
+
+
+def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarters for which a publisher's report has not been loaded."""
+    return coverage.report_gaps(_bronze(spark, data_dir))
+
+
 def late_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each past load brought, and how late its reports were."""
     return raw_audits.load_lags(_bronze(spark, data_dir))
@@ -101,6 +117,11 @@ def copied_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.copied_reports(_silver(spark, data_dir))
 
 
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that a reissued report changed."""
+    return coverage.revised_figures(_silver(spark, data_dir))
+
+
 def fill_unknown_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """A platform for each row that lost its own, from the same title's nearest report."""
     return platforms.propose_platforms(_silver(spark, data_dir))

@@ -1,6 +1,6 @@
-"""The results of :mod:`tallyhouse.queries.quality` in DuckDB's SQL, by brute force where need be."""
+"""The results of :mod:`tallyhouse.queries.quality` in DuckDB's SQL, partly by brute force."""
 
-from tallyhouse.queries.extraction_sql import RAW_COLUMNS
+from tallyhouse.queries.extraction_sql import RAW_COLUMNS, date_of
 from tallyhouse.queries.warehousing_sql import (
     FOREIGN_KEYS,
     LOAD_KEY,
@@ -133,7 +133,9 @@ LTD_CONTINUITY_CHECK = """
     SELECT game_title, platform_name, snapshot_date, source, ltd_global_sales, previous_ltd,
         ltd_global_sales - previous_ltd - global_sales AS gap,
         if(ltd_global_sales < previous_ltd, 'decreased', 'mismatch') AS problem
-    FROM (SELECT *, date_trunc('quarter', snapshot_date) - INTERVAL 3 MONTH AS q FROM silver_sellers)
+    FROM (
+        SELECT *, date_trunc('quarter', snapshot_date) - INTERVAL 3 MONTH AS q FROM silver_sellers
+    )
     JOIN (
         SELECT game_title, platform_name, date_trunc('quarter', snapshot_date) AS q,
             max(ltd_global_sales) AS previous_ltd
@@ -176,7 +178,8 @@ FILL_UNKNOWN_PLATFORM = """
         FROM silver_sellers WHERE coalesce(platform_name, '-') = '-'
     ) AS a
     LEFT JOIN (
-        FROM silver_sellers WHERE platform_name != '-' AND game_title != '' AND snapshot_date NOTNULL
+        FROM silver_sellers
+        WHERE platform_name != '-' AND game_title != '' AND snapshot_date NOTNULL
     ) AS b ON a.game_title = b.game_title AND a.snapshot_date NOTNULL
     QUALIFY 1 = row_number() OVER (
         PARTITION BY row_id
@@ -190,7 +193,9 @@ _LINKED_TITLES = """
             regexp_replace(game_title, '[^0-9]', '', 'g') AS digits
         FROM silver_sellers GROUP BY game_title
     ),
-    ends AS (SELECT *, unnest([title[:4] || '<', '>' || title[-4:]]) AS part FROM titles WHERE size >= 8),
+    ends AS (
+        SELECT *, unnest([title[:4] || '<', '>' || title[-4:]]) AS part FROM titles WHERE size >= 8
+    ),
     links AS (
         SELECT title_a, title_b, rows_a, rows_b
         FROM (
@@ -211,7 +216,8 @@ TITLE_VARIANT_PAIRS = f"WITH {_LINKED_TITLES} SELECT * FROM links"
 TITLE_VARIANT_GROUPS = f"""
     WITH RECURSIVE {_LINKED_TITLES},
     steps AS MATERIALIZED (
-        SELECT title_a AS title, title_b AS onward FROM links UNION SELECT title_b, title_a FROM links
+        SELECT title_a AS title, title_b AS onward FROM links
+        UNION SELECT title_b, title_a FROM links
     ),
     reached AS (
         SELECT title AS game_title, title FROM titles
@@ -222,3 +228,48 @@ TITLE_VARIANT_GROUPS = f"""
         count(*) AS group_titles, sum(n)::BIGINT AS group_rows
     FROM reached JOIN titles USING (title) GROUP BY game_title
 """
+
+_PUBLISHER = "nullif(regexp_extract(source, '[0-9]{6}_([^_.]+)', 1), '') AS publisher"
+
+MISSING_REPORTS = f"""
+    WITH loaded AS (
+        SELECT {_PUBLISHER}, date_trunc('quarter', {date_of("source")}) AS q, min(source) AS source
+        FROM bronze_sellers GROUP BY ALL HAVING publisher NOTNULL AND q NOTNULL
+    ),
+    due AS (
+        SELECT publisher, unnest(generate_series(min(q), max(q), INTERVAL 3 MONTH)) AS due_in
+        FROM loaded GROUP BY publisher
+    )
+    SELECT publisher, due_in::DATE AS quarter_start,
+        arg_max(source, q) FILTER (q < due_in) AS previous_source,
+        arg_min(source, q) FILTER (q > due_in) AS next_source
+    FROM due JOIN loaded USING (publisher) GROUP BY ALL HAVING bool_and(q != due_in)
+"""
+
+REPORT_REVISIONS = f"""
+    WITH issues AS (
+        SELECT *, {_PUBLISHER}, min(source) OVER entry AS earliest, max(source) OVER entry AS latest
+        FROM silver_sellers
+        WINDOW entry AS (PARTITION BY publisher, snapshot_date, game_title, platform_name)
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY source, snapshot_date, game_title, platform_name
+            ORDER BY [global_sales, japan_sales, outside_japan_sales, ltd_global_sales] DESC)
+    ),
+    figures AS (UNPIVOT issues ON COLUMNS('_sales$') INTO NAME measure VALUE units)
+    SELECT publisher, snapshot_date, game_title, platform_name, a.source AS original_source,
+        b.source AS revised_source, measure, a.units AS original_units, b.units AS revised_units
+    FROM figures AS a
+    JOIN figures AS b USING (publisher, snapshot_date, game_title, platform_name, measure)
+    WHERE a.source = a.earliest AND b.source = b.latest AND a.units != b.units
+"""
+
+NORMALIZE_FISCAL_YEAR = """
+    SELECT fiscal_year AS raw_label, replace(fiscal_year, 'FY3/20', 'FY') AS clean_label,
+        count(*) AS row_count
+    FROM bronze_sellers GROUP BY ALL
+"""
+
+PARSE_SNAPSHOT_DATE = f"""
+    SELECT as_of, {parsed_date("as_of")} AS snapshot_date, count(*) AS row_count
+    FROM bronze_sellers GROUP BY as_of
+"""

@@ -69,13 +69,14 @@ def elt_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: the extracted rows whose load key is not stored."""
-    return loading.unseen_rows(_batches(spark, data_dir), read_table(spark, data_dir, "bronze_sellers"))
+    stored = read_table(spark, data_dir, "bronze_sellers")
+    return loading.unseen_rows(_batches(spark, data_dir), stored)
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unseen rows of the extracted batches to the raw layer; the whole table."""
     warehouse = trial_warehouse(spark, data_dir, bronze="bronze_sellers")
-    elt.load_batches(warehouse, sellers=_batches(spark, data_dir))
+    elt.load_batches(warehouse, {"sellers": _batches(spark, data_dir)})
     return warehouse.bronze.read()
 
 
@@ -83,11 +84,12 @@ def bronze_load_custom_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the batches into two new raw tables with headers of their own; each load's counts."""
     warehouse = trial_warehouse(spark, data_dir)
     batches = _batches(spark, data_dir)
-    elt.load_batches(
-        warehouse,
-        by_title=batches["game_title", "global_text", "japan_text", "source", "as_of", "extracted_at"],
-        by_platform=batches["platform", "fiscal_year", "as_of", "source", "extracted_at"],
-    )
+    headers = {
+        "by_title": ["game_title", "global_text", "japan_text", "source", "as_of"],
+        "by_platform": ["platform", "fiscal_year", "as_of", "source"],
+    }
+    offered = {name: batches.select(*header, "extracted_at") for name, header in headers.items()}
+    elt.load_batches(warehouse, offered)
     return loading.with_table_sizes(warehouse.load_audit.read())
 
 

@@ -21,7 +21,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's defaults. Under ``spark-submit``, leave ``master`` out."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map=_DEFAULTS | dict(settings or {}))
+    config = {**_DEFAULTS, **(settings or {})}
+    builder = SparkSession.builder.appName("tallyhouse").config(map=config)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

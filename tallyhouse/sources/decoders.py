@@ -4,8 +4,12 @@ A decoder maps a binary column to a column of ``schemas.DOCUMENT_PAGES``, with n
 that it cannot read.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from importlib import import_module
 from importlib.util import find_spec
+from io import BytesIO
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column
@@ -67,25 +71,33 @@ def python_decoder(read_pages: Callable[[bytes], Iterable[Mapping[str, Any]]]) -
     return F.udf(decode, schemas.DOCUMENT_PAGES, useArrow=True)
 
 
-def pdf_decoder() -> Decoder:
-    """A decoder for real PDF files. Needs ``pdfplumber`` here and on the executors."""
+def pdf_decoder(headings: Sequence[str] = ()) -> Decoder:
+    """A decoder for real PDF files. Executors need ``pdfplumber`` and this package.
+
+    Detecting tables is by far the dearest step. Given ``headings``, it is skipped on pages that
+    cannot have one of them.
+    """
     if find_spec("pdfplumber") is None:
         raise TallyhouseError("reading PDF files needs pdfplumber: install tallyhouse[pdf]")
-
-    def read_pages(content: bytes) -> list[dict[str, Any]]:
-        from io import BytesIO
-
-        import pdfplumber
-
-        try:
-            with pdfplumber.open(BytesIO(content)) as document:
-                return [
-                    {"text": page.extract_text(), "tables": page.extract_tables()}
-                    for page in document.pages
-                ]
-        except MemoryError:
-            raise
-        except Exception as error:
-            raise ValueError("not a readable PDF file") from error
-
-    return python_decoder(read_pages)
+    return python_decoder(partial(read_pdf_pages, headings=tuple(headings)))
+
+
+def read_pdf_pages(content: bytes, headings: Sequence[str] = ()) -> Iterator[dict[str, Any]]:
+    """The text and tables of each page of one PDF file."""
+    pdfplumber = import_module("pdfplumber")
+    try:
+        with pdfplumber.open(BytesIO(content)) as document:
+            for page in document.pages:
+                text = page.extract_text() or ""
+                outline = _without_repeats(text)
+                is_wanted = not headings or any(_without_repeats(h) in outline for h in headings)
+                yield {"text": text, "tables": page.extract_tables() if is_wanted else []}
+    except MemoryError:
+        raise
+    except Exception as error:
+        raise ValueError("not a readable PDF file") from error
+
+
+def _without_repeats(text: str) -> str:
+    """What a text has in common with every printing of it, in any case and with repeated glyphs."""
+    return "".join(glyph for glyph, _ in groupby(text.casefold()))

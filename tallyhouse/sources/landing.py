@@ -5,6 +5,8 @@ read by :func:`read_folder`, or a table into which the files were packed, which
 archive the listing and opening of millions of small files.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,17 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = FileSystem(spark, folder)
     if not files.exists(folder):
         raise NoReportsError(f"there is no folder {folder}")
+    prefix = files.qualified(folder).rstrip("/") + "/"
+    # Listing recursively keeps subfolders from being taken for partitions. Files in them are
+    # then skipped, unread, by their depth.
+    depth = F.regexp_count("_metadata.file_path", F.lit("/+"))
     opened = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter=f"*{REPORT_SUFFIX}", recursiveFileLookup=True)
         .load(folder)
+        .where(depth == len(re.findall("/+", prefix)))
         .select(
-            F.substr("path", F.lit(len(files.qualified(folder).rstrip("/")) + 2)).alias("path"),
+            F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
             F.expr("convert_timezone('UTC', modificationTime) AS modified_at"),
             "content",
             F.expr("length AS size_bytes"),

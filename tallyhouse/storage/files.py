@@ -1,6 +1,7 @@
 """Listing and small text files, on whichever file system the Spark session is set up for."""
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -60,9 +61,13 @@ class FileSystem:
             stream.close()
         return self._hadoop.rename(draft, self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a new name, which is removed again when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self._hadoop.mkdirs(self._path(folder))
-        self._hadoop.deleteOnExit(self._path(folder))
+    def make_temporary_folder(self, parent: str, until: ExitStack | None = None) -> str:
+        """Make a newly named folder that lasts ``until`` a stack closes or the application ends."""
+        folder = f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}"
+        made = self._path(folder)
+        self._hadoop.mkdirs(made)
+        if until is None:
+            self._hadoop.deleteOnExit(made)
+        else:
+            until.callback(self._hadoop.delete, made, True)
         return folder

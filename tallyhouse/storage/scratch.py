@@ -1,6 +1,9 @@
 """Scratch space on shared storage, for intermediate results that must outlive an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -8,15 +11,28 @@ from tallyhouse.errors import TallyhouseError
 from tallyhouse.storage.files import FileSystem
 from tallyhouse.storage.parquet import Written, write_folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It is removed when the application ends, or earlier by an enclosing :func:`scratch_scope`.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise TallyhouseError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file://{tempfile.gettempdir()}"
-    return FileSystem(spark, root).make_temporary_folder(root, "tallyhouse")
+    return FileSystem(spark, root).make_temporary_folder(root, _scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside. For applications that never end."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def write_scratch(rows: DataFrame, *metrics: Column) -> Written:

@@ -29,7 +29,9 @@ from tallyhouse.streaming.runner import MicroBatch, StreamOptions, start_stream
 _FOLDERS_BEFORE_COMPACTION = 100
 
 
-def track_quarter_totals(silver: DataFrame, totals: Table, options: StreamOptions) -> StreamingQuery:
+def track_quarter_totals(
+    silver: DataFrame, totals: Table, options: StreamOptions
+) -> StreamingQuery:
     """Keep row counts and unit sums per platform and report quarter."""
     measures = ("global_sales", "japan_sales", "outside_japan_sales")
     sums = silver.groupBy(
@@ -39,7 +41,9 @@ def track_quarter_totals(silver: DataFrame, totals: Table, options: StreamOption
     return start_stream(sums, lambda batch: _merge(totals, batch.rows, keys), options, "update")
 
 
-def track_latest_figures(silver: DataFrame, latest: Table, options: StreamOptions) -> StreamingQuery:
+def track_latest_figures(
+    silver: DataFrame, latest: Table, options: StreamOptions
+) -> StreamingQuery:
     """Keep each title's newest life-to-date figure per platform. Late reports never set it back."""
     newest = (
         dated_rows(silver)

@@ -12,7 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.extraction.reports import DEFAULT_OPTIONS, ExtractOptions, extract_files
 from tallyhouse.operators.joins import lookup, narrowed_to
-from tallyhouse.operators.loading import REPORT_KEY, first_deliveries, load_key, pending_rows
+from tallyhouse.operators.loading import (
+    REPORT_KEY,
+    first_arrivals,
+    load_key,
+    pending_rows,
+    rows_of_arrivals,
+)
 from tallyhouse.operators.merging import upsert
 from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.silver import clean_rows
@@ -30,10 +36,10 @@ def ingest_reports(
     extract_options: ExtractOptions = DEFAULT_OPTIONS,
 ) -> StreamingQuery:
     """Extract arriving report files into bronze, and account for each in the report audit."""
-    extract_options = replace(extract_options, allow_empty=True)
+    extract_options = replace(extract_options, allow_empty=True, allow_repeats=True)
 
     def write(batch: MicroBatch) -> None:
-        extraction = extract_files(spread(batch.rows), extract_options).once_per_report()
+        extraction = extract_files(spread(batch.rows), extract_options)
         bronze = warehouse.bronze
         side_by_side(
             warehouse.spark,
@@ -53,9 +59,10 @@ def load_bronze(rows: DataFrame, warehouse: Warehouse, options: StreamOptions) -
 
     def write(batch: MicroBatch) -> None:
         bronze = warehouse.bronze
-        open_rows = _not_yet_closed(batch, bronze) if bronze.exists else batch.rows
-        new = first_deliveries(open_rows).withColumnRenamed("extracted_at", "ingested_at")
-        batch.append_once(bronze, new)
+        arrivals = first_arrivals(batch.rows)
+        if bronze.exists:
+            arrivals = _still_open(arrivals, batch, bronze)
+        batch.append_once(bronze, rows_of_arrivals(batch.rows, arrivals))
 
     return start_stream(rows, write, options)
 
@@ -70,8 +77,8 @@ def feed_star(bronze: DataFrame, warehouse: Warehouse, options: StreamOptions) -
     return start_stream(bronze, write, options)
 
 
-def _not_yet_closed(batch: MicroBatch, bronze: Table) -> DataFrame:
-    """Rows whose key is unseen, or was stored by this stream from the very same batch."""
+def _still_open(arrivals: DataFrame, batch: MicroBatch, bronze: Table) -> DataFrame:
+    """Keys that are unseen, or that this stream stored from the very same batch."""
     keys = load_key(batch.rows.columns)
     own, others = bronze.split_by_writer(batch.stream)
     stored = own.select(*keys, "ingested_at").unionByName(
@@ -83,7 +90,7 @@ def _not_yet_closed(batch: MicroBatch, bronze: Table) -> DataFrame:
         .agg(F.expr("min(ingested_at) AS open_for"), F.expr("true AS is_stored"))
     )
     return (
-        lookup(batch.rows, seen, keys)
+        lookup(arrivals, seen, keys)
         .where("is_stored IS NULL OR open_for = extracted_at")
         .drop("open_for", "is_stored")
     )

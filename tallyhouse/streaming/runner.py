@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.table import Table
 
 
@@ -48,7 +49,9 @@ def start_stream(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, as do the batch numbers: both start anew with it.
-        write(MicroBatch(batch, number, f"stream {context.getLocalProperty('sql.streaming.queryId')}"))
+        stream = f"stream {context.getLocalProperty('sql.streaming.queryId')}"
+        with scratch_scope():
+            write(MicroBatch(batch, number, stream))
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (

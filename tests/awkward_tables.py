@@ -20,7 +20,8 @@ _BREAKS = ["\n", "\n", "\n", "\r\n", "\r", "\x0b", "\x0c", "\x1d", "\x85", "\u20
 _TITLES = [
     *("Moss Kart", "MOSS  KART", "moss\xa0kart", "Moss Kart 3", "Zyra Party", "Grrrr 1111"),
     *("Kid\u2019s Day", "kid\u02bcs day", "red/blue", "Red / Blue", "a//b", "Up \u2013 Down"),
-    *("1-2-JUMP", "\xc9CLAIR", "\u30ca\u30b9 3D", "\U0001f3ae" * 5, "\uff5e", "\u2013", " ", "", "-"),
+    *("1-2-JUMP", "\xc9CLAIR", "\u30ca\u30b9 3D", "\U0001f3ae" * 5, "\uff5e"),
+    *("\u2013", " ", "", "-"),
 ]
 _FIGURES = ["12", "7", "1,250", "10000", "-", ",", "\uff11\uff12", "0"]
 _JUNK_FIGURES = [
@@ -29,6 +30,7 @@ _JUNK_FIGURES = [
     *("922337203685477", "922337203685478", "-922337203685477", "98765432109876543210"),
 ]
 _YEARS = ["FY24", "FY3/2018", "FY3/20", "FY3/21", "FY24/Q2 results", "FY", "FY\uff12", "fy24", "-"]
+_SECTIONS = ["Zyra", "Zyra 2", "Trivo", None]
 _DATE_TEXTS = [
     *("2024-03-31", "2024-03-31", "2026-06-01", "2026-05-31", "2027-01-01", "2024-02-29"),
     *("2023-02-29", "2024-3-31", " 2024-03-31", "2024-03-31\n", "2024-03-31T00:00", "", None),
@@ -111,7 +113,7 @@ def _page(rng: Random) -> tuple:
             [
                 [cell(_TITLES), *(cell(_FIGURES) for _ in range(5))],
                 [rng.choice(_TITLES[:3]), "12", "7", None, "12", None],
-                [rng.choice(["Zyra", "Zyra 2", "Trivo", None]), cell(_YEARS), *rng.choices(["", "x"], k=4)],
+                [rng.choice(_SECTIONS), cell(_YEARS), *rng.choices(["", "x"], k=4)],
             ]
         )
         width = rng.choice([5] * 40 + [0, 1, 3, 6, None])
@@ -147,7 +149,8 @@ def _misspellings(rng: Random) -> list[str]:
         title = "".join(rng.choices("ab 1\U0001f3ae", k=length))
         for _ in range(rng.randint(5, 25)):
             titles.append(title)
-            at = min(rng.choice([0, 62, 63, 64, 127, 128, length, rng.randrange(length)]), len(title))
+            places = [0, 62, 63, 64, 127, 128, length, rng.randrange(length)]
+            at = min(rng.choice(places), len(title))
             new = rng.choice(["", "", "a", "B", "\uff5e", "\U0001f3ae", "2"])
             title = title[:at] + new + title[at + rng.randint(not new, 1) :]
     return titles

@@ -74,7 +74,8 @@ def silver_row(title="Moss Kart", day=date(2024, 3, 31), **changes) -> dict:
 
 def page_dump(*pages: tuple) -> bytes:
     """A document of ``(text, tables)`` pages."""
-    return json.dumps({"pages": [{"text": text, "tables": grids} for text, grids in pages]}).encode()
+    dumped = [{"text": text, "tables": tables} for text, tables in pages]
+    return json.dumps({"pages": dumped}).encode()
 
 
 def report_listing(*titles: str) -> bytes:

@@ -128,7 +128,10 @@ def test_the_command_line_tells_success_from_failure(warehouse, tmp_path, capsys
     assert cli.main(["model", warehouse.root]) == 1
 
     (folder / "240131_acme_q3.pdf").write_bytes(report_listing("Ink"))
-    assert cli.main(run) == cli.main(["model", warehouse.root]) == 0
+    assert cli.main(["load", *run[1:]]) == 0 and not warehouse.silver.exists
+    for command in ("refresh", "model", "rebuild"):
+        assert cli.main([command, warehouse.root]) == 0
+        assert warehouse.fct_sales.read().count() == 1
 
     (folder / "240131_acme_q3_copy.pdf").write_bytes(report_listing("Ink"))
     assert cli.main(run) == cli.main(["check", warehouse.root]) == 1

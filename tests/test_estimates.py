@@ -128,7 +128,12 @@ def test_lifecycle_clusters_are_tight_and_numbered_from_front_loaded(spark, ordi
 
 
 def test_only_series_that_sold_throughout_their_first_year_are_clustered(spark):
-    units = {"Whole": [4, 3, 2, 1, 9], "Twin": [8, 6, 4, 2], "Gap": [4, None, 2, 1, 1], "Late": [0, 4, 3, 2, 1]}
+    units = {
+        "Whole": [4, 3, 2, 1, 9],
+        "Twin": [8, 6, 4, 2],
+        "Gap": [4, None, 2, 1, 1],
+        "Late": [0, 4, 3, 2, 1],
+    }
     rows = [
         silver_row(title, date(2020 + age // 4, age % 4 * 3 + 1, 9), global_sales=sold)
         for title, series in units.items()
@@ -153,7 +158,11 @@ def test_match_scores_ignore_the_order_of_titles_and_held_out_verdicts(spark, da
     held_out = F.expr("review_id % 5 = 0")
     reviews = read_table(spark, str(data_root / "sf0.001"), "title_reviews")
     altered = reviews.withColumns(
-        {"title_a": F.col("title_b"), "title_b": F.col("title_a"), "same_game": F.col("same_game") != held_out}
+        {
+            "title_a": F.col("title_b"),
+            "title_b": F.col("title_a"),
+            "same_game": F.col("same_game") != held_out,
+        }
     )
     first, second = (match_titles(rows, held_out) for rows in (reviews, altered))
     assert_same_rows(*(r.predictions["review_id", "score"].collect() for r in (first, second)))
@@ -183,7 +192,8 @@ def test_a_list_scores_the_same_without_its_heading_and_high_under_a_new_one(spa
         ("probe", page_no, heading + body, [[HEADER_ROW, *listed]])
         for page_no, heading in enumerate([HEADING, "", "Best Sellers"])
     ]
-    pages = read_table(spark, ordinary, "report_pages").union(frame(spark, probes, schemas.REPORT_PAGES))
+    archive = read_table(spark, ordinary, "report_pages")
+    pages = archive.union(frame(spark, probes, schemas.REPORT_PAGES))
     scored = detect_sales_pages(pages, F.expr("source = 'probe'")).predictions.where("held_out")
     with_heading, without, renamed = (score for _, score in tuples(scored, "page_no", "score"))
     assert with_heading == without and renamed > 0.5

@@ -1,8 +1,11 @@
 """The extraction job, on made-up reports of which some are deliberately broken."""
 
 import os
+import sys
+from contextlib import nullcontext
 from datetime import datetime
 from importlib.util import find_spec
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,7 +14,7 @@ from tallyhouse.errors import NoReportsError, RejectedReportsError, TallyhouseEr
 from tallyhouse.extraction.pages import decode_reports
 from tallyhouse.extraction.reports import ExtractOptions, extract_files, extract_pages
 from tallyhouse.report_format import ReportFormat
-from tallyhouse.sources.decoders import pdf_decoder, python_decoder
+from tallyhouse.sources.decoders import pdf_decoder, python_decoder, read_pdf_pages
 from tallyhouse.sources.landing import list_reports, newest_report, read_folder
 from tests.builders import (
     HEADER_ROW,
@@ -139,10 +142,30 @@ def test_a_python_function_can_decode_other_documents(spark):
         for text in content.decode("ascii").split("\f"):
             yield {"text": text, "tables": [[["narrow", None]]]}
 
-    contents = {"240131_a.pdf": f"Cover\f{HEADING}\nAlpha 3 1 2 9".encode(), "240131_b.pdf": b"\xff"}
+    sound = f"Cover\f{HEADING}\nAlpha 3 1 2 9".encode()
+    contents = {"240131_a.pdf": sound, "240131_b.pdf": b"\xff"}
     options = ExtractOptions(decoder=python_decoder(read_form_fed_text))
     audit = extract_files(landing(spark, contents), options).audit
-    assert tuples(audit, "row_count", "reason", "page_no") == [(0, "undecodable", None), (1, None, 2)]
+    outcomes = tuples(audit, "row_count", "reason", "page_no")
+    assert outcomes == [(0, "undecodable", None), (1, None, 2)]
+
+
+def test_pdf_tables_are_detected_only_where_a_heading_may_be(monkeypatch):
+    # A made-up stand-in for pdfplumber, whose documents are page texts between form feeds.
+    def open_document(stream):
+        pages = [
+            Mock(extract_text=Mock(return_value=text or None), extract_tables=lambda: [[["cell"]]])
+            for text in stream.read().decode().split("\f")
+        ]
+        return nullcontext(Mock(pages=pages))
+
+    monkeypatch.setitem(sys.modules, "pdfplumber", Mock(open=open_document))
+    quadrupled = "".join(glyph * 4 for glyph in HEADING.upper())
+    content = f"Cover\f\f{quadrupled}".encode()
+    assert [bool(page["tables"]) for page in read_pdf_pages(content, [HEADING])] == [0, 0, 1]
+    assert [page["text"] for page in read_pdf_pages(content)] == ["Cover", "", quadrupled]
+    with pytest.raises(ValueError, match="not a readable PDF"):
+        list(read_pdf_pages(b"\xff"))
 
 
 @pytest.mark.skipif(find_spec("pdfplumber") is not None, reason="pdfplumber is installed")

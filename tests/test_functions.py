@@ -54,7 +54,13 @@ EXAMPLES = {
         "\xdfig \u01c4em \ufb01re": "Ssig \u01c5em Fire",
         "\u039f\u0394\u039f\u03a3": "\u039f\u03b4\u03bf\u03c2",
     },
-    cleaning.clean_fiscal_year: {"FY3/2020": "FY20", "FY3/20": "FY", "FY3/21": "FY3/21", None: None},
+    cleaning.clean_fiscal_year: {
+        "FY3/2020": "FY20",
+        "FY3/20": "FY",
+        "FY3/21": "FY3/21",
+        "FY24": "FY24",
+        None: None,
+    },
     cleaning.units: {"1,250": 12_500_000, "0": 0, "-": 0, "": 0, None: 0},
     cleaning.try_units: {
         "1.99": 10_000,
@@ -117,13 +123,15 @@ def test_figures_are_cut_as_exact_decimals_would_be(spark):
 
 def test_quarter_numbers_lead_back_to_the_quarters_first_day(spark):
     days = [date(1969, 12, 31), date(2024, 1, 1), date(2024, 6, 30)]
-    starts = evaluate(spark, lambda day: dates.quarter_start(dates.quarter_number(day)), days, "date")
+    starts = evaluate(spark, lambda d: dates.quarter_start(dates.quarter_number(d)), days, "date")
     assert starts == [date(1969, 10, 1), date(2024, 1, 1), date(2024, 4, 1)]
 
 
 def test_runs_open_at_the_first_item_and_at_each_marked_one(spark):
     values = [[1, 3, 2, 5, 4, 6], [2], [], None]
-    runs = evaluate(spark, lambda a: arrays.split_runs(a, lambda n: n % 2 == 0), values, "array<int>")
+    runs = evaluate(
+        spark, lambda items: arrays.split_runs(items, lambda n: n % 2 == 0), values, "array<int>"
+    )
     assert runs == [[[1, 3], [2, 5], [4], [6]], [[2]], [], None]
 
 

@@ -109,6 +109,8 @@ def test_a_whole_text_page(spark):
 def test_huge_pages_are_read_whole(spark):
     grid = [HEADER_ROW, FULL, ["more", "", "", "", ""]] * 10_000
     text = "Trivo\nAlpha 3 1 2 9\n" * 10_000
-    in_table = evaluate(spark, lambda g: F.size(table_layout.sales_rows(g, HOUSE_FORMAT)), [grid], GRID)
+    in_table = evaluate(
+        spark, lambda g: F.size(table_layout.sales_rows(g, HOUSE_FORMAT)), [grid], GRID
+    )
     in_text = evaluate(spark, lambda t: F.size(text_layout.sales_rows(t, HOUSE_FORMAT)), [text])
     assert in_table == in_text == [10_000]

@@ -83,8 +83,9 @@ def test_a_backlog_equals_its_batches_one_by_one_and_can_be_repeated(spark, ware
 
 def test_each_batch_reports_what_it_offered_and_inserted(spark, table):
     weeks = [("A", 0), ("A", 0), ("A", 1), ("B", 1), ("B", 2)]
-    counts = append_batches(table, batches_of(spark, *(raw_row(t, extracted_at=week(n)) for t, n in weeks)))
-    assert sorted(map(tuple, counts.collect())) == [(week(0), 2, 2), (week(1), 2, 1), (week(2), 1, 0)]
+    rows = (raw_row(title, extracted_at=week(number)) for title, number in weeks)
+    counts = sorted(tuples(append_batches(table, batches_of(spark, *rows))))
+    assert counts == [(week(0), 2, 2), (week(1), 2, 1), (week(2), 1, 0)]
 
 
 def test_an_upsert_into_a_large_table_rewrites_only_the_files_it_must(spark, table, large_tables):

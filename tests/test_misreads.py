@@ -70,7 +70,8 @@ def test_every_fault_is_undone_and_sound_rows_are_left_alone(spark):
 
 
 def test_restored_figures_of_the_raw_layer_add_up(spark, data_root):
-    repaired = repair_misread_rows(spark, str(data_root / "sf0.01")).where("figure_fault IS NOT NULL")
+    repairs = repair_misread_rows(spark, str(data_root / "sf0.01"))
+    repaired = repairs.where("figure_fault IS NOT NULL")
     adds_up = "abs(global_sales - japan_sales - outside_japan_sales) <= 10000"
     count, share = repaired.selectExpr("count(*)", f"avg(int(({adds_up}) IS TRUE))").first()
     assert count > 100 and share > 0.95

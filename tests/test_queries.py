@@ -36,7 +36,8 @@ def comparisons(request, spark, data_root, tmp_path_factory):
         assert_matches_sql(result, sql, folders[tables])
         assert not DOES_NOT_SCALE.search(plan_of(result))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in own_tests]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

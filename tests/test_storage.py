@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.errors import ConcurrentWriteError, MissingTableError, TallyhouseError
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.files import FileSystem
+from tallyhouse.storage.scratch import scratch_folder, scratch_scope
 from tallyhouse.storage.table import Table
 
 
@@ -99,6 +100,15 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert first != second and Path(first).parent == Path(root)
 
 
+def test_a_scope_removes_the_scratch_folders_made_inside_it_and_no_others(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    after = scratch_folder(spark)
+    files = FileSystem(spark, before)
+    assert [files.exists(folder) for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TallyhouseError, match="spark.checkpoint.dir"):

@@ -130,7 +130,8 @@ def test_the_monitor_counts_like_the_batch_checks(spark, warehouse, whole, deliv
 
 def test_a_stream_with_an_interval_keeps_running(spark, whole, table, tmp_path):
     options = StreamOptions(str(tmp_path / "checkpoint"), interval="100 milliseconds")
-    stream = aggregates.track_quarter_totals(stream_table(spark, whole, "silver_sellers"), table, options)
+    rows = stream_table(spark, whole, "silver_sellers")
+    stream = aggregates.track_quarter_totals(rows, table, options)
     try:
         stream.processAllAvailable()
         assert stream.isActive
