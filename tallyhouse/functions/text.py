@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _WHITE_SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 _LINE_BREAK = r"[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]"
+# How reports print a fiscal year, such as FY24 or FY3/2018, and a figure, such as 1,250 or a dash.
 _FISCAL_YEAR = r"FY\p{Nd}+(?:/\p{Nd}+)?"
 _FIGURE = r"[\p{Nd},]++|-"
 

@@ -5,6 +5,7 @@ each block on its own, and then correct it by a scan over just one summary row p
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ def running_sums(
     rows: DataFrame,
     amounts: Sequence[str],
     *,
+    by: Sequence[str],
     order: str,
     block: Column,
-    by: Sequence[str] = (),
     descending: bool = False,
 ) -> DataFrame:
     """Add ``<amount>_before``, the sum over a group's earlier rows, and ``<amount>_total``.
@@ -34,9 +35,9 @@ def running_sums(
     Args:
         rows: One row per group and value of ``order``.
         amounts: The columns to add up.
+        by: The columns that form a group.
         order: The column that orders a group's rows.
         block: A coarser form of ``order`` that sorts alike, such as the day of a timestamp.
-        by: The columns that form a group; none for one group of all rows.
         descending: Whether greater values come first.
     """
     direction = F.desc if descending else F.asc
@@ -66,12 +67,15 @@ def with_offsets(rows: DataFrame, *, order: str, size: str) -> DataFrame:
     """Add ``offset``, the sum of ``size`` over all rows that come earlier by a unique ``order``.
 
     The blocks are Spark's own range partitions. They rest on a sample, so they are stored before
-    they are used.
+    they are used. Only one sum per partition is collected.
     """
     in_ranges = rows.repartitionByRange(order)
     ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
-    summed = running_sums(ranged, [size], order=order, block=F.col("_range"))
-    return summed.withColumnRenamed(f"{size}_before", "offset").drop("_range", f"{size}_total")
+    sums = dict(ranged.groupBy("_range").sum(size).collect())
+    starts = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
+    range_start = f"array({', '.join(f'{start}L' for start in starts)})[_range]"
+    within_range = f"sum({size}) OVER (PARTITION BY _range ORDER BY {order}) - {size}"
+    return ranged.selectExpr(*rows.columns, f"{range_start} + {within_range} AS offset")
 
 
 def with_neighbours(rows: DataFrame, *, by: Sequence[str], position: str, value: str) -> DataFrame:

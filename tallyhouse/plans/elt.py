@@ -20,12 +20,17 @@ from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.silver import clean_rows
 from tallyhouse.quality.constraints import STAR_CONSTRAINTS, CheckResult, Constraint, check_report
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.literals import no_rows
+from tallyhouse.sources.literals import literal_rows, no_rows
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_RUN_ENTRY = """
+    run_no INT, extracted_rows BIGINT, inserted_rows BIGINT, silver_rows BIGINT,
+    game_rows BIGINT, platform_rows BIGINT, fact_rows BIGINT, failed_checks INT
+"""
+
 
 @dataclass(frozen=True)
 class StarCounts:
@@ -85,8 +90,10 @@ def run_elt(
     extraction = extract_files(files, options)
     if reset:
         warehouse.reset()
-    inserted = load_extraction(warehouse, extraction)
-    return Run(extraction, inserted, rebuild(warehouse, raise_on_failure=raise_on_failure))
+    run = Run(extraction, load_extraction(warehouse, extraction), _rebuild(warehouse))
+    _log_run(warehouse.run_audit, run)
+    run.rebuild.checks.signal(raise_on_failure)
+    return run
 
 
 def load_extraction(warehouse: Warehouse, extraction: Extraction) -> int:
@@ -112,9 +119,9 @@ def load_batches(warehouse: Warehouse, batches_by_table: Mapping[str, DataFrame]
 
 def rebuild(warehouse: Warehouse, *, raise_on_failure: bool = True) -> Rebuild:
     """Make silver and the star anew from stored bronze, and check them."""
-    silver_rows = rebuild_silver(warehouse)
-    counts = rebuild_star(warehouse)
-    return Rebuild(silver_rows, counts, check_star(warehouse, raise_on_failure=raise_on_failure))
+    result = _rebuild(warehouse)
+    result.checks.signal(raise_on_failure)
+    return result
 
 
 def rebuild_silver(warehouse: Warehouse) -> int:
@@ -158,8 +165,25 @@ def check_star(
     raise_on_failure: bool = True,
 ) -> CheckResult:
     """Run every constraint on the stored star, store the report, and then signal any failure."""
-    audit = warehouse.check_audit
-    audit.replace(check_report(warehouse.star(), constraints))
-    result = CheckResult.of(audit.read())
+    result = _run_checks(warehouse, constraints)
     result.signal(raise_on_failure)
     return result
+
+
+def _rebuild(warehouse: Warehouse) -> Rebuild:
+    silver_rows = rebuild_silver(warehouse)
+    counts = rebuild_star(warehouse)
+    return Rebuild(silver_rows, counts, _run_checks(warehouse, STAR_CONSTRAINTS))
+
+
+def _run_checks(warehouse: Warehouse, constraints: Sequence[Constraint]) -> CheckResult:
+    audit = warehouse.check_audit
+    audit.replace(check_report(warehouse.star(), constraints))
+    return CheckResult.of(audit.read())
+
+
+def _log_run(audit: Table, run: Run) -> None:
+    run_no = audit.progress.get("runs", 0) + 1
+    entry = literal_rows(audit.spark, [{"run_no": run_no, **run.counts()}], _RUN_ENTRY)
+    audit.append(entry, progress={"runs": run_no})
+    logger.info("run %d: %s", run_no, run.counts())

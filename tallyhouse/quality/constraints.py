@@ -102,6 +102,7 @@ class Relationship(Constraint):
         return missing_from(rows, parents, [self.column], hot_in=rows)
 
 
+# What the star promises its consumers: unique and present keys, and facts that resolve.
 FACT_CONSTRAINTS = (
     Unique("fct_sales", "sale_id"),
     NotNull("fct_sales", "sale_id"),

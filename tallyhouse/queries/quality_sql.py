@@ -234,7 +234,7 @@ _PUBLISHER = "nullif(regexp_extract(source, '[0-9]{6}_([^_.]+)', 1), '') AS publ
 MISSING_REPORTS = f"""
     WITH loaded AS (
         SELECT {_PUBLISHER}, date_trunc('quarter', {date_of("source")}) AS q, min(source) AS source
-        FROM bronze_sellers GROUP BY ALL HAVING publisher NOTNULL AND q NOTNULL
+        FROM bronze_sellers WHERE publisher NOTNULL AND q NOTNULL GROUP BY publisher, q
     ),
     due AS (
         SELECT publisher, unnest(generate_series(min(q), max(q), INTERVAL 3 MONTH)) AS due_in

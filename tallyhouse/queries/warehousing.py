@@ -11,16 +11,11 @@ from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.silver import clean_rows
 from tallyhouse.plans import elt, incremental, publishing
 from tallyhouse.queries.trial import read_mart, trial_warehouse
-from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.tables import read_table
 
 # The landing folder as it was part of the way through its history. It may have been empty.
 _ARRIVED_EARLY = "modified_at < TIMESTAMP_NTZ '2021-01-01 00:00:00'"
 _FOLDER_MAY_BE_EMPTY = ExtractOptions(allow_empty=True)
-_RUN_COUNTS = """
-    run_no INT, extracted_rows BIGINT, inserted_rows BIGINT, silver_rows BIGINT,
-    game_rows BIGINT, platform_rows BIGINT, fact_rows BIGINT, failed_checks INT
-"""
 
 
 def elt_run(
@@ -43,11 +38,9 @@ def elt_rerun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the early files and then twice on all; each run's stage counts."""
     warehouse = trial_warehouse(spark, data_dir)
     files = _files(spark, data_dir)
-    counts = []
-    for run_no, folder in enumerate([files.where(_ARRIVED_EARLY), files, files], start=1):
-        run = elt.run_elt(folder, warehouse, _FOLDER_MAY_BE_EMPTY, raise_on_failure=False)
-        counts.append({"run_no": run_no, **run.counts()})
-    return literal_rows(spark, counts, _RUN_COUNTS)
+    for folder in (files.where(_ARRIVED_EARLY), files, files):
+        elt.run_elt(folder, warehouse, _FOLDER_MAY_BE_EMPTY, raise_on_failure=False)
+    return warehouse.run_audit.read()
 
 
 def elt_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,10 +114,7 @@ class Table:
         ``retire`` lists stored files, by :data:`FILE_NAME`, that the new rows take the place of.
         """
         schema = self.schema if self.exists else parts[0].schema
-        for part in parts:
-            if foreign := _column_types(part.schema) - _column_types(schema):
-                raise ValueError(f"{self.path} has no columns {sorted(foreign)}")
-        staged = [self._staged(part) for part in parts]
+        staged = self._staged(parts, schema)
         added = {self._folder_of(part): writer for part in staged if part.row_count}
         if added or progress or retire or not self.exists:
             before = self._manifest
@@ -135,7 +132,7 @@ class Table:
         self, *parts: DataFrame | Written, progress: Mapping[str, int] | None = None
     ) -> int:
         """Make these rows the whole table, with the first part's columns; return their number."""
-        staged = [self._staged(part) for part in parts]
+        staged = self._staged(parts, parts[0].schema)
         folders = dict.fromkeys(map(self._folder_of, staged))
         self._commit(_Manifest(parts[0].schema.jsonValue(), folders, [], dict(progress or {})))
         return sum(part.row_count for part in staged)
@@ -170,8 +167,11 @@ class Table:
         retired = self._manifest.retired_files
         return rows.where(~is_in_files(retired)) if retired else rows
 
-    def _staged(self, rows: DataFrame | Written) -> Written:
-        return rows if isinstance(rows, Written) else self.stage(rows)
+    def _staged(self, parts: Sequence[DataFrame | Written], schema: StructType) -> list[Written]:
+        for part in parts:
+            if foreign := _column_types(part.schema) - _column_types(schema):
+                raise ValueError(f"{self.path} has no columns {sorted(foreign)}")
+        return [part if isinstance(part, Written) else self.stage(part) for part in parts]
 
     def _folder_of(self, staged: Written) -> str:
         parent, _, name = staged.path.rpartition("/")

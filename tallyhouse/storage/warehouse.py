@@ -55,6 +55,11 @@ class Warehouse:
         """How many rows each loaded batch offered and inserted."""
         return self.table("audit/loads")
 
+    @property
+    def run_audit(self) -> Table:
+        """How many rows each run of the whole job extracted, inserted and built."""
+        return self.table("audit/runs")
+
     @property
     def check_audit(self) -> Table:
         """The latest results of the star's constraints."""

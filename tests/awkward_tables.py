@@ -36,6 +36,8 @@ _DATE_TEXTS = [
     *("2023-02-29", "2024-3-31", " 2024-03-31", "2024-03-31\n", "2024-03-31T00:00", "", None),
 ]
 _NAME_STARTS = ["240131"] * 12 + ["690101", "680101", "000229", "230229", "_24013", "\uff1240131"]
+_STORED_REPORTS = ["230131_a_q3.pdf", "240131_a_q3.pdf", "240131_a_q3_rev.pdf", "241331_a.pdf"]
+_DELIVERED_REPORTS = [*_STORED_REPORTS[:2], "240430_b_q4.pdf"]
 _BROKEN_DOCUMENTS = [
     *(b"", b"null", b"[]", b"{}", b'{"pages":null}', b'{"pages":{}}', b'{"pages":[]}'),
     *(b'{"pages":[]} x', b'{"pages":[]}}', b'[{"pages":[]}]', b"{'pages':[]}", b'{"pages":[{}'),
@@ -67,8 +69,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
             for name in _file_names(rng, 120)
             for page_no in rng.sample(range(1, 9), rng.randint(1, 4))
         ],
-        "bronze_sellers": [_raw_row(rng, "abc", week(rng.randint(0, 1))) for _ in range(500)],
-        "extract_batches": [_raw_row(rng, "bcd", week(rng.randint(1, 4))) for _ in range(400)] * 2,
+        "bronze_sellers": [_raw_row(rng, _STORED_REPORTS, range(2)) for _ in range(700)],
+        "extract_batches": [_raw_row(rng, _DELIVERED_REPORTS, range(1, 5)) for _ in range(400)] * 2,
         "silver_sellers": _silver(rng),
         **_mart(rng),
     }
@@ -129,7 +131,7 @@ def _page(rng: Random) -> tuple:
     )
 
 
-def _raw_row(rng: Random, sources: str, loaded_at: datetime) -> tuple:
+def _raw_row(rng: Random, sources: list[str], weeks: range) -> tuple:
     figures = rng.choice([["12"] * 4, rng.choices(_FIGURES + _JUNK_FIGURES, k=4)])
     return (
         rng.choice([*_TITLES, *_TITLES[:3] * 4, None]),
@@ -138,7 +140,7 @@ def _raw_row(rng: Random, sources: str, loaded_at: datetime) -> tuple:
         rng.choice(["FY24"] * 9 + _YEARS + [None]),
         rng.choice(_DATE_TEXTS),
         rng.choice([*sources, "", None]),
-        loaded_at,
+        week(rng.choice(weeks)),
     )
 
 
@@ -164,7 +166,7 @@ def _silver(rng: Random) -> list[tuple]:
             rng.choice(["FY20", "FY23", "FY24", "FY3/21", "FY24\n", "FY", "-", "", None]),
             rng.choice([*_DAYS, None]),
             *rng.choices(_UNITS, k=4),
-            rng.choice([None, f"report{rng.randrange(200)}"]),
+            rng.choice([None, f"240131_{rng.choice('ab')}_{rng.randrange(100)}.pdf"]),
         )
 
     rows = [row(title) for title in rng.choices(_TITLES, k=900) + _misspellings(rng)]

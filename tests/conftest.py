@@ -18,6 +18,7 @@ _SETTINGS = {
     # Tests run many short jobs, which never repay the JVM's optimising compiler.
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
 }
 

@@ -53,6 +53,7 @@ def test_a_failed_check_is_raised_after_everything_is_written(spark, warehouse):
         elt.run_elt(landing(spark, twice), warehouse)
     assert warehouse.fct_sales.read().count() == 2
     assert warehouse.check_audit.read().where("passed").count() == 13
+    assert tuples(warehouse.run_audit.read(), "run_no", "failed_checks") == [(1, 1)]
 
 
 def test_strict_mode_stops_before_any_write(spark, warehouse):
