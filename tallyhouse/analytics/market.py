@@ -126,7 +126,7 @@ def shared_games(facts: DataFrame) -> DataFrame:
     own_games = "max(if(platform_a = platform_b, shared_games, NULL)) OVER (PARTITION BY {})"
     either = f"{own_games.format('platform_a')} + {own_games.format('platform_b')} - shared_games"
     return (
-        one.join(other, "game_id")
+        one.join(other.hint("merge"), "game_id")
         .where("platform_a <= platform_b")
         .groupBy("platform_a", "platform_b")
         .agg(

@@ -3,7 +3,7 @@
 Keys compare exactly, with null equal to null. One key may hold much of either side:
 
 * The right side is reduced to one row per key before it is shuffled.
-* If Spark's size estimate lets it broadcast that, the left side does not move at all.
+* If that passes a check of its size it is broadcast, and the left side does not move at all.
 * Otherwise the left side's hot keys are salted. ``hot_in`` says where to look for them: the left
   side itself, or the stored rows that it comes from if those are cheaper to read.
 * Milder skew is split by adaptive execution. Spark does that only if both sides come straight
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.partitioning import fits_broadcast, is_small, shuffle_partitions
+from tallyhouse.operators.partitioning import is_small, join_strategy, shuffle_partitions
 
 # Eight bytes each, so at most 32 MB of keys are broadcast.
 MAX_BROADCAST_HASHES = 4_000_000
@@ -67,7 +67,8 @@ def quoted(name: str) -> str:
 def _join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot_in: DataFrame | None
 ) -> DataFrame:
-    if hot_in is not None and not fits_broadcast(other) and (hot := _hot_hashes(hot_in, keys)):
+    strategy = join_strategy(rows, other)
+    if strategy != "broadcast" and hot_in is not None and (hot := _hot_hashes(hot_in, keys)):
         # Both sides must hash a key alike, even if their columns differ in type.
         key_hash = F.xxhash64(*(F.col(quoted(k)).try_cast(rows.schema[k].dataType) for k in keys))
         salts = F.when(key_hash.isin(hot), shuffle_partitions(rows)).otherwise(1)
@@ -77,7 +78,8 @@ def _join(
         keys = [*keys, "_salt"]
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
     same_key = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in renamed.items())
-    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(same_key), how)
+    other = other.withColumnsRenamed(renamed)
+    joined = rows.join(other.hint(strategy) if strategy else other, F.expr(same_key), how)
     return joined.drop("_salt", *renamed.values())
 
 

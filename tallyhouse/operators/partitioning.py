@@ -1,8 +1,16 @@
 """Adapting a plan to the size of its input."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 
-# Spark does not split files below 4 MB, so this leaves each task about half a megabyte.
+MAX_BROADCAST_BYTES = 64 * 2**20
+# How many times larger than their Parquet files rows may be in memory.
+_MOST_COMPRESSION = 50
+# Broadcasting pays once it saves shuffling a side this many times as large.
+_WORTHWHILE_RATIO = 4
+# Spark does not split files below this size.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _MAX_FAN_OUT = 8
 
 
@@ -14,17 +22,31 @@ def is_small(scan: DataFrame) -> bool:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small plain scan out to the idle cores, ahead of costly work on each row.
 
-    A scan that occupies every core already is returned as it is, without a shuffle.
+    A scan that is large enough to occupy half the cores is returned as it is, without a shuffle.
     """
     splits = _splits(scan)
     wanted = min(_cores(scan), splits * _MAX_FAN_OUT)
-    return scan.repartition(wanted) if splits < wanted else scan
+    is_worthwhile = splits < wanted and _estimated_bytes(scan) < wanted * _SMALLEST_SPLIT_BYTES / 2
+    return scan.repartition(wanted) if is_worthwhile else scan
+
 
+def join_strategy(rows: DataFrame, other: DataFrame) -> Literal["broadcast", "merge"] | None:
+    """The hint for joining ``other`` to ``rows``, or none if Spark can be left to choose.
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark estimates these rows to be under its own threshold for broadcasting."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    Above its broadcast threshold Spark shuffles, and then decides by true sizes. Below it, Spark
+    trusts an estimate from compressed files, which can be thirty times too low. So unless that
+    estimate is tiny, ``other`` is measured first, or just shuffled if ``rows`` is hardly larger.
+    """
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = _estimated_bytes(other)
+    if estimate > threshold:
+        return None
+    if estimate * _MOST_COMPRESSION <= MAX_BROADCAST_BYTES:
+        return "broadcast"
+    if _estimated_bytes(rows) < estimate * _WORTHWHILE_RATIO:
+        return "merge"
+    measured = other.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return "broadcast" if measured <= MAX_BROADCAST_BYTES else "merge"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -32,6 +54,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _splits(scan: DataFrame) -> int:
     return scan.select().rdd.getNumPartitions()
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import star
-from tallyhouse.operators.joins import lookup, missing_from, narrowed_to
+from tallyhouse.operators.joins import lookup, matching, missing_from, narrowed_to
 from tallyhouse.operators.silver import clean_rows
 from tallyhouse.plans.elt import StarCounts, rebuild_silver, rebuild_star, star_progress
 from tallyhouse.session import side_by_side
@@ -33,7 +33,7 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     facts = star.fct_sales(clean_rows(loaded, "ingested_at"), F.expr("ingested_at AS extracted_at"))
     debuts = facts.groupBy("game_id").agg(F.expr("min(extracted_at) AS debut"))
     return (
-        lookup(facts, debuts.join(new_games, "game_id", "left_semi"), ["game_id"], hot_in=facts)
+        lookup(facts, matching(debuts, new_games, ["game_id"]), ["game_id"], hot_in=facts)
         .withColumn("new_game", F.expr("debut <=> extracted_at"))
         .drop("debut")
     )

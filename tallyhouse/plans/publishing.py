@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, missing_from
 from tallyhouse.operators.star import readable_facts
 from tallyhouse.quality.constraints import (
     FACT_CONSTRAINTS,
@@ -52,7 +52,7 @@ def publish_facts(star: Tables, published: Table, quarantine: Table) -> None:
         .agg(F.max(F.struct(*_PRECEDENCE, "row_id")).alias("fact"))
         .select("sale_id", "fact.*")
     )
-    refused = facts.join(kept, "row_id", "left_anti").fillna({"reason": "duplicate"})
+    refused = missing_from(facts, kept, ["row_id"]).fillna({"reason": "duplicate"})
     good, bad = side_by_side(
         published.spark,
         lambda: published.stage(kept.select(*columns)),

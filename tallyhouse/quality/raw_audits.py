@@ -116,7 +116,8 @@ def skipped_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     platform, and ``changed`` if one has, but with other figures or another year.
     """
     keys = load_key(RAW_COLUMNS)
-    known = materialize(narrowed_to(stored, incoming, REPORT_KEY).select(*RAW_COLUMNS))
+    candidates = narrowed_to(stored, incoming, REPORT_KEY).select(*RAW_COLUMNS)
+    known = materialize(matching(candidates, incoming, REPORT_KEY, hot_in=candidates))
     platforms = known.selectExpr(*keys, "platform", "'changed' AS verdict").distinct()
     novel = missing_from(incoming, known, RAW_COLUMNS, hot_in=incoming)
     skipped = matching(novel, known, keys, hot_in=incoming)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.partitioning import join_strategy, spread
 from tallyhouse.storage.scratch import materialize
 
 MIN_LENGTH = 8
@@ -35,7 +36,7 @@ def variant_groups(silver: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame
     """Every title with the commonest title that a chain of links, of any length, connects it to."""
     titles = _titles(silver)
     components = connected_components(_links(titles, min_length).select("a", "b"))
-    members = titles.join(components.toDF("id", "component"), "id", "left").selectExpr(
+    members = lookup(titles, components.toDF("id", "component"), ["id"]).selectExpr(
         "game_title", "row_count", "coalesce(component, id) AS game"
     )
     games = members.groupBy("game").agg(
@@ -54,42 +55,48 @@ def _titles(silver: DataFrame) -> DataFrame:
 
 def _links(titles: DataFrame, min_length: int) -> DataFrame:
     """Each linked pair once: the ids ``a`` and ``b``, and the titles ``one`` and ``other``."""
-    stretches = titles.where(F.length("game_title") >= min_length).selectExpr(
+
+    def side(key: str, name: str) -> DataFrame:
+        return titles.selectExpr(f"id AS {key}", f"struct(game_title, row_count) AS {name}")
+
+    # Equal hashes of unequal text are rare but possible, so the titles have the last word.
+    is_one_edit = """
+        exists(places, place -> overlay(one.game_title, '', place, 1) = if(
+            is_replacement, overlay(other.game_title, '', place, 1), other.game_title))
+    """
+    return (
+        _hash_matches(spread(titles).where(F.length("game_title") >= min_length))
+        .groupBy("a", "b", "is_replacement")
+        .agg(F.expr("collect_set(place) AS places"))
+        .transform(lookup, side("a", "one"), ["a"])
+        .transform(lookup, side("b", "other"), ["b"])
+        .where(is_one_edit)
+    )
+
+
+def _hash_matches(titles: DataFrame) -> DataFrame:
+    """Titles ``a`` that hash like ``b`` if the character at ``place`` is replaced or removed."""
+    stretches = titles.selectExpr(
         "id", "game_title", f"explode(sequence(0, length(game_title), {_STRETCH})) AS start"
     )
 
     def cut(width: int) -> DataFrame:
-        rest = f"substr(game_title, start + {width} + 1)"
-        return stretches.selectExpr(
-            "id",
-            f"substr(game_title, start + 1, {width}) AS stretch",
-            f"xxhash64(left(game_title, start), {rest}) AS around",
-        )
+        before, after = "left(game_title, start)", f"substr(game_title, start + {width} + 1)"
+        stretch = f"substr(game_title, start + 1, {width}) AS stretch"
+        return stretches.selectExpr("id", "start", stretch, f"xxhash64({before}, {after}) AS frame")
 
     shortened = (
         cut(_STRETCH)
         .where("stretch != ''")
         .selectExpr("*", "explode(sequence(1, length(stretch))) AS at")
         .where("substr(stretch, at, 1) NOT BETWEEN '0' AND '9'")
-        .selectExpr("id", "at", "xxhash64(around, overlay(stretch, '', at, 1)) AS rest")
+        .selectExpr("id", "start + at", "xxhash64(frame, overlay(stretch, '', at, 1))")
     )
-    whole = cut(_STRETCH - 1).selectExpr("id AS b", "xxhash64(around, stretch) AS rest")
-    ones, others = (shortened.withColumnRenamed("id", name) for name in "ab")
-    replaced = ones.join(others, ["rest", "at"]).where("a < b").select("a", "b")
-    inserted = ones.join(whole, "rest").select("a", "b")
-
-    def side(key: str, name: str) -> DataFrame:
-        return titles.selectExpr(f"id AS {key}", f"struct(game_title, row_count) AS {name}")
-
-    def digits(name: str) -> str:
-        return f"regexp_replace({name}.game_title, '[^0-9]+', '')"
-
-    # Equal hashes of unequal text are rare but possible, so the titles have the last word.
-    return (
-        replaced.union(inserted)
-        .distinct()
-        .join(side("a", "one"), "a")
-        .join(side("b", "other"), "b")
-        .where("levenshtein(one.game_title, other.game_title, 1) = 1")
-        .where(f"{digits('one')} = {digits('other')}")
+    ones, others = (shortened.toDF(name, "place", "rest") for name in "ab")
+    whole = cut(_STRETCH - 1).selectExpr("id AS b", "xxhash64(frame, stretch) AS rest")
+    # Spark's size estimate overlooks explode, so it would broadcast a row per character.
+    replaced = ones.join(others.hint("merge"), ["rest", "place"]).where("a < b")
+    removed = ones.join(whole.hint(join_strategy(ones, whole) or "merge"), "rest")
+    return replaced.selectExpr("a", "b", "place", "true AS is_replacement").union(
+        removed.selectExpr("a", "b", "place", "false")
     )

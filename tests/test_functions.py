@@ -121,6 +121,17 @@ def test_figures_are_cut_as_exact_decimals_would_be(spark):
     assert evaluate(spark, cleaning.try_units, figures) == expected
 
 
+def test_very_long_texts_are_read_to_their_end(spark):
+    size = 200_000
+    lines = ["1 " * size + "2 3 4 5", " " * size + "x", "x " + "1," * size + "y 1 2 3"]
+    found = evaluate(spark, text.split_off_figures, lines)
+    assert [cells[1:] for cells in found] == [["2", "3", "4", "5"], [], []]
+    figures = ["0" * size + "7", "7." + "9" * size, "9" * size, "1" * size + "x"]
+    assert evaluate(spark, cleaning.try_units, figures) == [70_000, 70_000, None, None]
+    assert evaluate(spark, text.repair_glyphs, ["a" * 4 * size]) == ["a" * size]
+    assert evaluate(spark, cleaning.clean_title, ["\xc9A " * size]) == [("\xc9a " * size).strip()]
+
+
 def test_quarter_numbers_lead_back_to_the_quarters_first_day(spark):
     days = [date(1969, 12, 31), date(2024, 1, 1), date(2024, 6, 30)]
     starts = evaluate(spark, lambda d: dates.quarter_start(dates.quarter_number(d)), days, "date")
