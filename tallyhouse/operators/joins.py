@@ -53,10 +53,11 @@ def narrowed_to(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) ->
     """
     if is_small(stored):
         return stored
-    hashes = delivery.select(_hash_of(keys).alias("_hash")).distinct()
+    key_hash = _hash_of(keys, typed_as=stored)
+    hashes = delivery.select(key_hash.alias("_hash")).distinct()
     if hashes.count() > MAX_BROADCAST_HASHES:
         return stored
-    return stored.join(F.broadcast(hashes), _hash_of(keys) == F.col("_hash"), "left_semi")
+    return stored.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
 
 
 def quoted(name: str) -> str:
@@ -69,9 +70,8 @@ def _join(
 ) -> DataFrame:
     strategy = join_strategy(rows, other)
     if strategy != "broadcast" and hot_in is not None and (hot := _hot_hashes(hot_in, keys)):
-        # Both sides must hash a key alike, even if their columns differ in type.
-        key_hash = F.xxhash64(*(F.col(quoted(k)).try_cast(rows.schema[k].dataType) for k in keys))
-        salts = F.when(key_hash.isin(hot), shuffle_partitions(rows)).otherwise(1)
+        is_hot = _hash_of(keys, typed_as=rows).isin(hot)
+        salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
         # Salting by input partition also parts identical copies, and a retried task repeats it.
         rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -86,7 +86,7 @@ def _join(
 def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The keys with more than one partition's share of the rows, from a sketch of fixed size."""
     commonest, total = (
-        rows.select(_hash_of(keys).alias("key"))
+        rows.select(_hash_of(keys, typed_as=rows).alias("key"))
         .selectExpr(f"approx_top_k(key, {_MOST_HOT_KEYS})", "count(*)")
         .first()
     )
@@ -94,5 +94,8 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in commonest if count >= least]
 
 
-def _hash_of(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(quoted, keys))
+def _hash_of(keys: Sequence[str], typed_as: DataFrame) -> Column:
+    """A hash that is the same on both sides of a join, even if their columns differ in type."""
+    columns = (typed_as.schema[key] for key in keys)
+    typed = (f"try_cast({quoted(key.name)} AS {key.dataType.simpleString()})" for key in columns)
+    return F.expr(f"xxhash64({', '.join(typed)})")

@@ -17,6 +17,7 @@ from tallyhouse.quality.constraints import (
     check_report,
 )
 from tallyhouse.session import side_by_side
+from tallyhouse.storage.parquet import Written
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table
 
@@ -63,13 +64,16 @@ def publish_facts(star: Tables, published: Table, quarantine: Table) -> None:
     logger.info("published %d facts", published.replace(good))
 
 
-def export_by_year(star: Tables, export: Table) -> int:
+def export_by_year(star: Tables, export: Table) -> Written:
     """Replace ``export`` by all facts with their names, in one folder per ``report_year``.
 
-    The facts are not shuffled by year first, which would leave each year to a single task.
+    The facts are not shuffled by year first, which would leave each year to a single task. The
+    result's ``path`` is plain partitioned Parquet that any tool can read.
     """
     rows = readable_facts(star).withColumn("report_year", F.year("snapshot_date"))
-    return export.replace(export.stage(rows, partition_by=["report_year"]))
+    written = export.stage(rows, partition_by=["report_year"])
+    logger.info("exported %d facts to %s", export.replace(written), written.path)
+    return written
 
 
 def _with_reason(star: Tables) -> DataFrame:

@@ -1,14 +1,24 @@
 """Starting a stream whose micro-batches are written to tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.table import Table
 
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -18,10 +28,13 @@ class StreamOptions:
         checkpoint: A folder on shared storage. A stream started with it again resumes.
         interval: How often to look for new data, such as ``"1 minute"``. Without one, the stream
             works off what has arrived and then stops.
+        small_state: Keep aggregates in memory, in one partition per core. By default they are kept
+            on disk in RocksDB, since they never expire. The first start fixes this choice.
     """
 
     checkpoint: str
     interval: str | None = None
+    small_state: bool = False
 
 
 @dataclass(frozen=True)
@@ -54,10 +67,29 @@ def start_stream(
             write(MicroBatch(batch, number, stream))
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", options.checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    in_memory = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    with _settings_for_start(rows.sparkSession, in_memory if options.small_state else _ON_DISK):
+        return writer.start()
+
+
+@contextmanager
+def _settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they need hold only that long."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -1,6 +1,7 @@
 """The whole job, its command line, and the incremental refresh."""
 
 import json
+from datetime import date
 from hashlib import md5
 from pathlib import Path
 
@@ -47,6 +48,22 @@ def test_reports_become_a_checked_star_and_later_runs_add_only_new_ones(spark, w
     assert ("undated.pdf", "bad_name") in tuples(warehouse.report_audit.read(), "source", "reason")
 
 
+def test_silver_needs_no_load_time_and_keeps_every_titled_row(spark, warehouse):
+    rows = [
+        raw_row("moss kart 8", fiscal_year="FY3/2020"),
+        raw_row(" ", as_of="not-a-date", global_text="-"),
+        *map(raw_row, ["", "-", None]),
+    ]
+    warehouse.bronze.append(frame(spark, rows, schemas.BRONZE).drop("ingested_at"))
+    assert elt.rebuild_silver(warehouse) == 2
+    silver = warehouse.silver.read()
+    assert silver.schema == schemas.SILVER
+    assert tuples(silver, "game_title", "fiscal_year", "snapshot_date", "global_sales") == [
+        ("", "FY24", None, 0),
+        ("Moss Kart 8", "FY20", date(2024, 3, 31), 12_500_000),
+    ]
+
+
 def test_a_failed_check_is_raised_after_everything_is_written(spark, warehouse):
     twice = {"240131_acme_q3.pdf": report_listing("Ink", "INK")}
     with pytest.raises(QualityError, match=r"unique on fct_sales.sale_id \(1\)"):

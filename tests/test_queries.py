@@ -25,7 +25,7 @@ DOES_NOT_SCALE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 def comparisons(request, spark, data_root, tmp_path_factory):
     """The selected comparisons, running several at a time, as none keeps the cores busy alone."""
     folders = {
-        "ordinary": str(data_root / "sf0.001"),
+        "ordinary": str(data_root / "sf0.01"),
         "dirty": write_tables(tmp_path_factory.mktemp("dirty"), awkward_tables(seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }

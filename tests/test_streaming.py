@@ -128,13 +128,17 @@ def test_the_monitor_counts_like_the_batch_checks(spark, warehouse, whole, deliv
     assert_matches_sql(counts, streams_sql.STREAM_QUALITY_MONITOR, whole)
 
 
-def test_a_stream_with_an_interval_keeps_running(spark, whole, table, tmp_path):
+def test_a_stream_with_an_interval_keeps_running_with_its_state_on_disk(
+    spark, whole, table, tmp_path
+):
     options = StreamOptions(str(tmp_path / "checkpoint"), interval="100 milliseconds")
     rows = stream_table(spark, whole, "silver_sellers")
     stream = aggregates.track_quarter_totals(rows, table, options)
     try:
         stream.processAllAvailable()
         assert stream.isActive
+        assert "rocksdb" in str(stream.lastProgress.stateOperators[0].customMetrics)
+        assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     finally:
         stream.stop()
     assert_matches_sql(table.read(), streams_sql.STREAM_QUARTER_TOTALS, whole)
