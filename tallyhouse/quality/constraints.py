@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import QualityError
-from tallyhouse.operators.joins import missing_from, quoted
+from tallyhouse.operators.joins import matching, missing_from, quoted
+from tallyhouse.operators.partitioning import join_strategy
 from tallyhouse.sources.literals import literal_rows
+from tallyhouse.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -98,8 +100,12 @@ class Relationship(Constraint):
 
     def violations(self, tables: Tables) -> DataFrame:
         parents = tables[self.parent_table].select(quoted(self.parent_column)).toDF(self.column)
-        rows = self._watched_rows(tables)
-        return missing_from(rows, parents, [self.column], hot_in=rows)
+        rows, key = self._watched_rows(tables), [self.column]
+        if join_strategy(rows, parents) == "broadcast":
+            return missing_from(rows, parents, key)
+        # Missing keys are usually few. Finding them first spares the rows a shuffle.
+        missing = missing_from(rows.select(quoted(self.column)).distinct(), parents, key)
+        return matching(rows, materialize(missing), key, hot_in=rows)
 
 
 # What the star promises its consumers: unique and present keys, and facts that resolve.

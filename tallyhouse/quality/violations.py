@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.silver import clean_rows
@@ -27,17 +27,31 @@ _ROW_LABELS = {
 
 
 def null_rows(star: Tables) -> DataFrame:
-    """One row for each row and column that is null and must not be."""
-    return union_all(
-        rule.violations(star).select(*_labels(rule), *map(F.expr, _ROW_LABELS[rule.table]))
-        for rule in _declared(NotNull)
-    )
+    """One row for each row and column that is null and must not be, from one scan per table."""
+
+    def in_table(table: str) -> DataFrame:
+        required = [rule.column for rule in _declared(NotNull) if rule.table == table]
+        names = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in required)
+        return (
+            star[table]
+            .where(" OR ".join(f"{column} IS NULL" for column in required))
+            .selectExpr(
+                f"'{table}' AS table_name",
+                f"explode(array_compact(array({names}))) AS column_name",
+                *_ROW_LABELS[table],
+            )
+        )
+
+    return union_all(map(in_table, _ROW_LABELS))
 
 
 def repeated_values(star: Tables) -> DataFrame:
     """Each value that must be unique and is not, with its number of rows."""
     return union_all(
-        rule.violations(star).select(*_labels(rule), "*") for rule in _declared(Unique)
+        rule.violations(star).selectExpr(
+            f"'{rule.table}' AS table_name", f"'{rule.column}' AS column_name", "*"
+        )
+        for rule in _declared(Unique)
     )
 
 
@@ -83,7 +97,3 @@ def key_collisions(bronze: DataFrame) -> DataFrame:
 
 def _declared(kind: type[Constraint]) -> Iterator[Constraint]:
     return (rule for rule in STAR_CONSTRAINTS if isinstance(rule, kind))
-
-
-def _labels(rule: Constraint) -> tuple[Column, Column]:
-    return F.expr(f"'{rule.table}' AS table_name"), F.expr(f"'{rule.column}' AS column_name")

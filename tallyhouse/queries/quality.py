@@ -5,6 +5,7 @@ A failed check is logged as an error here rather than raised, so that the report
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.loading import append_batches
 from tallyhouse.operators.partitioning import spread
 from tallyhouse.plans import elt
 from tallyhouse.quality import (
@@ -13,6 +14,7 @@ from tallyhouse.quality import (
     platforms,
     plausibility,
     raw_audits,
+    reconciliation,
     title_variants,
     violations,
 )
@@ -31,6 +33,18 @@ def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return elt.rebuild(warehouse, raise_on_failure=False).checks.report
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layers and load the waiting batches; each report's rows and units per layer.
+
+    Silver and the star have not been refreshed, so the reports that gained rows are unbalanced.
+    """
+    warehouse = trial_warehouse(spark, data_dir, bronze="bronze_sellers")
+    elt.rebuild_silver(warehouse)
+    elt.rebuild_star(warehouse)
+    append_batches(warehouse.bronze, read_table(spark, data_dir, "extract_batches"))
+    return reconciliation.reconcile_layers(warehouse)
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the star that lack a required value."""
     return violations.null_rows(read_mart(spark, data_dir))

@@ -3,6 +3,7 @@
 from tallyhouse.queries.extraction_sql import RAW_COLUMNS, date_of
 from tallyhouse.queries.warehousing_sql import (
     FOREIGN_KEYS,
+    INSERTED_ROWS,
     LOAD_KEY,
     REQUIRED_COLUMNS,
     SILVER_TRANSFORM,
@@ -28,6 +29,18 @@ QUALITY_GATE = f"{_MART} {STAR_CHECKS}"
 
 REBUILD_FROM_BRONZE = f"WITH {star_of(SILVER_TRANSFORM)} {STAR_CHECKS}"
 
+LAYER_RECONCILIATION = f"""
+    SELECT source, count(*) AS bronze_rows, count(*) FILTER (is_built) AS silver_rows,
+        silver_rows AS fact_rows, try_cast(sum(global_sales) AS BIGINT) AS bronze_units,
+        try_cast(sum(if(is_built, global_sales, 0)) AS BIGINT) AS silver_units,
+        silver_units AS fact_units, bool_and(is_built) AS is_balanced
+    FROM (
+        {silver_of("FROM bronze_sellers", "true AS is_built")}
+        UNION ALL {silver_of(INSERTED_ROWS, "false")}
+    )
+    GROUP BY source
+"""
+
 CHECK_NOT_NULL = _MART + " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, row_id, detail

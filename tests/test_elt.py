@@ -14,6 +14,7 @@ from tallyhouse.operators.loading import append_batches
 from tallyhouse.operators.merging import apply_corrections
 from tallyhouse.plans import elt
 from tallyhouse.plans.incremental import refresh
+from tallyhouse.quality.reconciliation import reconcile_layers
 from tallyhouse.storage.warehouse import LAYERS, Warehouse
 from tests.builders import frame, landing, page_dump, raw_row, report_listing, tuples, week
 from tests.stops import derived_layers, stopped_at_commit
@@ -115,7 +116,10 @@ def test_a_refresh_stopped_at_every_commit_ends_like_a_rebuild(warehouse, any_si
         with stopped_at_commit(table):
             refresh(warehouse)
     load(warehouse, 2, raw_row("NEW", platform="Trivo"))
+    ledger = ("bronze_rows", "silver_rows", "fact_rows", "is_balanced")
+    assert tuples(reconcile_layers(warehouse), *ledger) == [(5, 4, 1, False)]
     added = refresh(warehouse)
+    assert tuples(reconcile_layers(warehouse), *ledger) == [(5, 5, 5, True)]
 
     assert sorted(tuples(added, "extracted_at", "new_game", "game_id")) == [
         (week(1), False, key("Old")),
