@@ -52,7 +52,8 @@ def _rebuild(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Extend silver and the star by the rows that bronze has gained."""
-    incremental.refresh(warehouse)
+    logger.info("wrote %d rows to silver", incremental.refresh_silver(warehouse))
+    logger.info("wrote %s", incremental.refresh_star(warehouse))
 
 
 def _model(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -62,7 +63,7 @@ def _model(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _check(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Run the constraints on the stored star and print every result."""
-    result = elt.check_star(warehouse, raise_on_failure=False)
+    result = elt.run_checks(warehouse)
     result.report.show(truncate=False)
     result.signal()
 

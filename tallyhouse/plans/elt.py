@@ -165,23 +165,26 @@ def check_star(
     raise_on_failure: bool = True,
 ) -> CheckResult:
     """Run every constraint on the stored star, store the report, and then signal any failure."""
-    result = _run_checks(warehouse, constraints)
+    result = run_checks(warehouse, constraints)
     result.signal(raise_on_failure)
     return result
 
 
-def _rebuild(warehouse: Warehouse) -> Rebuild:
-    silver_rows = rebuild_silver(warehouse)
-    counts = rebuild_star(warehouse)
-    return Rebuild(silver_rows, counts, _run_checks(warehouse, STAR_CONSTRAINTS))
-
-
-def _run_checks(warehouse: Warehouse, constraints: Sequence[Constraint]) -> CheckResult:
+def run_checks(
+    warehouse: Warehouse, constraints: Sequence[Constraint] = STAR_CONSTRAINTS
+) -> CheckResult:
+    """Like :func:`check_star`, but leaves it to the caller to act on the result."""
     audit = warehouse.check_audit
     audit.replace(check_report(warehouse.star(), constraints))
     return CheckResult.of(audit.read())
 
 
+def _rebuild(warehouse: Warehouse) -> Rebuild:
+    silver_rows = rebuild_silver(warehouse)
+    counts = rebuild_star(warehouse)
+    return Rebuild(silver_rows, counts, run_checks(warehouse))
+
+
 def _log_run(audit: Table, run: Run) -> None:
     run_no = audit.progress.get("runs", 0) + 1
     entry = literal_rows(audit.spark, [{"run_no": run_no, **run.counts()}], _RUN_ENTRY)
