@@ -19,6 +19,8 @@ from tallyhouse.operators.partitioning import is_small, join_strategy, shuffle_p
 
 # Eight bytes each, so at most 32 MB of keys are broadcast.
 MAX_BROADCAST_HASHES = 4_000_000
+# So many values may be spelt out in a filter, by which Parquet skips whole files.
+_MOST_PUSHED_VALUES = 200
 # A key with fewer rows than this is no burden to a task.
 MIN_HOT_ROWS = 1_000
 _MOST_HOT_KEYS = 500
@@ -48,11 +50,18 @@ def missing_from(
 def narrowed_to(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cheaply drop rows of a large stored table that cannot match a delivery, ahead of a join.
 
-    If the delivery's keys are counted to be few enough, their hashes are broadcast and the stored
-    table is filtered where it is read instead of being shuffled. Otherwise it is returned whole.
+    A small delivery's values of the first key become a filter on the scan. If a larger one's keys
+    are counted to be few enough, their hashes are broadcast and the stored table is filtered where
+    it is read instead of being shuffled. Otherwise it is returned whole.
     """
     if is_small(stored):
         return stored
+    leading = F.col(quoted(keys[0]))
+    typed = delivery.select(leading.try_cast(stored.schema[keys[0]].dataType))
+    values = [value for (value,) in typed.distinct().take(_MOST_PUSHED_VALUES + 1)]
+    if len(values) <= _MOST_PUSHED_VALUES:
+        is_named = leading.isin([value for value in values if value is not None])
+        return stored.where(is_named | leading.isNull() if None in values else is_named)
     key_hash = _hash_of(keys, typed_as=stored)
     hashes = delivery.select(key_hash.alias("_hash")).distinct()
     if hashes.count() > MAX_BROADCAST_HASHES:

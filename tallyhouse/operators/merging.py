@@ -5,36 +5,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import matching, missing_from, narrowed_to
+from tallyhouse.operators.joins import matching, missing_from, narrowed_to, quoted
 from tallyhouse.operators.loading import rows_of_arrivals
-from tallyhouse.operators.partitioning import is_small
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.table import FILE_NAME, Table, is_in_files
 
-CORRECTION_KEY = ("game_title", "platform", "source", "as_of")
+CORRECTION_KEY = ("source", "as_of", "game_title", "platform")
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """In one commit, put ``rows`` in place of all stored rows that share a key with them.
 
-    Of a large table, only the files that hold such a row are rewritten. ``rows`` is computed
-    exactly once.
+    Only the files that hold such a row are rewritten, so new keys alone are a plain append.
+    ``rows`` is computed exactly once.
     """
     arrived = table.stage(rows)
-
-    def survivors(stored: DataFrame) -> DataFrame:
-        return missing_from(stored, arrived.read(), keys, hot_in=stored)
-
-    if not table.exists or not arrived.row_count:
-        table.append(arrived)
-    elif is_small(whole := table.read()):
-        table.replace(survivors(whole), arrived, progress=table.progress)
-    elif touched := _files_with_keys(whole, arrived.read(), keys):
-        table.append(survivors(whole.where(is_in_files(touched))), arrived, retire=touched)
+    has_both = table.exists and arrived.row_count
+    if has_both and (touched := _files_with_keys(table.read(), arrived.read(), keys)):
+        stored = table.read().where(is_in_files(touched))
+        survivors = missing_from(stored, arrived.read(), keys, hot_in=stored)
+        table.append(survivors, arrived, retire=touched)
     else:
         table.append(arrived)
 
 
+def log_changes(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Upsert one row per key without reading the table, which :func:`current_rows` then resolves.
+
+    Outdated rows are dropped whenever the table has doubled, so a change costs its own size.
+    """
+    stamped = rows.withColumn("_version", F.lit(table.version + 1).cast("long"))
+    changes = table.stage(stamped.sortWithinPartitions(*keys))
+    logged = table.progress.get("logged rows", 0) + changes.row_count
+    settled = table.progress.get("settled rows") or logged
+    table.append(changes, progress={"logged rows": logged, "settled rows": settled})
+    if logged > 2 * settled:
+        current = table.stage(_newest(table.read(), keys).orderBy(*keys))
+        sizes = dict.fromkeys(("logged rows", "settled rows"), current.row_count)
+        table.replace(current, progress={**table.progress, **sizes})
+
+
+def current_rows(table: Table, keys: Sequence[str], of: DataFrame | None = None) -> DataFrame:
+    """The newest row of each key that :func:`log_changes` wrote, or only ``of`` the given keys."""
+    logged = table.read()
+    if of is not None:
+        logged = matching(narrowed_to(logged, of, keys), of, keys)
+    return _newest(logged, keys).drop("_version")
+
+
 def apply_corrections(table: Table, batches: DataFrame) -> None:
     """Merge batches into a raw table, so that the latest figures for a title and platform hold."""
     upsert(table, _latest_deliveries(batches, CORRECTION_KEY).distinct(), CORRECTION_KEY)
@@ -53,6 +71,11 @@ def replace_reports(table: Table, batches: DataFrame, quarantine: Table) -> None
     )
 
 
+def _newest(logged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = F.max_by(F.struct(*map(quoted, logged.columns)), "_version").alias("_newest")
+    return logged.groupBy(*keys).agg(newest).select("_newest.*")
+
+
 def _latest_deliveries(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A later batch overwrites an earlier one, so only each key's last batch need be applied."""
     last = batches.groupBy(*keys).agg(F.expr("max(extracted_at) AS extracted_at"))

@@ -165,6 +165,11 @@ def check_report(tables: Tables, constraints: Sequence[Constraint] = STAR_CONSTR
     However many constraints there are, each table is read once and all share one aggregation.
     No tables are joined, and values are counted before the shuffle, so hot keys cost no extra.
     """
+    return failures_by_check(tables, constraints).drop("check_id")
+
+
+def failures_by_check(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
+    """:func:`check_report` with the ``check_id`` of each constraint."""
     found = union_all(evidence(name, tables[name], constraints) for name in tables_of(constraints))
     return total_failures(failing_values(found, constraints), constraints)
 
@@ -215,7 +220,9 @@ def total_failures(failing: DataFrame, constraints: Sequence[Constraint]) -> Dat
     ).toDF("check_id", "table_name", "column_name", "check_name")
     totals = failing.groupBy("check_id").agg(F.expr("sum(failures) AS failures"))
     return declared.join(totals, "check_id", "left").selectExpr(
-        *declared.columns[1:], "coalesce(failures, 0) AS failures", "failures IS NULL AS passed"
+        *declared.columns,
+        "coalesce(failures, 0) AS failures",
+        "coalesce(failures, 0) = 0 AS passed",
     )
 
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.analytics.series import SERIES
+from tallyhouse.operators.merging import current_rows
 from tallyhouse.operators.star import readable_facts
 from tallyhouse.queries.trial import read_mart, trial_warehouse, until_caught_up
-from tallyhouse.sources.tables import read_table, stream_table
+from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming import aggregates, ingest
 
 
@@ -39,8 +41,7 @@ def stream_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     totals = warehouse.table("gold/quarter_totals")
     rows = stream_table(spark, data_dir, "silver_sellers")
-    options = until_caught_up(warehouse, read_table(spark, data_dir, "silver_sellers"))
-    aggregates.track_quarter_totals(rows, totals, options).awaitTermination()
+    aggregates.track_quarter_totals(rows, totals, until_caught_up(warehouse)).awaitTermination()
     return totals.read()
 
 
@@ -49,9 +50,8 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     latest = warehouse.table("gold/latest_figures")
     rows = stream_table(spark, data_dir, "silver_sellers")
-    options = until_caught_up(warehouse, read_table(spark, data_dir, "silver_sellers"))
-    aggregates.track_latest_figures(rows, latest, options).awaitTermination()
-    return latest.read()
+    aggregates.track_latest_figures(rows, latest, until_caught_up(warehouse)).awaitTermination()
+    return current_rows(latest, SERIES)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,6 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     report, offenders = warehouse.check_audit, warehouse.table("audit/offending_values")
     mart, facts = read_mart(spark, data_dir), stream_table(spark, data_dir, "mart_sales")
-    options = until_caught_up(warehouse, mart["fct_sales"])
+    options = until_caught_up(warehouse)
     aggregates.monitor_facts(facts, mart, report, offenders, options).awaitTermination()
     return report.read().select("column_name", "check_name", "failures")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.partitioning import is_small
 from tallyhouse.sources.tables import INPUT_SCHEMAS, read_table, table_path
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.warehouse import Warehouse
@@ -20,13 +19,9 @@ def trial_warehouse(spark: SparkSession, data_dir: str, **layers: str) -> Wareho
     return warehouse
 
 
-def until_caught_up(warehouse: Warehouse, aggregated: DataFrame | None = None) -> StreamOptions:
-    """Options for a stream that works off all input and then stops.
-
-    Its state can be no larger than the table that it aggregates, if it aggregates one.
-    """
-    small_state = aggregated is not None and is_small(aggregated)
-    return StreamOptions(f"{warehouse.root}/checkpoint", small_state=small_state)
+def until_caught_up(warehouse: Warehouse) -> StreamOptions:
+    """Options for a stream that works off all input and then stops."""
+    return StreamOptions(f"{warehouse.root}/checkpoint")
 
 
 def read_mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

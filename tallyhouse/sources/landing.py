@@ -5,58 +5,60 @@ read by :func:`read_folder`, or a table into which the files were packed, which
 archive the listing and opening of millions of small files.
 """
 
-import re
-
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import NoReportsError
 from tallyhouse.functions.dates import report_date
-from tallyhouse.sources.literals import literal_rows
 from tallyhouse.storage.files import FileSystem
 
 REPORT_SUFFIX = ".pdf"
 
+_BYTES_PER_TASK = 32 * 2**20
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 2**16
+_LISTING = pa.schema({"path": pa.string(), "micros": pa.int64(), "size_bytes": pa.int64()})
+_NO_REPORTS = f"the landing folder holds no *{REPORT_SUFFIX} file"
 _IS_REPORT = f"endswith(path, '{REPORT_SUFFIX}') AND NOT contains(path, '/')"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The report files that lie directly in a folder.
 
-    Spark does not open empty files or names that start with ``_`` or ``.``. They are added from
-    the listing, with null content, so that audits still account for them.
+    Spark's own file source skips empty files and names that start with ``_`` or ``.``, and lists
+    every subfolder. So the folder is listed in one call, and tasks read the files through
+    ``pyarrow.fs``, which they do only if a job uses ``content``.
     """
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
+    hadoop = FileSystem(spark, folder)
+    if not hadoop.exists(folder):
         raise NoReportsError(f"there is no folder {folder}")
-    prefix = files.qualified(folder).rstrip("/") + "/"
-    # Listing recursively keeps subfolders from being taken for partitions. Files in them are
-    # then skipped, unread, by their depth.
-    depth = F.regexp_count("_metadata.file_path", F.lit("/+"))
-    opened = (
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter=f"*{REPORT_SUFFIX}", recursiveFileLookup=True)
-        .load(folder)
-        .where(depth == len(re.findall("/+", prefix)))
+    files, root = hadoop.for_tasks(folder)
+    reports = [
+        {"path": file.base_name, "micros": file.mtime_ns // 1000, "size_bytes": file.size}
+        for file in files.get_file_info(FileSelector(root))
+        if file.is_file and file.base_name.endswith(REPORT_SUFFIX)
+    ]
+    listing = pa.Table.from_pylist(reports, _LISTING)
+    tasks = np.cumsum(listing["size_bytes"].to_numpy() + _OPENING_BYTES) // _BYTES_PER_TASK
+
+    @F.udf("binary", useArrow=True)
+    def content_of(name: str) -> bytes:
+        with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
+            return stream.read()
+
+    return (
+        spark.createDataFrame(listing.append_column("task", pa.array(tasks, pa.int32())))
+        .repartitionById(int(tasks.max(initial=0)) + 1, "task")
         .select(
-            F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-            F.expr("convert_timezone('UTC', modificationTime) AS modified_at"),
-            "content",
-            F.expr("length AS size_bytes"),
+            "path",
+            F.expr("convert_timezone('UTC', timestamp_micros(micros)) AS modified_at"),
+            content_of("path").alias("content"),
+            "size_bytes",
         )
     )
-    skipped = [
-        {"path": entry.name, "millis": entry.modified_millis, "size_bytes": entry.size}
-        for entry in files.entries(folder)
-        if entry.is_file and (entry.size == 0 or entry.name.startswith(("_", ".")))
-    ]
-    unopened = literal_rows(spark, skipped, "path STRING, millis BIGINT, size_bytes BIGINT").select(
-        "path",
-        F.expr("convert_timezone('UTC', timestamp_millis(millis)) AS modified_at"),
-        F.expr("CAST(NULL AS BINARY) AS content"),
-        "size_bytes",
-    )
-    return opened.where("NOT path RLIKE '^[_.]'").unionByName(unopened).where(_IS_REPORT)
 
 
 def reports_in(files: DataFrame) -> DataFrame:
@@ -69,17 +71,21 @@ def reports_in(files: DataFrame) -> DataFrame:
 
 def list_reports(files: DataFrame) -> DataFrame:
     """Each report with the date that its name carries. Raises if there is none."""
+    reports = reports_in(files)
+    if reports.isEmpty():
+        raise NoReportsError(_NO_REPORTS)
     date = report_date("source").alias("report_date")
-    return _some_reports(files).select("source", date, "size_bytes", "modified_at")
+    return reports.select("source", date, "size_bytes", "modified_at")
 
 
-def newest_report(files: DataFrame) -> DataFrame:
-    """The report with the greatest name, whenever it arrived. Raises if there is none."""
-    return _some_reports(files).drop("content").orderBy(F.desc("source")).limit(1)
+def newest_name(files: DataFrame) -> DataFrame:
+    """The greatest name of a report, or null, from the names alone."""
+    return reports_in(files).agg(F.max("source"))
 
 
-def _some_reports(files: DataFrame) -> DataFrame:
-    reports = reports_in(files)
-    if reports.isEmpty():
-        raise NoReportsError(f"the landing folder holds no *{REPORT_SUFFIX} file")
-    return reports
+def newest_report(files: DataFrame) -> DataFrame:
+    """The report with the greatest name, whenever it arrived. Raises if there is none."""
+    (name,) = newest_name(files).first()
+    if name is None:
+        raise NoReportsError(_NO_REPORTS)
+    return reports_in(files).where(F.col("source") == name).drop("content")

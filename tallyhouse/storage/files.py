@@ -1,22 +1,12 @@
-"""Listing and small text files, on whichever file system the Spark session is set up for."""
+"""Folders and small text files, on whichever file system the Spark session is set up for."""
 
-from collections.abc import Iterator
 from contextlib import ExitStack
-from typing import NamedTuple
 from uuid import uuid4
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    is_file: bool
-    size: int
-    modified_millis: int
-
-
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
@@ -31,16 +21,17 @@ class FileSystem:
         """The path with its scheme, and independent of the working directory."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
-    def entries(self, folder: str) -> Iterator[Entry]:
-        """What lies directly in a folder."""
-        for status in self._hadoop.listStatus(self._path(folder)):
-            name = status.getPath().getName()
-            yield Entry(name, status.isFile(), status.getLen(), status.getModificationTime())
+    def for_tasks(self, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+        """The same place for Python tasks, which reach shared mounts, HDFS, S3, GCS and Azure."""
+        scheme, _, rest = self.qualified(path).partition(":")
+        if scheme == "file":
+            return pyarrow.fs.LocalFileSystem(), rest
+        return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if any does."""
-        matches = self._hadoop.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def rename(self, source: str, target: str) -> None:
+        """Give a folder a name that is not taken."""
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot rename {source} to {target}")
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

@@ -7,12 +7,12 @@ folder and counts only once a small manifest names it::
     <table>/_versions/0000000007.json
 
 A job that stops leaves at most a folder that nobody reads. Stored files are never changed or
-removed; :meth:`Table.unused_folders` tells a retention job what can go. A table has one writer
-at a time.
+removed; :meth:`Table.files` tells a retention job what can go. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -29,6 +29,8 @@ from tallyhouse.storage.parquet import Written, write_folder
 FILE_NAME = "substring_index(_metadata.file_path, '/', -2)"
 
 _VERSIONS = "_versions"
+_FILE_BYTES = 128 * 2**20
+_LISTING = "path STRING, length BIGINT, name STRING, folder STRING"
 
 
 @dataclass(frozen=True)
@@ -37,26 +39,30 @@ class _Manifest:
 
     Attributes:
         schema: The columns, or ``None`` while the table does not exist.
-        folders: Each folder of rows, with the name of the stream that wrote it, if one did.
+        folders: Each folder of rows, with the version that added the newest of them.
         retired_files: Files in those folders whose rows a merge has rewritten.
         progress: How far each stream or upstream table has been applied.
+        appends_from: The earliest version after which the added rows can still be told apart.
     """
 
     schema: dict | None = None
-    folders: dict[str, str | None] = field(default_factory=dict)
+    folders: dict[str, int] = field(default_factory=dict)
     retired_files: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
+    appends_from: int = 0
 
 
 class Table:
     """A table as it was when this object was made, plus the changes made through it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, on_commit: Callable[["Table"], None] | None = None
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._on_commit = on_commit
         self._files = FileSystem(spark, path)
-        newest = self._files.last_match(f"{self.path}/{_VERSIONS}/*.json")
-        self.version = int(newest.removesuffix(".json")) if newest else 0
+        self.version = self._newest_version()
         self._manifest = self._manifest_at(self.version)
 
     @property
@@ -81,24 +87,16 @@ class Table:
     def read(self) -> DataFrame:
         return self._read(self._manifest.folders)
 
-    def split_by_writer(self, writer: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that ``writer`` appended, and all others."""
-        folders = self._manifest.folders
-        own = {folder for folder, written_by in folders.items() if written_by == writer}
-        return self._read(own), self._read(folders.keys() - own)
-
     def appended_since(self, version: int | None) -> DataFrame | None:
-        """The rows added after a version, or ``None`` if more than appends happened since."""
-        if version is None or version > self.version:
-            return None
-        then, now = self._manifest_at(version), self._manifest
-        if then.folders.keys() - now.folders.keys() or then.retired_files != now.retired_files:
+        """The rows added after a version, or ``None`` if they can no longer be told apart."""
+        now = self._manifest
+        if version is None or not now.appends_from <= version <= self.version:
             return None
-        return self._read(now.folders.keys() - then.folders.keys())
+        return self._read(folder for folder, added in now.folders.items() if added > version)
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+    def stage(self, rows: DataFrame, *metrics: Column) -> Written:
         """Write rows into the table's folder without making them part of the table."""
-        written = write_folder(rows, f"{self.path}/{uuid4().hex}", partition_by=partition_by)
+        written = write_folder(rows, f"{self.path}/{uuid4().hex}", *metrics)
         # A micro-batch comes with a session of its own, in which adaptive execution may be off.
         return Written(self.spark, written.path, written.schema, written.metrics)
 
@@ -106,7 +104,6 @@ class Table:
         self,
         *parts: DataFrame | Written,
         progress: Mapping[str, int] | None = None,
-        writer: str | None = None,
         retire: Sequence[str] = (),
     ) -> int:
         """Add rows, creating the table if need be, and return their number.
@@ -115,15 +112,16 @@ class Table:
         """
         schema = self.schema if self.exists else parts[0].schema
         staged = self._staged(parts, schema)
-        added = {self._folder_of(part): writer for part in staged if part.row_count}
+        before, version = self._manifest, self.version + 1
+        added = {self._folder_of(part): version for part in staged if part.row_count}
         if added or progress or retire or not self.exists:
-            before = self._manifest
             self._commit(
                 _Manifest(
                     schema.jsonValue(),
                     before.folders | added,
                     [*before.retired_files, *retire],
                     before.progress | dict(progress or {}),
+                    version if retire else before.appends_from,
                 )
             )
         return sum(part.row_count for part in staged)
@@ -133,34 +131,78 @@ class Table:
     ) -> int:
         """Make these rows the whole table, with the first part's columns; return their number."""
         staged = self._staged(parts, parts[0].schema)
-        folders = dict.fromkeys(map(self._folder_of, staged))
-        self._commit(_Manifest(parts[0].schema.jsonValue(), folders, [], dict(progress or {})))
+        self._start_anew(parts[0].schema, map(self._folder_of, staged), progress or {})
         return sum(part.row_count for part in staged)
 
     def adopt(self, location: str, schema: StructType) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        folder = FileSystem(self.spark, location).qualified(location)
-        self._commit(_Manifest(schema.jsonValue(), {folder: None}))
+        self._start_anew(schema, [FileSystem(self.spark, location).qualified(location)], {})
+
+    def compact(self, cluster_by: Sequence[str] = (), file_bytes: int = _FILE_BYTES) -> None:
+        """Merge the folders whose files are small or mostly retired; the others stay unread.
 
-    def compact(self) -> None:
-        """Rewrite the folders of many small appends as one."""
-        self.replace(self.read(), progress=self.progress)
+        Rows and progress do not change, and a reader that has caught up can go on incrementally.
+        Rows are sorted by ``cluster_by``, so that filters on it skip most of the new files.
+        """
+        summary = self.files().where("is_in_use").groupBy("folder")
+        sizes = summary.agg(
+            F.expr("count_if(is_live) AS live"),
+            F.expr("count_if(NOT is_live) AS retired"),
+            F.expr("sum(if(is_live, bytes, 0)) AS bytes"),
+        )
+        untidy = sizes.where(f"bytes < live * {file_bytes // 4} OR retired > live").collect()
+        live = sum(row.live for row in untidy)
+        if live < 2 and not any(row.retired for row in untidy):
+            return
+
+        before, merged = self._manifest, [row.folder for row in untidy]
+        files = max(min(-(-sum(row.bytes for row in untidy) // file_bytes), live), 1)
+        rows = self._read(merged)
+        if cluster_by:
+            rows = rows.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
+        staged = self.stage(rows if cluster_by else rows.coalesce(files))
+
+        newest = max(before.folders[folder] for folder in merged)
+        folders = {name: added for name, added in before.folders.items() if name not in merged}
+        if staged.row_count:
+            folders[self._folder_of(staged)] = newest
+        retired = [name for name in before.retired_files if name.partition("/")[0] not in merged]
+        appends_from = max(before.appends_from, newest)
+        self._commit(_Manifest(before.schema, folders, retired, before.progress, appends_from))
 
     def drop(self) -> None:
         """Make the table not exist."""
         if self.exists:
-            self._commit(_Manifest())
+            self._commit(_Manifest(appends_from=self.version + 1))
+
+    def files(self) -> DataFrame:
+        """The data files of this and all earlier versions, none of which is opened.
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes. Ask while no job is writing."""
-        if not self._files.exists(self.path):
-            return []
-        present = {entry.name for entry in self._files.entries(self.path) if not entry.is_file}
-        unused = present - {_VERSIONS, *self._manifest.folders}
-        return [f"{self.path}/{name}" for name in sorted(unused)]
+        Each has its ``path``, ``bytes`` and ``folder``. ``is_in_use`` says that the table reads its
+        folder and ``is_live`` that it needs the file. ``is_superseded`` marks what the table wrote
+        itself and no longer needs, so never adopted data. Ask while no job is writing.
+        """
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        described = ("path", "length", F.expr(f"{FILE_NAME} AS name"))
+        found = no_rows(self.spark, StructType.fromDDL(_LISTING))
+        if self._files.exists(self.path):
+            own = reader.load(self.path).select(*described)
+            found = own.withColumn("folder", F.substring_index("name", "/", 1))
+        for adopted in filter(_is_adopted, self._manifest.folders):
+            found = found.union(reader.load(adopted).select(*described, F.lit(adopted)))
+        is_in_use = F.col("folder").isin(*self._manifest.folders)
+        is_live = is_in_use & ~F.col("name").isin(*self._manifest.retired_files)
+        return found.select(
+            "path",
+            F.col("length").alias("bytes"),
+            "folder",
+            is_in_use.alias("is_in_use"),
+            is_live.alias("is_live"),
+            (~is_live & ~F.col("folder").contains("/")).alias("is_superseded"),
+        )
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [name if "/" in name else f"{self.path}/{name}" for name in sorted(folders)]
+        paths = [name if _is_adopted(name) else f"{self.path}/{name}" for name in sorted(folders)]
         if not paths:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*paths)
@@ -182,6 +224,24 @@ class Table:
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/{_VERSIONS}/{version:010d}.json"
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _start_anew(
+        self, schema: StructType, folders: Iterable[str], progress: Mapping[str, int]
+    ) -> None:
+        version = self.version + 1
+        added = dict.fromkeys(folders, version)
+        self._commit(_Manifest(schema.jsonValue(), added, [], dict(progress), version))
+
     def _manifest_at(self, version: int) -> _Manifest:
         if version == 0:
             return _Manifest()
@@ -193,6 +253,8 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}")
         self.version += 1
         self._manifest = manifest
+        if self._on_commit:
+            self._on_commit(self)
 
 
 def is_in_files(names: Sequence[str]) -> Column:
@@ -201,5 +263,10 @@ def is_in_files(names: Sequence[str]) -> Column:
     return F.expr(f"{FILE_NAME} IN ({literals})")
 
 
+def _is_adopted(folder: str) -> bool:
+    """The table's own folders are named relative to it, and adopted ones by their whole path."""
+    return "/" in folder
+
+
 def _column_types(schema: StructType) -> set[str]:
     return {column.simpleString() for column in schema}

@@ -5,28 +5,31 @@ micro-batch twice does no harm. No state expires, because no report is ever too
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.analytics.series import SERIES, dated_rows
-from tallyhouse.operators.merging import upsert
+from tallyhouse.operators.joins import narrowed_to
+from tallyhouse.operators.merging import current_rows, log_changes, upsert
 from tallyhouse.quality.constraints import (
     FACT_CONSTRAINTS,
     Constraint,
+    Relationship,
     Tables,
     evidence,
     failing_values,
-    tables_of,
     tallied,
     total_failures,
     union_all,
 )
+from tallyhouse.storage.scratch import write_scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.runner import MicroBatch, StreamOptions, start_stream
 
-_FOLDERS_BEFORE_COMPACTION = 100
+OFFENDER_KEY = ("value", "check_id")
 
 
 def track_quarter_totals(
@@ -37,14 +40,21 @@ def track_quarter_totals(
     sums = silver.groupBy(
         "platform_name", F.expr("trunc(snapshot_date, 'quarter') AS quarter_start")
     ).agg(F.expr("count(*) AS row_count"), *(F.expr(f"sum({name}) AS {name}") for name in measures))
-    keys = ["platform_name", "quarter_start"]
-    return start_stream(sums, lambda batch: _merge(totals, batch.rows, keys), options, "update")
+
+    def write(batch: MicroBatch) -> None:
+        upsert(totals, batch.rows, ["platform_name", "quarter_start"])
+        batch.tidy(totals)
+
+    return start_stream(sums, write, options, "update")
 
 
 def track_latest_figures(
     silver: DataFrame, latest: Table, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep each title's newest life-to-date figure per platform. Late reports never set it back."""
+    """Keep each title's newest life-to-date figure per platform. Late reports never set it back.
+
+    ``latest`` is a log of changes. Read it with ``merging.current_rows(latest, SERIES)``.
+    """
     newest = (
         dated_rows(silver)
         .groupBy(*SERIES)
@@ -54,7 +64,12 @@ def track_latest_figures(
         )
         .select(*SERIES, "newest.*", "rows_seen")
     )
-    return start_stream(newest, lambda batch: _merge(latest, batch.rows, SERIES), options, "update")
+
+    def write(batch: MicroBatch) -> None:
+        log_changes(latest, batch.rows, SERIES)
+        batch.tidy(latest, cluster_by=SERIES)
+
+    return start_stream(newest, write, options, "update")
 
 
 def monitor_facts(
@@ -67,25 +82,32 @@ def monitor_facts(
 ) -> StreamingQuery:
     """Check arriving facts against static dimensions.
 
-    ``report`` holds the failures of each constraint so far, and ``offenders`` the values behind
-    them.
+    ``report`` holds the failures of each constraint so far. ``offenders`` logs the values behind
+    them; read it with ``merging.current_rows(offenders, OFFENDER_KEY)``. A micro-batch looks up
+    only its own values, in the dimensions and in that log, and moves the totals by the difference.
     """
-    parents = [
-        evidence(name, dimensions[name], constraints)
-        for name in tables_of(constraints)
-        if name != "fct_sales"
-    ]
+
+    def parents_of(changed: DataFrame, rule: Relationship) -> DataFrame:
+        wanted = changed.where(f"check_id = {rule.check_id}")[["value"]].toDF(rule.parent_column)
+        parents = narrowed_to(dimensions[rule.parent_table], wanted, [rule.parent_column])
+        return evidence(rule.parent_table, parents, [rule])
 
     def write(batch: MicroBatch) -> None:
-        failing = failing_values(union_all([batch.rows, *parents]), constraints)
-        _merge(offenders, failing, ["check_id", "value"])
-        report.replace(total_failures(offenders.read(), constraints))
+        changed = replace(write_scratch(batch.rows), spark=report.spark).read()
+        parents = (parents_of(changed, r) for r in constraints if isinstance(r, Relationship))
+        failing = write_scratch(failing_values(union_all([changed, *parents]), constraints)).read()
+        # The totals are committed first, because their difference needs the log as it was.
+        if not batch.is_in(report):
+            terms = [failing]
+            if offenders.exists:
+                is_own = batch.stream in report.progress
+                totals = report.read() if is_own else current_rows(offenders, OFFENDER_KEY)
+                counted = current_rows(offenders, OFFENDER_KEY, of=failing)
+                terms += [totals, counted.withColumn("failures", -F.col("failures"))]
+            summed = union_all(term["check_id", "failures"] for term in terms)
+            report.replace(total_failures(summed, constraints), progress=batch.mark)
+        log_changes(offenders, failing, OFFENDER_KEY)
+        batch.tidy(offenders, cluster_by=OFFENDER_KEY)
 
     seen = tallied(evidence("fct_sales", facts, constraints))
     return start_stream(seen, write, options, "update")
-
-
-def _merge(table: Table, changed: DataFrame, keys: Sequence[str]) -> None:
-    upsert(table, changed, keys)
-    if table.folder_count > _FOLDERS_BEFORE_COMPACTION:
-        table.compact()

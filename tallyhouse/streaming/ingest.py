@@ -25,9 +25,11 @@ from tallyhouse.operators.silver import clean_rows
 from tallyhouse.plans.incremental import refresh_star
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.table import Table
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import BRONZE, LAYERS, Warehouse
 from tallyhouse.streaming.runner import MicroBatch, StreamOptions, start_stream
 
+_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {})"
+
 
 def ingest_reports(
     files: DataFrame,
@@ -46,6 +48,8 @@ def ingest_reports(
             lambda: upsert(warehouse.report_audit, extraction.audit, ["source"]),
             lambda: batch.append_once(bronze, pending_rows(bronze, extraction.rows)),
         )
+        for table in (bronze, warehouse.report_audit):
+            batch.tidy(table, cluster_by=["source"])
 
     return start_stream(files, write, options)
 
@@ -54,15 +58,27 @@ def load_bronze(rows: DataFrame, warehouse: Warehouse, options: StreamOptions) -
     """Load extracted rows into bronze as ``loading.append_batches`` would.
 
     The rows must arrive oldest ``extracted_at`` first. A micro-batch may hold several batches of
-    extracted rows, or end in the middle of one.
+    extracted rows, or end in the middle of one. So the time of the last batch from which the
+    stream stored a row is committed with bronze's progress, where it survives any rewrite of the
+    files, and keys that were stored at that time stay open for the rest of their batch.
     """
 
     def write(batch: MicroBatch) -> None:
-        bronze = warehouse.bronze
-        arrivals = first_arrivals(batch.rows)
-        if bronze.exists:
-            arrivals = _still_open(arrivals, batch, bronze)
-        batch.append_once(bronze, rows_of_arrivals(batch.rows, arrivals))
+        bronze, open_batch = warehouse.bronze, f"{batch.stream} open batch"
+        if batch.is_in(bronze):
+            return
+        arrived = batch.rows.persist()
+        try:
+            arrivals = first_arrivals(arrived)
+            if bronze.exists:
+                arrivals = _still_open(arrivals, arrived, bronze, bronze.progress.get(open_batch))
+            accepted = rows_of_arrivals(arrived, arrivals).sortWithinPartitions("source")
+            staged = bronze.stage(accepted, F.expr(_MICROS.format("max(ingested_at)")).alias("last"))
+        finally:
+            arrived.unpersist()
+        opened = {open_batch: staged.metrics["last"]} if staged.row_count else {}
+        bronze.append(staged, progress=batch.mark | opened)
+        batch.tidy(bronze, cluster_by=["source"])
 
     return start_stream(rows, write, options)
 
@@ -73,24 +89,26 @@ def feed_star(bronze: DataFrame, warehouse: Warehouse, options: StreamOptions) -
     def write(batch: MicroBatch) -> None:
         batch.append_once(warehouse.silver, clean_rows(spread(batch.rows)))
         refresh_star(warehouse)
+        for name in LAYERS:
+            if name != BRONZE:
+                batch.tidy(warehouse.table(name))
 
     return start_stream(bronze, write, options)
 
 
-def _still_open(arrivals: DataFrame, batch: MicroBatch, bronze: Table) -> DataFrame:
-    """Keys that are unseen, or that this stream stored from the very same batch."""
-    keys = load_key(batch.rows.columns)
-    own, others = bronze.split_by_writer(batch.stream)
-    stored = own.select(*keys, "ingested_at").unionByName(
-        others.select(*keys), allowMissingColumns=True
-    )
+def _still_open(
+    arrivals: DataFrame, rows: DataFrame, bronze: Table, open_micros: int | None
+) -> DataFrame:
+    """Keys that are unseen, or that were stored from the batch that is still arriving."""
+    keys = load_key(rows.columns)
     seen = (
-        narrowed_to(stored, batch.rows, REPORT_KEY)
+        narrowed_to(bronze.read(), rows, REPORT_KEY)
         .groupBy(*keys)
-        .agg(F.expr("min(ingested_at) AS open_for"), F.expr("true AS is_stored"))
+        .agg(F.expr("min(ingested_at) AS stored_at"), F.expr("true AS is_stored"))
     )
+    is_open = F.expr(_MICROS.format("extracted_at")) == F.lit(open_micros)
     return (
         lookup(arrivals, seen, keys)
-        .where("is_stored IS NULL OR open_for = extracted_at")
-        .drop("open_for", "is_stored")
+        .where(F.isnull("is_stored") | (is_open & F.expr("stored_at = extracted_at")))
+        .drop("stored_at", "is_stored")
     )

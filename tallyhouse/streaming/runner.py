@@ -1,6 +1,6 @@
 """Starting a stream whose micro-batches are written to tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.table import Table
 
+# No state ever expires, so it is kept on disk and not on the heap.
 _ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_BATCHES_PER_COMPACTION = 50
 _starting = Lock()
 
 
@@ -28,13 +30,10 @@ class StreamOptions:
         checkpoint: A folder on shared storage. A stream started with it again resumes.
         interval: How often to look for new data, such as ``"1 minute"``. Without one, the stream
             works off what has arrived and then stops.
-        small_state: Keep aggregates in memory, in one partition per core. By default they are kept
-            on disk in RocksDB, since they never expire. The first start fixes this choice.
     """
 
     checkpoint: str
     interval: str | None = None
-    small_state: bool = False
 
 
 @dataclass(frozen=True)
@@ -45,10 +44,24 @@ class MicroBatch:
     number: int
     stream: str
 
+    def is_in(self, table: Table) -> bool:
+        """Whether an earlier attempt has committed this micro-batch to a table."""
+        return table.progress.get(self.stream, -1) >= self.number
+
+    @property
+    def mark(self) -> dict[str, int]:
+        """The progress to commit together with this micro-batch's rows."""
+        return {self.stream: self.number}
+
     def append_once(self, table: Table, rows: DataFrame) -> None:
         """Append rows made from this micro-batch, unless an earlier attempt already has."""
-        if table.progress.get(self.stream, -1) < self.number:
-            table.append(rows, progress={self.stream: self.number}, writer=self.stream)
+        if not self.is_in(table):
+            table.append(rows, progress=self.mark)
+
+    def tidy(self, table: Table, cluster_by: Sequence[str] = ()) -> None:
+        """Now and then, merge the small folders that the stream has added to a table."""
+        if (self.number + 1) % _BATCHES_PER_COMPACTION == 0:
+            table.compact(cluster_by)
 
 
 def start_stream(
@@ -73,8 +86,7 @@ def start_stream(
         .option("checkpointLocation", options.checkpoint)
         .trigger(**trigger)
     )
-    in_memory = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    with _settings_for_start(rows.sparkSession, in_memory if options.small_state else _ON_DISK):
+    with _settings_for_start(rows.sparkSession, _ON_DISK):
         return writer.start()
 
 
