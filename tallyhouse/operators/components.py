@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +12,27 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize, write_scratch
 
+# So few edges take about 50 MB in one task, which then needs no further pass.
+_MOST_EDGES_IN_ONE_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, most_edges: float = inf) -> DataFrame:
     """``(node, component)`` for every end of the edges ``(a, b)``, whose ids are 64-bit integers.
 
     Works by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node moves to the lowest-ranked node that it can reach
     within one partition of the edges. Fresh random ranks make the graph shrink by a constant
     share per pass whatever its shape, so long chains take logarithmically many passes. No task
-    needs a whole component or all the edges of a hub.
+    needs a whole component or all the edges of a hub. Once the edges are counted to be few, one
+    task finishes them; ``most_edges`` is such a count, if the caller has one.
     """
     moves = []
     for seed in count():
-        reachable = materialize(_local_roots(edges, seed))
+        if most_edges <= _MOST_EDGES_IN_ONE_TASK:
+            roots = materialize(_local_roots(edges.coalesce(1), seed))
+            moves.append(roots.toDF("node", "component"))
+            break
+        reachable = materialize(_local_roots(edges.hint("rebalance", "a"), seed))
         move = reachable.groupBy("node").agg(
             F.expr(f"min_by(root, xxhash64(root, {seed})) AS component")
         )
@@ -34,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not left.row_count:
             break
-        edges = left.read()
+        edges, most_edges = left.read(), left.row_count
 
     components = moves.pop()
     while moves:
@@ -66,7 +75,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    ranked = edges.hint("rebalance", "a").selectExpr(
+    ranked = edges.selectExpr(
         "a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b"
     )
     return ranked.mapInArrow(roots_in_partition, "node BIGINT, root BIGINT")
