@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import let
 from tallyhouse.llm.documents import digest_of, document_key, unpack, with_findings
-from tallyhouse.llm.staging import stored
+from tallyhouse.llm.staging import looked_up, store, stored
 from tallyhouse.llm.suffix_array import suffix_array, with_intervals
 from tallyhouse.llm.text import indexes_of, lines_of, merged_spans, total_length, without_items
-from tallyhouse.operators.joins import lookup
+from tallyhouse.storage.parquet import Written
 
 _PADDING = " \t\r\f\v"
 
@@ -44,11 +44,13 @@ def dedup_lines(
     keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     stretches = _stretches(keyed)
     runs = _repeated_runs(suffix_array(_symbols(stretches, min_lines, min_chars)))
+    lines = stretches.selectExpr(
+        "doc", "sequence", "posexplode(lines.number) AS (offset, number)"
+    )
     later_copies = (
-        lookup(stretches, runs, ["sequence"], hot_in=stretches)
-        .select("doc", "start", F.inline("runs"))
-        .where("NOT (doc = earliest.doc AND start + offset = earliest.line)")
-        .selectExpr("doc", "start + offset AS start", "start + offset + length AS end")
+        looked_up(lines, runs, ["sequence", "offset"], hot_in=lines)
+        .where("doc != earliest.doc OR number != earliest.line")
+        .selectExpr("doc", "number AS start", "number + length AS end")
     )
 
     text, removed = F.col("row")[text_col], F.col("removed")
@@ -75,10 +77,10 @@ def _stretches(docs: DataFrame) -> DataFrame:
         )
     )
     repeated = lines.groupBy("digest").count().where("count > 1")
-    line_ids = stored(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
+    line_ids = store(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
     gaps = F.col("number") - F.dense_rank().over(Window.partitionBy("doc").orderBy("number"))
     return stored(
-        lookup(lines, line_ids, ["digest"], hot_in=lines)
+        looked_up(lines, line_ids, ["digest"], hot_in=lines)
         .where("symbol IS NOT NULL")
         .withColumn("gaps", gaps)
         .groupBy("doc", "gaps")
@@ -107,21 +109,19 @@ def _symbols(stretches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     within_reach = sequence.orderBy(F.desc("chars_left")).rangeBetween(0, min_chars - 1)
     needed = F.greatest(F.count("*").over(within_reach), F.lit(min_lines))
     has_room = F.expr(f"chars_left >= {min_chars} AND size - offset >= {min_lines}")
-    return stored(
-        lines.withColumn("chars_left", chars_left).select(
-            "sequence",
-            "offset",
-            "line.symbol",
-            "copies",
-            F.expr("size - offset AS lines_left"),
-            F.expr("struct(first.doc AS doc, first.start + offset AS line) AS first"),
-            F.when(has_room, needed).alias("needed"),
-        )
+    return lines.withColumn("chars_left", chars_left).select(
+        "sequence",
+        "offset",
+        "line.symbol",
+        "copies",
+        F.expr("size - offset AS lines_left"),
+        F.expr("struct(first.doc AS doc, first.start + offset AS line) AS first"),
+        F.when(has_room, needed).alias("needed"),
     )
 
 
-def _repeated_runs(suffixes: DataFrame) -> DataFrame:
-    """``(sequence, runs)``: each run's ``offset`` and ``length``, and where it stands ``earliest``."""
+def _repeated_runs(suffixes: DataFrame) -> Written:
+    """The ``length`` and ``earliest`` copy of the run that starts at each ``(sequence, offset)``."""
     opens = F.expr("lcp < needed")
     members = stored(with_intervals(suffixes.where("needed IS NOT NULL"), opens))
     intervals = members.groupBy("interval").agg(
@@ -129,12 +129,9 @@ def _repeated_runs(suffixes: DataFrame) -> DataFrame:
         F.min("first").alias("earliest"),
         F.sum("copies").alias("occurrences"),
     )
-    return stored(
-        lookup(members, intervals, ["interval"], hot_in=members)
-        .where("occurrences > 1")
-        .groupBy("sequence")
-        .agg(F.collect_list(F.struct("offset", "length", "earliest")).alias("runs"))
-    )
+    repeated = store(intervals.where("occurrences > 1"))
+    runs = looked_up(members, repeated, ["interval"], hot_in=members).where("occurrences > 1")
+    return store(runs.select("sequence", "offset", "length", "earliest"))
 
 
 def _line_numbers(text: Column, spans: Column) -> Column:

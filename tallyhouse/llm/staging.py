@@ -1,11 +1,16 @@
 """Intermediate tables on shared storage, which cut lineage and outlive any executor."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.parquet import Written
 from tallyhouse.storage.scratch import write_scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# At under 200 bytes a row, no broadcast exceeds 50 MB.
+_MOST_BROADCAST_ROWS = 250_000
 
 
 def store(rows: DataFrame, *metrics: Column) -> Written:
@@ -26,3 +31,20 @@ def store(rows: DataFrame, *metrics: Column) -> Written:
 def stored(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read back."""
     return store(rows).read()
+
+
+def join_side(table: Written) -> DataFrame:
+    """A table of a few numbers and digests per row, to be broadcast only if its count allows."""
+    return table.read().hint("broadcast" if table.row_count <= _MOST_BROADCAST_ROWS else "merge")
+
+
+def looked_up(
+    rows: DataFrame, values: Written, keys: Sequence[str], *, hot_in: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of a :func:`join_side` that has one row per key, and no null key.
+
+    Beyond the size for a broadcast, this is a shuffle that salts the keys hot in ``hot_in``.
+    """
+    if values.row_count <= _MOST_BROADCAST_ROWS:
+        return rows.join(join_side(values), list(keys), "left")
+    return lookup(rows, values.read(), keys, hot_in=hot_in)

@@ -5,25 +5,29 @@ distinct keys, and every window is bounded by one sequence or one range of the s
 """
 
 from functools import reduce
-from itertools import accumulate, count
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.staging import store, stored
-from tallyhouse.operators.joins import lookup
+from tallyhouse.llm.staging import join_side, looked_up, store, stored
+from tallyhouse.storage.parquet import Written
 
-_END = -1
+# Doubling needs no shuffle but ranking does, so prefixes are ranked once they hold eight ranks.
+_DOUBLINGS_PER_SORT = 3
+_RANKS_PER_PREFIX = 2**_DOUBLINGS_PER_SORT
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
-    """Sort all suffixes of the sequences ``(sequence, offset, symbol)``, where ``symbol >= 0``.
+    """Sort all suffixes of the sequences ``(sequence, offset, symbol)``.
 
     Adds ``index``, the suffix's place in the array; ``lcp``, how many symbols it shares with the
-    suffix before it; and ``block``, the number of the contiguous range that it lies in.
+    suffix before it; and ``block``, the number of the contiguous range that it lies in. A few
+    further columns of numbers may come along.
     """
-    ranked = _rank_by_doubling(symbols.select("sequence", "offset", "symbol"))
-    return stored(_with_common_prefixes(_numbered(ranked), symbols))
+    table = store(symbols)
+    ranked = _rank_by_doubling(table.read().select("sequence", "offset", "symbol"))
+    return stored(_with_common_prefixes(_numbered(ranked), table))
 
 
 def with_intervals(suffixes: DataFrame, opens: Column) -> DataFrame:
@@ -37,21 +41,29 @@ def with_intervals(suffixes: DataFrame, opens: Column) -> DataFrame:
 
 
 def _rank_by_doubling(symbols: DataFrame) -> DataFrame:
-    """``(sequence, offset, ranks)``, where ``ranks[j]`` orders the first ``2 ** j`` symbols.
+    """``(sequence, offset, ranks)``, such that the suffixes sort as their ``ranks`` do.
 
-    A sequence leaves the loop once each of its suffixes is unique or ranked in full. Two suffixes
-    therefore both have ranks up to the level that parts them, and sort as their arrays do.
+    A prefix doubles by taking on the prefix that starts where it ends. ``ranks`` lists a suffix's
+    first eight symbols, then the ranks of its first eight runs of 8, those of 64, and so on. A
+    sequence leaves the loop once each of its suffixes is unique or covered in full.
     """
     sequence = Window.partitionBy("sequence")
-    ranked = symbols.selectExpr("sequence", "offset", "array(symbol) AS ranks", "true AS tied")
-    settled = []
-    for level in count():
-        following = F.lead("rank", 2**level, _END).over(sequence.orderBy("offset"))
+    ordered = sequence.orderBy("offset")
+    ranked = symbols.selectExpr(
+        "sequence", "offset", "symbol AS rank", "array() AS ranks", "true AS tied", "true AS goes_on"
+    )
+    settled, width = [], 1
+    while True:
+        doubled = ranked.withColumn("prefix", F.array("rank"))
+        for _ in range(_DOUBLINGS_PER_SORT):
+            following = F.coalesce(F.lead("prefix", width).over(ordered), F.array())
+            doubled = doubled.withColumn("prefix", F.concat("prefix", following))
+            width *= 2
         step = store(
-            ranked.withColumn("rank", F.element_at("ranks", -1))
-            .withColumn("following", following)
-            .withColumn("open", F.max(F.expr(f"tied AND following != {_END}")).over(sequence))
-            .drop("tied"),
+            doubled.withColumn("ranks", F.expr("if(goes_on, concat(ranks, prefix), ranks)"))
+            .withColumn("goes_on", F.lead("offset", width).over(ordered).isNotNull())
+            .withColumn("open", F.max(F.expr("tied AND goes_on")).over(sequence))
+            .drop("rank", "tied"),
             F.count_if("open").alias("open"),
         )
         settled.append(step.read().where("NOT open").select("sequence", "offset", "ranks"))
@@ -59,16 +71,13 @@ def _rank_by_doubling(symbols: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, settled)
 
         pending = step.read().where("open")
-        # The pairs are distinct, so a retried task numbers them just as the lost one did.
-        names = (
-            pending.groupBy("rank", "following")
+        names = store(
+            pending.groupBy("prefix")
             .agg((F.count("*") > 1).alias("tied"))
-            .orderBy("rank", "following")
-            .withColumn("doubled", F.monotonically_increasing_id())
-        )
-        ranked = lookup(pending, names, ["rank", "following"], hot_in=pending).select(
-            "sequence", "offset", F.array_append("ranks", F.col("doubled")).alias("ranks"), "tied"
+            .orderBy("prefix")
+            .withColumn("rank", F.monotonically_increasing_id())
         )
+        ranked = looked_up(pending, names, ["prefix"], hot_in=pending)
 
 
 def _numbered(ranked: DataFrame) -> DataFrame:
@@ -85,7 +94,7 @@ def _numbered(ranked: DataFrame) -> DataFrame:
     return ordered.withColumn("index", F.col("serial") + shift).drop("serial")
 
 
-def _with_common_prefixes(suffixes: DataFrame, symbols: DataFrame) -> DataFrame:
+def _with_common_prefixes(suffixes: DataFrame, table: Written) -> DataFrame:
     """Compare each suffix with the one before it, up to the bound that their ranks give.
 
     Pairs that align the same two sequences in the same way lie on one diagonal and share their
@@ -94,7 +103,9 @@ def _with_common_prefixes(suffixes: DataFrame, symbols: DataFrame) -> DataFrame:
     before = suffixes.selectExpr(
         "index + 1 AS index", "sequence AS other", "offset AS other_offset", "ranks AS other_ranks"
     )
-    agreeing = "array_size(filter(zip_with(ranks, other_ranks, (a, b) -> a = b), same -> same))"
+    differing = "array_append(zip_with(ranks, other_ranks, (a, b) -> NOT a <=> b), true)"
+    agreeing = f"coalesce(array_position({differing}, true) - 1, 0)"
+    level, runs = f"int({agreeing} DIV {_RANKS_PER_PREFIX})", f"int({agreeing} % {_RANKS_PER_PREFIX})"
     pairs = suffixes.join(before.hint("merge"), "index", "left").selectExpr(
         "index",
         "block",
@@ -102,7 +113,7 @@ def _with_common_prefixes(suffixes: DataFrame, symbols: DataFrame) -> DataFrame:
         "other",
         "offset AS start",
         "other_offset - offset AS shift",
-        f"offset + shiftleft(1, coalesce({agreeing}, 0)) AS bound",
+        f"offset + shiftleft({runs} + 1, {_DOUBLINGS_PER_SORT} * {level}) + 1 AS bound",
     )
     diagonal = Window.partitionBy("sequence", "other", "shift")
     reach = F.least("bound", F.lead("start").over(diagonal.orderBy("start")))
@@ -111,14 +122,15 @@ def _with_common_prefixes(suffixes: DataFrame, symbols: DataFrame) -> DataFrame:
         .withColumn("offset", F.explode(F.expr("sequence(start, reach - 1)")))
         .withColumn("other_offset", F.expr("offset + shift"))
     )
-    others = symbols.selectExpr("sequence AS other", "offset AS other_offset", "symbol AS facing")
-    facing = lookup(positions, others, ["other", "other_offset"])
-    compared = lookup(facing, symbols, ["sequence", "offset"])
+    key = ["sequence", "offset"]
+    others = join_side(table).select(*key, "symbol").toDF("other", "other_offset", "facing")
+    facing = positions.join(others, ["other", "other_offset"], "left")
     mismatch = F.min(F.expr("if(symbol = facing, NULL, offset)"))
     return (
-        compared.withColumn("end", mismatch.over(diagonal.orderBy(F.desc("offset"))))
+        looked_up(facing, table, key)
+        .withColumn("end", mismatch.over(diagonal.orderBy(F.desc("offset"))))
         .where("offset = start")
-        .selectExpr(*symbols.columns, "index", "block", "end - start AS lcp")
+        .selectExpr(*table.schema.names, "index", "block", "end - start AS lcp")
     )
 
 

@@ -40,6 +40,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_offsets
 from tallyhouse.storage.files import FileSystem
 
+Place = tuple[pyarrow.fs.FileSystem, str]
+
 # Shards grow rather than multiply beyond this, which bounds the limits that are collected.
 _MOST_SHARDS = 50_000
 _READ_BATCH_BYTES = 2**23
@@ -101,7 +103,7 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout()) -> D
     """
     spark = pages.sparkSession
     files = FileSystem(spark, folder)
-    folder = files.qualified(folder)
+    place = files.for_tasks(folder)
     if files.exists(f"{folder}/manifest/_SUCCESS"):
         raise TallyhouseError(f"{folder} already holds an archive")
 
@@ -118,7 +120,7 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout()) -> D
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for shard, in_shard in groupby(rows, itemgetter("shard")):
-            written = _write_files(_members(in_shard, layout), folder, shard, layout)
+            written = _write_files(_members(in_shard, layout), place, shard, layout)
             yield pa.RecordBatch.from_pylist(list(written), _MANIFEST)
 
     # Each note sorts just before its page, which spares the payloads a second shuffle for a join.
@@ -147,7 +149,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages, size = [], 0
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            for page in _read_file(folder, entry):
+            for page in _read_file(place, entry):
                 pages.append(page)
                 size += page["payload_bytes"] + _ROW_OVERHEAD_BYTES
                 if size >= _READ_BATCH_BYTES:
@@ -155,7 +157,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                     pages, size = [], 0
         yield pa.RecordBatch.from_pylist(pages, _RECORDS)
 
-    folder = FileSystem(spark, folder).qualified(folder)
+    place = FileSystem(spark, folder).for_tasks(folder)
     manifest = read_manifest(spark, folder)
     one_each = manifest.repartitionByRange(max(manifest.count(), 1), "file")
     return one_each.mapInArrow(read_files, from_arrow_schema(_RECORDS))
@@ -217,10 +219,10 @@ def _members(rows: Iterable[dict], layout: Layout) -> Iterator[tuple[int | None,
 
 
 def _write_files(
-    members: Iterator[tuple[int | None, bytes]], folder: str, shard: int, layout: Layout
+    members: Iterator[tuple[int | None, bytes]], place: Place, shard: int, layout: Layout
 ) -> Iterator[dict]:
     """Roll a shard's records into files, and give the manifest entry of each."""
-    files, path = _open_folder(folder)
+    files, path = place
     files.create_dir(path)
     serials = count()
     waiting = next(members, None)
@@ -241,18 +243,11 @@ def _write_files(
         yield dict(zip(_MANIFEST.names, entry))
 
 
-def _read_file(folder: str, entry: dict) -> Iterator[dict]:
-    files, path = _open_folder(folder)
+def _read_file(place: Place, entry: dict) -> Iterator[dict]:
+    files, path = place
     name, found = entry["file"], 0
     with files.open_input_stream(f"{path}/{name}", compression=None, buffer_size=2**20) as stream:
         for found, page in enumerate(parse_pages(io.BufferedReader(gzip.open(stream))), start=1):
             yield page | {"file": name}
     if found != entry["records"]:
         raise CorruptArchiveError(f"{name} has {found} records instead of {entry['records']}")
-
-
-def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), rest
-    return pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
