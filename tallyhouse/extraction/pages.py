@@ -1,5 +1,6 @@
 """Decoding reports into pages, and finding the page that holds the sales list."""
 
+import logging
 from dataclasses import dataclass
 from functools import cache
 
@@ -13,6 +14,8 @@ from tallyhouse.schemas import PRINTED_COLUMNS
 from tallyhouse.sources.decoders import Decoder, decode_page_dump
 from tallyhouse.sources.landing import reports_in
 
+logger = logging.getLogger(__name__)
+
 ROW_WIDTH = len(PRINTED_COLUMNS)
 TABLE_LAYOUT = "table"
 TEXT_LAYOUT = "text"
@@ -39,6 +42,11 @@ class DecodedReports:
     def undecodable(self) -> DataFrame:
         return self.documents.where("pages IS NULL").select("source")
 
+    def warn_of_undecodable(self) -> None:
+        """Log a warning if any report is undecodable. The search stops at the first."""
+        if example := self.undecodable.first():
+            logger.warning("some reports are undecodable and give no pages, such as %s", example[0])
+
 
 def decode_reports(
     files: DataFrame, decoder: Decoder = decode_page_dump, *, strict: bool = False

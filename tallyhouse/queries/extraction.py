@@ -28,8 +28,10 @@ def decode_pages(
     spark: SparkSession, data_dir: str, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The text and tables of each page of every decodable report."""
-    files = _files(spark, data_dir)
-    return pages.decode_reports(files, options.decoder, strict=options.strict).pages
+    decoded = pages.decode_reports(_files(spark, data_dir), options.decoder, strict=options.strict)
+    if not options.strict:
+        decoded.warn_of_undecodable()
+    return decoded.pages
 
 
 def extract_reports(

@@ -24,10 +24,9 @@ Decoder = Callable[[Column], Column]
 # Text and tables are read as variants, because a string field would accept any JSON value.
 _ENVELOPE = """
     document STRUCT<pages: ARRAY<STRUCT<text: VARIANT, tables: VARIANT>>>,
-    is_whole BOOLEAN,
-    malformed STRING
+    _malformed STRING
 """
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
 _TEXT_TYPE = r"\A(VOID|STRING)\z"
 _TABLES_TYPE = r"\A((ARRAY<){0,3}VOID|(ARRAY<){3}STRING)>*\z"
 
@@ -35,8 +34,6 @@ _TABLES_TYPE = r"\A((ARRAY<){0,3}VOID|(ARRAY<){3}STRING)>*\z"
 def decode_page_dump(content: Column) -> Column:
     """Decode UTF-8 JSON of the form ``{"pages": [{"text": ..., "tables": ...}]}`` in the JVM."""
     text = content.cast("string")
-    # The parser stops after one value. Inside an envelope, trailing bytes become an error.
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"is_whole":true}'))
 
     def has_type(value: Column, pattern: str) -> Column:
         return F.isnull(value) | F.schema_of_variant(value).rlike(pattern)
@@ -47,11 +44,23 @@ def decode_page_dump(content: Column) -> Column:
 
     def pages_of(parsed: Column) -> Column:
         pages = parsed["document"]["pages"]
-        is_sound = parsed["is_whole"] & F.isnull(parsed["malformed"]) & F.forall(pages, is_page)
+        is_sound = F.isnull(parsed["_malformed"]) & F.forall(pages, is_page)
         return F.when(is_sound, pages.cast(schemas.DOCUMENT_PAGES))
 
-    parsed = F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS)
-    return F.when(F.is_valid_utf8(text), let(parsed, pages_of))
+    parsed = F.from_json(F.concat(F.lit('{"document":'), text, F.lit("}")), _ENVELOPE, _JSON_OPTIONS)
+    return F.when(F.is_valid_utf8(text) & _is_one_value(text), let(parsed, pages_of))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing follows the first JSON value, after which the parser would simply stop.
+
+    The text is put in an array, before its own digest. No text can spell out its own digest, so
+    the array has exactly those two items only if the text was exactly one.
+    """
+    seal = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    items = F.from_json(sealed, "ARRAY<STRUCT<_seal: STRING>>", {"allowSingleQuotes": "false"})
+    return F.get(items, 1)["_seal"] == seal
 
 
 def python_decoder(read_pages: Callable[[bytes], Iterable[Mapping[str, Any]]]) -> Decoder:

@@ -5,7 +5,7 @@ import sys
 from contextlib import nullcontext
 from datetime import datetime
 from importlib.util import find_spec
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -85,6 +85,24 @@ def test_a_real_folder_is_listed_with_true_sizes_and_utc_times(spark, settings,
     assert newest_report(files).first().source == "_240131_hidden.pdf"
 
 
+def test_hidden_names_in_a_real_folder_are_decoded(spark, real_folder):
+    pages = decode_reports(read_folder(spark, real_folder)).pages
+    assert pages.where("source = '_240131_hidden.pdf'").count() == 2
+
+
+def test_listing_a_folder_takes_no_call_to_the_jvm_per_file(spark, tmp_path):
+    client = spark.sparkContext._gateway._gateway_client
+
+    def calls(files: int) -> int:
+        for number in range(files):
+            (tmp_path / f"{number}.pdf").write_bytes(b"{}")
+        with patch.object(client, "send_command", wraps=client.send_command) as sent:
+            assert read_folder(spark, str(tmp_path)).count() == files
+        return sum(call.args[0].startswith("c") for call in sent.call_args_list)
+
+    assert 0 < (few := calls(2)) and calls(500) < few + 50
+
+
 @pytest.mark.parametrize("job", [list_reports, newest_report, extract_files])
 def test_a_folder_without_reports_is_an_error(spark, tmp_path, job):
     (tmp_path / "notes.txt").write_text("no report")
@@ -117,6 +135,15 @@ def test_undecodable_reports_are_listed_or_fail_decoding(spark):
         decode_reports(files, strict=True)
 
 
+def test_nothing_may_stand_beside_the_document(spark, caplog):
+    forms = ['%b,"x":1', '%b,"is_whole":true} junk', 'null,"document":%b', "%b} x", "%b] x", "%b,{}"]
+    contents = {f"{n}.pdf": form.encode() % report_listing("A") for n, form in enumerate(forms)}
+    decoded = decode_reports(landing(spark, contents | {"sound.pdf": b" %b\n" % report_listing("A")}))
+    assert tuples(decoded.undecodable) == [(name,) for name in contents]
+    decoded.warn_of_undecodable()
+    assert "undecodable" in caplog.text
+
+
 def test_headings_and_platforms_are_parameters(spark):
     wording = ReportFormat(["Hits (top+)"], ["Box.1"], ["Box.2"], default_platform="Box.0")
     text = "HITS (TOP+)\nA 1 1 - 1\nBoxx1\nB 1 1 - 1\nBox.1\nC 1 1 - 1"
