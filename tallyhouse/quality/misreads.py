@@ -26,6 +26,8 @@ _FULL_WIDTH_DIGITS = "".join(chr(0xFF10 + digit) for digit in range(10))
 _LOTS = ("total", "japan", "abroad", "closing")
 _SERIES = ["publisher", "platform_name", "game_title"]
 _POINT = [*_SERIES, "quarter"]
+# A word is taken for a typo only if this many times as many titles use its counterpart.
+_CLEAR_MAJORITY = 4
 
 
 def repair_rows(bronze: DataFrame) -> DataFrame:
@@ -112,10 +114,12 @@ def _series_points(rows: DataFrame) -> DataFrame:
 
 
 def _title_repairs(points: DataFrame) -> DataFrame:
-    """The ``true_title`` and ``title_fault`` of each point that continues a better attested series.
+    """The ``true_title`` and ``title_fault`` of each point that continues a sounder series.
 
     Where one series stops at the very figure at which a similarly titled one starts, they are the
-    same game. Each such seam is reduced to the best attested title on either side.
+    same game. Each such seam is reduced to the best attested title on either side. A cut or
+    glued title yields to the one with more quarters. Typos carry on from report to report, so for
+    them the quarters prove nothing and the other titles' vocabulary decides.
     """
     seam = ["publisher", "platform_name", "next_quarter", "figure"]
     loose_ends = points.selectExpr(
@@ -135,15 +139,20 @@ def _title_repairs(points: DataFrame) -> DataFrame:
         CASE
             WHEN startswith(other.game_title, game_title || ' ') THEN 'cut'
             WHEN startswith(game_title, other.game_title || ' ') THEN 'glued'
-            WHEN levenshtein(other.game_title, game_title, 2) > 0
-                AND other.support > 2 * support THEN 'misspelt'
+            WHEN levenshtein(other.game_title, game_title, 2) > 0 THEN 'misspelt'
         END
     """
-    return (
+    pairs = materialize(
         lookup(loose_ends, sides, seam, hot_in=loose_ends)
         .withColumn("other", F.expr("if(is_start, stopping, starting)"))
-        .withColumn("fault", F.expr(fault))
-        .where("other.support > support AND fault IS NOT NULL")
+        .withColumns({"fault": F.expr(fault), "other_title": F.col("other.game_title")})
+        .where("fault IS NOT NULL")
+    )
+    spellings = ["game_title", "other_title"]
+    typos = _typos(pairs.where("fault = 'misspelt'")[spellings].distinct(), points[["game_title"]])
+    return (
+        lookup(pairs, typos, spellings, hot_in=pairs)
+        .where("if(fault = 'misspelt', is_typo, other.support > support)")
         .groupBy(*_POINT)
         .agg(
             F.expr("max(other).game_title AS true_title"),
@@ -152,6 +161,26 @@ def _title_repairs(points: DataFrame) -> DataFrame:
     )
 
 
+def _typos(spellings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add ``is_typo`` to ``(game_title, other_title)``: the first clearly has the rarer words."""
+    usage = (
+        titles.distinct()
+        .selectExpr("explode(array_distinct(split(game_title, ' '))) AS word")
+        .groupBy("word")
+        .agg(F.expr("count(*) AS titles"))
+    )
+    own, other = "split(game_title, ' ')", "split(other_title, ' ')"
+    differing = spellings.selectExpr(
+        "*",
+        f"stack(2, true, array_except({own}, {other}), false, array_except({other}, {own}))"
+        " AS (is_own, words)",
+    ).withColumn("word", F.explode("words"))
+    rarest = "min(titles) FILTER (WHERE is_own = {})"
+    is_typo = f"{rarest.format('false')} >= {_CLEAR_MAJORITY} * {rarest.format('true')} AS is_typo"
+    counted = lookup(differing, usage, ["word"], hot_in=differing)
+    return counted.groupBy(*spellings.columns).agg(F.expr(is_typo))
+
+
 def _with_neighbours_figures(rows: DataFrame, points: DataFrame) -> DataFrame:
     """Fill unreadable figures from the title's adjacent quarters, then from the row's own sum."""
     expected = (

@@ -3,10 +3,12 @@
 from datetime import date
 from random import Random
 
+import duckdb
+
 from tallyhouse import schemas
 from tallyhouse.quality.misreads import repair_rows
-from tallyhouse.queries.quality import repair_misread_rows
-from tests.builders import frame, raw_row
+from tallyhouse.sources.tables import table_path
+from tests.builders import frame, raw_row, tuples
 
 # Each fault with the cells that it leaves of a row, and the diagnosis that it should get.
 FAULTS = [
@@ -69,9 +71,41 @@ def test_every_fault_is_undone_and_sound_rows_are_left_alone(spark):
     assert sorted(map(tuple, repaired.select(*columns).collect())) == sorted(expected)
 
 
-def test_restored_figures_of_the_raw_layer_add_up(spark, data_root):
-    repairs = repair_misread_rows(spark, str(data_root / "sf0.01"))
-    repaired = repairs.where("figure_fault IS NOT NULL")
-    adds_up = "abs(global_sales - japan_sales - outside_japan_sales) <= 10000"
-    count, share = repaired.selectExpr("count(*)", f"avg(int(({adds_up}) IS TRUE))").first()
-    assert count > 100 and share > 0.95
+def test_a_typo_that_outlasts_the_right_spelling_does_not_replace_it(spark):
+    def misspelt(row: dict) -> dict:
+        is_late = row["publisher"] == "acme" and row["day"] > date(2020, 1, 28)
+        spellings = {0: ("Quest A 2", "Qeust A 2"), 1: ("Zorvath", "Zorvth")}
+        return row | {"title": spellings.get(row["game"], [row["title"]] * 2)[is_late]}
+
+    bronze = frame(spark, [printed(misspelt(row)) for row in sound_history()], schemas.BRONZE)
+    assert tuples(repair_rows(bronze), "raw_title", "game_title") == [("Qeust A 2", "Quest A 2")]
+
+
+def test_few_damaged_rows_of_the_raw_layer_are_missed_or_wrongly_repaired(spark, data_root):
+    path = table_path(str(data_root / "sf0.01"), "bronze_sellers")
+    # A row counts as sound if its figures are plain and continue the same title's on both sides.
+    rows = duckdb.sql(rf"""
+        SELECT * EXCLUDE (total, ltd), (
+            regexp_full_match(game_title, '[A-Z][a-z]+( [A-Z][a-z]+)+')
+            AND regexp_full_match(global_text || ' ' || japan_text || ' ' || outside_japan_text,
+                                  '\d+ \d+ \d+')
+            AND lag(ltd) OVER series + total = ltd AND lead(ltd - total) OVER series = ltd
+            AND count(*) OVER (PARTITION BY source, game_title) = 1) AS is_sound
+        FROM (SELECT *, try_cast(global_text AS INT) AS total, try_cast(ltd_global_text AS INT) AS ltd
+              FROM '{path}')
+        WINDOW series AS (PARTITION BY split_part(source, '_', 2), platform, game_title ORDER BY as_of)
+        ORDER BY ALL
+    """).to_arrow_table().to_pylist()
+
+    def repairs() -> set[tuple]:
+        found = repair_rows(frame(spark, rows, schemas.BRONZE))
+        return set(tuples(found, "source", "raw_title", "game_title", "global_sales"))
+
+    before, truth = repairs(), set()
+    for number, row in enumerate(Random(1).sample([row for row in rows if row["is_sound"]], 150)):
+        title, units = row["game_title"], int(row["global_text"]) * 10_000
+        faults = ("game_title", f"{title} Other Game"), ("global_text", "n/a")
+        row.update([faults[number % 2]])
+        truth.add((row["source"], row["game_title"], title, units))
+    after = repairs()
+    assert len(truth - after) <= 7 and len(after - before - truth) <= 3
