@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.series import SERIES, as_dates
 from tallyhouse.functions.cleaning import publisher_of
 from tallyhouse.functions.dates import quarter_number, report_date
+from tallyhouse.operators.joins import lookup
+from tallyhouse.quality.plausibility import FINGERPRINT, report_fingerprints
 from tallyhouse.schemas import MEASURE_COLUMNS
+from tallyhouse.storage.scratch import materialize
+
+_REPORT = ("publisher", "report_date")
 
 
 def report_gaps(bronze: DataFrame) -> DataFrame:
@@ -41,26 +46,55 @@ def report_gaps(bronze: DataFrame) -> DataFrame:
     return as_dates(gaps, "quarter_start")
 
 
+def report_issues(silver: DataFrame) -> DataFrame:
+    """``(publisher, report_date, first_source, last_source)`` for each report.
+
+    The files that carry one publisher and valid date in their names are issues of one report, and
+    a reissue's name sorts after the original's. A copy is no new issue: of the files with the same
+    rows, only the one with the shortest and then least name counts.
+    """
+    return (
+        report_fingerprints(silver)
+        .withColumns({"publisher": publisher_of("source"), "report_date": report_date("source")})
+        .dropna(subset=_REPORT)
+        .groupBy(*_REPORT, *FINGERPRINT)
+        .agg(F.expr("min(struct(length(source), source)).source AS source"))
+        .groupBy(*_REPORT)
+        .agg(F.expr("min(source) AS first_source"), F.expr("max(source) AS last_source"))
+    )
+
+
+def entries_of(silver: DataFrame, issues: DataFrame) -> DataFrame:
+    """The ``figures`` of each title and platform in the issues ``(source, ...)``.
+
+    Of an entry that one issue lists several times, the row with the greatest figures counts.
+    """
+    chosen = lookup(silver, materialize(issues), ["source"], hot_in=silver)
+    return (
+        chosen.where("publisher IS NOT NULL")
+        .groupBy(*issues.columns, *SERIES)
+        .agg(F.max(F.struct(*MEASURE_COLUMNS)).alias("figures"))
+    )
+
+
 def revised_figures(silver: DataFrame) -> DataFrame:
-    """Each figure that differs between the first and last issue of one publisher's report.
+    """Each figure that differs between the first and the last of a report's issues.
 
-    Issues share the report date, and a reissue's file name sorts after the original's. Of a title
-    that one issue lists several times, the row with the greatest figures counts.
+    Entries that only one of the two lists are left out.
     """
-    entry = ["publisher", "snapshot_date", *SERIES]
+    reissued = report_issues(silver).where("first_source != last_source")
+    ends = reissued.selectExpr(*_REPORT, "explode(array(first_source, last_source)) AS source")
     pairs = ", ".join(f"'{m}', original.figures.{m}, revised.figures.{m}" for m in MEASURE_COLUMNS)
     return (
-        silver.withColumn("publisher", publisher_of("source"))
-        .dropna(subset=entry)
-        .groupBy(*entry, "source")
-        .agg(F.max(F.struct(*MEASURE_COLUMNS)).alias("figures"))
-        .groupBy(*entry)
+        entries_of(silver, ends)
+        .groupBy(*_REPORT, *SERIES)
         .agg(
             F.expr("min(struct(source, figures)) AS original"),
             F.expr("max(struct(source, figures)) AS revised"),
         )
         .selectExpr(
-            *entry,
+            *_REPORT,
+            *SERIES,
             "original.source AS original_source",
             "revised.source AS revised_source",
             f"stack({len(MEASURE_COLUMNS)}, {pairs}) AS (measure, original_units, revised_units)",

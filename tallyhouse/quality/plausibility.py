@@ -10,6 +10,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import MEASURE_COLUMNS, PLACEHOLDER
 from tallyhouse.storage.scratch import materialize
 
+FINGERPRINT = ("distinct_rows", "part_1", "part_2", "part_3", "part_4")
+
 _ROW_LABEL = (*SERIES, "snapshot_date", "source")
 
 
@@ -67,7 +69,17 @@ def mislabelled_years(silver: DataFrame) -> DataFrame:
 
 
 def copied_reports(silver: DataFrame) -> DataFrame:
-    """Reports that have the same set of rows as one under another file name.
+    """Reports that have the same set of rows as one under another file name."""
+    reports = report_fingerprints(silver)
+    groups = reports.groupBy(*FINGERPRINT).agg(
+        F.expr("min(source) AS original_source"), F.expr("count(*) AS group_size")
+    )
+    copies = lookup(reports, groups, FINGERPRINT, hot_in=reports).where("group_size > 1")
+    return copies.select("source", "original_source", "group_size", "distinct_rows")
+
+
+def report_fingerprints(silver: DataFrame) -> DataFrame:
+    """Each ``source`` with the :data:`FINGERPRINT` columns of its content.
 
     A report's fingerprint is the sum of the SHA-256 digests of its distinct rows, taken in four
     parts of 60 bits. Sums merge in any order, so no report is ever gathered in one place.
@@ -75,10 +87,10 @@ def copied_reports(silver: DataFrame) -> DataFrame:
     content = F.to_json(F.struct(*(name for name in silver.columns if name != "source")))
     digests = silver.where("source IS NOT NULL").select("source", F.sha2(content, 256).alias("hex"))
     parts = {
-        f"part_{start}": f"sum(CAST(conv(substr(hex, {start}, 15), 16, 10) AS DECIMAL(28)))"
-        for start in (1, 16, 31, 46)
+        name: f"sum(CAST(conv(substr(hex, {15 * index + 1}, 15), 16, 10) AS DECIMAL(28)))"
+        for index, name in enumerate(FINGERPRINT[1:])
     }
-    reports = materialize(
+    return materialize(
         digests.distinct()
         .groupBy("source")
         .agg(
@@ -86,9 +98,3 @@ def copied_reports(silver: DataFrame) -> DataFrame:
             *(F.expr(f"{total} AS {name}") for name, total in parts.items()),
         )
     )
-    fingerprint = ["distinct_rows", *parts]
-    groups = reports.groupBy(*fingerprint).agg(
-        F.expr("min(source) AS original_source"), F.expr("count(*) AS group_size")
-    )
-    copies = lookup(reports, groups, fingerprint, hot_in=reports).where("group_size > 1")
-    return copies.select("source", "original_source", "group_size", "distinct_rows")

@@ -72,10 +72,11 @@ def figure_readings(bronze: DataFrame) -> DataFrame:
 
 
 def year_readings(bronze: DataFrame) -> DataFrame:
-    """Each raw fiscal-year label with its cleaned form and its number of rows."""
+    """Each raw fiscal-year label with its cleaned form, whether that is like FY24, and its rows."""
     counted = bronze.groupBy("fiscal_year").count().toDF("raw_label", "row_count")
-    clean_label = clean_fiscal_year("raw_label").alias("clean_label")
-    return counted.select("raw_label", clean_label, "row_count")
+    is_regular = r"(clean_label RLIKE r'\AFY[0-9]{2}\z') IS TRUE AS is_regular"
+    cleaned = counted.withColumn("clean_label", clean_fiscal_year("raw_label"))
+    return cleaned.selectExpr("raw_label", "clean_label", is_regular, "row_count")
 
 
 def date_readings(bronze: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import charts, lifetime, market, trends
+from tallyhouse.analytics import charts, lifetime, market, statements, trends
 from tallyhouse.queries.trial import read_mart, trial_warehouse
 from tallyhouse.sources.tables import read_table
 
@@ -101,6 +101,11 @@ def launch_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.cohort_curves(_silver(spark, data_dir))
 
 
+def annual_sales_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's fiscal years by title and quarter, counting every report once."""
+    return statements.annual_statement(_silver(spark, data_dir))
+
+
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mart_sales")
 

@@ -1,5 +1,6 @@
 """The results of :mod:`tallyhouse.queries.analytics` in DuckDB's SQL."""
 
+from tallyhouse.queries.quality_sql import ISSUED_ENTRIES
 from tallyhouse.queries.warehousing_sql import PLATFORM_NAMES, TITLES
 
 SALES_CUBE = f"""
@@ -270,3 +271,13 @@ LAUNCH_COHORT_CURVES = f"""
         median(units) AS median_units
     FROM quarterly JOIN debuts USING (game_title, platform_name) GROUP BY ALL
 """
+
+ANNUAL_SALES_STATEMENT = f"""
+    SELECT publisher, (year(report_date) + if(month(report_date) >= 7, 1, 0))::INT AS year_ending,
+        game_title, platform_name,
+        {", ".join(f"sum(if(q = {n}, global_sales, NULL))::BIGINT AS q{n}_units" for n in (1, 2, 3, 4))},
+        sum(global_sales)::BIGINT AS year_units,
+        first(ltd_global_sales ORDER BY q DESC, ltd_global_sales DESC) AS closing_ltd
+    FROM (SELECT *, [3, 4, 1, 2][quarter(report_date)] AS q FROM ({ISSUED_ENTRIES}) WHERE is_last)
+    GROUP BY ALL
+"""

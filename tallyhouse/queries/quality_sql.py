@@ -9,6 +9,7 @@ from tallyhouse.queries.warehousing_sql import (
     SILVER_TRANSFORM,
     STAR_CHECKS,
     UNIQUE_COLUMNS,
+    check_of,
     cleaned_title,
     facts_of,
     parsed_date,
@@ -27,6 +28,28 @@ _MART = """
 
 QUALITY_GATE = f"{_MART} {STAR_CHECKS}"
 
+_DECLARED = (
+    *((*column, "unique") for column in (*UNIQUE_COLUMNS, ("title_reviews", "review_id"))),
+    *((*column, "not_null") for column in REQUIRED_COLUMNS),
+    *(("fct_sales", key, "relationships", f"{parent}.{key}") for parent, key in FOREIGN_KEYS),
+    ("bronze_sellers", "source", "not_null"),
+    ("silver_sellers", "snapshot_date", "not_null"),
+    ("dim_game", "game_id", "relationships", "fct_sales.game_id"),
+    ("extract_batches", "source", "relationships", "bronze_sellers.source"),
+    ("title_reviews", "title_a", "relationships", "silver_sellers.game_title"),
+)
+
+
+def _declared_check(table: str, column: str, name: str, parent: str = "") -> str:
+    return f"""
+        SELECT table_name, column_name, check_name, nullif('{parent}', '') AS refers_to,
+            (SELECT count(*) FROM {table}) AS checked_rows, failures, passed
+        FROM ({check_of(table, column, name, parent)})
+    """
+
+
+DECLARED_CHECKS_RUN = _MART + " UNION ALL ".join(_declared_check(*check) for check in _DECLARED)
+
 REBUILD_FROM_BRONZE = f"WITH {star_of(SILVER_TRANSFORM)} {STAR_CHECKS}"
 
 LAYER_RECONCILIATION = f"""
@@ -259,26 +282,43 @@ MISSING_REPORTS = f"""
     FROM due JOIN loaded USING (publisher) GROUP BY ALL HAVING bool_and(q != due_in)
 """
 
-REPORT_REVISIONS = f"""
-    WITH issues AS (
-        SELECT *, {_PUBLISHER}, min(source) OVER entry AS earliest, max(source) OVER entry AS latest
-        FROM silver_sellers
-        WINDOW entry AS (PARTITION BY publisher, snapshot_date, game_title, platform_name)
+# The greatest row of each entry in every issue that is not a mere copy.
+ISSUED_ENTRIES = f"""
+    WITH contents AS (
+        SELECT source, {_PUBLISHER}, {date_of("source")} AS report_date,
+            list_sort(list((game_title, platform_name, fiscal_year, snapshot_date, global_sales,
+                japan_sales, outside_japan_sales, ltd_global_sales))) AS content
+        FROM (SELECT DISTINCT * FROM silver_sellers) GROUP BY source
+    ),
+    originals AS (
+        FROM contents WHERE publisher IS NOT NULL AND report_date IS NOT NULL
         QUALIFY 1 = row_number() OVER (
-            PARTITION BY source, snapshot_date, game_title, platform_name
-            ORDER BY [global_sales, japan_sales, outside_japan_sales, ltd_global_sales] DESC)
+            PARTITION BY publisher, report_date, content ORDER BY length(source), source)
     ),
-    figures AS (UNPIVOT issues ON COLUMNS('_sales$') INTO NAME measure VALUE units)
-    SELECT publisher, snapshot_date, game_title, platform_name, a.source AS original_source,
-        b.source AS revised_source, measure, a.units AS original_units, b.units AS revised_units
+    issues AS (
+        SELECT source, publisher, report_date, source = min(source) OVER report AS is_first,
+            source = max(source) OVER report AS is_last
+        FROM originals WINDOW report AS (PARTITION BY publisher, report_date)
+    )
+    FROM silver_sellers JOIN issues USING (source)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY source, game_title, platform_name
+        ORDER BY [global_sales, japan_sales, outside_japan_sales, ltd_global_sales] DESC)
+"""
+
+REPORT_REVISIONS = f"""
+    WITH entries AS ({ISSUED_ENTRIES}),
+    figures AS (UNPIVOT entries ON COLUMNS('_sales$') INTO NAME measure VALUE units)
+    SELECT a.publisher, a.report_date, a.game_title, a.platform_name, a.source AS original_source,
+        b.source AS revised_source, a.measure, a.units AS original_units, b.units AS revised_units
     FROM figures AS a
-    JOIN figures AS b USING (publisher, snapshot_date, game_title, platform_name, measure)
-    WHERE a.source = a.earliest AND b.source = b.latest AND a.units != b.units
+    JOIN figures AS b ON {same("publisher", "report_date", "game_title", "platform_name", "measure")}
+    WHERE a.is_first AND b.is_last AND a.units != b.units
 """
 
 NORMALIZE_FISCAL_YEAR = """
     SELECT fiscal_year AS raw_label, replace(fiscal_year, 'FY3/20', 'FY') AS clean_label,
-        count(*) AS row_count
+        (clean_label GLOB 'FY[0-9][0-9]') IS TRUE AS is_regular, count(*) AS row_count
     FROM bronze_sellers GROUP BY ALL
 """
 

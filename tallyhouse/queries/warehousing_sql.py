@@ -91,30 +91,28 @@ REQUIRED_COLUMNS = (
 FOREIGN_KEYS = (("dim_game", "game_id"), ("dim_platform", "platform_id"))
 
 
-def _check(table: str, column: str, name: str, failing: str) -> str:
+def check_of(table: str, column: str, name: str, parent: str = "") -> str:
+    """The result of one constraint. A relationship has a ``parent`` of the form table.column."""
+    failing = {
+        "unique": f"SELECT {column} FROM {table} GROUP BY ALL HAVING count({column}) > 1",
+        "not_null": f"FROM {table} WHERE {column} IS NULL",
+        "relationships": f"""
+            FROM {table} ANTI JOIN {parent.partition(".")[0]} ON {table}.{column} = {parent}
+            WHERE {table}.{column} IS NOT NULL
+        """,
+    }
     return f"""
         SELECT '{table}' AS table_name, '{column}' AS column_name, '{name}' AS check_name,
             count(*) AS failures, count(*) = 0 AS passed
-        FROM ({failing})
+        FROM ({failing[name]})
     """
 
 
 STAR_CHECKS = " UNION ALL ".join(
     [
-        *(
-            _check(t, c, "unique", f"SELECT {c} FROM {t} GROUP BY ALL HAVING count({c}) > 1")
-            for t, c in UNIQUE_COLUMNS
-        ),
-        *(_check(t, c, "not_null", f"FROM {t} WHERE {c} IS NULL") for t, c in REQUIRED_COLUMNS),
-        *(
-            _check(
-                "fct_sales",
-                key,
-                "relationships",
-                f"FROM fct_sales ANTI JOIN {parent} USING ({key}) WHERE {key} IS NOT NULL",
-            )
-            for parent, key in FOREIGN_KEYS
-        ),
+        *(check_of(*column, "unique") for column in UNIQUE_COLUMNS),
+        *(check_of(*column, "not_null") for column in REQUIRED_COLUMNS),
+        *(check_of("fct_sales", key, "relationships", f"{to}.{key}") for to, key in FOREIGN_KEYS),
     ]
 )
 
@@ -230,3 +228,43 @@ SALES_WIDE_EXPORT = f"""
     LEFT JOIN ({TITLES}) USING (game_id)
     LEFT JOIN ({PLATFORM_NAMES}) USING (platform_id)
 """
+
+
+def _platform_overview(stage: str, bronze: str) -> str:
+    return f"""
+        SELECT '{stage}' AS stage, platform_name, bronze_rows, count(*) AS silver_rows,
+            count(*) AS fact_rows, count(DISTINCT game_title) AS titles,
+            first(game_title ORDER BY ltd_global_sales DESC, game_title) AS top_title,
+            max(ltd_global_sales) AS top_units
+        FROM ({silver_of(bronze)})
+        JOIN (SELECT platform AS platform_name, count(*) AS bronze_rows FROM ({bronze}) GROUP BY 1)
+        USING (platform_name)
+        GROUP BY platform_name, bronze_rows
+    """
+
+
+WAREHOUSE_SQL_ACCESS = f"""
+    {_platform_overview("before", "FROM bronze_sellers")}
+    UNION ALL {_platform_overview("after", BRONZE_LOAD)}
+"""
+
+
+def _table_sizes(run_no: int, bronze: str) -> str:
+    sizes = " UNION ALL ".join(
+        f"""
+        SELECT {run_no} AS run_no, '{table}' AS table_name, count(*) AS row_count,
+            count(DISTINCT stored) AS distinct_rows
+        FROM {table} AS stored
+        """
+        for table in ("bronze", "silver", "dim_game", "dim_platform", "fct_sales")
+    )
+    return f"(WITH bronze AS MATERIALIZED ({bronze}), {star_of(silver_of('FROM bronze'))} {sizes})"
+
+
+_EARLY_ROWS = _first_batches(_unseen("FROM extract_batches WHERE extracted_at < '2026-08-01'"), *LOAD_KEY)
+
+# The columns of the upkeep query that do not depend on how files are laid out.
+TABLE_SIZES_AFTER_UPKEEP = f"""
+    {_table_sizes(1, f"SELECT * FROM bronze_sellers UNION ALL {_EARLY_ROWS}")}
+    UNION ALL {_table_sizes(2, BRONZE_LOAD)}
+"""
