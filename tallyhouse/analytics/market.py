@@ -7,6 +7,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import integer_block, running_sums
 from tallyhouse.operators.star import with_platform_name, with_title
 from tallyhouse.sources.literals import literal_rows
+from tallyhouse.storage.scratch import materialize
 
 _QUARTER_MEASURES = ("global_sales", "japan_sales", "outside_japan_sales")
 _HAS_KEYS = "game_id IS NOT NULL AND platform_id IS NOT NULL"
@@ -85,21 +86,20 @@ def platform_shares(facts: DataFrame, platforms: DataFrame) -> DataFrame:
 def regional_split(facts: DataFrame, games: DataFrame) -> DataFrame:
     """Each game's share of sales in Japan; ``japan_index`` is that share over its platform's."""
     share = "japan_units / (double(japan_units) + outside_units)"
-    per_game = (
-        facts.where(f"{_HAS_KEYS} AND japan_sales >= 0 AND outside_japan_sales >= 0")
-        .where("japan_sales > 0 OR outside_japan_sales > 0")
-        .groupBy("game_id", "platform_id")
-        .agg(
+    usable = facts.where(f"{_HAS_KEYS} AND japan_sales >= 0 AND outside_japan_sales >= 0").where(
+        "japan_sales > 0 OR outside_japan_sales > 0"
+    )
+
+    def units_by(*keys: str) -> DataFrame:
+        return usable.groupBy(*keys).agg(
             F.expr("sum(japan_sales) AS japan_units"),
             F.expr("sum(outside_japan_sales) AS outside_units"),
         )
-    )
-    per_platform = (
-        per_game.groupBy("platform_id")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("japan_units", "outside_units")))
-        .selectExpr("platform_id", f"{share} AS platform_share")
-    )
-    return lookup(with_title(per_game, games), per_platform, ["platform_id"]).selectExpr(
+
+    # Stored, the few platforms have a true size and are broadcast rather than shuffled to.
+    shares = materialize(units_by("platform_id").selectExpr("platform_id", f"{share} AS platform_share"))
+    per_game = with_title(units_by("game_id", "platform_id"), games)
+    return lookup(per_game, shares, ["platform_id"], hot_in=facts).selectExpr(
         "game_id",
         "platform_id",
         "title",

@@ -27,6 +27,7 @@ from tallyhouse.extraction.pages import (
 )
 from tallyhouse.functions.dates import report_date
 from tallyhouse.functions.text import repair_glyphs
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_offsets
 from tallyhouse.report_format import HOUSE_FORMAT, ReportFormat
 from tallyhouse.schemas import PRINTED_COLUMNS, RAW_COLUMNS
@@ -108,7 +109,9 @@ class Extraction:
 
     def in_report_order(self) -> DataFrame:
         """All rows with ``row_position``, which counts them by file name and position."""
-        reports = with_offsets(self.outcomes, order="source", size="row_count")
+        filled = self.outcomes.where("row_count > 0")
+        offsets = with_offsets(filled["source", "row_count"], order="source", size="row_count")
+        reports = lookup(filled, offsets.drop("row_count"), ["source"])
         return _unpacked(reports, "offset", "layout").selectExpr(
             "offset + row_no AS row_position", *RAW_COLUMNS, "row_no", "layout"
         )

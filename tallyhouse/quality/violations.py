@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import matching
 from tallyhouse.operators.silver import clean_rows
 from tallyhouse.operators.star import fct_sales
 from tallyhouse.quality.constraints import (
@@ -17,6 +18,7 @@ from tallyhouse.quality.constraints import (
     union_all,
 )
 from tallyhouse.schemas import MEASURE_COLUMNS
+from tallyhouse.storage.scratch import materialize
 
 # The key of each table, and the column that best tells a person which row is meant.
 _ROW_LABELS = {
@@ -70,10 +72,15 @@ def orphan_facts(star: Tables) -> DataFrame:
 
 
 def key_collisions(bronze: DataFrame) -> DataFrame:
-    """Each ``sale_id`` that several raw rows lead to, and what those rows differ in."""
+    """Each ``sale_id`` that several raw rows lead to, and what those rows differ in.
+
+    Few keys repeat, so they are found by a plain count, and only their rows are analysed.
+    """
     facts = fct_sales(clean_rows(bronze, F.expr("game_title AS raw_title")), "raw_title")
+    keyed = facts.where("snapshot_date IS NOT NULL AND platform_id IS NOT NULL")
+    repeated = materialize(keyed.groupBy("sale_id").count().where("count > 1"))
     return (
-        facts.where("snapshot_date IS NOT NULL AND platform_id IS NOT NULL")
+        matching(keyed, repeated, ["sale_id"])
         .groupBy("sale_id")
         .agg(
             F.expr("count(*) AS row_count"),
