@@ -12,7 +12,9 @@ from tallyhouse import schemas
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.extraction.reports import ExtractOptions, extract_files
 from tallyhouse.operators.partitioning import spread
-from tallyhouse.plans import elt, incremental
+from tallyhouse.plans import elt, incremental, publishing, upkeep
+from tallyhouse.quality.constraints import tables_of
+from tallyhouse.quality.declarations import read_declarations, run_declared
 from tallyhouse.report_format import HOUSE_FORMAT, ReportFormat
 from tallyhouse.session import build_session
 from tallyhouse.sources.decoders import decode_page_dump, pdf_decoder
@@ -61,13 +63,34 @@ def _model(warehouse: Warehouse, _: argparse.Namespace) -> None:
     elt.rebuild_star(warehouse)
 
 
-def _check(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Run the constraints on the stored star and print every result."""
-    result = elt.run_checks(warehouse)
-    result.report.show(truncate=False)
+def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run the star's constraints, or those declared in a file, and print every result."""
+    if args.declared:
+        constraints = read_declarations(args.declared)
+        tables = warehouse.named(tables_of(constraints))
+        result = run_declared(tables, constraints, warehouse.check_audit)
+    else:
+        result = elt.run_checks(warehouse)
+    result.report.show(result.report.count(), truncate=False)
     result.signal()
 
 
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the first rows of a query over bronze_sellers, silver_sellers and the gold_ tables."""
+    warehouse.register_views()
+    warehouse.spark.sql(args.query).show(args.rows, truncate=False)
+
+
+def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Export the star as one readable Parquet table, in folders by report year."""
+    publishing.export_by_year(warehouse.star(), args.folder)
+
+
+def _upkeep(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Merge small files, list the superseded ones in audit/superseded_files, and print totals."""
+    upkeep.run_upkeep(warehouse).show(truncate=False)
+
+
 def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.folder:
         return read_folder(spark, args.folder)
@@ -99,9 +122,16 @@ def _parser() -> argparse.ArgumentParser:
         ("rebuild", _rebuild, []),
         ("model", _model, []),
         ("check", _check, []),
+        ("sql", _sql, []),
+        ("export", _export, []),
+        ("upkeep", _upkeep, []),
     ):
         options = commands.add_parser(name, help=command.__doc__, parents=parents)
         options.add_argument("warehouse", help="folder of the warehouse")
         options.set_defaults(command=command)
     commands.choices["run"].add_argument("--reset", action="store_true", help="start from nothing")
+    commands.choices["check"].add_argument("--declared", type=Path, help="YAML file of checks")
+    commands.choices["sql"].add_argument("query", help="a statement in Spark SQL")
+    commands.choices["sql"].add_argument("--rows", type=int, default=100, help="how many to print")
+    commands.choices["export"].add_argument("folder", help="where the export is kept")
     return parser

@@ -17,6 +17,10 @@ class QualityError(TallyhouseError):
     """At least one declared constraint does not hold."""
 
 
+class DeclarationError(TallyhouseError):
+    """A file of checks is malformed, or names a table, column or check that does not exist."""
+
+
 class MissingTableError(TallyhouseError):
     """A job needs a table that has not been written."""
 

@@ -1,11 +1,14 @@
 """Handing the star to its consumers: only sound facts, or one readable table."""
 
 import logging
+from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.joins import lookup, missing_from
 from tallyhouse.operators.star import readable_facts
 from tallyhouse.quality.constraints import (
@@ -17,12 +20,14 @@ from tallyhouse.quality.constraints import (
     check_report,
 )
 from tallyhouse.session import side_by_side
-from tallyhouse.storage.parquet import Written
+from tallyhouse.storage.files import FileSystem
+from tallyhouse.storage.parquet import Written, write_folder
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
+_EXPORT_MARK = "_tallyhouse_export"
 # Of several facts with one key, the greatest by these columns is published. A reissued report
 # sorts after the original, so its figures win.
 _PRECEDENCE = (
@@ -45,18 +50,21 @@ def publish_facts(star: Tables, published: Table, quarantine: Table) -> None:
     before either table is replaced, so consumers never see a table that fails.
     """
     columns = schemas.FCT_SALES.names
+    judged = _judged(star)
+    is_plain = F.expr("reason IS NULL AND is_repeated IS NULL")
     # Row numbers tell identical copies apart. They are stable only once they are stored.
-    facts = materialize(_with_reason(star).withColumn("row_id", F.monotonically_increasing_id()))
-    kept = (
-        facts.where("reason IS NULL")
+    numbered = judged.where(~is_plain).withColumn("row_id", F.monotonically_increasing_id())
+    doubtful = materialize(numbered)
+    winners = materialize(
+        doubtful.where("reason IS NULL")
         .groupBy("sale_id")
         .agg(F.max(F.struct(*_PRECEDENCE, "row_id")).alias("fact"))
         .select("sale_id", "fact.*")
     )
-    refused = missing_from(facts, kept, ["row_id"]).fillna({"reason": "duplicate"})
+    refused = missing_from(doubtful, winners, ["row_id"]).fillna({"reason": "duplicate"})
     good, bad = side_by_side(
         published.spark,
-        lambda: published.stage(kept.select(*columns)),
+        lambda: published.stage(judged.where(is_plain)[columns].union(winners[columns])),
         lambda: quarantine.stage(refused.select(*columns, "reason")),
     )
     CheckResult.of(check_report({**star, "fct_sales": good.read()}, FACT_CONSTRAINTS)).signal()
@@ -64,36 +72,52 @@ def publish_facts(star: Tables, published: Table, quarantine: Table) -> None:
     logger.info("published %d facts", published.replace(good))
 
 
-def export_by_year(star: Tables, export: Table) -> Written:
-    """Replace ``export`` by all facts with their names, in one folder per ``report_year``.
+def export_by_year(star: Tables, folder: str) -> Written:
+    """Make ``folder`` hold all facts with their names, as plain Parquet by ``report_year``.
 
-    The facts are not shuffled by year first, which would leave each year to a single task. The
-    result's ``path`` is plain partitioned Parquet that any tool can read.
+    The new export is written beside the folder and renamed into place. The one before it is not
+    deleted but kept under ``<folder>.history``, and a folder that holds anything other than an
+    export is refused. The facts are not shuffled by year, which would leave each to a single task.
     """
     rows = readable_facts(star).withColumn("report_year", F.year("snapshot_date"))
-    written = export.stage(rows, partition_by=["report_year"])
-    logger.info("exported %d facts to %s", export.replace(written), written.path)
-    return written
+    folder = folder.rstrip("/")
+    files = FileSystem(rows.sparkSession, folder)
+    if files.exists(folder) and not files.exists(f"{folder}/{_EXPORT_MARK}"):
+        raise TallyhouseError(f"{folder} exists and is not an export")
 
+    draft = write_folder(rows, f"{folder}.history/{uuid4().hex}", partition_by=["report_year"])
+    files.publish_text(f"{draft.path}/{_EXPORT_MARK}", "")
+    if files.exists(folder):
+        files.rename(folder, f"{folder}.history/{uuid4().hex}")
+    files.rename(draft.path, folder)
+    logger.info("exported %d facts to %s", draft.row_count, folder)
+    return replace(draft, path=folder)
 
-def _with_reason(star: Tables) -> DataFrame:
-    """The facts with the ``reason``, if any, for which a row is unfit on its own."""
+
+def _judged(star: Tables) -> DataFrame:
+    """The facts with the ``reason`` for which a row is unfit on its own, and ``is_repeated``.
+
+    Offending keys are usually few. Finding them first spares the facts a shuffle.
+    """
     facts = star["fct_sales"]
+    repeated = facts.groupBy("sale_id").count().where("count > 1")
+    offenders = [repeated.selectExpr("sale_id", "true AS is_repeated")]
     nulls, orphans = [], []
     for rule in FACT_CONSTRAINTS:
         if isinstance(rule, NotNull):
             nulls.append(f"{rule.column} IS NULL")
         elif isinstance(rule, Relationship):
-            found = f"has_{rule.parent_table}"
-            parents = star[rule.parent_table].selectExpr(
-                f"{rule.parent_column} AS {rule.column}", f"true AS {found}"
-            )
-            facts = lookup(facts, parents.distinct(), [rule.column], hot_in=star["fct_sales"])
-            orphans.append(f"{found} IS NULL")
+            parents = star[rule.parent_table].select(rule.parent_column).toDF(rule.column)
+            missing = missing_from(facts.select(rule.column).distinct(), parents, [rule.column])
+            orphans.append(f"lacks_{rule.parent_table}")
+            offenders.append(missing.withColumn(orphans[-1], F.lit(True)))
+    flagged = facts
+    for keys in offenders:
+        flagged = lookup(flagged, materialize(keys), keys.columns[:1], hot_in=facts)
     reason = f"""
         CASE
             WHEN {" OR ".join(nulls)} THEN 'null_value'
             WHEN {" OR ".join(orphans)} THEN 'orphan'
         END AS reason
     """
-    return facts.selectExpr(*schemas.FCT_SALES.names, reason)
+    return flagged.selectExpr(*schemas.FCT_SALES.names, reason, "is_repeated")

@@ -3,6 +3,8 @@
 A failed check is logged as an error here rather than raised, so that the report can be read.
 """
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.loading import append_batches
@@ -10,6 +12,7 @@ from tallyhouse.operators.partitioning import spread
 from tallyhouse.plans import elt
 from tallyhouse.quality import (
     coverage,
+    declarations,
     misreads,
     platforms,
     plausibility,
@@ -19,7 +22,9 @@ from tallyhouse.quality import (
     violations,
 )
 from tallyhouse.queries.trial import MART, read_mart, trial_warehouse
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import INPUT_SCHEMAS, read_table
+
+INPUT_CHECKS = Path(__file__).with_name("input_checks.yml")
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +32,20 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return elt.check_star(trial_warehouse(spark, data_dir, **MART), raise_on_failure=False).report
 
 
+def declared_checks_run(
+    spark: SparkSession, data_dir: str, declared: Path = INPUT_CHECKS
+) -> DataFrame:
+    """The result of every check that a YAML file declares on the input tables."""
+    inputs = {name: read_table(spark, data_dir, name) for name in INPUT_SCHEMAS}
+    result = declarations.run_declared(
+        inputs | read_mart(spark, data_dir),
+        declarations.read_declarations(declared),
+        trial_warehouse(spark, data_dir).check_audit,
+    )
+    result.signal(raise_on_failure=False)
+    return result.report
+
+
 def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and the star from the raw layer; the results of the constraints on it."""
     warehouse = trial_warehouse(spark, data_dir, bronze="bronze_sellers")

@@ -3,19 +3,59 @@
 A failed check is logged as an error here rather than raised, so that the rows can be inspected.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import suppress
+from functools import reduce
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.extraction.reports import DEFAULT_OPTIONS, ExtractOptions, extract_files
 from tallyhouse.operators import loading, merging, star
 from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.silver import clean_rows
-from tallyhouse.plans import elt, incremental, publishing
+from tallyhouse.plans import elt, incremental, publishing, upkeep
 from tallyhouse.queries.trial import read_mart, trial_warehouse
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage.parquet import Written
+from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.table import Table
+from tallyhouse.storage.warehouse import LAYERS, Warehouse, view_name
 
 # The landing folder as it was part of the way through its history. It may have been empty.
 _ARRIVED_EARLY = "modified_at < TIMESTAMP_NTZ '2021-01-01 00:00:00'"
 _FOLDER_MAY_BE_EMPTY = ExtractOptions(allow_empty=True)
+_EXTRACTED_EARLY = "extracted_at < TIMESTAMP_NTZ '2026-08-01 00:00:00'"
+
+# An analyst's question over all five layers. Facts are reduced before they meet the dimensions.
+_PLATFORM_OVERVIEW = """
+    WITH games AS (
+        SELECT game_id, platform_id, count(*) AS fact_rows, max(ltd_global_sales) AS units
+        FROM {prefix}gold_fct_sales GROUP BY ALL
+    ),
+    platforms AS (
+        SELECT platform_id, sum(fact_rows) AS fact_rows, count(*) AS titles,
+            min(struct(-CAST(units AS DECIMAL(20)), title)).title AS top_title,
+            max(units) AS top_units
+        FROM games JOIN {prefix}gold_dim_game USING (game_id) GROUP BY platform_id
+    ),
+    raw AS (SELECT platform AS name, count(*) AS bronze_rows FROM {prefix}bronze_sellers GROUP BY 1),
+    cleaned AS (
+        SELECT platform_name AS name, count(*) AS silver_rows FROM {prefix}silver_sellers GROUP BY 1
+    )
+    SELECT :stage AS stage, name AS platform_name, bronze_rows, silver_rows, fact_rows, titles,
+        top_title, top_units
+    FROM {prefix}gold_dim_platform
+    JOIN platforms USING (platform_id) JOIN raw USING (name) JOIN cleaned USING (name)
+"""
+
+
+class _StoppingTable(Table):
+    """A table whose writer is lost half-way, for the recovery drill."""
+
+    def stage(self, rows: DataFrame, *metrics: Column) -> Written:
+        super().stage(rows.where("hash(*) % 2 = 0"), *metrics)
+        raise InterruptedError
 
 
 def elt_run(
@@ -51,10 +91,9 @@ def elt_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     # The first attempt stops between two stages, with bronze loaded and no silver.
     elt.load_extraction(warehouse, extract_files(files.where(_ARRIVED_EARLY), _FOLDER_MAY_BE_EMPTY))
 
-    # The second stops inside the load. One section of each new report is on disk, uncommitted.
-    pending = loading.pending_rows(warehouse.bronze, extract_files(files).rows)
-    first_section = pending["platform"] == DEFAULT_OPTIONS.report_format.default_platform
-    warehouse.bronze.stage(pending.where(first_section))
+    # The second stops inside the load, with some rows of each new report on disk.
+    with suppress(InterruptedError):
+        loading.append_unseen(_StoppingTable(spark, warehouse.bronze.path), extract_files(files).rows)
 
     elt.run_elt(files, warehouse, raise_on_failure=False)
     return warehouse.silver.read()
@@ -153,9 +192,62 @@ def publish_valid_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star as one readable table in folders by report year; the rows read back."""
-    export = trial_warehouse(spark, data_dir).table("export/sales")
-    publishing.export_by_year(read_mart(spark, data_dir), export)
-    return export.read()
+    folder = f"{trial_warehouse(spark, data_dir).root}/export/sales"
+    return publishing.export_by_year(read_mart(spark, data_dir), folder).read()
+
+
+def warehouse_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask one question in SQL, by table name, before and after a load; both answers."""
+    warehouse = trial_warehouse(spark, data_dir, bronze="bronze_sellers")
+    prefix = f"trial_{uuid4().hex}_"
+    warehouse.register_views(prefix)
+
+    def rebuild_and_ask(stage: str) -> DataFrame:
+        elt.rebuild_silver(warehouse)
+        elt.rebuild_star(warehouse)
+        return spark.sql(_PLATFORM_OVERVIEW.format(prefix=prefix), {"stage": stage})
+
+    before = rebuild_and_ask("before")
+    loading.append_batches(warehouse.bronze, _batches(spark, data_dir))
+    answers = before.union(rebuild_and_ask("after"))
+    for name in LAYERS:
+        spark.catalog.dropTempView(prefix + view_name(name))
+    return answers
+
+
+def warehouse_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, rebuild and merge small files, twice; each table's rows and files after each run."""
+    warehouse = trial_warehouse(spark, data_dir)
+    warehouse.bronze.append(read_table(spark, data_dir, "bronze_sellers"))
+
+    def run(run_no: int, offered: DataFrame) -> DataFrame:
+        loading.append_batches(warehouse.bronze, offered)
+        elt.rebuild_silver(warehouse)
+        elt.rebuild_star(warehouse)
+        files = upkeep.run_upkeep(warehouse)
+        sizes = reduce(DataFrame.union, (_table_size(warehouse, name) for name in LAYERS))
+        measured = sizes.join(files, "table_name").selectExpr(
+            f"{run_no} AS run_no",
+            "regexp_replace(table_name, 'gold/|/sellers', '') AS table_name",
+            *("row_count", "distinct_rows", "live_files", "superseded_files"),
+        )
+        return materialize(measured)
+
+    batches = _batches(spark, data_dir)
+    return run(1, batches.where(_EXTRACTED_EARLY)).union(run(2, batches))
+
+
+def _table_size(warehouse: Warehouse, name: str) -> DataFrame:
+    rows = warehouse.table(name).read()
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .select(
+            F.lit(name).alias("table_name"),
+            F.expr("coalesce(sum(count), 0) AS row_count"),
+            F.expr("count(*) AS distinct_rows"),
+        )
+    )
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The layers of a warehouse and where they lie."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +23,11 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _view_prefixes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root.rstrip('/')}/{name}")
+        path = f"{self.root.rstrip('/')}/{name}"
+        return Table(self.spark, path, on_commit=partial(self._update_views, name))
 
     @property
     def bronze(self) -> Table:
@@ -65,11 +69,49 @@ class Warehouse:
         """The latest results of the star's constraints."""
         return self.table("audit/checks")
 
+    @property
+    def superseded_files(self) -> Table:
+        """The files, with their sizes, that the layers no longer needed at the last upkeep."""
+        return self.table("audit/superseded_files")
+
     def star(self) -> dict[str, DataFrame]:
         """The three gold tables, by name."""
         return {name: self.table(f"gold/{name}").read() for name in STAR}
 
+    def named(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Those of these tables that exist.
+
+        A name is a path such as ``audit/reports``, a view's name, or that of a table of the star.
+        """
+        paths = {view_name(name): name for name in LAYERS} | {name: f"gold/{name}" for name in STAR}
+        tables = {name: self.table(paths.get(name, name)) for name in names}
+        return {name: table.read() for name, table in tables.items() if table.exists}
+
     def reset(self) -> None:
         """Drop bronze, silver and the three gold tables, and nothing else under the root."""
         for name in reversed(LAYERS):
             self.table(name).drop()
+
+    def register_views(self, prefix: str = "") -> None:
+        """Name the layers for ``spark.sql``, from ``bronze_sellers`` to ``gold_fct_sales``.
+
+        A view shows one committed version and follows every change made through this object. Call
+        again to see what other applications have committed. A layer that does not exist has no
+        view. ``prefix`` keeps the views of several warehouses in one session apart.
+        """
+        self._view_prefixes.add(prefix)
+        for name in LAYERS:
+            self._update_views(name, self.table(name))
+
+    def _update_views(self, name: str, table: Table) -> None:
+        for prefix in self._view_prefixes if name in LAYERS else ():
+            view = prefix + view_name(name)
+            if table.exists:
+                table.read().createOrReplaceTempView(view)
+            else:
+                self.spark.catalog.dropTempView(view)
+
+
+def view_name(table: str) -> str:
+    """What a table such as ``gold/dim_game`` is called in SQL."""
+    return table.replace("/", "_")

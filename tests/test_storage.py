@@ -28,7 +28,7 @@ def test_append_replace_and_drop(spark, table):
 
     assert table.replace(table.read().distinct()) == 4
     assert ids(reopened(table).read()) == [0, 1, 2, 3]
-    assert len(table.unused_folders()) == 2
+    assert table.files().where("is_superseded").select("folder").distinct().count() == 2
 
     table.drop()
     with pytest.raises(MissingTableError):
@@ -85,7 +85,21 @@ def test_adopted_data_is_never_changed(spark, table, tmp_path):
     table.drop()
 
     assert {path: path.read_bytes() for path in archive.iterdir()} == before
-    assert all(folder.startswith(table.path) for folder in table.unused_folders())
+    assert all(table.path in row.path for row in table.files().where("is_superseded").collect())
+
+
+def test_compaction_leaves_large_files_alone_and_current_readers_incremental(spark, table):
+    table.append(spark.range(10, 20_000, numPartitions=1))
+    large = set(table.read().inputFiles())
+    for number in range(5):
+        table.append(spark.range(number, number + 1))
+    caught_up = table.version
+
+    table.compact(["id"], file_bytes=100_000)
+    assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 2
+    table.append(spark.range(7, 8))
+    assert ids(reopened(table).appended_since(caught_up)) == [7]
+    assert reopened(table).version == table.version == 8
 
 
 def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
