@@ -1,5 +1,10 @@
-"""Results that are estimated from sketches or predicted by models."""
+"""Results that are estimated from sketches or predicted by models.
 
+A model's errors on held-out rows are printed to standard error, and travel with the predictions
+as the metadata of their last column.
+"""
+
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +51,8 @@ def approx_stored_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of each title's units one quarter ahead, for years that the model has not seen."""
-    return forecast_units(read_table(spark, data_dir, "silver_sellers"), FORECAST_FROM).predictions
+    result = forecast_units(read_table(spark, data_dir, "silver_sellers"), FORECAST_FROM)
+    return _reported("forecast", result.predictions, result.metrics)
 
 
 def lifecycle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +63,23 @@ def lifecycle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pair of titles names one game. Every fifth pair is kept out of training."""
     reviews = read_table(spark, data_dir, "title_reviews")
-    return match_titles(reviews, held_out=F.expr("pmod(review_id, 5) = 0")).predictions.selectExpr(
+    result = match_titles(reviews, held_out=F.expr("pmod(review_id, 5) = 0"))
+    predictions = result.predictions.selectExpr(
         "review_id", "same_game", "held_out", "score AS match_score", "predicted AS predicted_same"
     )
+    return _reported("title matching", predictions, result.metrics)
 
 
 def sales_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page looks like a sales page. A quarter of reports is kept out of training."""
     pages = spread(read_table(spark, data_dir, "report_pages"))
-    return detect_sales_pages(pages, held_out=F.expr("md5(source) < '4'")).predictions.selectExpr(
+    result = detect_sales_pages(pages, held_out=F.expr("md5(source) < '4'"))
+    predictions = result.predictions.selectExpr(
         "source", "page_no", "is_sales_page", "held_out", "score AS page_score", "predicted"
     )
+    return _reported("sales page detection", predictions, result.metrics)
+
+
+def _reported(model: str, predictions: DataFrame, metrics: dict[str, float | None]) -> DataFrame:
+    print(f"{model} on held-out rows: {metrics}", file=sys.stderr)
+    return predictions.withMetadata(predictions.columns[-1], metrics)
