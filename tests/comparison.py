@@ -1,12 +1,15 @@
 """Comparing a Spark result with the same result stated in DuckDB's SQL."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib import import_module
 from inspect import getmembers, isfunction
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyhouse.sources.tables import INPUT_SCHEMAS, table_path
 
@@ -57,6 +60,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(check=lambda plan: None) -> Iterator[list[str]]:
+    """Collect, and ``check``, the plan of everything that is written meanwhile."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan := plan_of(writer._df))
+        check(plan)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 def _spark_type(name: str) -> str:
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"

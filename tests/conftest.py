@@ -7,12 +7,13 @@ from pyspark.sql import SparkSession
 from tallyhouse.session import build_session
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.comparison")
+from tests.awkward_tables import write_tables
+from tests.comparison import assert_same_rows
 
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.maxMetadataStringLength": "1000",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     # Tests run many short jobs, which never repay the JVM's optimising compiler.
@@ -35,9 +36,21 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def expect(spark, tmp_path):
+    """Check that a query gives exactly these rows from these input tables."""
+
+    def check(query, expected, **tables: list) -> None:
+        assert_same_rows(query(spark, write_tables(tmp_path, tables)).collect(), expected)
+
+    return check
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

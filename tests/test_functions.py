@@ -27,25 +27,25 @@ EXAMPLES = {
     },
     text.text_lines: {"a\r\n\n b \u2028c\x1cd\x1fe\x85": ["a", "b", "c", "d\x1fe"], " ": []},
     text.split_off_figures: {
-        "Moss  Kart 8 6,290 840 5,450 72,070": ["Moss Kart 8", "6,290", "840", "5,450", "72,070"],
-        "Ink 3 500 - 500 ,": ["Ink 3", "500", "-", "500", ","],
-        "Game 3 500 100 400": ["Game", "3", "500", "100", "400"],
+        "Fern  Relay II 1,407 96 1,311 23,518": ["Fern Relay II", "1,407", "96", "1,311", "23,518"],
+        "Loom 64 - - 17 ,": ["Loom 64", "-", "-", "17", ","],
+        "Harbour 99 61 48 213": ["Harbour", "99", "61", "48", "213"],
         "Ink \uff15 1 4 9": ["Ink", "\uff15", "1", "4", "9"],
         "1 2 3 4": ["1 2 3 4"],
-        "Ink 100 200": ["Ink 100 200"],
-        "Ink 1 2 3 4 more": ["Ink 1 2 3 4 more"],
+        "Pages 7 12 31": ["Pages 7 12 31"],
+        "Loom 8 5 3 44 (est.)": ["Loom 8 5 3 44 (est.)"],
         "Ink 1.5 2 3 4": ["Ink 1.5 2 3 4"],
         "Ink -1 2 3 4": ["Ink -1 2 3 4"],
     },
     text.find_fiscal_year: {"in FY3/2018 and FY24": "FY3/2018", "FY24/Q2": "FY24", "fy24 FY": None},
     text.cut_to_fiscal_year: {"FY24/Q2 Results": "FY24", "FY24": "FY24", "to FY24": "to FY24"},
     cleaning.clean_title: {
-        "moss KART 8": "Moss Kart 8",
-        "kid\u2019s": "Kid's",
+        "fERN relay ii": "Fern Relay Ii",
+        "o\u2019er hills": "O'er Hills",
         "kid\u02bcs": "Kid's",
-        "ink\u20133": "Ink3",
+        "sea\u2013glass": "Seaglass",
         "up \u2013 down \u2014 out": "Up Down \u2014 Out",
-        "red/blue": "Red / Blue",
+        "ebb/flow": "Ebb / Flow",
         "a  /  b": "A / B",
         "a//b": "A / / B",
         "3D\xa0WORLD (HD)": "3d World (hd)",

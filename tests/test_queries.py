@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.errors import NoReportsError
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.comparison import assert_matches_sql, plan_of, queries_with_sql
+from tests.comparison import assert_matches_sql, plan_of, queries_with_sql, written_plans
 
 QUERIES = queries_with_sql()
 NEED_A_REPORT = {
@@ -21,6 +21,10 @@ NEED_A_REPORT = {
 DOES_NOT_SCALE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
+def assert_scales(plan: str) -> None:
+    assert not DOES_NOT_SCALE.search(plan)
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, tmp_path_factory):
     """The selected comparisons, running several at a time, as none keeps the cores busy alone."""
@@ -34,13 +38,14 @@ def comparisons(request, spark, data_root, tmp_path_factory):
         query, sql = QUERIES[name]
         result = query(spark, folders[tables])
         assert_matches_sql(result, sql, folders[tables])
-        assert not DOES_NOT_SCALE.search(plan_of(result))
+        assert_scales(plan_of(result))
 
     own_tests = (item for item in request.session.items if item.module is request.module)
     selected = [item.callspec.params for item in own_tests]
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with written_plans(assert_scales):
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
