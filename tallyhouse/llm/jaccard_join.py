@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import list_array, map_texts
-from tallyhouse.llm.documents import document_key, pack, unpack
+from tallyhouse.llm.documents import digest_of, document_key, pack, unpack
 from tallyhouse.llm.minhash import Similarity, band_keys
-from tallyhouse.llm.staging import stored
+from tallyhouse.llm.staging import looked_up, store
 from tallyhouse.llm.text import has_words
-from tallyhouse.llm.verification import similar_items
+from tallyhouse.llm.verification import Classes, classes_of
 from tallyhouse.llm.words import scrambled
-from tallyhouse.operators.joins import lookup
 
 _DIGIT_BITS = 8
 _MOST_DIGITS = 7
@@ -77,10 +76,9 @@ def jaccard_join(
     however long, and an empty table gives no rows. Other columns pass through, as
     :mod:`tallyhouse.llm.documents` describes.
     """
-    packed = pack(docs, doc=document_key(id_col, text_col))
-    found = lookup(packed, _linked(docs, similarity, forest, id_col, text_col), ["doc"])
+    packed = pack(docs, doc=document_key(id_col, text_col), digest=digest_of(text_col))
     return unpack(
-        found,
+        _classes(docs, similarity, forest, id_col, text_col).added_to(packed),
         {"class_id": F.coalesce("first", "doc")["id"], "n_links": F.coalesce("links", F.lit(0))},
     )
 
@@ -94,7 +92,7 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """One row of the earliest document in each class of :func:`jaccard_join`, unchanged."""
-    later = _linked(docs, similarity, forest, id_col, text_col).where("doc != first")
+    later = _classes(docs, similarity, forest, id_col, text_col).later_places.toDF("doc")
     turn = F.row_number().over(Window.partitionBy("doc").orderBy("others"))
     others = F.to_json(F.struct("*").dropFields(text_col))
     packed = pack(docs, doc=document_key(id_col, text_col), others=others)
@@ -102,17 +100,15 @@ def drop_near_duplicates(
     return once.join(later.hint("merge"), "doc", "left_anti").select("row.*")
 
 
-def _linked(
+def _classes(
     docs: DataFrame, similarity: Similarity, forest: Forest, id_col: str, text_col: str
-) -> DataFrame:
-    """``(doc, first, links)`` for the documents that have a link."""
+) -> Classes:
     lengths = forest.prefix_lengths(similarity)
     items = docs.select(
         document_key(id_col, text_col).alias("place"), F.col(text_col).alias("text")
     ).where(has_words(F.col("text")))
     labels = _labels(forest, F.col("text"), similarity)
-    found = similar_items(items, labels, lambda texts: _buckets(forest, texts, lengths), similarity)
-    return found.withColumnRenamed("place", "doc")
+    return classes_of(items, labels, lambda texts: _buckets(forest, texts, lengths), similarity)
 
 
 def _labels(forest: Forest, text: Column, similarity: Similarity) -> Column:
@@ -156,11 +152,11 @@ def _buckets(forest: Forest, texts: DataFrame, lengths: list[int]) -> DataFrame:
 
     ancestors = F.array(*map(ancestor, range(forest.root_depth, max(lengths) + 1)))
     highest_sparse = f"get(filter(ancestors, node -> node.size <= {forest.sparse_node}), 0)"
-    stops = stored(
+    stops = store(
         nodes.withColumn("ancestors", ancestors)
         .withColumn("stop", F.expr(f"coalesce({highest_sparse}, element_at(ancestors, -1))"))
         .where("stop.size > 1")
         .select("root", "path", "stop.bucket", "stop.leader")
     )
-    reached = lookup(entries, stops, ["root", "path"], hot_in=entries)
+    reached = looked_up(entries, stops, ["root", "path"], hot_in=entries)
     return reached.where("bucket IS NOT NULL").select("bucket", "leader", "node", "bytes")

@@ -22,11 +22,10 @@ from tallyhouse.llm.batches import list_array, map_texts
 from tallyhouse.llm.cutting import Span, as_pairs, cut_documents
 from tallyhouse.llm.documents import document_key
 from tallyhouse.llm.minhash import Similarity, band_keys
-from tallyhouse.llm.staging import stored
+from tallyhouse.llm.staging import looked_up, store, stored
 from tallyhouse.llm.text import has_words, merged_spans
-from tallyhouse.llm.verification import similar_items
+from tallyhouse.llm.verification import classes_of
 from tallyhouse.llm.words import Words
-from tallyhouse.operators.joins import lookup, matching
 
 
 @dataclass(frozen=True)
@@ -104,12 +103,8 @@ def dedup_paragraphs(
         .select(F.struct("doc", "index").alias("place"), "text")
     )
     keys = Banding.tuned(similarity, max_hashes).keys(F.col("text"), similarity)
-    findings = (
-        similar_items(paragraphs, keys, _collisions, similarity)
-        .where("place != first")
-        .groupBy(F.col("place.doc").alias("doc"))
-        .agg(F.collect_list("place.index").alias("paragraphs"))
-    )
+    later = classes_of(paragraphs, keys, _collisions, similarity).later_places.select("place.*")
+    findings = later.groupBy("doc").agg(F.collect_set("index").alias("paragraphs"))
     if passage_words:
         sections = merged_spans(_later_sections(keyed, passage_words))
         findings = findings.join(sections, "doc", "full")
@@ -124,13 +119,13 @@ def dedup_paragraphs(
 
 def _collisions(texts: DataFrame) -> DataFrame:
     entries = texts.select("node", "bytes", F.explode("sketch").alias("bucket"))
-    shared = stored(
+    shared = store(
         entries.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
         .where("size > 1")
         .drop("size")
     )
-    return lookup(entries, shared, ["bucket"], hot_in=entries).where("leader IS NOT NULL")
+    return looked_up(entries, shared, ["bucket"], hot_in=entries).where("leader IS NOT NULL")
 
 
 def _later_sections(docs: DataFrame, passage_words: int) -> DataFrame:
@@ -151,12 +146,12 @@ def _later_sections(docs: DataFrame, passage_words: int) -> DataFrame:
     result_type = "ARRAY<STRUCT<start: BIGINT, band: BIGINT, check: BIGINT>>"
     cut = map_texts(cut_sections, result_type, F.col("text"))
     sections = stored(docs.select("doc", cut.alias("cut")).select("doc", F.inline("cut")))
-    shared = stored(sections.groupBy("band").count().where("count > 1"))
-    copies = stored(matching(sections, shared, ["band"], hot_in=sections))
+    shared = store(sections.groupBy("band").count().where("count > 1"))
+    copies = stored(looked_up(sections, shared, ["band"], hot_in=sections).where("count > 1"))
     place = F.struct("doc", "start")
-    earliest = copies.groupBy("band", "check").agg(F.min(place).alias("first"))
+    earliest = store(copies.groupBy("band", "check").agg(F.min(place).alias("first")))
     return (
-        lookup(copies, earliest, ["band", "check"], hot_in=copies)
+        looked_up(copies, earliest, ["band", "check"], hot_in=copies)
         .where(place != F.col("first"))
         .selectExpr("doc", "start", f"start + {length} AS end")
     )

@@ -8,6 +8,7 @@ text's number of links and a spanning forest of them.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import digest_of
 from tallyhouse.llm.minhash import Similarity
-from tallyhouse.llm.staging import stored
+from tallyhouse.llm.staging import join_side, looked_up, store, stored
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.storage.parquet import Written
 
 _CELL_TEXTS = 128
 _CELL_BYTES = 2**21
@@ -28,16 +29,34 @@ _MATRIX_COLUMNS = 8192
 _REPORT_ROWS = 10_000
 
 
-def similar_items(
+@dataclass(frozen=True)
+class Classes:
+    """The ``(place, digest)`` of all ``items``, and a ``table`` of the digests that have a link."""
+
+    items: DataFrame
+    table: Written
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """Add ``first`` and ``links`` to rows with a ``digest``; null where there is no link.
+
+        They are the least place in the text's connected component, and how many other items are
+        similar to it.
+        """
+        return looked_up(rows, self.table, ["digest"], hot_in=self.items)
+
+    @property
+    def later_places(self) -> DataFrame:
+        """The ``place`` of each item that is not the first of its class."""
+        return self.added_to(self.items).where("place != first").select("place")
+
+
+def classes_of(
     items: DataFrame,
     sketch: Column,
     buckets: Callable[[DataFrame], DataFrame],
     similarity: Similarity,
-) -> DataFrame:
-    """``(place, first, links)`` for each item that has a copy or a near copy.
-
-    ``first`` is the least place in its connected component, and ``links`` the number of other
-    items that are similar to it. Exact copies are collapsed before anything is compared.
+) -> Classes:
+    """Link the items that are similar. Exact copies are collapsed before anything is compared.
 
     Args:
         items: ``(place, text)``. Every text has a word, and rows of one place have one text.
@@ -60,75 +79,64 @@ def similar_items(
         F.count("*").alias("copies"),
         F.first("sketch").alias("sketch"),
     )
+    numbered = collapsed.withColumn("id", F.monotonically_increasing_id())
     # A node is a short name for routing only. Should two texts share one, both are examined.
-    texts = stored(collapsed).withColumn("node", F.xxhash64("digest"))
+    texts = stored(numbered).withColumn("node", F.xxhash64("digest"))
 
     near = _near_copies(items, texts.drop("sketch"), buckets(texts), similarity)
-    classes = lookup(texts, near, ["digest"]).selectExpr(
+    classes = looked_up(texts, near, ["id"]).selectExpr(
         "digest", "coalesce(first, place) AS first", "copies - 1 + coalesce(links, 0) AS links"
     )
-    found = lookup(sketched, stored(classes.where("links > 0")), ["digest"], hot_in=sketched)
-    return stored(found.where("links > 0").select("place", "first", "links").distinct())
+    return Classes(sketched.select("place", "digest"), store(classes.where("links > 0")))
 
 
 def _near_copies(
     items: DataFrame, texts: DataFrame, members: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """``(digest, first, links)`` for each text that is similar to a different one."""
-    routed = texts.join(_routes(members).hint("merge"), "node")
-    candidates = stored(routed.withColumn("id", F.monotonically_increasing_id()))
-    with_text = items.join(candidates.hint("merge"), "place").dropDuplicates(["id"])
-    reports = stored(_verify(_tiles(with_text), similarity))
-
-    edges = reports.where("id != root").selectExpr("root AS a", "id AS b")
-    linked = stored(
-        candidates.select("id", "digest", "place")
-        .join(reports.groupBy("id").agg(F.sum("links").alias("links")).hint("merge"), "id")
-        .join(connected_components(edges).toDF("id", "component").hint("merge"), "id")
-    )
-    earliest = linked.groupBy("component").agg(F.min("place").alias("first"))
-    return lookup(linked, earliest, ["component"], hot_in=linked).select("digest", "first", "links")
-
-
-def _routes(members: DataFrame) -> DataFrame:
-    """``(node, home, partners)``: a node's home, and the homes that it shares a bucket with."""
+) -> Written:
+    """``(id, first, links)`` for each text that is similar to a different one."""
+    seats = join_side(_seats(texts, members))
+    with_text = items.join(seats, "place").dropDuplicates(["id", "partner"])
+    reports = store(_verify(_tiles(with_text), similarity))
+
+    edges = reports.read().where("id != root").selectExpr("root AS a", "id AS b")
+    components = store(connected_components(edges, reports.row_count).toDF("id", "component"))
+    placed = looked_up(texts.select("id", "place"), components, ["id"]).dropna(subset="component")
+    earliest = store(placed.groupBy("component").agg(F.min("place").alias("first")))
+    links = reports.read().groupBy("id").agg(F.sum("links").alias("links"))
+    linked = looked_up(links, components, ["id"])
+    found = looked_up(linked, earliest, ["component"], hot_in=components.read())
+    return store(found.select("id", "first", "links"))
+
+
+def _seats(texts: DataFrame, members: DataFrame) -> Written:
+    """Each text's ``home`` and ``cell``, with each ``partner`` home that it shares a bucket with."""
     nodes = stored(
         members.groupBy("node").agg(
-            F.min("leader").alias("leader"),
+            F.min("leader").alias("home"),
             F.max("bytes").alias("bytes"),
             F.collect_list("bucket").alias("buckets"),
         )
     )
     cells = F.ceil(F.greatest(F.count("*") / _CELL_TEXTS, F.sum("bytes") / _CELL_BYTES))
-    homes = nodes.groupBy("leader").agg(cells.alias("cells"))
-    housed = stored(
-        lookup(nodes, homes, ["leader"], hot_in=nodes).select(
-            "node", F.struct("leader", "cells").alias("home"), F.explode("buckets").alias("bucket")
-        )
-    )
-    # Adaptive execution splits a crowded bucket, as both sides come straight from a shuffle.
-    present = housed.select("bucket", F.col("home").alias("partner")).distinct()
-    return (
-        housed.join(present.hint("merge"), "bucket")
-        .groupBy("node", "home")
-        .agg(F.collect_set("partner").alias("partners"))
+    homes = store(nodes.groupBy("home").agg(cells.alias("cells")))
+    entries = looked_up(nodes, homes, ["home"], hot_in=nodes).selectExpr(
+        "node", "home", "cells", "pmod(node, cells) AS cell", "explode(buckets) AS bucket"
     )
-
-
-def _tiles(candidates: DataFrame) -> DataFrame:
-    """Each text once for every tile that it takes part in."""
-    own = F.expr("struct(home.leader AS leader, pmod(node, home.cells) AS cell)")
-    other = F.expr("struct(partner.leader AS leader, cell)")
-    return (
-        candidates.withColumn("partner", F.explode("partners"))
-        .withColumn("cell", F.explode(F.expr("sequence(0L, partner.cells - 1)")))
-        .select(
-            F.array(F.least(own, other), F.greatest(own, other)).cast("string").alias("tile"),
-            F.when(own < other, -1).when(own > other, 1).otherwise(0).alias("side"),
-            "id",
-            "copies",
-            F.col("text").cast("binary"),
-        )
+    present = store(entries.selectExpr("bucket", "home AS partner", "cells").distinct())
+    # If this join is shuffled, adaptive execution splits its crowded buckets.
+    routes = entries.drop("cells").join(join_side(present), "bucket").drop("bucket").distinct()
+    return store(texts.select("node", "id", "place", "copies").join(join_side(store(routes)), "node"))
+
+
+def _tiles(seats: DataFrame) -> DataFrame:
+    """Each text once for every one of its partners' ``cells``."""
+    own, other = F.array("home", "cell"), F.array("partner", "other_cell")
+    return seats.withColumn("other_cell", F.explode(F.expr("sequence(0L, cells - 1)"))).select(
+        F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
+        F.when(own < other, -1).when(own > other, 1).otherwise(0).alias("side"),
+        "id",
+        "copies",
+        F.col("text").cast("binary"),
     )
 
 
