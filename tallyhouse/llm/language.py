@@ -43,7 +43,8 @@ class LanguageModel:
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         used, values = _tf_idf(*_ngram_counts(text), self.idf)
-        chances = softmax((values @ self.weights.take(used, axis=0)).astype(float) / self.temperature)
+        logits = values @ self.weights.take(used, axis=0)
+        chances = softmax(logits.astype(float) / self.temperature)
         return self.languages[chances.argmax()], float(chances.max())
 
 

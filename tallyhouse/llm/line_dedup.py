@@ -121,7 +121,7 @@ def _symbols(stretches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
 
 def _repeated_runs(suffixes: DataFrame) -> Written:
-    """The ``length`` and ``earliest`` copy of the run that starts at each ``(sequence, offset)``."""
+    """The ``length`` and ``earliest`` copy of the run at each ``(sequence, offset)``."""
     opens = F.expr("lcp < needed")
     members = stored(with_intervals(suffixes.where("needed IS NOT NULL"), opens))
     intervals = members.groupBy("interval").agg(

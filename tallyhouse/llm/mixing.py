@@ -109,9 +109,9 @@ def mix(
     in_prefix = _draw(recipe.seed, "whole_epochs") <= F.col("last_draw")
     uses = F.col("whole_epochs") + F.when(in_prefix, 1).otherwise(0)
     used_in = F.when((uses > 0) & (F.col("tokens") > 0), F.sequence(F.lit(0), uses - 1))
-    chosen = lookup(packed, quotas, ["leaf"], hot_in=tickets).withColumn("epoch", F.explode(used_in))
+    chosen = lookup(packed, quotas, ["leaf"], hot_in=tickets)
     return unpack(
-        chosen,
+        chosen.withColumn("epoch", F.explode(used_in)),
         {
             "epoch": F.col("epoch").cast("int"),
             "n_tokens": F.col("tokens"),
@@ -140,7 +140,8 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         if granted is None:
             nodes = nodes.withColumn("pool", F.lit(total).cast("long"))
         else:
-            nodes = lookup(nodes, granted.selectExpr("node AS parent", "budget AS pool"), ["parent"])
+            pools = granted.selectExpr("node AS parent", "budget AS pool")
+            nodes = lookup(nodes, pools, ["parent"])
         granted = _share_out(nodes)
     return granted.selectExpr("node AS leaf", "available", "budget")
 

@@ -177,7 +177,8 @@ def _compare_neighbours(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBa
     come out as ``undecided``, with a hash by which the slices settle them.
     """
     position, least, most = (suffixes[name].to_numpy() for name in ("position", "least", "most"))
-    words = Words(map(bytes.__add__, suffixes["before"].to_pylist(), suffixes["suffix"].to_pylist()))
+    halves = zip(suffixes["before"].to_pylist(), suffixes["suffix"].to_pylist())
+    words = Words(before + suffix for before, suffix in halves)
     at = words.offsets[:-1] + most
     common = _common_prefixes(words, at, min_words)
     head = np.cumsum(common < _head_words(min_words))

@@ -108,7 +108,8 @@ def plan_cascade(sample: DataFrame, rules: Mapping[str, Column]) -> list[Estimat
 
     plan, passing = [], set(range(len(trials)))
     while rejects:
-        best = max(rejects, key=lambda rule: (len(rejects[rule] & passing) / cost[rule], -cost[rule]))
+        worth = {rule: (len(rejects[rule] & passing) / cost[rule], -cost[rule]) for rule in rejects}
+        best = max(worth, key=worth.get)
         caught = rejects.pop(best) & passing
         plan.append(Estimate(best, cost[best], len(caught) / max(len(passing), 1)))
         passing -= caught

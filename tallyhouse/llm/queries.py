@@ -101,7 +101,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out", F.expr("crc32(CAST(doc_id AS STRING)) % 4 = 2")
     )
     model = language.train_language_model(docs.where("NOT held_out"))
-    return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    predicted = language.identify_language(docs, model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

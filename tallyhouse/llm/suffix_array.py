@@ -50,8 +50,8 @@ def _rank_by_doubling(symbols: DataFrame) -> DataFrame:
     sequence = Window.partitionBy("sequence")
     ordered = sequence.orderBy("offset")
     ranked = symbols.selectExpr(
-        "sequence", "offset", "symbol AS rank", "array() AS ranks", "true AS tied", "true AS goes_on"
-    )
+        "sequence", "offset", "symbol AS rank", "array() AS ranks", "true AS tied"
+    ).withColumn("goes_on", F.lit(True))
     settled, width = [], 1
     while True:
         doubled = ranked.withColumn("prefix", F.array("rank"))
@@ -105,7 +105,8 @@ def _with_common_prefixes(suffixes: DataFrame, table: Written) -> DataFrame:
     )
     differing = "array_append(zip_with(ranks, other_ranks, (a, b) -> NOT a <=> b), true)"
     agreeing = f"coalesce(array_position({differing}, true) - 1, 0)"
-    level, runs = f"int({agreeing} DIV {_RANKS_PER_PREFIX})", f"int({agreeing} % {_RANKS_PER_PREFIX})"
+    level = f"int({agreeing} DIV {_RANKS_PER_PREFIX})"
+    runs = f"int({agreeing} % {_RANKS_PER_PREFIX})"
     pairs = suffixes.join(before.hint("merge"), "index", "left").selectExpr(
         "index",
         "block",
