@@ -51,7 +51,7 @@ class Forest:
             raise ValueError(f"out of range: {self}")
 
     def prefix_lengths(self, similarity: Similarity) -> list[int]:
-        """Shorten the trees' prefixes in turn until a pair at the threshold is likely enough met."""
+        """Shorten the trees' prefixes in turn until a pair at the threshold reaches the recall."""
         lengths = [self.depth] * self.trees
         while 1 - prod(1 - similarity.threshold**length for length in lengths) < similarity.recall:
             if max(lengths) == self.root_depth:
@@ -129,16 +129,16 @@ def _labels(forest: Forest, text: Column, similarity: Similarity) -> Column:
 
 
 def _buckets(forest: Forest, texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """``(bucket, leader, node, bytes)``: the trie nodes at which several texts stop."""
+    """``(bucket, leader, id, bytes)``: the trie nodes at which several texts stop."""
     unmatched = F.lit([_DIGIT_BITS * (forest.depth - length) for length in lengths])
     entries = (
-        texts.select("node", "bytes", F.posexplode("sketch").alias("tree", "label"))
+        texts.select("id", "name", "bytes", F.posexplode("sketch").alias("tree", "label"))
         .withColumn("bits", unmatched[F.col("tree")])
-        .selectExpr("node", "bytes", "label.root", "(label.path >> bits) << bits AS path")
+        .selectExpr("id", "name", "bytes", "label.root", "(label.path >> bits) << bits AS path")
     )
     # Counted first, a node is one row however many texts lie below it.
     nodes = entries.groupBy("root", "path").agg(
-        F.count("*").alias("size"), F.min("node").alias("least")
+        F.count("*").alias("size"), F.min("name").alias("least")
     )
 
     def ancestor(length: int) -> Column:
@@ -159,4 +159,4 @@ def _buckets(forest: Forest, texts: DataFrame, lengths: list[int]) -> DataFrame:
         .select("root", "path", "stop.bucket", "stop.leader")
     )
     reached = looked_up(entries, stops, ["root", "path"], hot_in=entries)
-    return reached.where("bucket IS NOT NULL").select("bucket", "leader", "node", "bytes")
+    return reached.where("bucket IS NOT NULL").select("bucket", "leader", "id", "bytes")

@@ -118,10 +118,10 @@ def dedup_paragraphs(
 
 
 def _collisions(texts: DataFrame) -> DataFrame:
-    entries = texts.select("node", "bytes", F.explode("sketch").alias("bucket"))
+    entries = texts.select("id", "name", "bytes", F.explode("sketch").alias("bucket"))
     shared = store(
         entries.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+        .agg(F.min("name").alias("leader"), F.count("*").alias("size"))
         .where("size > 1")
         .drop("size")
     )

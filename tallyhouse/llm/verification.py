@@ -5,17 +5,24 @@ one *home*, the least text that it shares a bucket with, and large homes are cut
 bounded size. Two cells whose homes share a bucket form a *tile*. Every candidate pair lies in
 exactly one tile, where a matrix product gives exact intersections. A tile reports only each
 text's number of links and a spanning forest of them.
+
+Tiles still grow with the square of a home's size. But Jaccard distance is a metric, so all texts
+within half the allowed distance of one consensus are linked to each other. Such a *core* becomes a
+home that needs no tiles of its own, and a template copied a billion times costs linear work.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, groupby
+from functools import partial
+from itertools import batched, chain, groupby, repeat
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.documents import digest_of
 from tallyhouse.llm.minhash import Similarity
@@ -23,12 +30,24 @@ from tallyhouse.llm.staging import join_side, looked_up, store, stored
 from tallyhouse.operators.components import connected_components
 from tallyhouse.storage.parquet import Written
 
-_CELL_TEXTS = 128
+# Cells start small, to spread the work, and grow once a home has many, to copy texts less often.
+_SMALL_CELL_TEXTS = 128
+_MOST_SMALL_CELLS = 32
+_LARGE_CELL_TEXTS = 1024
 _CELL_BYTES = 2**21
 _MATRIX_COLUMNS = 8192
 _REPORT_ROWS = 10_000
 
 
+class _Tile(NamedTuple):
+    """The texts of one or two cells. ``sides`` is -1 and 1 for two, and 0 for one."""
+
+    sides: np.ndarray
+    ids: np.ndarray
+    copies: np.ndarray
+    texts: Sequence[bytes]
+
+
 @dataclass(frozen=True)
 class Classes:
     """The ``(place, digest)`` of all ``items``, and a ``table`` of the digests that have a link."""
@@ -61,9 +80,9 @@ def classes_of(
     Args:
         items: ``(place, text)``. Every text has a word, and rows of one place have one text.
         sketch: What the index needs to know of ``text``.
-        buckets: The index. It turns the distinct texts ``(node, bytes, sketch)`` into
-            ``(bucket, leader, node, bytes)`` for the buckets that hold several nodes, of which
-            ``leader`` is the least.
+        buckets: The index. It turns the distinct texts ``(id, name, bytes, sketch)`` into
+            ``(bucket, leader, id, bytes)`` for the buckets that hold several of them, where
+            ``leader`` is the least name.
         similarity: What counts as similar.
     """
     sketched = stored(
@@ -80,8 +99,8 @@ def classes_of(
         F.first("sketch").alias("sketch"),
     )
     numbered = collapsed.withColumn("id", F.monotonically_increasing_id())
-    # A node is a short name for routing only. Should two texts share one, both are examined.
-    texts = stored(numbered).withColumn("node", F.xxhash64("digest"))
+    # Unlike ids, names are the same in every run. Should two texts share one, their homes merge.
+    texts = stored(numbered).withColumn("name", F.xxhash64("digest"))
 
     near = _near_copies(items, texts.drop("sketch"), buckets(texts), similarity)
     classes = looked_up(texts, near, ["id"]).selectExpr(
@@ -94,9 +113,19 @@ def _near_copies(
     items: DataFrame, texts: DataFrame, members: DataFrame, similarity: Similarity
 ) -> Written:
     """``(id, first, links)`` for each text that is similar to a different one."""
-    seats = join_side(_seats(texts, members))
-    with_text = items.join(seats, "place").dropDuplicates(["id", "partner"])
-    reports = store(_verify(_tiles(with_text), similarity))
+
+    def with_text(seats: DataFrame) -> DataFrame:
+        placed = texts.select("id", "place", "copies").join(join_side(store(seats)), "id")
+        return items.join(join_side(store(placed)), "place").dropDuplicates(["id", "partner"])
+
+    candidates = stored(
+        members.groupBy("id").agg(
+            F.min("leader").alias("home"),
+            F.max("bytes").alias("bytes"),
+            F.collect_list("bucket").alias("buckets"),
+        )
+    )
+    reports = store(_reports(candidates, with_text, similarity))
 
     edges = reports.read().where("id != root").selectExpr("root AS a", "id AS b")
     components = store(connected_components(edges, reports.row_count).toDF("id", "component"))
@@ -108,79 +137,140 @@ def _near_copies(
     return store(found.select("id", "first", "links"))
 
 
-def _seats(texts: DataFrame, members: DataFrame) -> Written:
-    """Each text's ``home`` and ``cell``, with each ``partner`` home that it shares a bucket with."""
-    nodes = stored(
-        members.groupBy("node").agg(
-            F.min("leader").alias("home"),
-            F.max("bytes").alias("bytes"),
-            F.collect_list("bucket").alias("buckets"),
-        )
+def _reports(
+    candidates: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: Similarity
+) -> DataFrame:
+    """``(id, links, root)`` for each linked text of every tile and core.
+
+    ``root`` is the least id that the text is connected with there.
+    """
+
+    def verified(seats: DataFrame) -> DataFrame:
+        return _per_tile(_tiles(with_text(seats)), partial(_links, similarity), "links", "root")
+
+    housed, is_crowded = _with_cells(candidates)
+    if not is_crowded:
+        return verified(_seats(housed))
+
+    crowds = housed.where("cells > 1").selectExpr(
+        "id", "home AS partner", "array(home, cell) AS tile", "0 AS side"
+    )
+    cores = store(_per_tile(with_text(crowds), partial(_core, similarity), "copies", "core"))
+    close = cores.read()
+    totals = close.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    within_cores = (
+        looked_up(close, store(totals), ["core"], hot_in=close)
+        .selectExpr("id", "total - copies AS links", "root")
+        .where("links > 0")
+    )
+    moved = looked_up(candidates, cores, ["id"]).withColumn("home", F.coalesce("core", "home"))
+    seats = _seats(_with_cells(moved)[0], F.expr("partner IS DISTINCT FROM core"))
+    return verified(seats).union(within_cores)
+
+
+def _with_cells(candidates: DataFrame) -> tuple[DataFrame, bool]:
+    """Add each text's ``cell`` and its home's ``cells``, and tell if any home has several."""
+    size = F.count("*")
+    cells = F.greatest(
+        F.least(size / _SMALL_CELL_TEXTS, F.lit(_MOST_SMALL_CELLS)),
+        size / _LARGE_CELL_TEXTS,
+        F.sum("bytes") / _CELL_BYTES,
     )
-    cells = F.ceil(F.greatest(F.count("*") / _CELL_TEXTS, F.sum("bytes") / _CELL_BYTES))
-    homes = store(nodes.groupBy("home").agg(cells.alias("cells")))
-    entries = looked_up(nodes, homes, ["home"], hot_in=nodes).selectExpr(
-        "node", "home", "cells", "pmod(node, cells) AS cell", "explode(buckets) AS bucket"
+    homes = store(
+        candidates.groupBy("home").agg(F.ceil(cells).alias("cells")),
+        F.expr("count_if(cells > 1) AS crowded"),
     )
+    cell = F.pmod(F.xxhash64("id"), "cells")
+    housed = looked_up(candidates, homes, ["home"], hot_in=candidates).withColumn("cell", cell)
+    return housed, homes.metrics["crowded"] > 0
+
+
+def _seats(housed: DataFrame, is_needed: Column | str = "true") -> DataFrame:
+    """Each text with every ``partner`` home that it shares a bucket with, and that one's cells."""
+    entries = housed.withColumn("bucket", F.explode("buckets"))
     present = store(entries.selectExpr("bucket", "home AS partner", "cells").distinct())
     # If this join is shuffled, adaptive execution splits its crowded buckets.
-    routes = entries.drop("cells").join(join_side(present), "bucket").drop("bucket").distinct()
-    return store(texts.select("node", "id", "place", "copies").join(join_side(store(routes)), "node"))
+    partners = entries.drop("cells").join(join_side(present), "bucket").where(is_needed)
+    return partners.select("id", "home", "cell", "partner", "cells").distinct()
 
 
 def _tiles(seats: DataFrame) -> DataFrame:
-    """Each text once for every one of its partners' ``cells``."""
+    """Each text once for every cell of its partners."""
     own, other = F.array("home", "cell"), F.array("partner", "other_cell")
-    return seats.withColumn("other_cell", F.explode(F.expr("sequence(0L, cells - 1)"))).select(
-        F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.when(own < other, -1).when(own > other, 1).otherwise(0).alias("side"),
-        "id",
-        "copies",
-        F.col("text").cast("binary"),
+    return seats.withColumn("other_cell", F.explode(F.expr("sequence(0L, cells - 1)"))).withColumns(
+        {
+            "tile": F.concat(F.least(own, other), F.greatest(own, other)),
+            "side": F.when(own < other, -1).when(own > other, 1).otherwise(0),
+        }
     )
 
 
-def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(id, links, root)`` per tile and linked text; ``root`` names its component in the tile."""
+def _per_tile(seats: DataFrame, work: Callable[[_Tile], Iterable], *results: str) -> DataFrame:
+    """The rows ``(id, *results)`` that ``work`` gives for each tile."""
+    names = ["id", *results]
 
-    def verify_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        reports = chain.from_iterable(
-            _verify_tile(list(tile), similarity) for _, tile in groupby(rows, itemgetter(0))
-        )
-        for some in batched(reports, _REPORT_ROWS):
-            yield pa.record_batch(list(np.array(some, np.int64).T), ["id", "links", "root"])
+    def on_tile(rows: Iterator[tuple]) -> Iterable[tuple]:
+        _, *numbers, texts = zip(*rows)
+        return work(_Tile(*map(np.array, numbers), texts))
 
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile")
-    return ordered.mapInArrow(verify_partition, "id BIGINT, links BIGINT, root BIGINT")
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        found = chain.from_iterable(on_tile(tile) for _, tile in groupby(rows, itemgetter(0)))
+        for some in batched(found, _REPORT_ROWS):
+            yield pa.record_batch(list(np.array(some, np.int64).T), names)
+
+    return (
+        seats.select("tile", "side", "id", "copies", F.col("text").cast("binary"))
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(on_partition, ", ".join(f"{name} BIGINT" for name in names))
+    )
 
 
-def _verify_tile(rows: list[tuple], similarity: Similarity) -> Iterator[tuple[int, int, int]]:
-    _, sides, ids, copies, texts = zip(*rows)
-    sides, ids = np.array(sides), np.array(ids)
-    common = _intersections(*similarity.shingles(texts), len(texts))
+def _links(similarity: Similarity, tile: _Tile) -> Iterable[tuple]:
+    """``(id, links, root)`` for the texts of a tile that have a link in it."""
+    common = _intersections(*_distinct_shingles(tile.texts, similarity), len(tile.ids))
     sizes = common.diagonal()
     similar = common / (sizes[:, None] + sizes - common) >= similarity.threshold
 
     # Two texts of one cell are counted in that cell's own tile, where both have side 0.
-    counted = similar & (sides[:, None] == -sides)
+    counted = similar & (tile.sides[:, None] == -tile.sides)
     np.fill_diagonal(counted, False)
-    links = counted @ np.array(copies)
+    links = counted @ tile.copies
 
-    roots = ids
+    roots = tile.ids
     while ((lower := np.where(similar, roots, roots.max()).min(axis=1)) < roots).any():
         roots = lower
-    return zip(*(column[links > 0].tolist() for column in (ids, links, roots)))
+    return zip(*(column[links > 0] for column in (tile.ids, links, roots)))
 
 
-def _intersections(owners: np.ndarray, shingles: np.ndarray, size: int) -> np.ndarray:
-    """How many distinct shingles each two texts share, with their own counts on the diagonal."""
+def _core(similarity: Similarity, cell: _Tile) -> Iterable[tuple]:
+    """``(id, copies, core)`` for the texts close to the shingles that most of their cell has.
+
+    ``core`` is a hash of those shingles, so the cells of a tight group arrive at the same one.
+    """
+    owners, shingles = _distinct_shingles(cell.texts, similarity)
+    values, counts = np.unique(shingles, return_counts=True)
+    consensus = values[2 * counts > len(cell.ids)]
+    common = np.bincount(owners, np.isin(shingles, consensus))
+    jaccard = common / (np.bincount(owners) + len(consensus) - common)
+    is_close = jaccard > (1 + similarity.threshold) / 2
+    core = xxh3_64_intdigest(consensus.tobytes()) >> 1
+    return zip(cell.ids[is_close], cell.copies[is_close], repeat(core))
+
+
+def _distinct_shingles(texts: Sequence[bytes], similarity: Similarity) -> tuple[np.ndarray, ...]:
+    """Each pair of a text and one of its shingles once, in the order of the shingles."""
+    owners, shingles = similarity.shingles(texts)
     order = np.argsort(shingles, kind="stable")
     owners, shingles = owners[order], shingles[order]
-    opens = np.append(True, shingles[1:] != shingles[:-1])
-    distinct = opens | np.append(True, owners[1:] != owners[:-1])
-    owners, opens = owners[distinct], opens[distinct]
+    distinct = np.append(True, (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1]))
+    return owners[distinct], shingles[distinct]
 
+
+def _intersections(owners: np.ndarray, shingles: np.ndarray, size: int) -> np.ndarray:
+    """How many distinct shingles each two texts share, with their own counts on the diagonal."""
+    opens = np.append(True, shingles[1:] != shingles[:-1])
     shared = ~(opens & np.append(opens[1:], True))
     rows, columns = owners[shared], np.cumsum(opens[shared]) - 1
     width = np.count_nonzero(opens[shared])
