@@ -10,8 +10,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-
 
 def document_key(id_col: str, text_col: str) -> Column:
     """A value that identifies a document, sorts in corpus order and is never null."""
@@ -43,8 +41,13 @@ def with_fields(rows: DataFrame, results: Column) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Pack documents and add what was found about them, given as one row per key ``doc``."""
-    return lookup(pack(docs, doc=document_key(id_col, text_col)), findings, ["doc"])
+    """Pack documents and add what was found about them, given as one row per key ``doc``.
+
+    Findings grow with the corpus, so they are never broadcast. If very many rows are one document,
+    adaptive execution splits their partition.
+    """
+    packed = pack(docs, doc=document_key(id_col, text_col))
+    return packed.join(findings.hint("merge"), "doc", "left")
 
 
 def _unfold(rows: DataFrame, struct: str) -> DataFrame:

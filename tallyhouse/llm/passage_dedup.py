@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import list_array, map_texts, pieces
 from tallyhouse.llm.cutting import as_pairs, cut_documents
 from tallyhouse.llm.documents import document_key
-from tallyhouse.llm.staging import looked_up, store, stored
+from tallyhouse.llm.staging import stored
 from tallyhouse.llm.text import SPANS, merged_spans
 from tallyhouse.llm.words import Words, scrambled
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import matching
 
 
 def dedup_passages(
@@ -104,10 +104,9 @@ def _shared_suffixes(docs: DataFrame, sampled: DataFrame, min_words: int) -> Dat
     no more context, because its other windows have minimisers of their own.
     """
     heads = sampled.select("doc", F.explode("heads").alias("head"))
-    shared = store(heads.groupBy("head").count().where("count > 1"))
+    shared = stored(heads.groupBy("head").count().where("count > 1").select("head"))
     wanted = stored(
-        looked_up(heads, shared, ["head"], hot_in=heads)
-        .where("count > 1")
+        matching(heads, shared, ["head"], hot_in=heads)
         .groupBy("doc")
         .agg(F.collect_set("head").alias("heads"))
     )
@@ -118,8 +117,7 @@ def _shared_suffixes(docs: DataFrame, sampled: DataFrame, min_words: int) -> Dat
                 yield _suffixes_in(batch[rows], min_words)
 
     return (
-        lookup(docs, wanted, ["doc"])
-        .where("heads IS NOT NULL")
+        docs.join(wanted.hint("merge"), "doc")
         .withColumn("text", F.col("text").cast("binary"))
         .mapInArrow(
             cut_suffixes,
