@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import list_array, map_texts
 from tallyhouse.llm.documents import digest_of, document_key, pack, unpack
 from tallyhouse.llm.minhash import Similarity, band_keys
-from tallyhouse.llm.staging import looked_up, store
+from tallyhouse.llm.staging import stored
 from tallyhouse.llm.text import has_words
 from tallyhouse.llm.verification import Classes, classes_of
 from tallyhouse.llm.words import scrambled
+from tallyhouse.operators.joins import lookup
 
 _DIGIT_BITS = 8
 _MOST_DIGITS = 7
@@ -129,12 +130,12 @@ def _labels(forest: Forest, text: Column, similarity: Similarity) -> Column:
 
 
 def _buckets(forest: Forest, texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """``(bucket, leader, id, bytes)``: the trie nodes at which several texts stop."""
+    """``(bucket, leader, id)``: the trie nodes at which several texts stop."""
     unmatched = F.lit([_DIGIT_BITS * (forest.depth - length) for length in lengths])
     entries = (
-        texts.select("id", "name", "bytes", F.posexplode("sketch").alias("tree", "label"))
+        texts.select("id", "name", F.posexplode("sketch").alias("tree", "label"))
         .withColumn("bits", unmatched[F.col("tree")])
-        .selectExpr("id", "name", "bytes", "label.root", "(label.path >> bits) << bits AS path")
+        .selectExpr("id", "name", "label.root", "(label.path >> bits) << bits AS path")
     )
     # Counted first, a node is one row however many texts lie below it.
     nodes = entries.groupBy("root", "path").agg(
@@ -152,11 +153,11 @@ def _buckets(forest: Forest, texts: DataFrame, lengths: list[int]) -> DataFrame:
 
     ancestors = F.array(*map(ancestor, range(forest.root_depth, max(lengths) + 1)))
     highest_sparse = f"get(filter(ancestors, node -> node.size <= {forest.sparse_node}), 0)"
-    stops = store(
+    stops = stored(
         nodes.withColumn("ancestors", ancestors)
         .withColumn("stop", F.expr(f"coalesce({highest_sparse}, element_at(ancestors, -1))"))
         .where("stop.size > 1")
         .select("root", "path", "stop.bucket", "stop.leader")
     )
-    reached = looked_up(entries, stops, ["root", "path"], hot_in=entries)
-    return reached.where("bucket IS NOT NULL").select("bucket", "leader", "id", "bytes")
+    reached = lookup(entries, stops, ["root", "path"], hot_in=entries)
+    return reached.where("bucket IS NOT NULL").select("bucket", "leader", "id")

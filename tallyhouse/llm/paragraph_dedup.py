@@ -26,6 +26,7 @@ from tallyhouse.llm.staging import looked_up, store, stored
 from tallyhouse.llm.text import has_words, merged_spans
 from tallyhouse.llm.verification import classes_of
 from tallyhouse.llm.words import Words
+from tallyhouse.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -118,14 +119,14 @@ def dedup_paragraphs(
 
 
 def _collisions(texts: DataFrame) -> DataFrame:
-    entries = texts.select("id", "name", "bytes", F.explode("sketch").alias("bucket"))
-    shared = store(
+    entries = texts.select("id", "name", F.explode("sketch").alias("bucket"))
+    shared = stored(
         entries.groupBy("bucket")
         .agg(F.min("name").alias("leader"), F.count("*").alias("size"))
         .where("size > 1")
         .drop("size")
     )
-    return looked_up(entries, shared, ["bucket"], hot_in=entries).where("leader IS NOT NULL")
+    return lookup(entries.drop("name"), shared, ["bucket"], hot_in=entries).dropna()
 
 
 def _later_sections(docs: DataFrame, passage_words: int) -> DataFrame:
@@ -146,8 +147,8 @@ def _later_sections(docs: DataFrame, passage_words: int) -> DataFrame:
     result_type = "ARRAY<STRUCT<start: BIGINT, band: BIGINT, check: BIGINT>>"
     cut = map_texts(cut_sections, result_type, F.col("text"))
     sections = stored(docs.select("doc", cut.alias("cut")).select("doc", F.inline("cut")))
-    shared = store(sections.groupBy("band").count().where("count > 1"))
-    copies = stored(looked_up(sections, shared, ["band"], hot_in=sections).where("count > 1"))
+    shared = stored(sections.groupBy("band").count().where("count > 1"))
+    copies = stored(lookup(sections, shared, ["band"], hot_in=sections).where("count > 1"))
     place = F.struct("doc", "start")
     earliest = store(copies.groupBy("band", "check").agg(F.min(place).alias("first")))
     return (

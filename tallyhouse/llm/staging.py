@@ -34,7 +34,11 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def join_side(table: Written) -> DataFrame:
-    """A table of a few numbers and digests per row, to be broadcast only if its count allows."""
+    """A table of a few numbers and digests per row, to be broadcast only if its count allows.
+
+    This spares the many short steps among repeats their shuffles. It is not meant for joins with
+    all texts or lines, whose other side is too large for it on any real corpus.
+    """
     return table.read().hint("broadcast" if table.row_count <= _MOST_BROADCAST_ROWS else "merge")
 
 

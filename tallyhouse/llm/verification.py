@@ -80,8 +80,8 @@ def classes_of(
     Args:
         items: ``(place, text)``. Every text has a word, and rows of one place have one text.
         sketch: What the index needs to know of ``text``.
-        buckets: The index. It turns the distinct texts ``(id, name, bytes, sketch)`` into
-            ``(bucket, leader, id, bytes)`` for the buckets that hold several of them, where
+        buckets: The index. It turns the distinct texts ``(id, name, sketch)`` into
+            ``(bucket, leader, id)`` for the buckets that hold several of them, where
             ``leader`` is the least name.
         similarity: What counts as similar.
     """
@@ -102,7 +102,7 @@ def classes_of(
     # Unlike ids, names are the same in every run. Should two texts share one, their homes merge.
     texts = stored(numbered).withColumn("name", F.xxhash64("digest"))
 
-    near = _near_copies(items, texts.drop("sketch"), buckets(texts), similarity)
+    near = _near_copies(items, texts, buckets(texts), similarity)
     classes = looked_up(texts, near, ["id"]).selectExpr(
         "digest", "coalesce(first, place) AS first", "copies - 1 + coalesce(links, 0) AS links"
     )
@@ -113,23 +113,18 @@ def _near_copies(
     items: DataFrame, texts: DataFrame, members: DataFrame, similarity: Similarity
 ) -> Written:
     """``(id, first, links)`` for each text that is similar to a different one."""
-
-    def with_text(seats: DataFrame) -> DataFrame:
-        placed = texts.select("id", "place", "copies").join(join_side(store(seats)), "id")
-        return items.join(join_side(store(placed)), "place").dropDuplicates(["id", "partner"])
-
-    candidates = stored(
-        members.groupBy("id").agg(
-            F.min("leader").alias("home"),
-            F.max("bytes").alias("bytes"),
-            F.collect_list("bucket").alias("buckets"),
-        )
+    homed = (
+        stored(members)
+        .groupBy("id")
+        .agg(F.min("leader").alias("home"), F.collect_list("bucket").alias("buckets"))
+        .join(texts.select("id", "place", "copies", "bytes").hint("merge"), "id")
     )
-    reports = store(_reports(candidates, with_text, similarity))
+    candidates = stored(items.join(homed.hint("merge"), "place").dropDuplicates(["id"]))
+    reports = store(_reports(candidates, similarity))
 
     edges = reports.read().where("id != root").selectExpr("root AS a", "id AS b")
     components = store(connected_components(edges, reports.row_count).toDF("id", "component"))
-    placed = looked_up(texts.select("id", "place"), components, ["id"]).dropna(subset="component")
+    placed = candidates.select("id", "place").join(join_side(components), "id")
     earliest = store(placed.groupBy("component").agg(F.min("place").alias("first")))
     links = reports.read().groupBy("id").agg(F.sum("links").alias("links"))
     linked = looked_up(links, components, ["id"])
@@ -137,14 +132,15 @@ def _near_copies(
     return store(found.select("id", "first", "links"))
 
 
-def _reports(
-    candidates: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: Similarity
-) -> DataFrame:
+def _reports(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """``(id, links, root)`` for each linked text of every tile and core.
 
     ``root`` is the least id that the text is connected with there.
     """
 
+    def with_text(seats: DataFrame) -> DataFrame:
+        return candidates.select("id", "copies", "text").join(join_side(store(seats)), "id")
+
     def verified(seats: DataFrame) -> DataFrame:
         return _per_tile(_tiles(with_text(seats)), partial(_links, similarity), "links", "root")
 
