@@ -113,7 +113,7 @@ class _LineParser(HTMLParser):
             return
         attributes = {name: value or "" for name, value in attrs}
         is_furniture = tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES
-        is_suspect = tag == "form" or _has_furniture_name(attributes)
+        is_suspect = tag == "form" or (tag not in HEADINGS and _has_furniture_name(attributes))
         mutes = tag in _NOT_SHOWN or (tag not in ("html", "body") and _is_hidden(attributes))
         if tag in _BLOCKS:
             self._block = Element(tag, self._block, len(self.lines), 0, is_furniture, is_suspect)

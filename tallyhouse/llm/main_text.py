@@ -90,7 +90,8 @@ def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
             in_article.add(element)
         has_title = titles[element.end] > titles[element.start]
         has_most_text = 2 * (chars[element.end] - chars[element.start]) > chars[-1]
-        is_wrapper = element in around_main or (has_title and has_most_text)
+        is_article = element.tag == "article"
+        is_wrapper = element in around_main or (has_title and (has_most_text or is_article))
         if element.parent in marked:
             is_own_title = element.tag == "h1" and element.parent.parent in in_article
             if not is_own_title or element.parent.parent in marked:

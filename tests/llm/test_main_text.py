@@ -40,6 +40,7 @@ LAYOUTS = {
     "<button>Send</button></form><section class=comments><article>{other}</article></section>",
     "sections": "{links}<div>{title}<section>{start}</section><section>{rest}</section></div>",
     "wrapped": "<body class=sidebar><form><div class='wrap has-sidebar'>{links}<div>{story}</div>",
+    "misleading": "<article class=comments-open>{story}</article><div class=replies>{other}</div>",
     "own header": "<article><header>{title}<p>By nobody</p></header>{start}{rest}</article>",
     "unseen": "<title>{little}</title><style>p{{}}</style><script>'</p>{other}'</script>"
     "<!--{other}--><p hidden>{other}<div style='display: none'>{other}</div>"
