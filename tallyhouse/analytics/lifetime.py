@@ -35,13 +35,11 @@ def latest_rows(silver: DataFrame) -> DataFrame:
     """Each series' latest row, with its first report date and its number of report dates."""
     return (
         dated_rows(silver)
-        .groupBy(*SERIES, "snapshot_date")
-        .agg(F.max(F.struct(*_RECENCY)).alias("latest"))
         .groupBy(*SERIES)
         .agg(
-            F.expr("max(latest) AS latest"),
+            F.max(F.struct(*_RECENCY)).alias("latest"),
             F.expr("min(snapshot_date) AS first_date"),
-            F.expr("count(*) AS snapshots"),
+            F.expr("bigint(size(collect_set(snapshot_date))) AS snapshots"),
         )
         .select("*", "latest.*")
         .select(*schemas.SILVER.names, "first_date", "snapshots")
