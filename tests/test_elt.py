@@ -143,6 +143,14 @@ def test_a_refresh_after_corrections_falls_back_to_a_rebuild(spark, warehouse, a
     assert tuples(warehouse.fct_sales.read(), "global_sales") == [(70_000,)]
 
 
+def test_a_refresh_after_an_upsert_of_new_keys_adds_only_their_facts(spark, warehouse, any_size):
+    load(warehouse, 0, *map(raw_row, "ABC"))
+    refresh(warehouse)
+    new = raw_row("D", extracted_at=week(1))
+    apply_corrections(warehouse.bronze, frame(spark, [new], schemas.EXTRACT_BATCHES))
+    assert tuples(refresh(warehouse), "game_id", "new_game") == [(key("D"), True)]
+
+
 def test_the_command_line_tells_success_from_failure(warehouse, tmp_path, capsys):
     folder = tmp_path / "landing"
     folder.mkdir()

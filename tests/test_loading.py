@@ -7,7 +7,13 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.operators.loading import append_batches, append_unseen
-from tallyhouse.operators.merging import apply_corrections, replace_reports, upsert
+from tallyhouse.operators.merging import (
+    apply_corrections,
+    current_rows,
+    log_changes,
+    replace_reports,
+    upsert,
+)
 from tallyhouse.storage.table import Table
 from tests.awkward_tables import awkward_tables
 from tests.builders import frame, raw_row, tuples, week
@@ -88,7 +94,7 @@ def test_each_batch_reports_what_it_offered_and_inserted(spark, table):
     assert counts == [(week(0), 2, 2), (week(1), 2, 1), (week(2), 1, 0)]
 
 
-def test_an_upsert_into_a_large_table_rewrites_only_the_files_it_must(spark, table, large_tables):
+def test_an_upsert_rewrites_only_the_files_it_must(spark, table, any_size):
     def rows(*pairs):
         return frame(spark, pairs, "key STRING, value INT").coalesce(1)
 
@@ -103,3 +109,14 @@ def test_an_upsert_into_a_large_table_rewrites_only_the_files_it_must(spark, tab
     expected = [("a", 1), ("b", 1), ("c", 1), ("d", 3), ("d", 4), ("e", 2), ("f", 5), (None, 2)]
     assert tuples(stored) == expected
     assert [stored.where("key = 'a'").selectExpr("input_file_name()").first()[0]] == untouched
+
+    table.compact()
+    assert tuples(table.read()) == expected and table.folder_count == 1
+
+
+def test_a_log_of_changes_never_grows_beyond_twice_its_keys(spark, table):
+    for turn in range(5):
+        log_changes(table, spark.range(turn % 2, 3).selectExpr("id", f"{turn} AS turn"), ["id"])
+        assert table.read().count() <= 6
+    assert tuples(current_rows(table, ["id"])) == [(0, 4), (1, 4), (2, 4)]
+    assert tuples(current_rows(table, ["id"], of=spark.range(2, 9))) == [(2, 4)]

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.analytics.series import SERIES
 from tallyhouse.operators.loading import append_batches
+from tallyhouse.operators.merging import apply_corrections, current_rows
 from tallyhouse.operators.star import readable_facts
 from tallyhouse.plans import elt
 from tallyhouse.queries import extraction_sql, streams_sql, warehousing_sql
@@ -14,8 +16,10 @@ from tallyhouse.queries.trial import read_mart, trial_warehouse
 from tallyhouse.sources.tables import INPUT_SCHEMAS, read_table, stream_table
 from tallyhouse.streaming import aggregates, ingest
 from tallyhouse.streaming.runner import StreamOptions
+from tallyhouse.storage.table import Table
+from tallyhouse.storage.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.builders import arrow_table
+from tests.builders import arrow_table, file_rows, frame, raw_row, report_listing, tuples, week
 from tests.comparison import assert_matches_sql
 from tests.stops import derived_layers, stopped_at_commit
 
@@ -28,8 +32,9 @@ def whole(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, settings):
-    """Feed rows to a stream in three pieces, stopping it around two of its commits to a table."""
+def deliver(spark, tmp_path, settings, monkeypatch):
+    """Feed a stream three pieces, with a compaction and with stops around two of its commits."""
+    monkeypatch.setattr("tallyhouse.streaming.runner._BATCHES_PER_COMPACTION", 2)
     settings({"spark.sql.shuffle.partitions": "2"})
 
     def run(name: str, rows: list, start, stop_at: str) -> None:
@@ -51,6 +56,10 @@ def deliver(spark, tmp_path, settings):
     return run
 
 
+def latest_figures(log: Table):
+    return current_rows(log, SERIES)
+
+
 def shuffled(rows: list) -> list:
     return Random(0).sample(rows, len(rows))
 
@@ -78,6 +87,83 @@ def test_batches_cut_across_pieces_load_like_whole_ones(spark, whole, deliver, a
     assert_matches_sql(warehouse.bronze.read(), warehousing_sql.BRONZE_LOAD, whole)
 
 
+@pytest.mark.parametrize("rewrite", ["compaction", "upsert"])
+def test_an_open_batch_survives_a_rewrite_of_bronze(spark, warehouse, tmp_path, rewrite):
+    def batch(row: dict, number: int):
+        return frame(spark, [row | {"extracted_at": week(number)}], schemas.EXTRACT_BATCHES)
+
+    def stream(piece) -> None:
+        piece.write.mode("append").parquet(str(tmp_path / "extract_batches.parquet"))
+        rows = stream_table(spark, str(tmp_path), "extract_batches")
+        ingest.load_bronze(rows, warehouse, StreamOptions(str(tmp_path / "at"))).awaitTermination()
+
+    stream(batch(raw_row("Other"), 0))
+    stream(batch(raw_row(), 1).union(batch(raw_row("Unrelated"), 1)).coalesce(1))
+    written = set(warehouse.bronze.read().inputFiles())
+    if rewrite == "compaction":
+        warehouse.bronze.compact()
+    else:
+        apply_corrections(warehouse.bronze, batch(raw_row("Unrelated", global_text="7"), 1))
+    assert set(warehouse.bronze.read().inputFiles()) != written
+
+    stream(batch(raw_row(platform="Trivo"), 1).union(batch(raw_row("Other", platform="Duvo"), 1)))
+    stream(batch(raw_row(platform="Orbo"), 2))
+    assert tuples(warehouse.bronze.read(), "game_title", "platform") == [
+        ("Moss Kart", "Trivo"),
+        *((title, "Zyra") for title in ("Moss Kart", "Other", "Unrelated")),
+    ]
+
+
+@pytest.mark.parametrize(
+    "name", ["extract_batches", "report_files", "silver_sellers", "mart_sales"]
+)
+def test_a_small_piece_costs_about_the_same_against_ten_times_the_rows(
+    spark, tmp_path, settings, large_tables, name
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    # Vectored reads would bypass those statistics.
+    spark._jsc.hadoopConfiguration().set("parquet.hadoop.vectored.io.enabled", "false")
+
+    def made_up(schema, start: int, end: int):
+        texts = {"string": "concat(lpad(id, 6, '0'), md5(string(id)))", "bigint": "id"}
+        columns = (
+            f"CAST({texts.get(kind, repr('2020-01-01'))} AS {kind}) AS {column}"
+            for column, kind in ((field.name, field.dataType.simpleString()) for field in schema)
+        )
+        return spark.range(start, end, numPartitions=2).selectExpr(*columns)
+
+    def cost(size: int) -> int:
+        folder = tmp_path / str(size)
+        warehouse, options = Warehouse(spark, str(folder / "w")), StreamOptions(str(folder / "at"))
+        warehouse.bronze.append(made_up(schemas.BRONZE, 0, size))
+        warehouse.dim_game.append(made_up(schemas.DIM_GAME, 0, size))
+        warehouse.dim_platform.append(made_up(schemas.DIM_PLATFORM, 0, 3))
+        log, parents = warehouse.table("log"), warehouse.named(["dim_game", "dim_platform"])
+        start, *targets = {
+            "extract_batches": (ingest.load_bronze, warehouse),
+            "report_files": (ingest.ingest_reports, warehouse),
+            "silver_sellers": (aggregates.track_latest_figures, log),
+            "mart_sales": (aggregates.monitor_facts, parents, warehouse.check_audit, log),
+        }[name]
+
+        def bytes_after(piece) -> int:
+            piece.write.mode("append").parquet(str(folder / f"{name}.parquet"))
+            start(stream_table(spark, str(folder), name), *targets, options).awaitTermination()
+            return sum(statistics.get("file").getLong(f"bytes{how}") for how in ("Read", "Written"))
+
+        if name == "report_files":
+            reports = ({f"99013{n}_acme_q3.pdf": report_listing("Ink")} for n in range(2))
+            first, second = (frame(spark, file_rows(r), schemas.REPORT_FILES) for r in reports)
+        else:
+            first = made_up(INPUT_SCHEMAS[name], 0, size)
+            second = made_up(INPUT_SCHEMAS[name], 900_000, 900_005)
+        before = bytes_after(first)
+        return bytes_after(second) - before
+
+    assert cost(40_000) < 1.5 * cost(4_000)
+
+
 def test_a_stream_ignores_batches_that_another_job_has_loaded(spark, warehouse, whole, tmp_path):
     append_batches(warehouse.bronze, read_table(spark, whole, "extract_batches"))
     loaded = warehouse.bronze.read().count()
@@ -101,21 +187,23 @@ def test_a_fed_star_equals_a_rebuilt_one(spark, warehouse, whole, deliver):
 
 
 @pytest.mark.parametrize(
-    ("track", "sql"),
+    ("track", "read", "sql"),
     [
-        (aggregates.track_quarter_totals, streams_sql.STREAM_QUARTER_TOTALS),
-        (aggregates.track_latest_figures, streams_sql.STREAM_LATEST_SNAPSHOT),
+        (aggregates.track_quarter_totals, Table.read, streams_sql.STREAM_QUARTER_TOTALS),
+        (aggregates.track_latest_figures, latest_figures, streams_sql.STREAM_LATEST_SNAPSHOT),
     ],
     ids=["totals", "latest"],
 )
-def test_tracked_aggregates_ignore_arrival_order(warehouse, whole, deliver, any_size, track, sql):
+def test_tracked_aggregates_ignore_arrival_order(
+    warehouse, whole, deliver, any_size, track, read, sql
+):
     deliver(
         "silver_sellers",
         shuffled(TABLES["silver_sellers"]),
         lambda rows, options: track(rows, warehouse.table("tracked"), options),
         stop_at="tracked",
     )
-    assert_matches_sql(warehouse.table("tracked").read(), sql, whole)
+    assert_matches_sql(read(warehouse.table("tracked")), sql, whole)
 
 
 def test_the_monitor_counts_like_the_batch_checks(spark, warehouse, whole, deliver):
