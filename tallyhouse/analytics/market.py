@@ -97,9 +97,9 @@ def regional_split(facts: DataFrame, games: DataFrame) -> DataFrame:
         )
 
     # Stored, the few platforms have a true size and are broadcast rather than shuffled to.
-    shares = materialize(units_by("platform_id").selectExpr("platform_id", f"{share} AS platform_share"))
+    shares = units_by("platform_id").selectExpr("platform_id", f"{share} AS platform_share")
     per_game = with_title(units_by("game_id", "platform_id"), games)
-    return lookup(per_game, shares, ["platform_id"], hot_in=facts).selectExpr(
+    return lookup(per_game, materialize(shares), ["platform_id"], hot_in=facts).selectExpr(
         "game_id",
         "platform_id",
         "title",

@@ -23,7 +23,7 @@ def annual_statement(silver: DataFrame) -> DataFrame:
         .withColumn("quarter", F.quarter(in_fiscal_calendar))
         .groupBy("publisher", F.year(in_fiscal_calendar).alias("year_ending"), *SERIES)
         .agg(
-            *(F.expr(f"sum({units}) FILTER (WHERE quarter = {n}) AS q{n}_units") for n in range(1, 5)),
+            *(F.expr(f"sum(if(quarter = {n}, {units}, NULL)) AS q{n}_units") for n in range(1, 5)),
             F.expr(f"sum({units}) AS year_units"),
             F.expr("max(struct(quarter, figures.ltd_global_sales AS ltd)).ltd AS closing_ltd"),
         )

@@ -272,10 +272,14 @@ LAUNCH_COHORT_CURVES = f"""
     FROM quarterly JOIN debuts USING (game_title, platform_name) GROUP BY ALL
 """
 
+_QUARTER_UNITS = ", ".join(
+    f"sum(global_sales) FILTER (q = {n})::BIGINT AS q{n}_units" for n in (1, 2, 3, 4)
+)
+
 ANNUAL_SALES_STATEMENT = f"""
     SELECT publisher, (year(report_date) + if(month(report_date) >= 7, 1, 0))::INT AS year_ending,
         game_title, platform_name,
-        {", ".join(f"sum(if(q = {n}, global_sales, NULL))::BIGINT AS q{n}_units" for n in (1, 2, 3, 4))},
+        {_QUARTER_UNITS},
         sum(global_sales)::BIGINT AS year_units,
         first(ltd_global_sales ORDER BY q DESC, ltd_global_sales DESC) AS closing_ltd
     FROM (SELECT *, [3, 4, 1, 2][quarter(report_date)] AS q FROM ({ISSUED_ENTRIES}) WHERE is_last)

@@ -312,7 +312,8 @@ REPORT_REVISIONS = f"""
     SELECT a.publisher, a.report_date, a.game_title, a.platform_name, a.source AS original_source,
         b.source AS revised_source, a.measure, a.units AS original_units, b.units AS revised_units
     FROM figures AS a
-    JOIN figures AS b ON {same("publisher", "report_date", "game_title", "platform_name", "measure")}
+    JOIN figures AS b
+        ON {same("publisher", "report_date", "game_title", "platform_name", "measure")}
     WHERE a.is_first AND b.is_last AND a.units != b.units
 """
 

@@ -39,7 +39,9 @@ _PLATFORM_OVERVIEW = """
             max(units) AS top_units
         FROM games JOIN {prefix}gold_dim_game USING (game_id) GROUP BY platform_id
     ),
-    raw AS (SELECT platform AS name, count(*) AS bronze_rows FROM {prefix}bronze_sellers GROUP BY 1),
+    raw AS (
+        SELECT platform AS name, count(*) AS bronze_rows FROM {prefix}bronze_sellers GROUP BY 1
+    ),
     cleaned AS (
         SELECT platform_name AS name, count(*) AS silver_rows FROM {prefix}silver_sellers GROUP BY 1
     )
@@ -92,8 +94,9 @@ def elt_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     elt.load_extraction(warehouse, extract_files(files.where(_ARRIVED_EARLY), _FOLDER_MAY_BE_EMPTY))
 
     # The second stops inside the load, with some rows of each new report on disk.
+    extracted = extract_files(files).rows
     with suppress(InterruptedError):
-        loading.append_unseen(_StoppingTable(spark, warehouse.bronze.path), extract_files(files).rows)
+        loading.append_unseen(_StoppingTable(spark, warehouse.bronze.path), extracted)
 
     elt.run_elt(files, warehouse, raise_on_failure=False)
     return warehouse.silver.read()

@@ -261,7 +261,9 @@ def _table_sizes(run_no: int, bronze: str) -> str:
     return f"(WITH bronze AS MATERIALIZED ({bronze}), {star_of(silver_of('FROM bronze'))} {sizes})"
 
 
-_EARLY_ROWS = _first_batches(_unseen("FROM extract_batches WHERE extracted_at < '2026-08-01'"), *LOAD_KEY)
+_EARLY_ROWS = _first_batches(
+    _unseen("FROM extract_batches WHERE extracted_at < '2026-08-01'"), *LOAD_KEY
+)
 
 # The columns of the upkeep query that do not depend on how files are laid out.
 TABLE_SIZES_AFTER_UPKEEP = f"""

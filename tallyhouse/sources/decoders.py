@@ -47,7 +47,8 @@ def decode_page_dump(content: Column) -> Column:
         is_sound = F.isnull(parsed["_malformed"]) & F.forall(pages, is_page)
         return F.when(is_sound, pages.cast(schemas.DOCUMENT_PAGES))
 
-    parsed = F.from_json(F.concat(F.lit('{"document":'), text, F.lit("}")), _ENVELOPE, _JSON_OPTIONS)
+    envelope = F.concat(F.lit('{"document":'), text, F.lit("}"))
+    parsed = F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS)
     return F.when(F.is_valid_utf8(text) & _is_one_value(text), let(parsed, pages_of))
 
 

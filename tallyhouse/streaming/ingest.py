@@ -73,7 +73,8 @@ def load_bronze(rows: DataFrame, warehouse: Warehouse, options: StreamOptions) -
             if bronze.exists:
                 arrivals = _still_open(arrivals, arrived, bronze, bronze.progress.get(open_batch))
             accepted = rows_of_arrivals(arrived, arrivals).sortWithinPartitions("source")
-            staged = bronze.stage(accepted, F.expr(_MICROS.format("max(ingested_at)")).alias("last"))
+            last_batch = F.expr(_MICROS.format("max(ingested_at)")).alias("last")
+            staged = bronze.stage(accepted, last_batch)
         finally:
             arrived.unpersist()
         opened = {open_batch: staged.metrics["last"]} if staged.row_count else {}

@@ -93,7 +93,8 @@ def test_the_japan_index_skips_unusable_rows_and_is_null_without_japanese_sales(
 
 
 def test_equal_debuts_count_for_neither_platform(on_facts):
-    days = [("g", "p", 1), ("g", "p", 20), ("g", "q", 11), ("h", "p", 5), ("h", "q", 5), ("i", "q", 1)]
+    days = [("g", "p", 1), ("g", "p", 20), ("g", "q", 11)]
+    days += [("h", "p", 5), ("h", "q", 5), ("i", "q", 1)]
     on_facts(
         analytics.cross_platform_titles,
         [fact(g, p, snapshot_date=quarter(0, day)) for g, p, day in days] + [fact("i", "p")],

@@ -148,7 +148,11 @@ def test_a_missed_page_has_three_sales_lines_and_the_first_reason_that_applies(e
         ("a", 4, HEADING + line * 2, table),
         ("b", 1, line * 3, None),
     ]
-    expected = [("a", 1, 3, "no_table", 2), ("a", 3, 4, "later_page", 2), ("b", 1, 3, "no_heading", None)]
+    expected = [
+        ("a", 1, 3, "no_table", 2),
+        ("a", 3, 4, "later_page", 2),
+        ("b", 1, 3, "no_heading", None),
+    ]
     expect(extraction.missed_sales_pages, expected, report_pages=pages)
 
 

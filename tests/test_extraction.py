@@ -136,9 +136,11 @@ def test_undecodable_reports_are_listed_or_fail_decoding(spark):
 
 
 def test_nothing_may_stand_beside_the_document(spark, caplog):
-    forms = ['%b,"x":1', '%b,"is_whole":true} junk', 'null,"document":%b', "%b} x", "%b] x", "%b,{}"]
+    forms = ['%b,"x":1', '%b,"is_whole":true} junk', 'null,"document":%b']
+    forms += ["%b} x", "%b] x", "%b,{}"]
     contents = {f"{n}.pdf": form.encode() % report_listing("A") for n, form in enumerate(forms)}
-    decoded = decode_reports(landing(spark, contents | {"sound.pdf": b" %b\n" % report_listing("A")}))
+    sound = {"sound.pdf": b" %b\n" % report_listing("A")}
+    decoded = decode_reports(landing(spark, contents | sound))
     assert tuples(decoded.undecodable) == [(name,) for name in contents]
     decoded.warn_of_undecodable()
     assert "undecodable" in caplog.text

@@ -91,9 +91,10 @@ def test_few_damaged_rows_of_the_raw_layer_are_missed_or_wrongly_repaired(spark,
                                   '\d+ \d+ \d+')
             AND lag(ltd) OVER series + total = ltd AND lead(ltd - total) OVER series = ltd
             AND count(*) OVER (PARTITION BY source, game_title) = 1) AS is_sound
-        FROM (SELECT *, try_cast(global_text AS INT) AS total, try_cast(ltd_global_text AS INT) AS ltd
-              FROM '{path}')
-        WINDOW series AS (PARTITION BY split_part(source, '_', 2), platform, game_title ORDER BY as_of)
+        FROM (SELECT *, try_cast(global_text AS INT) AS total,
+                  try_cast(ltd_global_text AS INT) AS ltd FROM '{path}')
+        WINDOW series AS (
+            PARTITION BY split_part(source, '_', 2), platform, game_title ORDER BY as_of)
         ORDER BY ALL
     """).to_arrow_table().to_pylist()
 
