@@ -13,6 +13,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps generate more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    # The library adds no artifacts, and isolation gives every stream a class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

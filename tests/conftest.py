@@ -14,6 +14,7 @@ _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.maxMetadataStringLength": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     # Tests run many short jobs, which never repay the JVM's optimising compiler.
