@@ -1,12 +1,13 @@
 """Identifying the language of texts by logistic regression on TF-IDF character n-grams.
 
-Document frequencies are counted over all labelled texts. The weights are fitted to a bounded
+Document frequencies are counted over all labelled texts. One task fits the weights to a bounded
 sample, a fifth of which is kept back to calibrate the probabilities. The model has a fixed size,
 so prediction is one pass over the corpus without a shuffle.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -70,17 +71,7 @@ def train_language_model(
     languages = sorted(sizes)
     idf = 1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(examples)))
     idf = idf.astype(np.float32)
-
-    fitting: list[Example] = []
-    calibrating: list[Example] = []
-    for row in _sample(examples, sizes, sample_rows).to_struct_array():
-        vector = _tf_idf(row["used"].values.to_numpy(), row["counts"].values.to_numpy(), idf)
-        fold = fitting if row["turn"].as_py() % _CALIBRATION_FOLDS else calibrating
-        fold.append((*vector, languages.index(row["label"].as_py())))
-
-    weights = optimiser.fit(fitting, _FEATURES, len(languages))
-    logits = np.array([values @ weights[used] for used, values, _ in calibrating], float)
-    temperature = fit_temperature(logits, np.array([label for _, _, label in calibrating]))
+    weights, temperature = _fit(_sample(examples, sizes, sample_rows), languages, idf, optimiser)
     return LanguageModel(languages, idf, weights, temperature)
 
 
@@ -132,26 +123,44 @@ def _document_frequencies(examples: DataFrame) -> np.ndarray:
     return np.bincount(features.to_numpy(), texts.to_numpy(), _FEATURES)
 
 
-def _sample(examples: DataFrame, sizes: dict[str, int], sample_rows: int) -> pa.Table:
-    """``(label, turn, used, counts)`` for the texts with the least hashes in each language."""
+def _sample(examples: DataFrame, sizes: dict[str, int], sample_rows: int) -> DataFrame:
+    """``(label, turn, text)`` for the texts with the least hashes in each language."""
     quota = sample_rows // max(len(sizes), 1)
-
-    def count(texts: list[bytes]) -> pa.Array:
-        fields = dict.fromkeys(("used", "counts"), pa.list_(pa.int32()))
-        return pa.array([_ngram_counts(decoded(text)) for text in texts], pa.struct(fields))
-
     # Thinning to about twice the quota first keeps the shuffle and the window small.
     size_of = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))
     size = size_of.cast("MAP<STRING, BIGINT>")[F.col("label")]
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
-    counts = map_texts(count, "used ARRAY<INT>, counts ARRAY<INT>", F.col("text"))
-    sample = (
+    return (
         examples.withColumn("hash", F.xxhash64("text"))
         .where(F.pmod("hash", size) < 2 * quota)
         .dropDuplicates(["label", "hash"])
-        .withColumn("turn", turn)
+        .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("hash")))
         .where(F.col("turn") <= quota)
-        .select("label", "turn", counts.alias("ngrams"))
-        .select("label", "turn", "ngrams.*")
+        .select("label", "turn", "text")
     )
-    return sample.toArrow().sort_by([("label", "ascending"), ("turn", "ascending")])
+
+
+def _fit(
+    sample: DataFrame, languages: list[str], idf: np.ndarray, optimiser: Ftrl
+) -> tuple[np.ndarray, float]:
+    """The weights and the temperature. Only the weights that are not zero are collected."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitting: list[Example] = []
+        calibrating: list[Example] = []
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            vector = _tf_idf(*_ngram_counts(decoded(row["text"])), idf)
+            fold = fitting if row["turn"] % _CALIBRATION_FOLDS else calibrating
+            fold.append((*vector, languages.index(row["label"])))
+
+        weights = optimiser.fit(fitting, _FEATURES, len(languages))
+        logits = np.array([values @ weights[used] for used, values, _ in calibrating], float)
+        temperature = fit_temperature(logits, np.array([label for _, _, label in calibrating]))
+        cells = np.flatnonzero(weights)
+        columns = [cells, weights.flat[cells], np.full(len(cells), temperature)]
+        yield pa.record_batch(columns, ["cell", "weight", "temperature"])
+
+    ordered = sample.repartition(1).sortWithinPartitions("label", "turn")
+    fitted = ordered.mapInArrow(fit, "cell BIGINT, weight FLOAT, temperature DOUBLE").toArrow()
+    weights = np.zeros((_FEATURES, len(languages)), np.float32)
+    weights.flat[fitted["cell"].to_numpy()] = fitted["weight"].to_numpy()
+    return weights, fitted["temperature"][0].as_py() if fitted.num_rows else 1.0
