@@ -43,6 +43,9 @@ _FURNITURE_NAMES = frozenset(
     " navbar navigation newsletter notice pager pagination popup promo related replies reply share"
     " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Those that are unmistakable even when run together with other words, as in "commentlist".
+_FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ar|at)|cookieba|disqus|footer|sidebar")
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-social" describe an element's context, not its role.
 _DESCRIPTIVE_NAME = re.compile(r"\S*(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
@@ -189,10 +192,11 @@ class _LineParser(HTMLParser):
 
 
 def _has_furniture_name(attributes: dict[str, str]) -> bool:
-    if "class" not in attributes and "id" not in attributes:
+    if attributes.keys().isdisjoint(_NAMING_ATTRIBUTES):
         return False
-    names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return any(part.lower() in _FURNITURE_NAMES for part in _NAME_PART.findall(names))
+    names = " ".join(attributes.get(attribute, "") for attribute in _NAMING_ATTRIBUTES)
+    parts = map(str.lower, _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", names)))
+    return any(part in _FURNITURE_NAMES or _FURNITURE_STEM.search(part) for part in parts)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

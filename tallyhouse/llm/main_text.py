@@ -79,8 +79,8 @@ def cluster_threshold(values: np.ndarray) -> float:
 def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
     """The elements that the page marks as not being its article, and all inside them."""
     chars = list(accumulate(map(_own_chars, lines), initial=0))
-    titles = list(accumulate((line.element.tag == "h1" for line in lines), initial=0))
-    around_main, in_article, marked = set(), set(), set()
+    titles = _lines_before(lines, "h1")
+    around_main, in_article, marked = set(), set(), _replies(lines, elements)
     for element in reversed(elements):
         if element.tag in ("main", "body", "html") or element in around_main:
             around_main.update((element, element.parent))
@@ -101,11 +101,39 @@ def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
     return marked
 
 
+def _replies(lines: list[Line], elements: list[Element]) -> set[Element]:
+    """Untitled articles after the prose of the article around them: HTML's form of comments."""
+    titles, paragraphs = _lines_before(lines, "h1"), _lines_before(lines, "p")
+    outermost, replies = {}, set()
+    for element in elements:
+        if outer := outermost.get(element.parent):
+            outermost[element] = outer
+            follows_prose = paragraphs[element.start] > paragraphs[outer.start]
+            has_title = titles[element.end] > titles[element.start]
+            if element.tag == "article" and follows_prose and not has_title:
+                replies.add(element)
+        elif element.tag == "article":
+            outermost[element] = element
+    return replies
+
+
 def _region(
     lines: list[Line], elements: list[Element], dense_chars: np.ndarray, furniture: set[Element]
 ) -> slice:
     """The lines of the element that holds the dense text, or of the article that it is part of."""
     chars = list(accumulate(dense_chars.tolist(), initial=0))
+    titles = _lines_before(lines, "h1")
+    titled = [
+        element
+        for element in elements
+        if element.tag == "article"
+        and titles[element.end] > titles[element.start]
+        and chars[element.end] > chars[element.start]
+    ]
+    # Dense text beside the only dense article with a title is a discussion, however long it is.
+    if len(titled) == 1:
+        return slice(titled[0].start, titled[0].end)
+
     inside_out = [
         element
         for element in reversed(elements)
@@ -130,6 +158,11 @@ def _region(
     return slice(region.start, region.end)
 
 
+def _lines_before(lines: list[Line], tag: str) -> list[int]:
+    """For each position, how many earlier lines stand directly in an element of this name."""
+    return list(accumulate((line.element.tag == tag for line in lines), initial=0))
+
+
 def _own_chars(line: Line) -> int:
     return len(line.text) - line.link_chars
 

@@ -42,6 +42,13 @@ LAYOUTS = {
     "wrapped": "<body class=sidebar><form><div class='wrap has-sidebar'>{links}<div>{story}</div>",
     "misleading": "<article class=comments-open>{story}</article><div class=replies>{other}</div>",
     "own header": "<article><header>{title}<p>By nobody</p></header>{start}{rest}</article>",
+    "unnamed replies": "<main><article>{story}</article><div><p>{other}<p>{other}</div></main>",
+    "sibling replies": "<article>{story}</article><article><h3>Ann</h3><p>{other}</article>",
+    "nested replies": "<article>{story}<div><article><p>{other}</article></div></article>",
+    "nested body": "<article>{title}<article>{start}{rest}</article></article>",
+    "run-together names": "<div id=cookiebar>{other}</div><div class=commentary>{story}</div>"
+    "<ol class=commentlist><li>{other}</ol><div id=rightsidebar><p>{other}</div>",
+    "microdata": "<div>{story}<div itemprop=comment><p>{other}</div></div>",
     "unseen": "<title>{little}</title><style>p{{}}</style><script>'</p>{other}'</script>"
     "<!--{other}--><p hidden>{other}<div style='display: none'>{other}</div>"
     "<noscript><p>{other}</noscript>{story}",
@@ -60,11 +67,12 @@ def test_the_article_and_nothing_else_is_extracted(layout):
         ("<p>un<b>bro</b>ken <a href=x>link</a> in<br>a line", "unbroken link in a line"),
         ("<article><p><b>open<br><p>next</b> one</p></article>", "open\n\nnext one"),
         ("just text", "just text"),
+        ("<article><h1>a</h1>one</article><article><h1>b</h1>two", "a\n\none\n\nb\n\ntwo"),
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
         ("<![odd]><p>after", "after"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_and_white_space_are_undone(html, text):
     assert main_text(html) == text
