@@ -69,7 +69,6 @@ def dedup_paragraphs(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     *,
-    min_words: int = 20,
     passage_words: int | None = 50,
     separator: str = "\n",
     max_hashes: int = 64,
@@ -85,8 +84,8 @@ def dedup_paragraphs(
 
     Args:
         docs: The corpus.
-        similarity: What counts as a near copy.
-        min_words: Shorter paragraphs, such as headings, are not compared.
+        similarity: What counts as a near copy. Paragraphs of every length are compared; one that
+            is shorter than a shingle matches only those with the same words.
         passage_words: A verbatim passage of this length is sure to hold a section, of about half
             as many words, wherever it is pasted. ``None`` compares whole paragraphs only.
         separator: The white space between two paragraphs.
@@ -94,13 +93,13 @@ def dedup_paragraphs(
         id_col: The column that orders the documents.
         text_col: The column to clean.
     """
-    if min_words < 1 or not separator.encode().isspace():
-        raise ValueError("min_words must be at least 1, and the separator white space")
+    if not separator.encode().isspace():
+        raise ValueError("the separator must be white space")
     keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     split = F.posexplode(F.split("text", re.escape(separator))).alias("index", "text")
     paragraphs = (
         keyed.select("doc", split)
-        .where(has_words(F.col("text"), min_words))
+        .where(has_words(F.col("text")))
         .select(F.struct("doc", "index").alias("place"), "text")
     )
     keys = Banding.tuned(similarity, max_hashes).keys(F.col("text"), similarity)

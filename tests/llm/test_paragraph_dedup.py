@@ -24,7 +24,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         (row, index, paragraph)
         for row in in_corpus_order(rows)
         for index, paragraph in enumerate(row[1].split("\n"))
-        if len(paragraph.split()) >= 20
+        if paragraph.split()
     ]
     least = least_reachable(len(places), similar_pairs([place[2] for place in places]))
     later = {place[:2] for number, place in enumerate(places) if least[number] != number}
@@ -48,6 +48,29 @@ def test_only_the_earliest_paragraph_of_each_component_stays(spark, crowded):
     assert Counter((row.doc_id, row.text) for row in cleaned) == Counter(brute_force(rows))
 
 
+def test_copies_of_short_paragraphs_and_documents_go(spark):
+    rng = Random(7)
+    paragraphs = [prose(rng, words) for words in (1, 4, 5, 19)]
+    text, own = "\n".join(paragraphs), prose(rng, 3)
+    rows = [
+        (1, text),
+        (2, text),
+        (3, paragraphs[0]),
+        (4, f"{own}\n{paragraphs[1]}"),
+        (5, f"{paragraphs[3]} more"),
+        (6, f"{paragraphs[1]} more"),
+    ]
+    cleaned = collected(dedup_paragraphs(documents(spark, rows)))
+    assert sorted((row.doc_id, row.text, row.n_removed) for row in cleaned) == [
+        (*rows[0], 0),
+        (2, "", 29),
+        (3, "", 1),
+        (4, own, 4),
+        (5, "", 20),
+        (*rows[5], 0),
+    ]
+
+
 def test_a_passage_inside_longer_paragraphs_is_cut_and_its_surroundings_stay(spark):
     rng = Random(4)
     passages = [prose(rng, words) for words in (50, 60, 200)]
