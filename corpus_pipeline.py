@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines. A document that has no word left, or had none, goes."""
-    cleaned = dedup_lines(docs).where(has_words(F.col("text")))
+    cleaned = dedup_lines(docs, min_chars=1).where(has_words(F.col("text")))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*_COLUMNS)
 
 

@@ -71,8 +71,8 @@ def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that occurred before."""
-    return dedup_lines(_texts(spark, data_dir))
+    """Every document without the runs of lines that occurred before, however short."""
+    return dedup_lines(_texts(spark, data_dir), min_chars=1)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

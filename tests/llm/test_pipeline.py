@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from tallyhouse.llm.queries import CORPUS_SCHEMAS, read_corpus_table
+from tallyhouse.llm.queries import CORPUS_SCHEMAS, line_dedup, read_corpus_table
 from tallyhouse.llm.staging import stored
 from tallyhouse.sources.tables import table_path
 from tests.builders import frame
@@ -58,6 +58,20 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {row.epoch for row in mixed} == {0, 1}
 
 
+def test_a_short_footer_of_different_documents_stays_only_in_the_first(spark, tmp_path):
+    rng = Random(18)
+    bodies = [prose(rng, 12) for _ in range(30)]
+    footers = ["Read more", "x", "x"] + ["Read more"] * 27
+    rows = [(n, f"{body}\n{footers[n]}", "en") for n, body in enumerate(bodies)]
+    data_dir = write_tables(spark, tmp_path, rows)
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    staged = corpus_pipeline.remove_repeated_lines(spark, docs, data_dir)
+    for result in (staged, line_dedup(spark, data_dir)):
+        texts = [row.text for row in result.orderBy("doc_id").collect()]
+        assert texts == [rows[0][1], rows[1][1], *bodies[2:]]
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN[:1]], ids=["no document", "one"])
 def test_the_smallest_corpora_pass_through(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows))
