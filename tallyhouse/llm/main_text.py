@@ -120,8 +120,9 @@ def _replies(lines: list[Line], elements: list[Element]) -> set[Element]:
 def _region(
     lines: list[Line], elements: list[Element], dense_chars: np.ndarray, furniture: set[Element]
 ) -> slice:
-    """The lines of the element that holds the dense text, or of the article that it is part of."""
+    """The lines that hold the dense text, with edges set by the titled article that leads it."""
     chars = list(accumulate(dense_chars.tolist(), initial=0))
+    region = _dense_container(lines, elements, chars, furniture)
     titles = _lines_before(lines, "h1")
     titled = [
         element
@@ -130,10 +131,35 @@ def _region(
         and titles[element.end] > titles[element.start]
         and chars[element.end] > chars[element.start]
     ]
-    # Dense text beside the only dense article with a title is a discussion, however long it is.
-    if len(titled) == 1:
-        return slice(titled[0].start, titled[0].end)
+    if len(titled) != 1 or not _leads(titled[0], lines, chars, furniture):
+        return slice(region.start, region.end)
 
+    (article,) = titled
+    # With this share no region can do without the article, and what follows it is a discussion.
+    if chars[article.end] - chars[article.start] > (1 - _REGION_SHARE) * chars[-1]:
+        return slice(article.start, article.end)
+    # A teaser before a story looks like a brief story before a long discussion, so both parts stay.
+    return slice(min(article.start, region.start), max(article.end, region.end))
+
+
+def _leads(article: Element, lines: list[Line], chars: list[int], furniture: set[Element]) -> bool:
+    """Whether an article outweighs the dense text that cannot be a discussion of it.
+
+    That is the text before it, and the text under a later title.
+    """
+    later_titles = (
+        index
+        for index in range(article.end, len(lines))
+        if lines[index].element.tag == "h1" and lines[index].element not in furniture
+    )
+    unrelated = chars[article.start] + chars[-1] - chars[next(later_titles, len(lines))]
+    return chars[article.end] - chars[article.start] > unrelated
+
+
+def _dense_container(
+    lines: list[Line], elements: list[Element], chars: list[int], furniture: set[Element]
+) -> Element:
+    """The element that holds the dense text, or the article that it is part of."""
     inside_out = [
         element
         for element in reversed(elements)
@@ -142,7 +168,7 @@ def _region(
     ]
     named = (element for element in inside_out if element.tag in ("article", "main"))
     if article := next(named, None):
-        return slice(article.start, article.end)
+        return article
 
     # An unnamed container is only part of the article if prose continues right beside it.
     has_prose = {
@@ -155,7 +181,7 @@ def _region(
         if outer not in has_prose and region.tag != "section":
             break
         region = outer
-    return slice(region.start, region.end)
+    return region
 
 
 def _lines_before(lines: list[Line], tag: str) -> list[int]:

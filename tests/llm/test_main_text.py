@@ -27,6 +27,7 @@ PARTS = {
     "links": "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(9)) + "</ul>",
     "other": prose(RNG, 300),
     "little": prose(RNG, 9),
+    "teaser": f"<article><h1>Elsewhere</h1><p>{prose(Random(10), 30)}</p></article>",
 }
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav>{links}</nav><main><article>{story}</article>"
@@ -45,6 +46,8 @@ LAYOUTS = {
     "unnamed replies": "<main><article>{story}</article><div><p>{other}<p>{other}</div></main>",
     "sibling replies": "<article>{story}</article><article><h3>Ann</h3><p>{other}</article>",
     "nested replies": "<article>{story}<div><article><p>{other}</article></div></article>",
+    "teaser before": "{teaser}<div>{story}</div>",
+    "teaser after": "<div>{story}</div>{teaser}",
     "nested body": "<article>{title}<article>{start}{rest}</article></article>",
     "run-together names": "<div id=cookiebar>{other}</div><div class=commentary>{story}</div>"
     "<ol class=commentlist><li>{other}</ol><div id=rightsidebar><p>{other}</div>",
@@ -60,6 +63,18 @@ def test_the_article_and_nothing_else_is_extracted(layout):
     assert main_text(LAYOUTS[layout].format(**PARTS)).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{teaser}<div>{start}{rest}</div>",
+        "<div>{start}{rest}</div>{teaser}",
+        "<main>{teaser}<div>{story}</div></main>",
+    ],
+)
+def test_a_story_is_not_lost_to_a_teaser(layout):
+    assert "\n\n".join(BLOCKS[1:]) in main_text(layout.format(**PARTS))
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
