@@ -16,45 +16,46 @@ from tallyhouse.storage.scratch import materialize, write_scratch
 _MOST_EDGES_IN_ONE_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, most_edges: float = inf) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every end of the edges ``(a, b)``, whose ids are 64-bit integers.
 
     Works by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node moves to the lowest-ranked node that it can reach
     within one partition of the edges. Fresh random ranks make the graph shrink by a constant
     share per pass whatever its shape, so long chains take logarithmically many passes. No task
-    needs a whole component or all the edges of a hub. Once the edges are counted to be few, one
-    task finishes them; ``most_edges`` is such a count, if the caller has one.
+    needs a whole component or all the edges of a hub. Once what a pass leaves is counted to be
+    little, one task finishes it.
     """
     moves = []
     for seed in count():
-        if most_edges <= _MOST_EDGES_IN_ONE_TASK:
-            roots = materialize(_local_roots(edges.coalesce(1), seed))
+        reachable = write_scratch(_local_roots(edges.hint("rebalance", "a"), seed))
+        stars = reachable.read().toDF("a", "b")
+        if reachable.row_count <= _MOST_EDGES_IN_ONE_TASK:
+            roots = materialize(_local_roots(stars.coalesce(1), seed))
             moves.append(roots.toDF("node", "component"))
             break
-        reachable = materialize(_local_roots(edges.hint("rebalance", "a"), seed))
-        move = reachable.groupBy("node").agg(
-            F.expr(f"min_by(root, xxhash64(root, {seed})) AS component")
-        )
-        moves.append(move)
-        moved = _follow(_follow(reachable.toDF("a", "b"), "a", move), "b", move)
-        left = write_scratch(
-            moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
+        lowest = F.expr(f"min_by(root, xxhash64(root, {seed})) AS component")
+        moves.append(move := reachable.read().groupBy("node").agg(lowest))
+        moved = _follow(stars, move, "a", "b").where("a != b")
+        ordered = moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        left = write_scratch(ordered.distinct())
         if not left.row_count:
             break
-        edges, most_edges = left.read(), left.row_count
+        edges = left.read()
 
     components = moves.pop()
     while moves:
-        components = materialize(_follow(moves.pop(), "component", components))
+        components = materialize(_follow(materialize(moves.pop()), components, "component"))
     return components
 
 
-def _follow(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by where they moved, if they did."""
-    found = lookup(rows, move.toDF(column, "_target"), [column], hot_in=rows)
-    return found.withColumn(column, F.coalesce("_target", column)).drop("_target")
+def _follow(rows: DataFrame, move: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns of stored rows by where they moved, if they did."""
+    moved = rows
+    for column in columns:
+        found = lookup(moved, move.toDF(column, "_target").hint("merge"), [column], hot_in=rows)
+        moved = found.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    return moved
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:

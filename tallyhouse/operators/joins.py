@@ -3,11 +3,12 @@
 Keys compare exactly, with null equal to null. One key may hold much of either side:
 
 * The right side is reduced to one row per key before it is shuffled.
-* If that passes a check of its size it is broadcast, and the left side does not move at all.
-* Otherwise the left side's hot keys are salted. ``hot_in`` says where to look for them: the left
-  side itself, or the stored rows that it comes from if those are cheaper to read.
+* The left side's hot keys are salted. ``hot_in`` says where to look for them: the left side
+  itself if it is a plain scan, or else the stored rows that it comes from.
 * Milder skew is split by adaptive execution. Spark does that only if both sides come straight
   from a shuffle, which a null-safe join ensures because it hashes derived keys.
+
+Spark chooses how to join, unless the caller puts a hint on the right side.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.partitioning import is_small, join_strategy, shuffle_partitions
+from tallyhouse.operators.partitioning import is_small, shuffle_partitions
 
 # Eight bytes each, so at most 32 MB of keys are broadcast.
 MAX_BROADCAST_HASHES = 4_000_000
@@ -77,8 +78,7 @@ def quoted(name: str) -> str:
 def _join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot_in: DataFrame | None
 ) -> DataFrame:
-    strategy = join_strategy(rows, other)
-    if strategy != "broadcast" and hot_in is not None and (hot := _hot_hashes(hot_in, keys)):
+    if hot_in is not None and not is_small(hot_in) and (hot := _hot_hashes(hot_in, keys)):
         is_hot = _hash_of(keys, typed_as=rows).isin(hot)
         salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
         # Salting by input partition also parts identical copies, and a retried task repeats it.
@@ -87,8 +87,7 @@ def _join(
         keys = [*keys, "_salt"]
     renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
     same_key = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in renamed.items())
-    other = other.withColumnsRenamed(renamed)
-    joined = rows.join(other.hint(strategy) if strategy else other, F.expr(same_key), how)
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(same_key), how)
     return joined.drop("_salt", *renamed.values())
 
 

@@ -1,22 +1,14 @@
-"""Adapting a plan to the size of its input."""
-
-from typing import Literal
+"""Scans of a few megabytes, which need no care for skew but would leave most cores idle."""
 
 from pyspark.sql import DataFrame
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-# How many times larger than their Parquet files rows may be in memory.
-_MOST_COMPRESSION = 50
-# Broadcasting pays once it saves shuffling a side this many times as large.
-_WORTHWHILE_RATIO = 4
-# Spark does not split files below this size.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_MAX_FAN_OUT = 8
+# Until every core has a split, Spark cuts files into splits of 4 MB, so fewer hold under 32 MB.
+_FEW_SPLITS = 8
 
 
 def is_small(scan: DataFrame) -> bool:
-    """Whether a plain scan has too few file splits to occupy every core even once."""
-    return _splits(scan) < _cores(scan)
+    """Whether a plain scan has only a few file splits, and fewer than there are cores."""
+    return _splits(scan) < min(_cores(scan), _FEW_SPLITS)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -24,38 +16,15 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A scan that is large enough to occupy half the cores is returned as it is, without a shuffle.
     """
-    splits = _splits(scan)
-    wanted = min(_cores(scan), splits * _MAX_FAN_OUT)
-    is_worthwhile = splits < wanted and _estimated_bytes(scan) < wanted * _SMALLEST_SPLIT_BYTES / 2
-    return scan.repartition(wanted) if is_worthwhile else scan
-
-
-def join_strategy(rows: DataFrame, other: DataFrame) -> Literal["broadcast", "merge"] | None:
-    """The hint for joining ``other`` to ``rows``, or none if Spark can be left to choose.
-
-    Above its broadcast threshold Spark shuffles, and then decides by true sizes. Below it, Spark
-    trusts an estimate from compressed files, which can be thirty times too low. So unless that
-    estimate is tiny, ``other`` is measured first, or just shuffled if ``rows`` is hardly larger.
-    """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = _estimated_bytes(other)
-    if estimate > threshold:
-        return None
-    if estimate * _MOST_COMPRESSION <= MAX_BROADCAST_BYTES:
-        return "broadcast"
-    if _estimated_bytes(rows) < estimate * _WORTHWHILE_RATIO:
-        return "merge"
-    measured = other.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return "broadcast" if measured <= MAX_BROADCAST_BYTES else "merge"
+    splits, cores = _splits(scan), _cores(scan)
+    return scan.repartition(min(cores, splits * _FEW_SPLITS)) if 0 < 2 * splits < cores else scan
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions these rows would be shuffled."""
-    return rows.sparkSession._jconf.numShufflePartitions()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
 def _splits(scan: DataFrame) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import QualityError
 from tallyhouse.operators.joins import matching, missing_from, quoted
-from tallyhouse.operators.partitioning import join_strategy
+from tallyhouse.operators.partitioning import is_small
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.storage.scratch import materialize
 
@@ -101,7 +101,7 @@ class Relationship(Constraint):
     def violations(self, tables: Tables) -> DataFrame:
         parents = tables[self.parent_table].select(quoted(self.parent_column)).toDF(self.column)
         rows, key = self._watched_rows(tables), [self.column]
-        if join_strategy(rows, parents) == "broadcast":
+        if is_small(rows):
             return missing_from(rows, parents, key)
         # Missing keys are usually few. Finding them first spares the rows a shuffle.
         missing = missing_from(rows.select(quoted(self.column)).distinct(), parents, key)

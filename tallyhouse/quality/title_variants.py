@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.partitioning import join_strategy, spread
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.storage.scratch import materialize
 
 MIN_LENGTH = 8
@@ -36,8 +36,10 @@ def variant_groups(silver: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame
     """Every title with the commonest title that a chain of links, of any length, connects it to."""
     titles = _titles(silver)
     components = connected_components(_links(titles, min_length).select("a", "b"))
-    members = lookup(titles, components.toDF("id", "component"), ["id"]).selectExpr(
-        "game_title", "row_count", "coalesce(component, id) AS game"
+    members = materialize(
+        lookup(titles, components.toDF("id", "component"), ["id"]).selectExpr(
+            "game_title", "row_count", "coalesce(component, id) AS game"
+        )
     )
     games = members.groupBy("game").agg(
         F.expr("min(struct(-row_count, game_title)).game_title AS canonical_title"),
@@ -96,7 +98,7 @@ def _hash_matches(titles: DataFrame) -> DataFrame:
     whole = cut(_STRETCH - 1).selectExpr("id AS b", "xxhash64(frame, stretch) AS rest")
     # Spark's size estimate overlooks explode, so it would broadcast a row per character.
     replaced = ones.join(others.hint("merge"), ["rest", "place"]).where("a < b")
-    removed = ones.join(whole.hint(join_strategy(ones, whole) or "merge"), "rest")
+    removed = ones.join(whole, "rest")
     return replaced.selectExpr("a", "b", "place", "true AS is_replacement").union(
         removed.selectExpr("a", "b", "place", "false")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A size estimated from compressed files can be thirty times too low. So only tiny sides are
+    # broadcast on an estimate, and larger ones once adaptive execution has measured them.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Recording the Python call site of every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs of many steps generate more than the 100 classes that Spark keeps by default.
@@ -33,5 +38,6 @@ def build_session(
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run jobs that do not depend on each other at once, and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = (inheritable_thread_target(spark)(job) for job in jobs)
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]
