@@ -1,23 +1,43 @@
 """Running Python over Arrow batches in pieces of bounded size."""
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for the arrays derived from a piece to stay in the processor's cache.
 _PIECE_BYTES = 2**19
 
 
+class PerWorker:
+    """An object that each Python worker builds once from broadcast values, and then keeps."""
+
+    def __init__(self, spark: SparkSession, build: Callable[..., Any], *values: Any) -> None:
+        self._build = build
+        self._shared = spark.sparkContext.broadcast({"values": values})
+
+    def get(self) -> Any:
+        # A worker keeps a broadcast value from one task to the next, and with it what is added.
+        held = self._shared.value
+        if "built" not in held:
+            held["built"] = self._build(*held["values"])
+        return held["built"]
+
+
 def pieces(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows, each with about half a megabyte of text plus its last row."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    piece = (np.cumsum(sizes) - sizes) // _PIECE_BYTES
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy())
+
+
+def slices(sizes: np.ndarray, total: int = _PIECE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows whose sizes, without the last row's, stay below ``total``."""
+    piece = (np.cumsum(sizes, dtype=np.int64) - sizes) // total
     starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return map(slice, starts, [*starts[1:], len(sizes)])
 
 
 def map_texts(
