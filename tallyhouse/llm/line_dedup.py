@@ -23,7 +23,7 @@ def dedup_lines(
     docs: DataFrame,
     *,
     min_lines: int = 1,
-    min_chars: int = 20,
+    min_chars: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -31,9 +31,10 @@ def dedup_lines(
 
     From each line, take the shortest run with ``min_lines`` lines and ``min_chars`` characters.
     If that occurs more than once, in one document or several, it is extended for as long as all
-    its copies agree, and all copies but the earliest are deleted. So a short line such as ``}``
-    goes only as part of a longer repeat. Lines are compared without surrounding white space.
-    Blank lines are skipped, and deleted only between two deleted lines.
+    its copies agree, and all copies but the earliest are deleted. By default every repeated line
+    counts; for source code, a greater ``min_chars`` lets a lone ``}`` stay. Lines are compared
+    without surrounding white space. Blank lines are skipped, and deleted only between two deleted
+    lines.
 
     Adds ``removed``, the half-open ranges of deleted line numbers from 0, and ``n_removed``, the
     lines in them. Null and empty texts stay as they are, long ones count in full, and an empty
@@ -81,7 +82,7 @@ def _stretches(docs: DataFrame) -> DataFrame:
     line_ids = stored(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
     gaps = F.col("number") - F.dense_rank().over(Window.partitionBy("doc").orderBy("number"))
     return stored(
-        lookup(lines, line_ids, ["digest"], hot_in=lines)
+        lookup(lines, line_ids.hint("merge"), ["digest"], hot_in=lines)
         .where("symbol IS NOT NULL")
         .withColumn("gaps", gaps)
         .groupBy("doc", "gaps")

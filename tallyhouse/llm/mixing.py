@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import pack, unpack
-from tallyhouse.llm.staging import store, stored
+from tallyhouse.llm.staging import looked_up, store, stored
 from tallyhouse.llm.text import word_count
 from tallyhouse.operators.joins import lookup
 
@@ -98,18 +98,18 @@ def mix(
     )
     tickets = stored(packed.drop("row")).where("tokens > 0")
     leaves = stored(tickets.groupBy("leaf").agg(F.sum("tokens").alias("available")))
-    epochs = stored(
+    epochs = store(
         leaf_budgets(leaves, recipe).selectExpr(
             "leaf", "budget DIV available AS whole_epochs", "budget % available AS wanted"
         )
     )
-    last_draws = _last_draws(lookup(tickets, epochs, ["leaf"], hot_in=tickets), recipe.seed)
-    quotas = stored(lookup(epochs.drop("wanted"), last_draws, ["leaf"]))
+    last_draws = _last_draws(looked_up(tickets, epochs, ["leaf"], hot_in=tickets), recipe.seed)
+    quotas = store(lookup(epochs.read().drop("wanted"), last_draws, ["leaf"]))
 
     in_prefix = _draw(recipe.seed, "whole_epochs") <= F.col("last_draw")
     uses = F.col("whole_epochs") + F.when(in_prefix, 1).otherwise(0)
     used_in = F.when((uses > 0) & (F.col("tokens") > 0), F.sequence(F.lit(0), uses - 1))
-    chosen = lookup(packed, quotas, ["leaf"], hot_in=tickets)
+    chosen = looked_up(packed, quotas, ["leaf"], hot_in=tickets)
     return unpack(
         chosen.withColumn("epoch", F.explode(used_in)),
         {
@@ -188,7 +188,7 @@ def _last_draws(tickets: DataFrame, seed: int) -> DataFrame:
     for shift in range(64 - _DIGIT_BITS, 0, -_DIGIT_BITS):
         ends = store(_end_buckets(pending, shift), F.max("size").alias("largest"))
         pending = stored(
-            lookup(pending.drop("wanted"), ends.read(), ["leaf"], hot_in=pending)
+            looked_up(pending.drop("wanted"), ends, ["leaf"], hot_in=pending)
             .where(F.shiftright("draw", shift) == F.col("bucket"))
             .select("leaf", "tokens", "wanted", "draw")
         )

@@ -47,7 +47,8 @@ def dedup_passages(
         partial(_sample, min_words), f"heads ARRAY<BIGINT>, echoes {SPANS}", F.col("text")
     )
     sampled = stored(keyed.select("doc", sample.alias("sample")).select("doc", "sample.*"))
-    repeats = _later_windows(_shared_suffixes(keyed, sampled, min_words), min_words)
+    # A range sort reads its input twice, the first time for a sample.
+    repeats = _later_windows(stored(_shared_suffixes(keyed, sampled, min_words)), min_words)
     passages = stored(merged_spans(repeats.union(sampled.select("doc", F.inline("echoes")))))
     return cut_documents(docs, passages, lambda _, spans: as_pairs(spans), id_col, text_col)
 
@@ -106,7 +107,7 @@ def _shared_suffixes(docs: DataFrame, sampled: DataFrame, min_words: int) -> Dat
     heads = sampled.select("doc", F.explode("heads").alias("head"))
     shared = stored(heads.groupBy("head").count().where("count > 1").select("head"))
     wanted = stored(
-        matching(heads, shared, ["head"], hot_in=heads)
+        matching(heads, shared.hint("merge"), ["head"], hot_in=heads)
         .groupBy("doc")
         .agg(F.collect_set("head").alias("heads"))
     )

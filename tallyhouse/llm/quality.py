@@ -91,7 +91,7 @@ def judge_quality(
     if rules is None:
         text = F.coalesce(text_col, F.lit(""))
         rules = size_rules(text) | style_rules(text)
-    plan = plan_cascade(_sample(docs, sample_rows, text_col), rules)
+    plan = plan_cascade(_sample(docs, sample_rows), rules)
     return apply_cascade(docs, {step.rule: rules[step.rule] for step in plan})
 
 
@@ -207,7 +207,6 @@ def _timed(fails: Column) -> Column:
     return let(clock, since)
 
 
-def _sample(docs: DataFrame, size: int, text_col: str) -> DataFrame:
-    """At most ``size`` rows, drawn from the whole table by a hash of their text."""
-    drawn = F.pmod(F.xxhash64(text_col), F.lit(max(docs.count(), 1))) < size
-    return stored(docs.where(drawn).limit(size))
+def _sample(docs: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows of the whole table. Every row has the same chance, repeated or not."""
+    return stored(docs.sample(min(size / max(docs.count(), 1), 1.0), seed=0).limit(size))

@@ -1,8 +1,11 @@
 """Intermediate tables on shared storage, which cut lineage and outlive any executor."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.parquet import Written
@@ -12,20 +15,36 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # At under 200 bytes a row, no broadcast exceeds 50 MB.
 _MOST_BROADCAST_ROWS = 250_000
 
+_switching = Lock()
+_writers: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, str] = {}
+
 
 def store(rows: DataFrame, *metrics: Column) -> Written:
-    """Write rows to scratch space, measuring ``metrics``, and free the shuffles that made them.
+    """Write rows to scratch space, measuring ``metrics``, and free the shuffles that made them."""
+    with releasing_shuffles(rows.sparkSession):
+        return write_scratch(rows, *metrics)
+
 
-    Spark would otherwise keep those files until the next garbage collection, and a job of many
-    steps would need disk for all of them at once.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as soon as it ends.
+
+    It would otherwise keep them until the next garbage collection, and a job of many steps would
+    need disk for all of them at once. The last thread to leave restores the session's setting.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    with _switching:
+        _own_settings.setdefault(spark, spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _writers[spark] += 1
     try:
-        return write_scratch(rows, *metrics)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        with _switching:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, _own_settings.pop(spark))
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -51,4 +70,4 @@ def looked_up(
     """
     if values.row_count <= _MOST_BROADCAST_ROWS:
         return rows.join(join_side(values), list(keys), "left")
-    return lookup(rows, values.read(), keys, hot_in=hot_in)
+    return lookup(rows, join_side(values), keys, hot_in=hot_in)

@@ -123,7 +123,7 @@ def _near_copies(
     reports = store(_reports(candidates, similarity))
 
     edges = reports.read().where("id != root").selectExpr("root AS a", "id AS b")
-    components = store(connected_components(edges, reports.row_count).toDF("id", "component"))
+    components = store(connected_components(edges).toDF("id", "component"))
     placed = candidates.select("id", "place").join(join_side(components), "id")
     earliest = store(placed.groupBy("component").agg(F.min("place").alias("first")))
     links = reports.read().groupBy("id").agg(F.sum("links").alias("links"))

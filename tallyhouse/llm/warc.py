@@ -167,7 +167,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """``(page_id, url, html)`` as they were written, each revisit with the payload it refers to."""
     records = store(read_archive(spark, folder)).read()
     responses, revisits = (records.where(f"record_type = '{t}'") for t in ("response", "revisit"))
-    payloads = responses.selectExpr("record_id AS refers_to_record", "payload")
+    payloads = responses.selectExpr("record_id AS refers_to_record", "payload").hint("merge")
     resolved = lookup(revisits.drop("payload"), payloads, ["refers_to_record"], hot_in=revisits)
     return responses.unionByName(resolved).selectExpr("page_id", "url", "string(payload) AS html")
 
@@ -199,7 +199,7 @@ def _revisit_notes(index: DataFrame, layout: Layout) -> DataFrame:
         F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies")
     )
     return (
-        lookup(large, originals.where("copies > 1"), ["digest"], hot_in=large)
+        lookup(large, originals.where("copies > 1").hint("merge"), ["digest"], hot_in=large)
         .where("copies > 1")
         .select("page_id", "url", "digest", "original")
     )

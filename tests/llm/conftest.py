@@ -7,12 +7,13 @@ from tests.comparison import plan_of, written_plans
 
 
 @pytest.fixture
-def crowded(settings, monkeypatch) -> None:
+def crowded(settings, monkeypatch, large_tables) -> None:
     """Make small inputs take the ways of large ones: salted shuffles and many Arrow batches."""
     settings(
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
         }
