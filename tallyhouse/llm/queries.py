@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language, quality, warc
+from tallyhouse.llm import bpe, language, manifest, quality, warc
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.divergence import term_shares
 from tallyhouse.llm.jaccard_join import jaccard_join
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.main_text import extract_main_text
@@ -72,7 +73,7 @@ def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occurred before, however short."""
-    return dedup_lines(_texts(spark, data_dir), min_chars=1)
+    return dedup_lines(_texts(spark, data_dir))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +124,24 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_passages(_texts(spark, data_dir))
 
 
+def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and digests of their ids and of what those decode to."""
+    vocabulary = bpe.Vocabulary.read("byte_bpe_50k.tiktoken", tokenizer_dir)
+    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).selectExpr(
+        "doc_id",
+        "CAST(size(token_ids) AS BIGINT) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(token_ids AS ARRAY<STRING>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from every other of its language, and its ten most telling terms."""
+    shares = term_shares(read_corpus_table(spark, data_dir, "documents"))
+    pairs = shares.pairs().withColumn("part", F.lit("pair"))
+    terms = shares.telling_terms().withColumn("part", F.lit("term"))
+    return pairs.union(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

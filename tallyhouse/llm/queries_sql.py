@@ -43,3 +43,41 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        items IS NOT NULL AS contaminated
 FROM texts LEFT JOIN found USING (id) WHERE NOT is_item
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, count(doc) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), overall AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang) AS q
+    FROM (SELECT lang, term, sum(n) AS n FROM counts GROUP BY ALL)
+), gaps AS (
+    SELECT lang, a.source, b.source AS item, (a.p - b.p) * (a.p - b.p) // (a.p + b.p) AS gap
+    FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, sum(gap) AS value
+    FROM gaps WHERE source != item GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares JOIN overall USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
