@@ -11,6 +11,7 @@ A file whose name ends in ``.json`` holds the same as JSON, and needs no PyYAML.
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -33,12 +34,29 @@ from tallyhouse.sources.literals import literal_rows
 from tallyhouse.storage.table import Table
 
 
+@dataclass(frozen=True)
+class _Entries:
+    """A mapping as it is written. A dictionary would keep only the last of a repeated key."""
+
+    pairs: list[tuple[Any, Any]]
+
+    def __repr__(self) -> str:
+        return "{" + ", ".join(f"{key}: {value!r}" for key, value in self.pairs) + "}"
+
+
 def read_declarations(path: Path) -> list[Constraint]:
-    """The distinct constraints in a file. Anything that is not understood is refused."""
+    """The distinct constraints in a file. Anything that is not understood is refused.
+
+    A table or column may be named several times, and then has the checks of all its mentions.
+    """
+    sections = _expect(_Entries, _parse(path)).pairs
+    if unknown := [name for name, _ in sections if name != "tables"]:
+        raise DeclarationError(f"{path} has an unknown section: {unknown[0]}")
     declared = [
         _constraint(str(table), str(column), check)
-        for table, columns in _expect(dict, _expect(dict, _parse(path)).get("tables")).items()
-        for column, checks in _expect(dict, columns).items()
+        for _, tables in sections
+        for table, columns in _expect(_Entries, tables).pairs
+        for column, checks in _expect(_Entries, columns).pairs
         for check in _expect(list, checks)
     ]
     if not declared:
@@ -83,25 +101,41 @@ def _constraint(table: str, column: str, check: Any) -> Constraint:
             return NotNull(table, column)
         case Unique.name:
             return Unique(table, column)
-        case {Relationship.name: {"table": str(parent), "column": str(key)}, **rest} if not rest:
-            return Relationship(table, column, parent, key)
+        case _Entries([(Relationship.name, _Entries([_, _] as parts))]):
+            match {str(name): value for name, value in parts}:
+                case {"table": str(parent), "column": str(key)}:
+                    return Relationship(table, column, parent, key)
     raise DeclarationError(f"{table}.{column} has an unknown check: {check}")
 
 
 def _parse(path: Path) -> Any:
-    if path.suffix == ".json":
-        parse, malformed = json.loads, json.JSONDecodeError
-    elif find_spec("yaml"):
-        parse, malformed = import_module("yaml").safe_load, import_module("yaml").YAMLError
-    else:
-        raise TallyhouseError("reading YAML needs PyYAML: install tallyhouse[yaml]")
     try:
-        return parse(path.read_text(encoding="utf-8"))
-    except (OSError, malformed) as error:
+        text = path.read_text(encoding="utf-8")
+        if path.suffix == ".json":
+            return json.loads(text, object_pairs_hook=_Entries)
+        return _yaml(text)
+    except (OSError, ValueError) as error:
         raise DeclarationError(f"cannot read {path}: {error}") from error
 
 
+def _yaml(text: str) -> Any:
+    if not find_spec("yaml"):
+        raise TallyhouseError("reading YAML needs PyYAML: install tallyhouse[yaml]")
+    yaml = import_module("yaml")
+
+    class Loader(yaml.SafeLoader):
+        def construct_entries(self, node: Any) -> _Entries:
+            self.flatten_mapping(node)
+            return _Entries(self.construct_pairs(node, deep=True))
+
+    Loader.add_constructor(Loader.DEFAULT_MAPPING_TAG, Loader.construct_entries)
+    try:
+        return yaml.load(text, Loader)
+    except yaml.YAMLError as error:
+        raise ValueError(error) from error
+
+
 def _expect[T](kind: type[T], value: Any) -> T:
     if not isinstance(value, kind):
-        raise DeclarationError(f"expected a {'mapping' if kind is dict else 'list'}, not {value!r}")
+        raise DeclarationError(f"expected a {'list' if kind is list else 'mapping'}, not {value!r}")
     return value

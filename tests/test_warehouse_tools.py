@@ -11,6 +11,7 @@ from tallyhouse.operators.loading import append_batches
 from tallyhouse.plans import elt
 from tallyhouse.plans.publishing import export_by_year
 from tallyhouse.plans.upkeep import run_upkeep
+from tallyhouse.quality.constraints import NotNull, Unique
 from tallyhouse.quality.declarations import read_declarations, run_declared
 from tallyhouse.queries import warehousing, warehousing_sql
 from tallyhouse.storage.warehouse import LAYERS, Warehouse
@@ -19,6 +20,7 @@ from tests.builders import frame, raw_row, tuples, week
 from tests.comparison import assert_matches_sql
 from tests.stops import stopped_at_commit
 
+REFERS = "relationships: {table: numbers, column: id}"
 STAR_QUERY = "SELECT title FROM gold_fct_sales JOIN gold_dim_game USING (game_id)"
 
 
@@ -69,6 +71,9 @@ def test_a_declared_check_makes_the_command_fail(warehouse, tmp_path):
         ("tables: {numbers: {id: [{relationships: {table: numbers}}]}}", "unknown check"),
         ("tables: {numbers: {id: unique}}", "expected a list"),
         ("tables: {}", "declares no check"),
+        ("tables: {numbers: {id: [unique]}}\ntabels: {numbers: {id: [not_null]}}", "section"),
+        ("tables: {numbers: {id: [{relationships: {table: a, column: b, table: c}}]}}", "unknown"),
+        (f"tables: {{numbers: {{id: [{{{REFERS}, {REFERS}}}]}}}}", "unknown check"),
         ("tables: {", "cannot read"),
     ],
 )
@@ -79,6 +84,30 @@ def test_a_faulty_declaration_is_refused_before_any_check(spark, table, tmp_path
     assert not table.exists
 
 
+@pytest.mark.parametrize("ending", ["yml", "json"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        '{"tables": {"t": {"id": ["unique"], "id": ["not_null"]}}}',
+        '{"tables": {"t": {"id": ["unique"]}, "t": {"id": ["not_null", "unique"]}}}',
+        '{"tables": {"t": {"id": ["unique"]}}, "tables": {"t": {"id": ["not_null"]}}}',
+    ],
+    ids=["column", "table", "section"],
+)
+def test_naming_something_again_loses_none_of_its_checks(spark, table, tmp_path, text, ending):
+    (declared := tmp_path / f"checks.{ending}").write_text(text)
+    twice = spark.range(2).selectExpr("7 AS id")
+    result = run_declared({"t": twice}, read_declarations(declared), table)
+    assert tuples(result.report, "check_name", "passed") == [("not_null", True), ("unique", False)]
+
+
+def test_checks_that_a_table_inherits_add_to_its_own(tmp_path):
+    (declared := tmp_path / "checks.yml").write_text(
+        "tables:\n  a: &keyed\n    id: [unique]\n  b:\n    <<: *keyed\n    id: [not_null]\n"
+    )
+    assert read_declarations(declared) == [Unique("a", "id"), Unique("b", "id"), NotNull("b", "id")]
+
+
 def test_a_plain_read_of_the_export_folder_gives_the_last_export(spark, warehouse, tmp_path):
     export = str(tmp_path / "export")
     load_and_build(warehouse, raw_row("Old", as_of="2019-01-31"))
