@@ -80,7 +80,7 @@ def _join(
 ) -> DataFrame:
     if hot_in is not None and not is_small(hot_in) and (hot := _hot_hashes(hot_in, keys)):
         is_hot = _hash_of(keys, typed_as=rows).isin(hot)
-        salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
         # Salting by input partition also parts identical copies, and a retried task repeats it.
         rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -98,7 +98,7 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         .selectExpr(f"approx_top_k(key, {_MOST_HOT_KEYS})", "count(*)")
         .first()
     )
-    least = max(MIN_HOT_ROWS, total / shuffle_partitions(rows))
+    least = max(MIN_HOT_ROWS, total / shuffle_partitions(rows.sparkSession))
     return [key for key, count in commonest if count >= least]
 
 

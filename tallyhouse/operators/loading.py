@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import matching, missing_from, narrowed_to, quoted
 from tallyhouse.operators.ordered import running_sums
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import LOAD_NO, Table
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +27,16 @@ def load_key(header: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([header[0], *REPORT_KEY]))
 
 
+def loaded_after(table: Table, version: int | None) -> DataFrame:
+    """The rows that came after a version: all of them, if the table was replaced since.
+
+    This is a filter on the load number, by which Parquet skips the files of earlier loads.
+    """
+    if not table.has_grown_from(version):
+        return table.read()
+    return table.numbered().where(F.col(LOAD_NO) > version).drop(LOAD_NO)
+
+
 def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming rows whose load key is not stored."""
     keys = load_key(incoming.columns)

@@ -1,32 +1,80 @@
-"""Loads that replace stored rows, for corrections that an append-only load would ignore."""
+"""Loads that replace stored rows, for corrections that an append-only load would ignore.
 
-from collections.abc import Sequence
+Each is an anti-join over the partitions that hold a replaced row, written anew and committed in
+their place. Rows of reports are rewritten into one partition per report quarter, so a load or an
+adopted archive is split up by its first correction, and later ones touch only their own quarters.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import report_date
 from tallyhouse.operators.joins import matching, missing_from, narrowed_to, quoted
 from tallyhouse.operators.loading import rows_of_arrivals
 from tallyhouse.session import side_by_side
-from tallyhouse.storage.table import FILE_NAME, Table, is_in_files
+from tallyhouse.storage.parquet import Written
+from tallyhouse.storage.table import LOAD_NO, PARTITION, Table
 
 CORRECTION_KEY = ("source", "as_of", "game_title", "platform")
 
+_LAST_REVISION = "last revision"
+
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """In one commit, put ``rows`` in place of all stored rows that share a key with them.
 
-    Only the files that hold such a row are rewritten, so new keys alone are a plain append.
-    ``rows`` is computed exactly once.
+    New keys alone are a plain append. ``rows`` is computed exactly once.
     """
     arrived = table.stage(rows)
-    has_both = table.exists and arrived.row_count
-    if has_both and (touched := _files_with_keys(table.read(), arrived.read(), keys)):
-        stored = table.read().where(is_in_files(touched))
-        survivors = missing_from(stored, arrived.read(), keys, hot_in=stored)
-        table.append(survivors, arrived, retire=touched)
-    else:
-        table.append(arrived)
+    exchange(table, arrived.read().select(*keys), arrived)
+
+
+def exchange(table: Table, outgoing: DataFrame, incoming: Written) -> None:
+    """In one commit, delete the rows whose key is a row of ``outgoing``, and add staged rows."""
+    touched = _folders_with(table, outgoing)
+    survivors = [_without(table.numbered(touched), outgoing)] if touched else []
+    table.append(incoming, *survivors, instead_of=touched)
+
+
+def revise(
+    table: Table, outgoing: DataFrame, incoming: Written, progress: Mapping[str, int] | None = None
+) -> None:
+    """An :func:`exchange` in a table of reports, which :func:`revised_after` will then name.
+
+    The first column of ``outgoing`` is ``source``. The names are logged ahead of the commit, since
+    a report that is derived again without need does no harm.
+    """
+    if not (touched := _folders_with(table, outgoing)):
+        table.append(incoming, progress=progress)
+        return
+    stored, version = table.numbered(touched), table.version + 1
+    reports = matching(stored[outgoing.columns].distinct(), outgoing, outgoing.columns)
+    names = reports.selectExpr("source", f"{version}L AS version").distinct()
+    by_quarter = (
+        _without(stored, outgoing)
+        .withColumn(PARTITION, _report_quarter())
+        .hint("rebalance", PARTITION)
+        .sortWithinPartitions(PARTITION, "source")
+    )
+    _, survivors = side_by_side(
+        table.spark, lambda: revision_log(table).append(names), lambda: table.stage(by_quarter)
+    )
+    marks = {**(progress or {}), _LAST_REVISION: version}
+    table.append(incoming, survivors, progress=marks, instead_of=touched)
+
+
+def revised_after(table: Table, version: int) -> DataFrame | None:
+    """The ``source`` of each report that has lost a row since a version; ``None`` if none has."""
+    if table.progress.get(_LAST_REVISION, 0) <= version:
+        return None
+    return revision_log(table).read().where(F.col("version") > version)[["source"]].distinct()
+
+
+def revision_log(table: Table) -> Table:
+    """The table beside this one that says which ``version`` revised which ``source``."""
+    return Table(table.spark, f"{table.path}_revisions")
 
 
 def log_changes(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -34,28 +82,29 @@ def log_changes(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
     Outdated rows are dropped whenever the table has doubled, so a change costs its own size.
     """
-    stamped = rows.withColumn("_version", F.lit(table.version + 1).cast("long"))
-    changes = table.stage(stamped.sortWithinPartitions(*keys))
+    changes = table.stage(rows.sortWithinPartitions(*keys))
     logged = table.progress.get("logged rows", 0) + changes.row_count
     settled = table.progress.get("settled rows") or logged
     table.append(changes, progress={"logged rows": logged, "settled rows": settled})
     if logged > 2 * settled:
-        current = table.stage(_newest(table.read(), keys).orderBy(*keys))
+        current = table.stage(current_rows(table, keys).orderBy(*keys))
         sizes = dict.fromkeys(("logged rows", "settled rows"), current.row_count)
         table.replace(current, progress={**table.progress, **sizes})
 
 
 def current_rows(table: Table, keys: Sequence[str], of: DataFrame | None = None) -> DataFrame:
     """The newest row of each key that :func:`log_changes` wrote, or only ``of`` the given keys."""
-    logged = table.read()
+    logged = table.numbered()
     if of is not None:
         logged = matching(narrowed_to(logged, of, keys), of, keys)
-    return _newest(logged, keys).drop("_version")
+    newest = F.max_by(F.struct(*map(quoted, table.schema.names)), LOAD_NO).alias("_newest")
+    return logged.groupBy(*keys).agg(newest).select("_newest.*")
 
 
 def apply_corrections(table: Table, batches: DataFrame) -> None:
     """Merge batches into a raw table, so that the latest figures for a title and platform hold."""
-    upsert(table, _latest_deliveries(batches, CORRECTION_KEY).distinct(), CORRECTION_KEY)
+    corrected = table.stage(_latest_deliveries(batches, CORRECTION_KEY).distinct())
+    revise(table, corrected.read().select(*CORRECTION_KEY), corrected)
 
 
 def replace_reports(table: Table, batches: DataFrame, quarantine: Table) -> None:
@@ -63,17 +112,12 @@ def replace_reports(table: Table, batches: DataFrame, quarantine: Table) -> None
 
     Rows without a ``source`` belong to no report and go to ``quarantine``, once per batch.
     """
-    latest = _latest_deliveries(batches.where("source IS NOT NULL"), ["source"])
-    side_by_side(
+    _, latest = side_by_side(
         table.spark,
         lambda: upsert(quarantine, batches.where("source IS NULL"), ["extracted_at"]),
-        lambda: upsert(table, latest, ["source"]),
+        lambda: table.stage(_latest_deliveries(batches.where("source IS NOT NULL"), ["source"])),
     )
-
-
-def _newest(logged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    newest = F.max_by(F.struct(*map(quoted, logged.columns)), "_version").alias("_newest")
-    return logged.groupBy(*keys).agg(newest).select("_newest.*")
+    revise(table, latest.read().select("source"), latest)
 
 
 def _latest_deliveries(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,8 +126,19 @@ def _latest_deliveries(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows_of_arrivals(batches, last)
 
 
-def _files_with_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Only file names are collected: no more than Spark lists anyway to read the table."""
-    candidates = narrowed_to(stored.withColumn("_file", F.expr(FILE_NAME)), rows, keys)
-    files = matching(candidates.select("_file", *keys).distinct(), rows, keys)[["_file"]].distinct()
-    return sorted(row["_file"] for row in files.collect())
+def _report_quarter() -> Column:
+    return F.coalesce(F.date_format(report_date("source"), "yyyy-QQQ"), F.lit("undated"))
+
+
+def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return missing_from(stored, keys, keys.columns, hot_in=stored)
+
+
+def _folders_with(table: Table, keys: DataFrame) -> set[str]:
+    """Which of the partitions in a table's manifest hold one of these keys."""
+    if not table.folders:
+        return set()
+    folder = table.folder_of("_metadata.file_path").alias("_folder")
+    located = table.read().select(*keys.columns, folder)
+    found = matching(narrowed_to(located, keys, keys.columns).distinct(), keys, keys.columns)
+    return {name for (name,) in found[["_folder"]].distinct().collect()}

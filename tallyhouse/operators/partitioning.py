@@ -1,6 +1,6 @@
 """Scans of a few megabytes, which need no care for skew but would leave most cores idle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Until every core has a split, Spark cuts files into splits of 4 MB, so fewer hold under 32 MB.
 _FEW_SPLITS = 8
@@ -20,11 +20,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(min(cores, splits * _FEW_SPLITS)) if 0 < 2 * splits < cores else scan
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many partitions these rows would be shuffled."""
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a session shuffles."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _splits(scan: DataFrame) -> int:

@@ -1,25 +1,31 @@
-"""Extending silver and the star by what is new, with the outcome of a full rebuild.
+"""Bringing silver and the star up to date by what has changed, with the outcome of a full rebuild.
 
 Each layer commits, together with its rows, the version of the layer below that it reflects. A
-refresh reads only what was appended since, so it can stop and resume at any point. If the layer
-below was rewritten rather than appended to, the refresh falls back to a rebuild.
+refresh takes the rows with a greater load number, and derives again the reports that have been
+revised since. So it can stop and resume at any point, and upkeep in between changes nothing. Only
+if the layer below was replaced as a whole is there a rebuild.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import schemas
 from tallyhouse.operators import star
 from tallyhouse.operators.joins import lookup, matching, missing_from, narrowed_to
+from tallyhouse.operators.loading import loaded_after
+from tallyhouse.operators.merging import exchange, revise, revised_after
 from tallyhouse.operators.silver import clean_rows
 from tallyhouse.plans.elt import StarCounts, rebuild_silver, rebuild_star, star_progress
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.literals import no_rows
 from tallyhouse.storage.parquet import Written
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
 
 def refresh(warehouse: Warehouse) -> DataFrame:
-    """Bring silver and the star up to date with bronze and return the facts that this added.
+    """Bring silver and the star up to date, and return the facts of the newly loaded rows.
 
     Each fact has the ``extracted_at`` of its batch, and ``new_game`` tells whether that batch was
     the first to bring its title.
@@ -28,8 +34,10 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     refresh_silver(warehouse)
     refresh_star(warehouse)
 
-    loaded = _added_or_all(warehouse.bronze, reflected.get("bronze"))
-    new_games = _added_or_all(warehouse.dim_game, reflected.get("dim_game"))
+    bronze, loaded = warehouse.bronze, no_rows(warehouse.spark, schemas.BRONZE)
+    if bronze.exists:
+        loaded = loaded_after(bronze, reflected.get("bronze"))
+    new_games = loaded_after(warehouse.dim_game, reflected.get("dim_game"))
     facts = star.fct_sales(clean_rows(loaded, "ingested_at"), F.expr("ingested_at AS extracted_at"))
     debuts = facts.groupBy("game_id").agg(F.expr("min(extracted_at) AS debut"))
     return (
@@ -40,32 +48,61 @@ def refresh(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_silver(warehouse: Warehouse) -> int:
-    """Append the cleaned form of new bronze rows to silver, and return how many were written."""
+    """Clean the new rows and the revised reports of bronze, and return how many were written."""
     bronze, silver = warehouse.bronze, warehouse.silver
-    new = bronze.appended_since(silver.progress.get("bronze")) if bronze.exists else None
-    if new is None:
+    reflected, progress = silver.progress.get("bronze"), {"bronze": bronze.version}
+    if not (bronze.exists and bronze.has_grown_from(reflected)):
         return rebuild_silver(warehouse)
-    return silver.append(clean_rows(new), progress={"bronze": bronze.version})
+    changed, revised = _changes(bronze, reflected)
+    cleaned = silver.stage(clean_rows(changed))
+    _commit(silver, cleaned, revised, progress)
+    return cleaned.row_count
 
 
 def refresh_star(warehouse: Warehouse) -> StarCounts:
-    """Append the facts of new silver rows, after the titles and platforms that they bring."""
+    """Model the new rows and the revised reports of silver. The dimensions are committed first."""
     silver = warehouse.silver
     games, platforms, facts = warehouse.dim_game, warehouse.dim_platform, warehouse.fct_sales
-    new = silver.appended_since(facts.progress.get("silver"))
-    if new is None:
+    if not silver.has_grown_from(reflected := facts.progress.get("silver")):
         return rebuild_star(warehouse)
+    changed, revised = _changes(silver, reflected)
     new_games, new_platforms, new_facts = side_by_side(
         warehouse.spark,
-        lambda: _stage_unseen(games, star.dim_game(new), "title"),
-        lambda: _stage_unseen(platforms, star.dim_platform(new), "name"),
-        lambda: facts.stage(star.fct_sales(new)),
-    )
-    return StarCounts(
-        games.append(new_games),
-        platforms.append(new_platforms),
-        facts.append(new_facts, progress=star_progress(silver, games)),
+        lambda: _stage_unseen(games, star.dim_game(changed), "title"),
+        lambda: _stage_unseen(platforms, star.dim_platform(changed), "name"),
+        lambda: facts.stage(star.fct_sales(changed)),
     )
+    if revised is None:
+        games.append(new_games)
+        platforms.append(new_platforms)
+    else:
+        used = silver.read().selectExpr("game_title AS title", "platform_name AS name")
+        exchange(games, _unused(games, used, "title"), new_games)
+        exchange(platforms, _unused(platforms, used, "name"), new_platforms)
+    _commit(facts, new_facts, revised, star_progress(silver, games))
+    return StarCounts(new_games.row_count, new_platforms.row_count, new_facts.row_count)
+
+
+def rows_of_reports(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """The stored rows whose ``source`` is among some reports."""
+    return matching(narrowed_to(rows, reports, ["source"]), reports, ["source"])
+
+
+def _changes(table: Table, version: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows to derive since a version, and the revised reports whose old rows they replace."""
+    new, revised = loaded_after(table, version), revised_after(table, version)
+    if revised is None:
+        return new, None
+    revised = materialize(revised)
+    others = missing_from(new, revised, ["source"], hot_in=new)
+    return others.union(rows_of_reports(table.read(), revised)), revised
+
+
+def _commit(table: Table, rows: Written, revised: DataFrame | None, progress: dict) -> None:
+    if revised is None:
+        table.append(rows, progress=progress)
+    else:
+        revise(table, revised, rows, progress)
 
 
 def _stage_unseen(dimension: Table, members: DataFrame, label: str) -> Written:
@@ -73,6 +110,5 @@ def _stage_unseen(dimension: Table, members: DataFrame, label: str) -> Written:
     return dimension.stage(missing_from(members, stored, [label]))
 
 
-def _added_or_all(table: Table, version: int | None) -> DataFrame:
-    added = table.appended_since(version)
-    return table.read() if added is None else added
+def _unused(dimension: Table, used: DataFrame, label: str) -> DataFrame:
+    return materialize(missing_from(dimension.read().select(label), used, [label]))

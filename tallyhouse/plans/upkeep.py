@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.compaction import compact, data_files
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.warehouse import BRONZE, LAYERS, Warehouse
 
@@ -28,8 +29,8 @@ def run_upkeep(warehouse: Warehouse) -> DataFrame:
 
     def tidy(name: str) -> DataFrame:
         table = warehouse.table(name)
-        table.compact(_CLUSTER_BY.get(name, ()))
-        return table.files()
+        compact(table, _CLUSTER_BY.get(name, ()))
+        return data_files(table)
 
     def superseded(name: str, files: DataFrame) -> DataFrame:
         return files.where("is_superseded").select(F.lit(name).alias("table_name"), "path", "bytes")

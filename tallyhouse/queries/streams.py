@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.series import SERIES
+from tallyhouse.operators.loading import loaded_after
 from tallyhouse.operators.merging import current_rows
 from tallyhouse.operators.star import readable_facts
 from tallyhouse.queries.trial import read_mart, trial_warehouse, until_caught_up
@@ -25,7 +26,7 @@ def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     # The table's files are in no order of time, so those present are taken as one piece.
     rows = stream_table(spark, data_dir, "extract_batches", max_bytes_per_piece=None)
     ingest.load_bronze(rows, warehouse, until_caught_up(warehouse)).awaitTermination()
-    return warehouse.bronze.appended_since(before).withColumnRenamed("ingested_at", "extracted_at")
+    return loaded_after(warehouse.bronze, before).withColumnRenamed("ingested_at", "extracted_at")
 
 
 def stream_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

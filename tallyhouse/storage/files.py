@@ -12,11 +12,21 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.isDirectory(self._path(path))
+
+    def count_files(self, folder: str, pattern: str) -> int:
+        """How many names in a folder match a pattern such as ``*.json``; 0 without the folder."""
+        if not self.exists(folder):
+            return 0
+        return len(self._hadoop.listStatus(self._path(folder), self._glob(pattern)))
+
     def qualified(self, path: str) -> str:
         """The path with its scheme, and independent of the working directory."""
         return self._hadoop.makeQualified(self._path(path)).toString()

@@ -3,17 +3,17 @@
 Spark's own append and overwrite modes expose half-finished writes. Here each write goes to a new
 folder and counts only once a small manifest names it::
 
-    <table>/<random name>/part-*.parquet
+    <table>/rows-<random>/part-*.parquet
+    <table>/rows-<random>/table_partition=<label>/part-*.parquet
     <table>/_versions/0000000007.json
 
 A job that stops leaves at most a folder that nobody reads. Stored files are never changed or
-removed; :meth:`Table.files` tells a retention job what can go. A table has one writer at a time.
+removed, and a table has one writer at a time.
 """
 
 import json
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +25,10 @@ from tallyhouse.sources.literals import no_rows
 from tallyhouse.storage.files import FileSystem
 from tallyhouse.storage.parquet import Written, write_folder
 
-# Names the file of a row that is read from a table, wherever the table is mounted.
-FILE_NAME = "substring_index(_metadata.file_path, '/', -2)"
-
-_VERSIONS = "_versions"
-_FILE_BYTES = 128 * 2**20
-_LISTING = "path STRING, length BIGINT, name STRING, folder STRING"
+# A column stored with every row: the version of the table that brought it. Adopted rows have none.
+LOAD_NO = "_load_no"
+# Rows that come with this column, of plain non-null labels, get one folder per label.
+PARTITION = "table_partition"
 
 
 @dataclass(frozen=True)
@@ -39,17 +37,15 @@ class _Manifest:
 
     Attributes:
         schema: The columns, or ``None`` while the table does not exist.
-        folders: Each folder of rows, with the version that added the newest of them.
-        retired_files: Files in those folders whose rows a merge has rewritten.
+        folders: Its own folders relative to it, and an adopted one by its whole path.
         progress: How far each stream or upstream table has been applied.
-        appends_from: The earliest version after which the added rows can still be told apart.
+        begun: The version at which the table was last replaced or dropped.
     """
 
     schema: dict | None = None
-    folders: dict[str, int] = field(default_factory=dict)
-    retired_files: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
-    appends_from: int = 0
+    begun: int = 0
 
 
 class Table:
@@ -62,8 +58,10 @@ class Table:
         self.path = path.rstrip("/")
         self._on_commit = on_commit
         self._files = FileSystem(spark, path)
-        self.version = self._newest_version()
-        self._manifest = self._manifest_at(self.version)
+        self.version = self._files.count_files(f"{self.path}/_versions", "*.json")
+        self._manifest = _Manifest()
+        if self.version:
+            self._manifest = _Manifest(**json.loads(self._files.read_text(self._at(self.version))))
 
     @property
     def exists(self) -> bool:
@@ -81,175 +79,114 @@ class Table:
         return self._manifest.progress
 
     @property
-    def folder_count(self) -> int:
-        return len(self._manifest.folders)
+    def folders(self) -> Sequence[str]:
+        return self._manifest.folders
+
+    @property
+    def adopted(self) -> str | None:
+        """The one folder, if any, that the table reads but did not write."""
+        return next((folder for folder in self.folders if ":/" in folder), None)
+
+    def has_grown_from(self, version: int | None) -> bool:
+        """Whether the table has been neither replaced nor dropped since that version."""
+        return version is not None and self._manifest.begun <= version <= self.version
 
     def read(self) -> DataFrame:
-        return self._read(self._manifest.folders)
+        return self._read(self.folders, self.schema)
+
+    def numbered(self, folders: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all folders or of some, with their :data:`LOAD_NO`."""
+        chosen = self.folders if folders is None else folders
+        return self._read(chosen, self.schema.add(LOAD_NO, "long"))
 
-    def appended_since(self, version: int | None) -> DataFrame | None:
-        """The rows added after a version, or ``None`` if they can no longer be told apart."""
-        now = self._manifest
-        if version is None or not now.appends_from <= version <= self.version:
-            return None
-        return self._read(folder for folder, added in now.folders.items() if added > version)
+    def folder_of(self, file_path: Column | str) -> Column:
+        """The folder, as the manifest would name it, of one of the table's files."""
+        own = F.regexp_extract(file_path, f"/(rows-[0-9a-f]{{32}}(/{PARTITION}=[^/]+)?)/[^/]+$", 1)
+        adopted = F.lit(self.adopted).cast("string")
+        return F.when(adopted.endswith(own), adopted).otherwise(own)
 
     def stage(self, rows: DataFrame, *metrics: Column) -> Written:
-        """Write rows into the table's folder without making them part of the table."""
-        written = write_folder(rows, f"{self.path}/{uuid4().hex}", *metrics)
+        """Write rows for the next commit, whose number they get unless they have one."""
+        schema = rows.drop(LOAD_NO, PARTITION).schema
+        if LOAD_NO not in rows.columns:
+            rows = rows.withColumn(LOAD_NO, F.expr(f"{self.version + 1}L"))
+        by = [PARTITION] if PARTITION in rows.columns else []
+        labels = (F.collect_set(name).alias(name) for name in by)
+        folder = f"{self.path}/rows-{uuid4().hex}"
+        written = write_folder(rows, folder, *metrics, *labels, partition_by=by)
         # A micro-batch comes with a session of its own, in which adaptive execution may be off.
-        return Written(self.spark, written.path, written.schema, written.metrics)
+        return replace(written, spark=self.spark, schema=schema)
 
     def append(
         self,
         *parts: DataFrame | Written,
         progress: Mapping[str, int] | None = None,
-        retire: Sequence[str] = (),
+        instead_of: Collection[str] = (),
     ) -> int:
-        """Add rows, creating the table if need be, and return their number.
+        """Add rows, in place of some folders if any are named, and return their number.
 
-        ``retire`` lists stored files, by :data:`FILE_NAME`, that the new rows take the place of.
+        The table is created if need be.
         """
-        schema = self.schema if self.exists else parts[0].schema
+        schema = self.schema if self.exists else None
         staged = self._staged(parts, schema)
-        before, version = self._manifest, self.version + 1
-        added = {self._folder_of(part): version for part in staged if part.row_count}
-        if added or progress or retire or not self.exists:
-            self._commit(
-                _Manifest(
-                    schema.jsonValue(),
-                    before.folders | added,
-                    [*before.retired_files, *retire],
-                    before.progress | dict(progress or {}),
-                    version if retire else before.appends_from,
-                )
-            )
+        added = self._folders_of(staged)
+        if added or progress or instead_of or not self.exists:
+            kept = [folder for folder in self.folders if folder not in instead_of]
+            marks = {**self.progress, **(progress or {})}
+            columns = (schema or staged[0].schema).jsonValue()
+            self._commit(_Manifest(columns, kept + added, marks, self._manifest.begun))
         return sum(part.row_count for part in staged)
 
     def replace(
         self, *parts: DataFrame | Written, progress: Mapping[str, int] | None = None
     ) -> int:
         """Make these rows the whole table, with the first part's columns; return their number."""
-        staged = self._staged(parts, parts[0].schema)
-        self._start_anew(parts[0].schema, map(self._folder_of, staged), progress or {})
+        staged = self._staged(parts, None)
+        columns, marks = staged[0].schema.jsonValue(), dict(progress or {})
+        self._commit(_Manifest(columns, self._folders_of(staged), marks, self.version + 1))
         return sum(part.row_count for part in staged)
 
     def adopt(self, location: str, schema: StructType) -> None:
-        """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        self._start_anew(schema, [FileSystem(self.spark, location).qualified(location)], {})
-
-    def compact(self, cluster_by: Sequence[str] = (), file_bytes: int = _FILE_BYTES) -> None:
-        """Merge the folders whose files are small or mostly retired; the others stay unread.
-
-        Rows and progress do not change, and a reader that has caught up can go on incrementally.
-        Rows are sorted by ``cluster_by``, so that filters on it skip most of the new files.
-        """
-        summary = self.files().where("is_in_use").groupBy("folder")
-        sizes = summary.agg(
-            F.expr("count_if(is_live) AS live"),
-            F.expr("count_if(NOT is_live) AS retired"),
-            F.expr("sum(if(is_live, bytes, 0)) AS bytes"),
-        )
-        untidy = sizes.where(f"bytes < live * {file_bytes // 4} OR retired > live").collect()
-        live = sum(row.live for row in untidy)
-        if live < 2 and not any(row.retired for row in untidy):
-            return
-
-        before, merged = self._manifest, [row.folder for row in untidy]
-        files = max(min(-(-sum(row.bytes for row in untidy) // file_bytes), live), 1)
-        rows = self._read(merged)
-        if cluster_by:
-            rows = rows.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
-        staged = self.stage(rows if cluster_by else rows.coalesce(files))
-
-        newest = max(before.folders[folder] for folder in merged)
-        folders = {name: added for name, added in before.folders.items() if name not in merged}
-        if staged.row_count:
-            folders[self._folder_of(staged)] = newest
-        retired = [name for name in before.retired_files if name.partition("/")[0] not in merged]
-        appends_from = max(before.appends_from, newest)
-        self._commit(_Manifest(before.schema, folders, retired, before.progress, appends_from))
+        """Start the table from plain Parquet data, which is neither copied nor ever changed."""
+        folder = FileSystem(self.spark, location).qualified(location)
+        self._commit(_Manifest(schema.jsonValue(), [folder], begun=self.version + 1))
 
     def drop(self) -> None:
         """Make the table not exist."""
         if self.exists:
-            self._commit(_Manifest(appends_from=self.version + 1))
-
-    def files(self) -> DataFrame:
-        """The data files of this and all earlier versions, none of which is opened.
+            self._commit(_Manifest(begun=self.version + 1))
 
-        Each has its ``path``, ``bytes`` and ``folder``. ``is_in_use`` says that the table reads its
-        folder and ``is_live`` that it needs the file. ``is_superseded`` marks what the table wrote
-        itself and no longer needs, so never adopted data. Ask while no job is writing.
-        """
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        described = ("path", "length", F.expr(f"{FILE_NAME} AS name"))
-        found = no_rows(self.spark, StructType.fromDDL(_LISTING))
-        if self._files.exists(self.path):
-            own = reader.load(self.path).select(*described)
-            found = own.withColumn("folder", F.substring_index("name", "/", 1))
-        for adopted in filter(_is_adopted, self._manifest.folders):
-            found = found.union(reader.load(adopted).select(*described, F.lit(adopted)))
-        is_in_use = F.col("folder").isin(*self._manifest.folders)
-        is_live = is_in_use & ~F.col("name").isin(*self._manifest.retired_files)
-        return found.select(
-            "path",
-            F.col("length").alias("bytes"),
-            "folder",
-            is_in_use.alias("is_in_use"),
-            is_live.alias("is_live"),
-            (~is_live & ~F.col("folder").contains("/")).alias("is_superseded"),
-        )
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [name if _is_adopted(name) else f"{self.path}/{name}" for name in sorted(folders)]
+    def _read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [name if ":/" in name else f"{self.path}/{name}" for name in folders]
         if not paths:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        retired = self._manifest.retired_files
-        return rows.where(~is_in_files(retired)) if retired else rows
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _staged(self, parts: Sequence[DataFrame | Written], schema: StructType) -> list[Written]:
+    def _staged(
+        self, parts: Sequence[DataFrame | Written], schema: StructType | None
+    ) -> list[Written]:
         for part in parts:
-            if foreign := _column_types(part.schema) - _column_types(schema):
+            if foreign := _column_types(part.schema) - _column_types(schema or parts[0].schema):
                 raise ValueError(f"{self.path} has no columns {sorted(foreign)}")
         return [part if isinstance(part, Written) else self.stage(part) for part in parts]
 
-    def _folder_of(self, staged: Written) -> str:
-        parent, _, name = staged.path.rpartition("/")
-        if parent != self.path:
-            raise ValueError(f"{staged.path} was not staged for {self.path}")
-        return name
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/{_VERSIONS}/{version:010d}.json"
-
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last however many there are."""
-
-        def is_missing(version: int) -> bool:
-            return not self._files.exists(self._manifest_path(version))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-
-    def _start_anew(
-        self, schema: StructType, folders: Iterable[str], progress: Mapping[str, int]
-    ) -> None:
-        version = self.version + 1
-        added = dict.fromkeys(folders, version)
-        self._commit(_Manifest(schema.jsonValue(), added, [], dict(progress), version))
-
-    def _manifest_at(self, version: int) -> _Manifest:
-        if version == 0:
-            return _Manifest()
-        return _Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
+    def _folders_of(self, staged: Iterable[Written]) -> list[str]:
+        folders = []
+        for part in staged:
+            parent, _, name = part.path.rpartition("/")
+            if parent != self.path:
+                raise ValueError(f"{part.path} was not staged for {self.path}")
+            if PARTITION in part.metrics:
+                folders += (f"{name}/{PARTITION}={label}" for label in part.metrics[PARTITION])
+            elif part.row_count:
+                folders.append(name)
+        return folders
+
+    def _at(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
 
     def _commit(self, manifest: _Manifest) -> None:
-        path = self._manifest_path(self.version + 1)
-        if not self._files.publish_text(path, json.dumps(asdict(manifest))):
+        if not self._files.publish_text(self._at(self.version + 1), json.dumps(asdict(manifest))):
             raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}")
         self.version += 1
         self._manifest = manifest
@@ -257,16 +194,5 @@ class Table:
             self._on_commit(self)
 
 
-def is_in_files(names: Sequence[str]) -> Column:
-    """Whether a stored row lies in one of these files. As a filter, it skips the others unread."""
-    literals = ", ".join(json.dumps(name) for name in names)
-    return F.expr(f"{FILE_NAME} IN ({literals})")
-
-
-def _is_adopted(folder: str) -> bool:
-    """The table's own folders are named relative to it, and adopted ones by their whole path."""
-    return "/" in folder
-
-
 def _column_types(schema: StructType) -> set[str]:
-    return {column.simpleString() for column in schema}
+    return {column.simpleString() for column in schema if column.name not in (LOAD_NO, PARTITION)}

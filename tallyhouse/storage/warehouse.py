@@ -54,6 +54,11 @@ class Warehouse:
         """How many rows each report gave when it was last extracted, and why if none."""
         return self.table("audit/reports")
 
+    @property
+    def loaded_files(self) -> Table:
+        """The time and size that each report file had when it was last loaded as an arrival."""
+        return self.table("audit/loaded_files")
+
     @property
     def load_audit(self) -> Table:
         """How many rows each loaded batch offered and inserted."""

@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.compaction import compact
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.table import Table
 
@@ -61,7 +62,7 @@ class MicroBatch:
     def tidy(self, table: Table, cluster_by: Sequence[str] = ()) -> None:
         """Now and then, merge the small folders that the stream has added to a table."""
         if (self.number + 1) % _BATCHES_PER_COMPACTION == 0:
-            table.compact(cluster_by)
+            compact(table, cluster_by)
 
 
 def start_stream(

@@ -10,8 +10,9 @@ import pytest
 from tallyhouse import cli, schemas
 from tallyhouse.errors import QualityError, RejectedReportsError
 from tallyhouse.extraction.reports import ExtractOptions
+from tallyhouse.operators.compaction import compact
 from tallyhouse.operators.loading import append_batches
-from tallyhouse.operators.merging import apply_corrections
+from tallyhouse.operators.merging import apply_corrections, replace_reports
 from tallyhouse.plans import elt
 from tallyhouse.plans.incremental import refresh
 from tallyhouse.quality.reconciliation import reconcile_layers
@@ -134,13 +135,41 @@ def test_a_refresh_stopped_at_every_commit_ends_like_a_rebuild(warehouse, any_si
     assert refreshed == derived_layers(warehouse)
 
 
-def test_a_refresh_after_corrections_falls_back_to_a_rebuild(spark, warehouse, any_size):
-    load(warehouse, 0, raw_row())
+@pytest.mark.parametrize("file_bytes", [100, 2**27], ids=["large files", "small files"])
+def test_upkeep_between_load_and_refresh_changes_nothing(warehouse, file_bytes):
+    load(warehouse, 0, *map(raw_row, "ABC"))
+    refresh(warehouse)
+    load(warehouse, 1, raw_row("a"), raw_row("D"))
+    with stopped_at_commit("gold/fct_sales"):
+        refresh(warehouse)
+    load(warehouse, 2, raw_row("E"))
+    for name in LAYERS:
+        compact(warehouse.table(name), file_bytes=file_bytes)
+
+    assert len(warehouse.bronze.folders) == (3 if file_bytes == 100 else 1)
+    added = set(tuples(refresh(warehouse), "game_id", "new_game"))
+    assert added == {(key("A"), False), (key("D"), True), (key("E"), True)}
+    assert warehouse.fct_sales.read().count() == warehouse.silver.read().count() == 6
+
+
+def test_a_refresh_after_corrections_derives_only_their_reports(spark, warehouse, any_size):
+    load(warehouse, 0, raw_row("Untouched", source="190131_bolt_q3.pdf"))
     refresh(warehouse)
-    correction = raw_row(global_text="7", extracted_at=week(1))
-    apply_corrections(warehouse.bronze, frame(spark, [correction], schemas.EXTRACT_BATCHES))
+    untouched = set(warehouse.fct_sales.read().inputFiles())
+    load(warehouse, 1, raw_row(), raw_row("Beside"), raw_row("Gone", platform="Duvo", source="x"))
     refresh(warehouse)
-    assert tuples(warehouse.fct_sales.read(), "global_sales") == [(70_000,)]
+
+    def batch(row: dict):
+        return frame(spark, [row | {"extracted_at": week(2)}], schemas.EXTRACT_BATCHES)
+
+    apply_corrections(warehouse.bronze, batch(raw_row(global_text="7")))
+    replace_reports(warehouse.bronze, batch(raw_row("New", source="x")), warehouse.table("aside"))
+    added = tuples(refresh(warehouse), "global_sales", "new_game")
+    assert added == [(12_500_000, True), (70_000, False)]
+    assert untouched < set(warehouse.fct_sales.read().inputFiles())
+    refreshed = derived_layers(warehouse)
+    elt.rebuild(warehouse, raise_on_failure=False)
+    assert refreshed == derived_layers(warehouse)
 
 
 def test_a_refresh_after_an_upsert_of_new_keys_adds_only_their_facts(spark, warehouse, any_size):

@@ -6,17 +6,20 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.operators.compaction import compact
 from tallyhouse.operators.loading import append_batches, append_unseen
 from tallyhouse.operators.merging import (
     apply_corrections,
     current_rows,
     log_changes,
     replace_reports,
+    revised_after,
     upsert,
 )
 from tallyhouse.storage.table import Table
 from tests.awkward_tables import awkward_tables
 from tests.builders import frame, raw_row, tuples, week
+from tests.comparison import plan_of
 
 HEADER = "`Game.Title` STRING, `Units sold` INT, source STRING, as_of STRING"
 
@@ -94,7 +97,7 @@ def test_each_batch_reports_what_it_offered_and_inserted(spark, table):
     assert counts == [(week(0), 2, 2), (week(1), 2, 1), (week(2), 1, 0)]
 
 
-def test_an_upsert_rewrites_only_the_files_it_must(spark, table, any_size):
+def test_an_upsert_rewrites_only_the_folders_it_must(spark, table, any_size):
     def rows(*pairs):
         return frame(spark, pairs, "key STRING, value INT").coalesce(1)
 
@@ -110,8 +113,31 @@ def test_an_upsert_rewrites_only_the_files_it_must(spark, table, any_size):
     assert tuples(stored) == expected
     assert [stored.where("key = 'a'").selectExpr("input_file_name()").first()[0]] == untouched
 
-    table.compact()
-    assert tuples(table.read()) == expected and table.folder_count == 1
+    compact(table)
+    assert tuples(table.read()) == expected and len(table.folders) == 1
+
+
+@pytest.mark.parametrize("job", ["correct", "replace"])
+def test_a_correction_rewrites_only_the_quarter_of_its_report(spark, warehouse, any_size, job):
+    def correct(source: str) -> set[str]:
+        batch = batches_of(spark, raw_row(source=source, global_text="7", extracted_at=week(1)))
+        if job == "correct":
+            apply_corrections(warehouse.bronze, batch)
+        else:
+            replace_reports(warehouse.bronze, batch, warehouse.table("quarantine"))
+        return set(warehouse.bronze.folders)
+
+    sources = ["190131_a.pdf", "240131_a.pdf", "240229_b.pdf", "240430_a.pdf", "undated.pdf", None]
+    rows = (raw_row(source=source, extracted_at=week(0)) for source in sources)
+    append_batches(warehouse.bronze, batches_of(spark, *rows))
+    split_up, version = correct(sources[0]), warehouse.bronze.version
+    (rewritten,) = split_up - correct(sources[1])
+
+    assert rewritten.endswith("=2024-Q1") and len(split_up) == 4
+    assert tuples(revised_after(warehouse.bronze, version)) == [(sources[1],)]
+    figures = dict(tuples(warehouse.bronze.read(), "source", "global_text"))
+    assert figures == dict(zip(sources, ["7"] * 2 + ["1,250"] * 4))
+    assert "Filter " not in plan_of(warehouse.bronze.read())
 
 
 def test_a_log_of_changes_never_grows_beyond_twice_its_keys(spark, table):

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.errors import ConcurrentWriteError, MissingTableError, TallyhouseError
+from tallyhouse.operators.compaction import compact, data_files
+from tallyhouse.operators.loading import loaded_after
 from tallyhouse.storage.files import FileSystem
 from tallyhouse.storage.scratch import scratch_folder, scratch_scope
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import PARTITION, Table
 
 
 def ids(rows) -> list[int]:
@@ -28,7 +30,7 @@ def test_append_replace_and_drop(spark, table):
 
     assert table.replace(table.read().distinct()) == 4
     assert ids(reopened(table).read()) == [0, 1, 2, 3]
-    assert table.files().where("is_superseded").select("folder").distinct().count() == 2
+    assert data_files(table).where("is_superseded").select("folder").distinct().count() == 2
 
     table.drop()
     with pytest.raises(MissingTableError):
@@ -61,16 +63,36 @@ def test_an_append_may_lack_columns_but_not_add_or_retype_any(spark, table):
             table.append(spark.range(1).selectExpr(column))
 
 
-def test_appends_can_be_read_from_a_version_until_the_table_is_rewritten(spark, table):
+def test_later_loads_can_be_told_apart_until_the_table_is_replaced(spark, table):
     table.append(spark.range(2), progress={"feed": 7})
     mark = table.version
-    assert ids(table.appended_since(mark)) == []
+    assert ids(loaded_after(table, mark)) == []
     table.append(spark.range(5, 7))
-    assert ids(table.appended_since(mark)) == [5, 6]
+    assert ids(loaded_after(table, mark)) == [5, 6]
 
-    table.compact()
-    assert table.appended_since(mark) is None
-    assert (table.folder_count, table.progress, ids(table.read())) == (1, {"feed": 7}, [0, 1, 5, 6])
+    compact(table)
+    assert ids(loaded_after(table, mark)) == [5, 6]
+    assert (len(table.folders), table.progress, ids(table.read())) == (1, {"feed": 7}, [0, 1, 5, 6])
+    table.replace(table.read())
+    assert not table.has_grown_from(mark) and ids(loaded_after(table, mark)) == [0, 1, 5, 6]
+
+
+def test_compaction_merges_within_partitions_and_never_adds_files(spark, table):
+    for start in (0, 10):
+        rows = spark.range(start, start + 3, numPartitions=1)
+        table.append(rows.selectExpr("id", f"string(id % 4) AS {PARTITION}"))
+    alone = {name for name in table.folders if name[-1] in "13"}
+    for _ in range(2):
+        compact(table)
+        assert sorted(name[-1] for name in table.folders) == [*"0123"] and table.version == 3
+    assert alone < set(table.folders) and len(table.read().inputFiles()) == 4
+    assert table.read().columns == ["id"] and ids(table.read()) == [0, 1, 2, 10, 11, 12]
+
+
+def test_a_folder_adopted_from_another_table_is_not_superseded(spark, table, warehouse):
+    warehouse.bronze.append(spark.range(3))
+    table.adopt(f"{warehouse.bronze.path}/{warehouse.bronze.folders[0]}", spark.range(0).schema)
+    assert set(data_files(table)["is_live", "is_superseded"].collect()) == {(True, False)}
 
 
 def test_adopted_data_is_never_changed(spark, table, tmp_path):
@@ -81,11 +103,11 @@ def test_adopted_data_is_never_changed(spark, table, tmp_path):
     table.adopt(str(archive), spark.range(0).schema)
     table.append(spark.range(3, 4))
     assert ids(table.read()) == [0, 1, 2, 3]
-    table.compact()
+    compact(table)
     table.drop()
 
     assert {path: path.read_bytes() for path in archive.iterdir()} == before
-    assert all(table.path in row.path for row in table.files().where("is_superseded").collect())
+    assert all(table.path in row.path for row in data_files(table).where("is_superseded").collect())
 
 
 def test_compaction_leaves_large_files_alone_and_current_readers_incremental(spark, table):
@@ -95,10 +117,10 @@ def test_compaction_leaves_large_files_alone_and_current_readers_incremental(spa
         table.append(spark.range(number, number + 1))
     caught_up = table.version
 
-    table.compact(["id"], file_bytes=100_000)
+    compact(table, ["id"], file_bytes=100_000)
     assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 2
     table.append(spark.range(7, 8))
-    assert ids(reopened(table).appended_since(caught_up)) == [7]
+    assert ids(loaded_after(reopened(table), caught_up)) == [7]
     assert reopened(table).version == table.version == 8
 
 

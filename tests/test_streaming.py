@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.analytics.series import SERIES
+from tallyhouse.operators.compaction import compact
 from tallyhouse.operators.loading import append_batches
 from tallyhouse.operators.merging import apply_corrections, current_rows
 from tallyhouse.operators.star import readable_facts
@@ -101,7 +102,7 @@ def test_an_open_batch_survives_a_rewrite_of_bronze(spark, warehouse, tmp_path,
     stream(batch(raw_row(), 1).union(batch(raw_row("Unrelated"), 1)).coalesce(1))
     written = set(warehouse.bronze.read().inputFiles())
     if rewrite == "compaction":
-        warehouse.bronze.compact()
+        compact(warehouse.bronze)
     else:
         apply_corrections(warehouse.bronze, batch(raw_row("Unrelated", global_text="7"), 1))
     assert set(warehouse.bronze.read().inputFiles()) != written
