@@ -4,6 +4,7 @@ A failed check is logged as an error here rather than raised, so that the rows c
 """
 
 from contextlib import suppress
+from datetime import datetime
 from functools import reduce
 from uuid import uuid4
 
@@ -14,7 +15,7 @@ from tallyhouse.extraction.reports import DEFAULT_OPTIONS, ExtractOptions, extra
 from tallyhouse.operators import loading, merging, star
 from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.silver import clean_rows
-from tallyhouse.plans import elt, incremental, publishing, upkeep
+from tallyhouse.plans import elt, incremental, publishing, upkeep, withdrawal
 from tallyhouse.queries.trial import read_mart, trial_warehouse
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.parquet import Written
@@ -185,6 +186,17 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh(warehouse)
 
 
+def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the batches, build the star, and take the oldest batch back; the facts that changed."""
+    warehouse = trial_warehouse(spark, data_dir, bronze="bronze_sellers")
+    batches = _batches(spark, data_dir)
+    loading.append_batches(warehouse.bronze, batches)
+    elt.rebuild_silver(warehouse)
+    elt.rebuild_star(warehouse)
+    (oldest,) = batches.agg(F.min("extracted_at")).first()
+    return withdrawal.withdraw(warehouse, oldest or datetime.min, batches)
+
+
 def publish_valid_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the facts that meet every constraint and quarantine the rest; the published ones."""
     warehouse = trial_warehouse(spark, data_dir)

@@ -210,6 +210,21 @@ INCREMENTAL_STAR_REFRESH = f"""
     FROM ({facts_of(silver_of(INSERTED_ROWS, "extracted_at"), "extracted_at")})
 """
 
+_LATER_BATCHES = "FROM extract_batches QUALIFY extracted_at > min(extracted_at) OVER ()"
+_WITHOUT_OLDEST = f"""
+    SELECT * FROM bronze_sellers UNION ALL {_first_batches(_unseen(_LATER_BATCHES), *LOAD_KEY)}
+"""
+
+WITHDRAW_LOAD = f"""
+    SELECT sale_id, game_id, platform_id, {_FACT_COLUMNS},
+        count(*) FILTER (is_before) AS rows_before, count(*) FILTER (NOT is_before) AS rows_after
+    FROM (
+        {facts_of(silver_of(BRONZE_LOAD), "true AS is_before")}
+        UNION ALL {facts_of(silver_of(_WITHOUT_OLDEST), "false")}
+    )
+    GROUP BY ALL HAVING rows_before != rows_after
+"""
+
 PUBLISH_VALID_FACTS = """
     SELECT * FROM mart_sales
     SEMI JOIN mart_games USING (game_id)
