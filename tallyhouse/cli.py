@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,13 @@ from tallyhouse import schemas
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.extraction.reports import ExtractOptions, extract_files
 from tallyhouse.operators.partitioning import spread
-from tallyhouse.plans import elt, incremental, publishing, upkeep
+from tallyhouse.plans import elt, incremental, intake, publishing, upkeep, withdrawal
 from tallyhouse.quality.constraints import tables_of
 from tallyhouse.quality.declarations import read_declarations, run_declared
 from tallyhouse.report_format import HOUSE_FORMAT, ReportFormat
 from tallyhouse.session import build_session
 from tallyhouse.sources.decoders import decode_page_dump, pdf_decoder
-from tallyhouse.sources.landing import read_folder
+from tallyhouse.sources.inventory import fetch, take_inventory
 from tallyhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger("tallyhouse")
@@ -47,13 +48,30 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     elt.load_extraction(warehouse, extract_files(_landing(warehouse.spark, args), _options(args)))
 
 
+def _intake(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load into bronze only the reports of a folder that are new or modified."""
+    if not args.folder:
+        raise TallyhouseError("intake reads a --folder; for a packed table use the stream")
+    inventory = _inventory(warehouse.spark, args)
+    if args.dry_run:
+        intake.pending_files(warehouse, inventory).groupBy("change").count().show()
+    else:
+        intake.load_arrivals(warehouse, inventory, args.folder, _options(args))
+
+
+def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take one batch back out of every layer, and print the first facts that this changed."""
+    batches = warehouse.spark.read.schema(schemas.EXTRACT_BATCHES).parquet(args.batches)
+    withdrawal.withdraw(warehouse, args.extracted_at, batches).show(truncate=False)
+
+
 def _rebuild(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Rebuild silver and the star from stored bronze, and check it."""
     elt.rebuild(warehouse)
 
 
 def _refresh(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Extend silver and the star by the rows that bronze has gained."""
+    """Update silver and the star by the rows that bronze has gained or had corrected."""
     logger.info("wrote %d rows to silver", incremental.refresh_silver(warehouse))
     logger.info("wrote %s", incremental.refresh_star(warehouse))
 
@@ -93,10 +111,16 @@ def _upkeep(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.folder:
-        return read_folder(spark, args.folder)
+        return fetch(_inventory(spark, args), args.folder)
     return spread(spark.read.schema(schemas.REPORT_FILES).parquet(args.packed))
 
 
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.inventory:
+        return spark.read.schema(schemas.INVENTORY).parquet(args.inventory)
+    return take_inventory(spark, args.folder)
+
+
 def _options(args: argparse.Namespace) -> ExtractOptions:
     wording = ReportFormat(**json.loads(args.format.read_text())) if args.format else HOUSE_FORMAT
     decoder = pdf_decoder(wording.headings) if args.decoder == "pdf" else decode_page_dump
@@ -108,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     reports = reading.add_mutually_exclusive_group(required=True)
     reports.add_argument("--folder", help="folder of *.pdf reports")
     reports.add_argument("--packed", help="Parquet table of (path, modified_at, content)")
+    reading.add_argument("--inventory", help="Parquet table of the folder's files, not to list it")
     reading.add_argument("--decoder", choices=["json", "pdf"], default="json", help="file content")
     reading.add_argument("--format", type=Path, help="JSON file of headings and platform names")
     reading.add_argument("--strict", action="store_true", help="stop if any report is rejected")
@@ -118,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, command, parents in (
         ("run", _run, [reading]),
         ("load", _load, [reading]),
+        ("intake", _intake, [reading]),
+        ("withdraw", _withdraw, []),
         ("refresh", _refresh, []),
         ("rebuild", _rebuild, []),
         ("model", _model, []),
@@ -130,6 +157,10 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("warehouse", help="folder of the warehouse")
         options.set_defaults(command=command)
     commands.choices["run"].add_argument("--reset", action="store_true", help="start from nothing")
+    commands.choices["intake"].add_argument("--dry-run", action="store_true", help="only count")
+    withdraw = commands.choices["withdraw"]
+    withdraw.add_argument("extracted_at", type=datetime.fromisoformat, help="the batch's UTC time")
+    withdraw.add_argument("batches", help="Parquet table of the extracted batches that were loaded")
     commands.choices["check"].add_argument("--declared", type=Path, help="YAML file of checks")
     commands.choices["sql"].add_argument("query", help="a statement in Spark SQL")
     commands.choices["sql"].add_argument("--rows", type=int, default=100, help="how many to print")

@@ -35,6 +35,7 @@ PAGE_TABLES = ArrayType(ArrayType(ArrayType(_TEXT)))
 DOCUMENT_PAGES = ArrayType(_schema(text=_TEXT, tables=PAGE_TABLES))
 
 REPORT_FILES = _schema(path=_TEXT, modified_at=TimestampNTZType(), content=BinaryType())
+INVENTORY = _schema(path=_TEXT, modified_at=TimestampNTZType(), size_bytes=LongType())
 REPORT_PAGES = _schema(
     source=_TEXT, page_no=IntegerType(), page_text=_TEXT, page_tables=PAGE_TABLES
 )

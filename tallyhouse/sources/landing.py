@@ -1,72 +1,26 @@
 """The landing folder, where reports arrive.
 
-Jobs take it as a DataFrame of ``(path, modified_at, content)``. That is either a real folder,
-read by :func:`read_folder`, or a table into which the files were packed, which spares a large
-archive the listing and opening of millions of small files.
+Jobs take it as a DataFrame of ``(path, modified_at, content)``. That is either a real folder, read
+through :mod:`tallyhouse.sources.inventory`, or a table into which the files were packed. Jobs that
+only list reports also take a bare inventory, which has ``size_bytes`` in place of the content.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import NoReportsError
 from tallyhouse.functions.dates import report_date
-from tallyhouse.storage.files import FileSystem
 
-REPORT_SUFFIX = ".pdf"
+IS_REPORT = "endswith(path, '.pdf') AND NOT contains(path, '/')"
 
-_BYTES_PER_TASK = 32 * 2**20
-# Opening a file takes about as long as reading this much of it.
-_OPENING_BYTES = 2**16
-_LISTING = pa.schema({"path": pa.string(), "micros": pa.int64(), "size_bytes": pa.int64()})
-_NO_REPORTS = f"the landing folder holds no *{REPORT_SUFFIX} file"
-_IS_REPORT = f"endswith(path, '{REPORT_SUFFIX}') AND NOT contains(path, '/')"
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The report files that lie directly in a folder.
-
-    Spark's own file source skips empty files and names that start with ``_`` or ``.``, and lists
-    every subfolder. So the folder is listed in one call, and tasks read the files through
-    ``pyarrow.fs``, which they do only if a job uses ``content``.
-    """
-    hadoop = FileSystem(spark, folder)
-    if not hadoop.exists(folder):
-        raise NoReportsError(f"there is no folder {folder}")
-    files, root = hadoop.for_tasks(folder)
-    reports = [
-        {"path": file.base_name, "micros": file.mtime_ns // 1000, "size_bytes": file.size}
-        for file in files.get_file_info(FileSelector(root))
-        if file.is_file and file.base_name.endswith(REPORT_SUFFIX)
-    ]
-    listing = pa.Table.from_pylist(reports, _LISTING)
-    tasks = np.cumsum(listing["size_bytes"].to_numpy() + _OPENING_BYTES) // _BYTES_PER_TASK
-
-    @F.udf("binary", useArrow=True)
-    def content_of(name: str) -> bytes:
-        with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
-            return stream.read()
-
-    return (
-        spark.createDataFrame(listing.append_column("task", pa.array(tasks, pa.int32())))
-        .repartitionById(int(tasks.max(initial=0)) + 1, "task")
-        .select(
-            "path",
-            F.expr("convert_timezone('UTC', timestamp_micros(micros)) AS modified_at"),
-            content_of("path").alias("content"),
-            "size_bytes",
-        )
-    )
+_NO_REPORTS = "the landing folder holds no *.pdf file"
 
 
 def reports_in(files: DataFrame) -> DataFrame:
     """The files that are reports: ``*.pdf`` outside subfolders. ``source`` is the file name."""
-    size = "size_bytes" if "size_bytes" in files.columns else "CAST(length(content) AS BIGINT)"
-    return files.where(_IS_REPORT).selectExpr(
-        "path AS source", f"{size} AS size_bytes", "modified_at", "content"
-    )
+    if "size_bytes" not in files.columns:
+        files = files.withColumn("size_bytes", F.length("content").cast("long"))
+    return files.where(IS_REPORT).withColumnRenamed("path", "source")
 
 
 def list_reports(files: DataFrame) -> DataFrame:
@@ -88,4 +42,4 @@ def newest_report(files: DataFrame) -> DataFrame:
     (name,) = newest_name(files).first()
     if name is None:
         raise NoReportsError(_NO_REPORTS)
-    return reports_in(files).where(F.col("source") == name).drop("content")
+    return reports_in(files).where(F.col("source") == name)["source", "size_bytes", "modified_at"]

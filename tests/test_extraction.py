@@ -15,7 +15,8 @@ from tallyhouse.extraction.pages import decode_reports
 from tallyhouse.extraction.reports import ExtractOptions, extract_files, extract_pages
 from tallyhouse.report_format import ReportFormat
 from tallyhouse.sources.decoders import pdf_decoder, python_decoder, read_pdf_pages
-from tallyhouse.sources.landing import list_reports, newest_report, read_folder
+from tallyhouse.sources.inventory import read_folder
+from tallyhouse.sources.landing import list_reports, newest_report
 from tests.builders import (
     HEADER_ROW,
     HEADING,
