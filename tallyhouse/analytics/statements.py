@@ -1,30 +1,106 @@
-"""Each publisher's sales by fiscal year, as its reports finally stated them."""
+"""Each publisher's sales as its reports finally stated them, by fiscal year and by franchise."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.series import SERIES
+from tallyhouse.functions.dates import report_date
+from tallyhouse.operators.joins import lookup, matching
 from tallyhouse.quality.coverage import entries_of, report_issues
+from tallyhouse.schemas import MEASURE_COLUMNS
+from tallyhouse.storage.scratch import materialize
+
+_QUARTERLY_NAME = r"\A[0-9]{6}_([^_]+)_q"
+# A title listed in fewer quarters may be a misreading, and gathers no others.
+_STEM_QUARTERS = 2
+
+
+def final_entries(silver: DataFrame) -> DataFrame:
+    """The ``figures`` per title and platform in the last issue of each quarterly report.
+
+    Such a file is named ``YYMMDD_<publisher>_q...``. All that a publisher dates in one calendar
+    quarter are issues of one report, whose ``report_date`` is that quarter's first day. So reissues
+    and copies add nothing, and an entry that a reissue drops is gone.
+    """
+    rows = silver.select(*SERIES, *MEASURE_COLUMNS, "source")
+    issues = report_issues(
+        rows,
+        publisher=F.nullif(F.regexp_extract("source", _QUARTERLY_NAME, 1), F.lit("")),
+        date=F.trunc(report_date("source"), "quarter"),
+    )
+    return entries_of(rows, issues.selectExpr("publisher", "report_date", "last_source AS source"))
 
 
 def annual_statement(silver: DataFrame) -> DataFrame:
     """Units per publisher, fiscal year, title and platform, by quarter and in total.
 
-    Only a report's last issue counts, so reissues and copies add nothing and an entry that a
-    reissue drops is gone. A report covers the quarter before its date, which makes the reports of
-    July to September the first quarter of the year that ends next March. A quarter without an
-    entry is null, and ``closing_ltd`` is the life-to-date figure of the last quarter that has one.
+    A report covers the quarter before its date, which makes the reports of July to September the
+    first quarter of the year that ends next March. A quarter without an entry is null, and
+    ``closing_ltd`` is the life-to-date figure of the last quarter that has one.
     """
-    final = report_issues(silver).selectExpr("publisher", "report_date", "last_source AS source")
     in_fiscal_calendar = F.add_months("report_date", 6)
     units = "figures.global_sales"
     return (
-        entries_of(silver, final)
+        final_entries(silver)
         .withColumn("quarter", F.quarter(in_fiscal_calendar))
         .groupBy("publisher", F.year(in_fiscal_calendar).alias("year_ending"), *SERIES)
         .agg(
             *(F.expr(f"sum(if(quarter = {n}, {units}, NULL)) AS q{n}_units") for n in range(1, 5)),
             F.expr(f"sum({units}) AS year_units"),
-            F.expr("max(struct(quarter, figures.ltd_global_sales AS ltd)).ltd AS closing_ltd"),
+            F.expr("max_by(figures.ltd_global_sales, quarter) AS closing_ltd"),
         )
     )
+
+
+def franchise_totals(silver: DataFrame) -> DataFrame:
+    """Each franchise's ``titles``, ``units``, ``share`` of its publisher's, and ``top_title``.
+
+    The share is null unless the publisher's units are positive. Of equal sellers, the least title
+    is the top one.
+    """
+    titles = materialize(
+        final_entries(silver)
+        .where("game_title != ''")
+        .groupBy("publisher", "game_title")
+        .agg(
+            F.expr("sum(figures.global_sales) AS units"),
+            F.expr("count(DISTINCT report_date) AS quarters"),
+        )
+    )
+    franchises = with_franchises(titles).groupBy("publisher", "franchise")
+    summed = franchises.agg(
+        F.expr("count(*) AS titles"),
+        F.expr("sum(units) AS units"),
+        F.expr("min(struct(-CAST(units AS DECIMAL(20)), game_title)).game_title AS top_title"),
+    )
+    totals = titles.groupBy("publisher").agg(F.expr("sum(CAST(units AS DECIMAL(28))) AS total"))
+    share = "if(total > 0, units / double(total), NULL) AS share"
+    return lookup(summed, totals, ["publisher"], hot_in=titles).selectExpr(
+        "publisher", "franchise", "titles", "units", share, "top_title"
+    )
+
+
+def with_franchises(titles: DataFrame) -> DataFrame:
+    """Add the ``franchise`` of each stored ``(publisher, game_title, quarters)``.
+
+    That is the publisher's shortest lasting title with which it begins, before a space or a colon,
+    and otherwise the title itself. Titles are never paired: each looks up the digests of its own
+    few beginnings, which stay small even for a title of thousands of characters.
+    """
+    stems = titles.where(F.col("quarters") >= _STEM_QUARTERS).selectExpr(
+        "publisher", "sha2(game_title, 256) AS stem"
+    )
+    named = titles.withColumn("title_id", F.sha2("game_title", 256))
+    beginnings = (
+        named.selectExpr("*", "posexplode(split(game_title, '')) AS (length, next)")
+        .where("next IN (' ', ':')")
+        .withColumn("stem", F.expr("sha2(left(game_title, length), 256)"))
+    )
+    shortest = (
+        matching(beginnings, stems, ["publisher", "stem"], hot_in=beginnings)
+        .groupBy("publisher", "title_id")
+        .agg(F.min("length").alias("length"))
+    )
+    return lookup(named, shortest, ["publisher", "title_id"]).selectExpr(
+        *titles.columns, "coalesce(left(game_title, length), game_title) AS franchise"
+    )

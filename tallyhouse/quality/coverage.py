@@ -1,6 +1,6 @@
 """Whether each publisher's reports have all arrived, and what reissued ones changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.series import SERIES, as_dates
@@ -46,16 +46,16 @@ def report_gaps(bronze: DataFrame) -> DataFrame:
     return as_dates(gaps, "quarter_start")
 
 
-def report_issues(silver: DataFrame) -> DataFrame:
+def report_issues(silver: DataFrame, *, publisher: Column, date: Column) -> DataFrame:
     """``(publisher, report_date, first_source, last_source)`` for each report.
 
-    The files that carry one publisher and valid date in their names are issues of one report, and
+    The files whose ``source`` gives one ``publisher`` and ``date`` are issues of one report, and
     a reissue's name sorts after the original's. A copy is no new issue: of the files with the same
     rows, only the one with the shortest and then least name counts.
     """
     return (
         report_fingerprints(silver)
-        .withColumns({"publisher": publisher_of("source"), "report_date": report_date("source")})
+        .withColumns({"publisher": publisher, "report_date": date})
         .dropna(subset=_REPORT)
         .groupBy(*_REPORT, *FINGERPRINT)
         .agg(F.expr("min(struct(length(source), source)).source AS source"))
@@ -82,7 +82,8 @@ def revised_figures(silver: DataFrame) -> DataFrame:
 
     Entries that only one of the two lists are left out.
     """
-    reissued = report_issues(silver).where("first_source != last_source")
+    issues = report_issues(silver, publisher=publisher_of("source"), date=report_date("source"))
+    reissued = issues.where("first_source != last_source")
     ends = reissued.selectExpr(*_REPORT, "explode(array(first_source, last_source)) AS source")
     pairs = ", ".join(f"'{m}', original.figures.{m}, revised.figures.{m}" for m in MEASURE_COLUMNS)
     return (

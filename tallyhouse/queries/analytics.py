@@ -106,6 +106,11 @@ def annual_sales_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.annual_statement(_silver(spark, data_dir))
 
 
+def franchise_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each franchise, with its sequels and editions, adds to its publisher's sales."""
+    return statements.franchise_totals(_silver(spark, data_dir))
+
+
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mart_sales")
 

@@ -1,6 +1,6 @@
 """The results of :mod:`tallyhouse.queries.analytics` in DuckDB's SQL."""
 
-from tallyhouse.queries.quality_sql import ISSUED_ENTRIES
+from tallyhouse.queries.extraction_sql import date_of
 from tallyhouse.queries.warehousing_sql import PLATFORM_NAMES, TITLES
 
 SALES_CUBE = f"""
@@ -276,12 +276,54 @@ _QUARTER_UNITS = ", ".join(
     f"sum(global_sales) FILTER (q = {n})::BIGINT AS q{n}_units" for n in (1, 2, 3, 4)
 )
 
+_FINAL_ENTRIES = f"""
+    WITH entries AS (
+        SELECT DISTINCT source, game_title, platform_name, global_sales, ltd_global_sales,
+            [global_sales, japan_sales, outside_japan_sales, ltd_global_sales] AS figures
+        FROM silver_sellers
+    ),
+    issues AS (
+        SELECT source, regexp_extract(source, '^[0-9]{{6}}_([^_]+)_q', 1) AS publisher,
+            date_trunc('quarter', {date_of("source")}) AS report_date,
+            list_sort(list((game_title, platform_name, figures))) AS content
+        FROM entries GROUP BY source
+    ),
+    originals AS (
+        FROM issues WHERE publisher != '' AND report_date IS NOT NULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY publisher, report_date, content ORDER BY length(source), source)
+    )
+    FROM entries
+    JOIN (SELECT publisher, report_date, max(source) AS source FROM originals GROUP BY ALL)
+    USING (source)
+    QUALIFY figures = max(figures) OVER (PARTITION BY source, game_title, platform_name)
+"""
+
 ANNUAL_SALES_STATEMENT = f"""
     SELECT publisher, (year(report_date) + if(month(report_date) >= 7, 1, 0))::INT AS year_ending,
         game_title, platform_name,
         {_QUARTER_UNITS},
         sum(global_sales)::BIGINT AS year_units,
-        first(ltd_global_sales ORDER BY q DESC, ltd_global_sales DESC) AS closing_ltd
-    FROM (SELECT *, [3, 4, 1, 2][quarter(report_date)] AS q FROM ({ISSUED_ENTRIES}) WHERE is_last)
+        first(ltd_global_sales ORDER BY q DESC) AS closing_ltd
+    FROM (SELECT *, [3, 4, 1, 2][quarter(report_date)] AS q FROM ({_FINAL_ENTRIES}))
     GROUP BY ALL
 """
+
+FRANCHISE_SALES = f"""
+    WITH titles AS (
+        SELECT publisher, game_title, sum(global_sales) AS units,
+            count(DISTINCT report_date) > 1 AS is_stem
+        FROM ({_FINAL_ENTRIES}) WHERE game_title != '' GROUP BY ALL
+    ),
+    members AS (
+        SELECT a.publisher, a.game_title, a.units,
+            coalesce(arg_min(b.game_title, length(b.game_title)), a.game_title) AS franchise
+        FROM titles AS a LEFT JOIN titles AS b ON a.publisher = b.publisher AND b.is_stem
+            AND (a.game_title ^@ (b.game_title || ' ') OR a.game_title ^@ (b.game_title || ':'))
+        GROUP BY a.publisher, a.game_title, a.units
+    )
+    SELECT publisher, franchise, count(*) AS titles, sum(units)::BIGINT AS units,
+        if(sum(sum(units)) OVER own > 0, sum(units) / sum(sum(units)) OVER own, NULL) AS share,
+        first(game_title ORDER BY units DESC, game_title) AS top_title
+    FROM members GROUP BY publisher, franchise WINDOW own AS (PARTITION BY publisher)
+"""

@@ -230,25 +230,48 @@ def test_cohorts_line_titles_up_by_age(on_silver):
     )
 
 
-def test_a_statement_counts_only_each_reports_last_true_issue(expect):
+def issued(issues: dict) -> list[dict]:
+    return [
+        row
+        for number, (source, entries) in enumerate(issues.items())
+        for title, units in entries
+        for row in series(title, (number, units), source=source, platform_name=None)
+    ]
+
+
+def test_a_statement_counts_only_each_quarters_last_true_issue(expect):
     issues = {
         "200630_acme_q4.pdf": [("A", 1)],
         "200701_acme_q1.pdf": [("A", 50), ("B", 9)],
         "200701_acme_q1_rev.pdf": [("A", 40), ("A", 30)],
         "200701_acme_q1_写し.pdf": [("A", 50), ("B", 9)],
-        "210131_acme_q3.pdf": [("A", -2)],
-        "210331_acme_q3.pdf": [("A", 6)],
+        "210131_acme_q3.pdf": [("A", 6)],
+        "210331_acme_q3.pdf": [("A", -2)],
+        "210331_acme_summary.pdf": [("A", 999)],
         "211331_acme_q3.pdf": [("A", 999)],
         None: [("A", 999)],
     }
-    rows = [
-        row
-        for source, entries in issues.items()
-        for title, units in entries
-        for row in series(title, (0, units), source=source, platform_name=None)
-    ]
     expected = [
         ("acme", 2020, "A", None, None, None, None, 1, 1, 1),
-        ("acme", 2021, "A", None, 40, None, 4, None, 44, 6),
+        ("acme", 2021, "A", None, 40, None, -2, None, 38, -2),
+    ]
+    expect(analytics.annual_sales_statement, expected, silver_sellers=issued(issues))
+
+
+def test_a_franchise_is_the_shortest_lasting_title_that_others_begin_with(expect):
+    issues = {
+        "200701_acme_q1.pdf": [("🎮 K", 10), ("🎮 K 2", 20), ("🎮", 5), ("", 99), ("Ink", 999)],
+        "200701_acme_q1_rev.pdf": [("🎮 K", 10), ("🎮 K 2", 20), ("🎮", 5), ("", 99)],
+        "201001_acme_q2.pdf": [("🎮 K", 10), ("🎮 K 2", 10), ("🎮 K 2: Gold", 30), ("Ink", 20)],
+        "210101_acme_q3.pdf": [("🎮 K:Mini", 0), ("🎮 Kart", 5), ("🎮 k 3", 0), ("Ink 2", -10)],
+        "200701_bolt_q1.pdf": [("🎮 K 2", 0)],
+    }
+    expected = [
+        ("acme", "🎮 K", 4, 80, 0.8, "🎮 K 2"),
+        *(("acme", name, 1, 5, 0.05, name) for name in ("🎮", "🎮 Kart")),
+        ("acme", "🎮 k 3", 1, 0, 0.0, "🎮 k 3"),
+        ("acme", "Ink", 1, 20, 0.2, "Ink"),
+        ("acme", "Ink 2", 1, -10, -0.1, "Ink 2"),
+        ("bolt", "🎮 K 2", 1, 0, None, "🎮 K 2"),
     ]
-    expect(analytics.annual_sales_statement, expected, silver_sellers=rows)
+    expect(analytics.franchise_sales, expected, silver_sellers=issued(issues))
