@@ -5,10 +5,12 @@ that holds it, and an element the range of lines in it.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from tallyhouse.llm.html_hints import Hint, hint_of
+
 # HTML's element names and ARIA's roles, by what they mean for the text.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
@@ -20,11 +22,8 @@ _NOT_SHOWN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
     " template textarea title video".split()
 )
-_FURNITURE = frozenset("aside dialog footer header menu nav search".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
-    " toolbar".split()
-)
+PAGE_TAGS = frozenset(("", "body", "html"))
+_CONTAINERS = PAGE_TAGS.union("article aside center div footer form main nav section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY = {
     "li": {"li"},
@@ -36,39 +35,31 @@ _ENDED_BY = {
     "p": _BLOCKS,
 } | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 
-# Words by which sites commonly name what surrounds an article, in a class or an id.
-_FURNITURE_NAMES = frozenset(
-    "ad ads adv advert advertisement advertising adverts banner breadcrumb breadcrumbs comment"
-    " comments consent cookie cookies copyright foot footer gdpr header masthead menu modal nav"
-    " navbar navigation newsletter notice pager pagination popup promo related replies reply share"
-    " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Those that are unmistakable even when run together with other words, as in "commentlist".
-_FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ar|at)|cookieba|disqus|footer|sidebar")
-_NAMING_ATTRIBUTES = ("class", "id", "itemprop")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "has-sidebar" or "tag-social" describe an element's context, not its role.
-_DESCRIPTIVE_NAME = re.compile(r"\S*(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_MOST_OPEN_INLINE = 16
 
 
-@dataclass(eq=False)
 class Element:
-    """An element and the half-open range of lines in it.
+    """A block element and the half-open range of lines in it.
 
     Attributes:
-        is_furniture: Its tag or role says that it is not the article.
-        is_suspect: Its class or id suggests so, or it is a form. Such elements can also wrap a
-            whole page.
+        box: The innermost container that it is or lies in.
+        article: The outermost ``<article>`` that it is or lies in, if any.
+        label: The innermost such element with more than a vague hint, if any.
     """
 
-    tag: str
-    parent: "Element | None"
-    start: int
-    end: int = 0
-    is_furniture: bool = False
-    is_suspect: bool = False
+    def __init__(self, tag: str, parent: "Element | None", start: int, hint: Hint) -> None:
+        self.tag, self.parent, self.hint = tag, parent, hint
+        self.start = self.end = start
+        self.box = self if tag in _CONTAINERS else parent.box
+        self.article = (parent and parent.article) or (self if tag == "article" else None)
+        self.label = self if hint > Hint.VAGUE and tag not in PAGE_TAGS else parent and parent.label
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+    def holds(self, other: "Element") -> bool:
+        return self.start <= other.start and other.end <= self.end
 
 
 @dataclass
@@ -80,6 +71,14 @@ class Line:
     link_chars: int
     element: Element
 
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in HEADINGS
+
+    @property
+    def is_link(self) -> bool:
+        return 2 * self.link_chars > len(self.text) and not self.is_heading
+
 
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The visible lines of a page, and its block elements with parents before children."""
@@ -93,10 +92,12 @@ class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.elements = [Element("", None, 0)]
+        self.elements = [Element("", None, 0, Hint.NONE)]
         self._block = self.elements[0]
         self._open: list[tuple[str, bool]] = []
-        self._open_counts: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._block_depths = [-1]
+        self._last_paragraph = -1
         self._muted = 0
         self._in_link = False
         self._after_break = False
@@ -115,21 +116,22 @@ class _LineParser(HTMLParser):
         if tag in _VOID:
             return
         attributes = {name: value or "" for name, value in attrs}
-        is_furniture = tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES
-        is_suspect = tag == "form" or (tag not in HEADINGS and _has_furniture_name(attributes))
-        mutes = tag in _NOT_SHOWN or (tag not in ("html", "body") and _is_hidden(attributes))
+        hint = self._hint(tag, attributes)
+        mutes = tag in _NOT_SHOWN or (tag not in PAGE_TAGS and _is_hidden(attributes))
         if tag in _BLOCKS:
-            self._block = Element(tag, self._block, len(self.lines), 0, is_furniture, is_suspect)
+            self._block = Element(tag, self._block, len(self.lines), hint)
             self.elements.append(self._block)
-        elif not (self._open_counts["code"] or self._open_counts["pre"]):
-            mutes |= is_furniture or is_suspect
+            self._block_depths.append(len(self._open))
+        else:
+            # An advert inside a line has no ratio of its own by which it could be judged.
+            mutes |= hint == Hint.ADVERT
         self._in_link |= tag == "a" and "href" in attributes
+        self._depths[tag].append(len(self._open))
         self._open.append((tag, mutes))
-        self._open_counts[tag] += 1
         self._muted += mutes
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_counts[tag] and (tag in _BLOCKS or self._can_close_inline(tag)):
+        if self._depths[tag] and (tag in _BLOCKS or self._can_close_inline(tag)):
             self._close(tag)
         elif tag == "p":
             self._end_line()
@@ -155,25 +157,30 @@ class _LineParser(HTMLParser):
     def _in_unshown_inline(self) -> bool:
         return self._open[-1][0] in _NOT_SHOWN
 
+    def _hint(self, tag: str, attributes: dict[str, str]) -> Hint:
+        outer = self._block.article
+        # An article after the prose of the article around it is HTML's own form of a comment.
+        if tag == "article" and outer and self._last_paragraph >= outer.start:
+            return Hint.APART
+        return Hint.NONE if tag in HEADINGS else hint_of(tag, attributes)
+
     def _can_close_inline(self, tag: str) -> bool:
         """An inline end tag never ends a block, unless its element is not shown at all."""
-        for open_tag, _ in reversed(self._open[-_MOST_OPEN_INLINE:]):
-            if open_tag == tag or open_tag in _BLOCKS:
-                return open_tag == tag or tag in _NOT_SHOWN
-        return tag in _NOT_SHOWN
+        return tag in _NOT_SHOWN or self._depths[tag][-1] > self._block_depths[-1]
 
     def _close(self, tag: str) -> None:
         """End the innermost element of this name, and whatever was left open inside it."""
         closed = None
         while closed != tag:
             closed, mutes = self._open.pop()
-            self._open_counts[closed] -= 1
+            self._depths[closed].pop()
             self._muted -= mutes
             self._in_link &= closed != "a"
             if closed in _BLOCKS:
                 self._end_line()
                 self._block.end = len(self.lines)
                 self._block = self._block.parent
+                self._block_depths.pop()
 
     def _line_break(self) -> None:
         """One break is white space. Two in a row part paragraphs."""
@@ -186,19 +193,13 @@ class _LineParser(HTMLParser):
         if self._muted:
             return
         if text := " ".join("".join(self._pieces).split()):
+            if self._block.tag == "p":
+                self._last_paragraph = len(self.lines)
             self.lines.append(Line(text, self._tags, min(self._link_chars, len(text)), self._block))
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 
 
-def _has_furniture_name(attributes: dict[str, str]) -> bool:
-    if attributes.keys().isdisjoint(_NAMING_ATTRIBUTES):
-        return False
-    names = " ".join(attributes.get(attribute, "") for attribute in _NAMING_ATTRIBUTES)
-    parts = map(str.lower, _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", names)))
-    return any(part in _FURNITURE_NAMES or _FURNITURE_STEM.search(part) for part in parts)
-
-
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes

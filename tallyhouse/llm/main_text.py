@@ -1,13 +1,17 @@
 """Extracting the article from a web page by its text-to-tag ratios.
 
-After Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (2010). Each line's ratio of
-text to tags is smoothed over its neighbours, and two-means clustering finds the threshold between
-content and the rest. Ratios alone would lose an article's short first and last lines and keep long
-comments. So the dense lines choose the region, the markup supplies its exact edges, and text that
-the page itself labels as navigation, advert or comment counts as none.
+After Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (2010).
+
+1. Every visible line gets the ratio of its text, without links, to its tags. Hints in the markup
+   scale it down but remove nothing.
+2. The ratios are smoothed over neighbouring lines. The markup between two containers counts as
+   lines without text, so a paragraph supports its siblings and a lone notice fades.
+3. Two-means clustering finds the threshold, and every line of the upper cluster is content.
+4. Each dense run then grows to the edges of its element and takes in its title, which recovers
+   the short lines with which articles begin and end.
 """
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +20,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import decoded, map_texts
 from tallyhouse.llm.html_lines import HEADINGS, Element, Line, parse_lines
+from tallyhouse.llm.html_weights import SUSPECT, line_weights
 
-# The region is the smallest container with this share of the dense text.
-_REGION_SHARE = 0.8
-_CONTAINERS = frozenset(("", "article", "body", "center", "div", "form", "main", "section", "td"))
+# No line is denser than a full paragraph, so that a very long one is not a cluster of its own.
+_FULL_RATIO = 500
 _PROSE = HEADINGS | {"blockquote", "p", "pre"}
+_STORY_TAGS = ("article", "main", "section")
+_MENU_LINKS = 3
+_BYLINE_LINES = 3
 
 
 def extract_main_text(
@@ -29,9 +36,9 @@ def extract_main_text(
     """Add each page's article as ``text_col``: its blocks in order, with a blank line between.
 
     ``sigma`` is the width of the smoothing, in lines. Null or empty html, or a page that has no
-    article, gives an empty text. Broken markup is read leniently and long pages in full. Rows are
-    independent, so repeats give equal texts and an empty table none. Other columns pass through,
-    except one called ``text_col``, which is replaced.
+    article, gives an empty text. Broken markup is read leniently and long pages in full. Equally
+    dense regions all stay. Rows are independent, so repeats give equal texts and an empty table
+    none. Other columns pass through, except one called ``text_col``, which is replaced.
     """
 
     def extract(pages: list[bytes]) -> pa.Array:
@@ -43,30 +50,32 @@ def extract_main_text(
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
     lines, elements = parse_lines(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    furniture = _furniture(lines, elements)
-    prose = np.array([_own_chars(line) * (line.element not in furniture) for line in lines])
-    if not prose.any():
+    ratios = tag_ratios(lines)
+    weights = line_weights(lines, elements, ratios)
+    is_plain = weights > SUSPECT
+    if not ratios[is_plain].any():
         return ""
-    ratios = prose / [max(line.tags, 1) for line in lines]
-    # On a logarithmic scale, one very long paragraph does not become a cluster of its own.
-    smoothed = gaussian_smoothed(np.log1p(ratios), sigma)
-    threshold = min(cluster_threshold(smoothed), smoothed[prose > 0].max())
-    is_dense = smoothed >= threshold
 
-    region = _region(lines, elements, prose * is_dense, furniture)
-    return "\n\n".join(
-        line.text
-        for line, dense in zip(lines[region], is_dense[region])
-        if line.element not in furniture and (dense or not _is_link(line))
-    )
+    places = np.cumsum([0, *map(_distance, lines, lines[1:])])
+    signal = np.bincount(places, weights * ratios)
+    # Weighted once more, an advert does not borrow the density of the paragraphs around it.
+    density = weights * gaussian_smoothed(signal, sigma)[places]
+    is_dense = density >= cluster_threshold(density)
+    is_content = _grown(lines, elements, is_dense, is_plain)
+    return "\n\n".join(line.text for line, keep in zip(lines, is_content) if keep)
+
+
+def tag_ratios(lines: list[Line]) -> np.ndarray:
+    """Each line's characters outside links, per tag since the line before."""
+    ratios = [(len(line.text) - line.link_chars) / max(line.tags, 1) for line in lines]
+    return np.minimum(ratios, _FULL_RATIO)
 
 
 def gaussian_smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
-    """Weighted means of neighbouring values. Near the ends, the weights that remain add up to 1."""
+    """Weighted means of neighbouring values, with zeros beyond the ends."""
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    inner = slice(radius, radius + len(values))
-    return np.convolve(values, kernel)[inner] / np.convolve(np.ones(len(values)), kernel)[inner]
+    return np.convolve(values, kernel / kernel.sum())[radius : radius + len(values)]
 
 
 def cluster_threshold(values: np.ndarray) -> float:
@@ -76,122 +85,78 @@ def cluster_threshold(values: np.ndarray) -> float:
     return descending[explained.argmax()]
 
 
-def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
-    """The elements that the page marks as not being its article, and all inside them."""
-    chars = list(accumulate(map(_own_chars, lines), initial=0))
-    titles = _lines_before(lines, "h1")
-    around_main, in_article, marked = set(), set(), _replies(lines, elements)
-    for element in reversed(elements):
-        if element.tag in ("main", "body", "html") or element in around_main:
-            around_main.update((element, element.parent))
-
-    for element in elements[1:]:
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        has_title = titles[element.end] > titles[element.start]
-        has_most_text = 2 * (chars[element.end] - chars[element.start]) > chars[-1]
-        is_article = element.tag == "article"
-        is_wrapper = element in around_main or (has_title and (has_most_text or is_article))
-        if element.parent in marked:
-            is_own_title = element.tag == "h1" and element.parent.parent in in_article
-            if not is_own_title or element.parent.parent in marked:
-                marked.add(element)
-        elif element.is_furniture or (element.is_suspect and not is_wrapper):
-            marked.add(element)
-    return marked
-
-
-def _replies(lines: list[Line], elements: list[Element]) -> set[Element]:
-    """Untitled articles after the prose of the article around them: HTML's form of comments."""
-    titles, paragraphs = _lines_before(lines, "h1"), _lines_before(lines, "p")
-    outermost, replies = {}, set()
-    for element in elements:
-        if outer := outermost.get(element.parent):
-            outermost[element] = outer
-            follows_prose = paragraphs[element.start] > paragraphs[outer.start]
-            has_title = titles[element.end] > titles[element.start]
-            if element.tag == "article" and follows_prose and not has_title:
-                replies.add(element)
-        elif element.tag == "article":
-            outermost[element] = element
-    return replies
-
-
-def _region(
-    lines: list[Line], elements: list[Element], dense_chars: np.ndarray, furniture: set[Element]
-) -> slice:
-    """The lines that hold the dense text, with edges set by the titled article that leads it."""
-    chars = list(accumulate(dense_chars.tolist(), initial=0))
-    region = _dense_container(lines, elements, chars, furniture)
-    titles = _lines_before(lines, "h1")
-    titled = [
-        element
-        for element in elements
-        if element.tag == "article"
-        and titles[element.end] > titles[element.start]
-        and chars[element.end] > chars[element.start]
-    ]
-    if len(titled) != 1 or not _leads(titled[0], lines, chars, furniture):
-        return slice(region.start, region.end)
-
-    (article,) = titled
-    # With this share no region can do without the article, and what follows it is a discussion.
-    if chars[article.end] - chars[article.start] > (1 - _REGION_SHARE) * chars[-1]:
-        return slice(article.start, article.end)
-    # A teaser before a story looks like a brief story before a long discussion, so both parts stay.
-    return slice(min(article.start, region.start), max(article.end, region.end))
-
-
-def _leads(article: Element, lines: list[Line], chars: list[int], furniture: set[Element]) -> bool:
-    """Whether an article outweighs the dense text that cannot be a discussion of it.
-
-    That is the text before it, and the text under a later title.
+def _distance(line: Line, following: Line) -> int:
+    """1 between siblings, and more across the edge of a list or of a container."""
+    one, other = line.element, following.element
+    return 3 if one.box is not other.box else 1 + (one.parent is not other.parent)
+
+
+def _grown(
+    lines: list[Line], elements: list[Element], is_dense: np.ndarray, is_plain: np.ndarray
+) -> np.ndarray:
+    """The dense lines, and those around them that belong to the same text."""
+    is_link = np.array([line.is_link for line in lines])
+    may_join = is_plain & ~is_link
+    kept = is_dense | (may_join & _at_home(lines, elements, is_dense & may_join, is_link))
+    has_title = False
+    for before, index in pairwise([-1, *np.flatnonzero(kept).tolist()]):
+        gap = slice(before + 1, index)
+        if before >= 0 and not is_link[gap].any():
+            kept[gap] = may_join[gap]
+        elif not has_title and lines[index].element.tag != "h1":
+            kept[_opening(lines, np.flatnonzero(is_plain[gap]) + gap.start)] = True
+        has_title |= lines[index].element.tag == "h1"
+    return kept
+
+
+def _at_home(
+    lines: list[Line], elements: list[Element], is_seed: np.ndarray, is_link: np.ndarray
+) -> np.ndarray:
+    """The lines in the element of a dense one, and the prose that stands directly around that.
+
+    An element that spans the page, or adds a menu to what is dense, is the page's frame. Of such a
+    one, only what no ``<div>`` sets apart can belong to the text.
     """
-    later_titles = (
-        index
-        for index in range(article.end, len(lines))
-        if lines[index].element.tag == "h1" and lines[index].element not in furniture
-    )
-    unrelated = chars[article.start] + chars[-1] - chars[next(later_titles, len(lines))]
-    return chars[article.end] - chars[article.start] > unrelated
-
-
-def _dense_container(
-    lines: list[Line], elements: list[Element], chars: list[int], furniture: set[Element]
-) -> Element:
-    """The element that holds the dense text, or the article that it is part of."""
-    inside_out = [
-        element
-        for element in reversed(elements)
-        if element.tag in _CONTAINERS
-        and chars[element.end] - chars[element.start] >= _REGION_SHARE * chars[-1]
-    ]
-    named = (element for element in inside_out if element.tag in ("article", "main"))
-    if article := next(named, None):
-        return article
-
-    # An unnamed container is only part of the article if prose continues right beside it.
-    has_prose = {
-        line.element.parent
-        for line in lines
-        if line.element.tag in _PROSE and line.element not in furniture and not _is_link(line)
-    }
-    region = inside_out[0]
-    for outer in inside_out[1:]:
-        if outer not in has_prose and region.tag != "section":
-            break
-        region = outer
-    return region
-
-
-def _lines_before(lines: list[Line], tag: str) -> list[int]:
-    """For each position, how many earlier lines stand directly in an element of this name."""
-    return list(accumulate((line.element.tag == tag for line in lines), initial=0))
-
-
-def _own_chars(line: Line) -> int:
-    return len(line.text) - line.link_chars
-
-
-def _is_link(line: Line) -> bool:
-    return 2 * line.link_chars > len(line.text) and line.element.tag not in HEADINGS
+    links = list(accumulate(is_link.tolist(), initial=0))
+
+    def is_frame(outer: Element, inner: Element | None = None) -> bool:
+        inside = links[inner.end] - links[inner.start] if inner else 0
+        has_menu = links[outer.end] - links[outer.start] - inside >= _MENU_LINKS
+        return outer.tag not in _STORY_TAGS and (has_menu or outer.size == len(lines))
+
+    def home_of(box: Element) -> Element:
+        while box.parent and (box.size == 1 or box.tag == "section"):
+            if is_frame(box.parent.box, box):
+                break
+            box = box.parent.box
+        return box
+
+    boxes = {line.element.box for line, seed in zip(lines, is_seed) if seed}
+    homes = {box.article or home_of(box) for box in boxes}
+    around = set(homes)
+    for element in reversed(elements[1:]):
+        if element in around and element.tag != "article":
+            if not is_frame(element.parent.box, element):
+                around.add(element.parent.box)
+
+    whole, loose = {home for home in homes if not is_frame(home)}, set(homes)
+    for element in elements:
+        if element.parent in whole:
+            whole.add(element)
+        elif element.parent in loose and element.tag != "div":
+            loose.add(element)
+        elif element.tag in _PROSE and element.box in around:
+            loose.add(element)
+    return np.array([line.element in whole or line.element in loose for line in lines])
+
+
+def _opening(lines: list[Line], before: np.ndarray) -> list[int]:
+    """Of the lines before a text, its title and the prose between the two, but no byline."""
+    prose = []
+    for distance, index in enumerate(before[::-1][: _BYLINE_LINES + 1].tolist()):
+        line = lines[index]
+        if line.element.tag == "h1" or (line.is_heading and not distance):
+            return [index, *prose]
+        if line.element.tag in _PROSE and not line.is_link:
+            prose.append(index)
+    return []

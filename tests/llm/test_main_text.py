@@ -1,6 +1,7 @@
 """Articles are recovered exactly from made-up pages of several layouts."""
 
 from collections import Counter
+from math import exp
 from random import Random
 
 import numpy as np
@@ -27,6 +28,12 @@ PARTS = {
     "links": "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(9)) + "</ul>",
     "other": prose(RNG, 300),
     "little": prose(RNG, 9),
+    "notice": prose(Random(11), 22),
+    "comment": f"<div><div>Ann, 3 May</div><div>{prose(Random(12), 150)}</div></div>",
+    "divs": "".join(f"<div>{block}</div>" for block in BLOCKS),
+    "items": "".join(f"<p>Item {n}</p>" for n in range(8)),
+    "prices": "<table>" + "<tr><td>Tin<td>4.20<td>+1%" * 6 + "</table>",
+    "ticker": f"<p>{'<b>News</b> <i>flash</i> ' * 40}</p>" * 5,
     "teaser": f"<article><h1>Elsewhere</h1><p>{prose(Random(10), 30)}</p></article>",
 }
 LAYOUTS = {
@@ -55,6 +62,30 @@ LAYOUTS = {
     "unseen": "<title>{little}</title><style>p{{}}</style><script>'</p>{other}'</script>"
     "<!--{other}--><p hidden>{other}<div style='display: none'>{other}</div>"
     "<noscript><p>{other}</noscript>{story}",
+    "in a form": "<form>{links}<article><h2>A title</h2>{start}{rest}</article></form>{little}",
+    "in a named wrapper": "<div class=content-sidebar-wrap><article><h2>A title</h2>{start}{rest}"
+    "</article><div class=sidebar><p>{other}</div></div><div>{little}</div>",
+    "under its title": "{links}{title}<div class='layout right-sidebar'>{start}{rest}</div>"
+    "<div>{little}</div>",
+    "named subject": "{links}<article>{title}{start}<section id=side-effects>{rest}</section>",
+    "vague class": "{links}<div>{title}{start}<div class=social-history>{rest}</div></div>",
+    "lesser title": "<article><header><h2>A title</h2></header>{start}{rest}</article>{links}",
+    "deep title": "<article><header><div>{title}</div></header>{start}{rest}</article>{links}",
+    "named header": "<div id=header><h1>Site</h1><p>{little}</div><div><div class=post-header>"
+    "{title}<p>By nobody</div><div>{start}{rest}</div></div>",
+    "bare notices": "<div>{notice}</div><div>{story}</div><div>{notice}</div><div>{little}</div>",
+    "bare sidebar": "<div><div>{story}</div><div><h3>About</h3><p>{notice}</p>{links}</div></div>",
+    "bare paragraphs": "<div>{little}</div><div>{divs}</div><div>{little}</div>",
+    "bare byline": "{links}<div>{title}<div>By nobody</div></div><div>{start}{rest}</div>{links}",
+    "bare and flat": "<body><div>{little}</div>{story}<div>{notice}</div></body>",
+    "bare lists": "<div>{items}</div><div>{story}</div><div>{items}</div>",
+    "bare untitled": "<div>{items}</div><div>{plain}</div><div>{little}</div>",
+    "bare figures": "<div>{story}</div><div>{items}{prices}</div>",
+    "bare and tag-heavy": "<div>{ticker}</div><div>{story}</div>",
+    "bare cells": "<table><tr><td>{items}<td>{story}<td>{ticker}</table>",
+    "in two parts": "{links}<div>{title}{start}</div><div class=ad>{notice}</div><div>{rest}</div>",
+    "counted comments": "<div>{story}</div><div><div>3 comments</div>{comment}{comment}</div>",
+    "headed comments": "<div>{story}<h3>3 comments</h3>{comment}{comment}{comment}</div>",
 }
 
 
@@ -69,9 +100,13 @@ def test_the_article_and_nothing_else_is_extracted(layout):
         "{teaser}<div>{start}{rest}</div>",
         "<div>{start}{rest}</div>{teaser}",
         "<main>{teaser}<div>{story}</div></main>",
+        "<article><h1>Elsewhere</h1><p>{other}</article><div>{start}{rest}</div>",
+        "<article><h1>Elsewhere</h1><p>{other}<p>{other}</article><div>{start}{rest}</div>",
+        "<div>{title}<p>{notice}<div>3 comments</div><div>{start}{rest}</div></div>",
+        "<div>{title}<p>{other}<p>{other}<h2>Comments</h2>{start}{rest}</div>",
     ],
 )
-def test_a_story_is_not_lost_to_a_teaser(layout):
+def test_a_story_is_not_lost_to_a_teaser_or_a_word_about_comments(layout):
     assert "\n\n".join(BLOCKS[1:]) in main_text(layout.format(**PARTS))
 
 
@@ -85,9 +120,11 @@ def test_a_story_is_not_lost_to_a_teaser(layout):
         ("<article><h1>a</h1>one</article><article><h1>b</h1>two", "a\n\none\n\nb\n\ntwo"),
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
         ("<![odd]><p>after", "after"),
+        ("<p>It closed at <span class=share-price>42</span> today.", "It closed at 42 today."),
+        (f"<p>before <span class=ad>{'<i>' * 500}buy</span> after", "before after"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_and_white_space_are_undone(html, text):
     assert main_text(html) == text
@@ -108,6 +145,35 @@ def test_any_tag_soup_gives_trimmed_blocks(pieces):
         assert block and block == " ".join(block.split())
 
 
+@pytest.mark.parametrize(
+    ("step", "constant"),
+    [("cluster_threshold", lambda _: 0), ("tag_ratios", lambda lines: np.ones(len(lines)))],
+)
+def test_most_layouts_are_decided_by_their_clustered_ratios(monkeypatch, step, constant):
+    monkeypatch.setattr(f"tallyhouse.llm.main_text.{step}", constant)
+    texts = (main_text(layout.format(**PARTS)) for layout in LAYOUTS.values())
+    assert sum(text.split("\n\n") == BLOCKS for text in texts) < len(LAYOUTS) / 2
+
+
+@settings(database=None, deadline=None)
+@given(strategies.lists(strategies.integers(0, 500), min_size=1, max_size=30))
+def test_smoothing_and_clustering_equal_their_plain_definitions(ratios):
+    bell = {offset: exp(-(offset**2) / 2) for offset in range(-3, 4)}
+    total = sum(bell.values())
+    smoothed = [
+        sum(bell.get(other - at, 0) * ratio for other, ratio in enumerate(ratios)) / total
+        for at in range(len(ratios))
+    ]
+    assert gaussian_smoothed(np.array(ratios, float), sigma=1) == pytest.approx(smoothed)
+
+    def squared_error(threshold: float) -> float:
+        centre = np.mean([value for value in smoothed if value >= threshold])
+        return sum((value - centre * (value >= threshold)) ** 2 for value in smoothed)
+
+    chosen = cluster_threshold(np.array(smoothed))
+    assert squared_error(chosen) == pytest.approx(min(map(squared_error, smoothed)), abs=1e-6)
+
+
 def test_smoothing_lifts_a_short_line_between_long_ones_into_their_cluster():
     ratios = np.array([0, 0, 0, 0, 6, 6, 1, 6, 6, 0, 0, 0, 0, 3, 0, 0], float)
     smoothed = gaussian_smoothed(ratios, sigma=1)
