@@ -6,28 +6,28 @@ words that it hits are mapped back to character ranges of the original text.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable
-from functools import reduce
+from itertools import chain, repeat
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import decoded, map_texts
-from tallyhouse.llm.cutting import ARROW_SPANS, Span, as_pairs, united
-from tallyhouse.llm.documents import document_key, unpack, with_fields, with_findings
-from tallyhouse.llm.staging import store, stored
+from tallyhouse.errors import TallyhouseError
+from tallyhouse.llm.automaton import Automaton
+from tallyhouse.llm.batches import PerWorker, decoded, map_texts
+from tallyhouse.llm.cutting import ARROW_SPANS, Span
+from tallyhouse.llm.documents import with_fields
+from tallyhouse.llm.staging import store
 from tallyhouse.llm.text import SPANS
-from tallyhouse.operators.ordered import with_offsets
 
 # Words are made of ASCII letters and digits and of everything beyond ASCII.
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _FOLDED = bytes(code if _WORD.match(chr(code)) else ord(" ") for code in range(256)).lower()
 _FINDINGS = f"n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, hits {SPANS}"
-_MATCHES = f"spans {SPANS}, items ARRAY<STRING>"
+_ARROW_FINDINGS = pa.struct(
+    dict(n_words=pa.int64(), n_hit=pa.int64(), item_ids=pa.list_(pa.string()), hits=ARROW_SPANS)
+)
 
 
 def find_contamination(
@@ -35,8 +35,7 @@ def find_contamination(
     benchmark: DataFrame,
     *,
     window_words: int = 10,
-    max_automaton_bytes: int = 500_000,
-    id_col: str = "doc_id",
+    max_benchmark_bytes: int = 64 * 2**20,
     text_col: str = "text",
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``hits`` to every row.
@@ -53,116 +52,80 @@ def find_contamination(
         docs: The corpus.
         benchmark: ``(item_id, text)``. A question and its answers may be rows with one id.
         window_words: Words per window. A shorter benchmark text is one window.
-        max_automaton_bytes: How much benchmark text one automaton takes, give or take an item. It
-            needs up to 500 times that much memory per core. A larger benchmark is cut into parts,
-            each with its own pass over the corpus.
-        id_col: The column that names the documents.
+        max_benchmark_bytes: The benchmark is broadcast, so one that is measured to be larger is
+            refused with a ``TallyhouseError``. Each Python worker builds the automaton once, in
+            about 40 times the benchmark's size.
         text_col: The column to search.
     """
     items = benchmark.selectExpr("CAST(item_id AS STRING)", "CAST(text AS BINARY)").distinct()
-    sized = store(items.where("text IS NOT NULL"), F.sum(F.length("text")).alias("bytes"))
-    parts = -(-(sized.metrics["bytes"] or 0) // max_automaton_bytes)
-    if parts <= 1:
-        return with_fields(docs, _scan(F.col(text_col), sized.read(), window_words, report=True))
-
-    keyed = sized.read().selectExpr("struct(item_id, text) AS item", "length(text) AS size")
-    placed = stored(with_offsets(keyed, order="item", size="size"))
-    passes = []
-    for part in range(parts):
-        in_part = placed.where(f"offset DIV {max_automaton_bytes} = {part}").select("item.*")
-        matches = _scan(F.col(text_col), in_part, window_words, report=False)
-        scanned = docs.select(document_key(id_col, text_col).alias("doc"), matches.alias("found"))
-        passes.append(stored(scanned.select("doc", "found.*").where("size(spans) > 0")))
-    gathered = (F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "items"))
-    matches = stored(reduce(DataFrame.union, passes).groupBy("doc").agg(*gathered))
-
-    def report(texts: list[bytes], spans: list, items: list) -> pa.Array:
-        sizes = (len(_words(text)) for text in texts)
-        return _findings(zip(texts, sizes, map(as_pairs, spans), (found or () for found in items)))
-
-    findings = map_texts(report, _FINDINGS, F.col("row")[text_col], F.col("spans"), F.col("items"))
-    found = with_findings(docs, matches, id_col, text_col).withColumn("found", findings)
-    names = found.schema["found"].dataType.names
-    return unpack(found, {name: F.col("found")[name] for name in names})
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+    size = F.expr("coalesce(sum(length(text) + coalesce(length(item_id), 0)), 0) AS bytes")
+    sized = store(items.where("text IS NOT NULL"), size)
+    if (size := sized.metrics["bytes"]) > max_benchmark_bytes:
+        raise TallyhouseError(f"the benchmark has {size} bytes, more than max_benchmark_bytes")
+    columns = sized.read().toArrow().to_pydict()
+    matcher = PerWorker(docs.sparkSession, _Matcher, *columns.values(), window_words)
+    findings = map_texts(lambda texts: matcher.get().scan(texts), _FINDINGS, F.col(text_col))
+    return with_fields(docs, findings)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, unchanged."""
-    packed = docs.select(
-        F.struct("*").alias("whole"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")
-    )
+    packed = docs.select(F.struct("*").alias("whole"), F.col(text_col).alias("text"))
     return find_contamination(packed, benchmark).where("n_hit = 0").select("whole.*")
 
 
 class _Matcher:
-    """The automaton of some items. A task builds it when its first text arrives."""
-
-    def __init__(self, items: DataFrame, window_words: int) -> None:
-        rows = [(item_id, bytes(text)) for item_id, text in items.collect()]
-        self._items = items.sparkSession.sparkContext.broadcast(rows)
-        self._window_words = window_words
-        self._automaton = None
-
-    def match(self, text: bytes) -> tuple[int, list[Span], set[str]]:
-        """A text's number of words, the ranges of them that are hit, and the items found."""
-        if self._automaton is None:
-            self._automaton = self._build()
-        words = _words(text)
-        normalised = _spaced(words)
-        found = list(self._automaton.iter(normalised.decode("latin-1"))) if self._automaton else []
-        if not found:
-            return len(words), [], set()
-        spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == ord(" "))
-        ends = np.searchsorted(spaces, [last_char for last_char, _ in found]).tolist()
-        spans = united((end - length, end) for end, (_, (length, _)) in zip(ends, found))
-        return len(words), spans, set().union(*{items for _, (_, items) in found})
-
-    def _build(self) -> ahocorasick.Automaton:
-        owners = defaultdict(set)
-        for item_id, text in self._items.value:
-            words = _words(text)
-            for start in range(max(len(words) - self._window_words + 1, bool(words))):
-                owners[_spaced(words[start : start + self._window_words])].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for window, items in owners.items():
-            length = window.count(b" ") - 1
-            automaton.add_word(window.decode("latin-1"), (length, frozenset(items - {None})))
-        automaton.make_automaton()
-        return automaton
-
-
-def _scan(text: Column, items: DataFrame, window_words: int, *, report: bool) -> Column:
-    """The final findings, or without ``report`` the matches that other parts add to."""
-    matcher = _Matcher(items, window_words)
-
-    def findings(texts: list[bytes]) -> pa.Array:
-        return _findings((text, *matcher.match(text)) for text in texts)
-
-    def matches(texts: list[bytes]) -> pa.Array:
-        found = [(spans, sorted(items)) for _, spans, items in map(matcher.match, texts)]
-        return pa.array(found, pa.struct({"spans": ARROW_SPANS, "items": pa.list_(pa.string())}))
-
-    return map_texts(findings, _FINDINGS, text) if report else map_texts(matches, _MATCHES, text)
-
-
-def _findings(matches: Iterable[tuple[bytes, int, list[Span], Iterable[str]]]) -> pa.Array:
-    rows = []
-    for text, n_words, spans, items in matches:
-        spans = united(spans)
-        words = [word.span() for word in _WORD.finditer(decoded(text))] if spans else []
-        hits = [(words[start][0], words[end - 1][1]) for start, end in spans]
-        rows.append((n_words, sum(end - start for start, end in spans), sorted(set(items)), hits))
-    counts = dict.fromkeys(("n_words", "n_hit"), pa.int64())
-    lists = {"item_ids": pa.list_(pa.string()), "hits": ARROW_SPANS}
-    return pa.array(rows, pa.struct(counts | lists))
+    """The automaton of all windows, over the numbers that it gives the benchmark's words."""
+
+    def __init__(self, item_ids: list[str | None], texts: list[bytes], window_words: int) -> None:
+        self._numbers: dict[bytes, int] = {}
+        words = chain.from_iterable(map(_words, texts))
+        numbered = (self._numbers.setdefault(word, len(self._numbers) + 1) for word in words)
+        symbols = np.fromiter(numbered, np.int32)
+
+        sizes = np.array([len(_words(text)) for text in texts], np.int64)
+        windows = np.maximum(sizes - window_words + 1, sizes > 0)
+        rows = np.repeat(np.arange(len(texts)), windows)
+        skipped = np.cumsum(sizes - windows) - (sizes - windows)
+        starts = np.arange(len(rows)) + skipped[rows]
+        self._automaton = Automaton(symbols, starts, np.minimum(sizes, window_words)[rows])
+
+        by_state = np.argsort(self._automaton.final_states)
+        self._states = self._automaton.final_states[by_state]
+        self._item_ids = np.array(item_ids, object)[rows[by_state]]
+
+    def scan(self, texts: list[bytes]) -> pa.Array:
+        """The findings of some texts, which are read as one, with an unknown word after each."""
+        split = [_words(text) + [b""] for text in texts]
+        offsets = np.cumsum([0, *map(len, split)])
+        numbered = map(self._numbers.get, chain.from_iterable(split), repeat(0))
+        depth = np.zeros(offsets[-1], np.int64)
+        states: list[set[int]] = [set() for _ in texts]
+        for starts, ends, found in self._automaton.matches(np.fromiter(numbered, np.int32)):
+            np.add.at(depth, starts, 1)
+            depth[ends] -= 1
+            for row, state in zip(offsets.searchsorted(ends).tolist(), found.tolist()):
+                states[row - 1].add(state)
+
+        hits = np.split(np.cumsum(depth) > 0, offsets[1:-1])
+        findings = [
+            (len(is_hit) - 1, is_hit.sum(), self._items(own), _ranges(text, is_hit) if own else [])
+            for text, is_hit, own in zip(texts, hits, states)
+        ]
+        return pa.array(findings, _ARROW_FINDINGS)
+
+    def _items(self, states: set[int]) -> list[str]:
+        found = np.fromiter(states, np.int32)
+        ranges = map(slice, *(self._states.searchsorted(found, side) for side in ("left", "right")))
+        return sorted({item for owners in ranges for item in self._item_ids[owners]} - {None})
+
+
+def _ranges(text: bytes, is_hit: np.ndarray) -> list[Span]:
+    """The characters of the original text that each run of hit words spans."""
+    words = [word.span() for word in _WORD.finditer(decoded(text))]
+    edges = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2)
+    return [(words[start][0], words[end - 1][1]) for start, end in edges]
 
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_FOLDED).split()
-
-
-def _spaced(words: list[bytes]) -> bytes:
-    """With a space at both ends, a pattern can match whole words only."""
-    return b" %b " % b" ".join(words)

@@ -4,11 +4,16 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import TallyhouseError
+from tallyhouse.llm.automaton import Automaton
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tests.builders import frame, tuples
+from tests.comparison import plan_of, written_plans
 from tests.llm.corpora import collected, documents, odd_documents, prose
 
 BENCHMARK = "item_id BIGINT, text STRING"
@@ -60,17 +65,52 @@ def brute_force(text: str | None) -> tuple:
     return len(words), len(hit), sorted(map(str, items - {None})), list(zip(starts, ends))
 
 
-@pytest.mark.parametrize("max_bytes", [10_000, 200], ids=["one automaton", "several"])
-def test_hits_items_and_offsets_are_those_of_trying_every_window(spark, max_bytes):
+def test_hits_items_and_offsets_are_those_of_trying_every_window(spark):
     docs = documents(spark, ROWS).withColumn("hits", F.lit("stale"))
     benchmark = documents(spark, ITEMS * 2, BENCHMARK)
-    rows = collected(find_contamination(docs, benchmark, max_automaton_bytes=max_bytes))
+    rows = collected(find_contamination(docs, benchmark))
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(ROWS)
     for row in rows:
         assert (row.n_words, row.n_hit, row.item_ids, row.hits) == brute_force(row.text)
     assert {row.doc_id for row in rows if row.n_hit} == {1, 4, 5, 6, 7}
 
 
+@settings(database=None, deadline=None)
+@given(
+    strategies.lists(strategies.text("123", min_size=1, max_size=6)), strategies.integers(0, 400)
+)
+def test_the_automaton_finds_every_occurrence_of_overlapping_patterns(patterns, size):
+    text = "".join(Random(size).choices("0111222333", k=size))
+    symbols, scanned = (np.array(list(map(int, it)), int) for it in ("".join(patterns), text))
+    lengths = np.array(list(map(len, patterns)), int)
+    automaton = Automaton(symbols, np.cumsum(lengths) - lengths, lengths)
+    expected = {
+        (start, start + len(pattern), state)
+        for pattern, state in zip(patterns, automaton.final_states)
+        for start in range(size)
+        if text.startswith(pattern, start)
+    }
+    found = [match for portion in automaton.matches(scanned) for match in zip(*portion)]
+    assert sorted(found) == sorted(expected)
+
+
+def test_a_benchmark_of_several_megabytes_takes_one_scan_of_the_corpus(spark, tmp_path):
+    words = prose(RNG, 30_000).split()
+    items = [(number, " ".join(RNG.choices(words, k=60))) for number in range(10_000)]
+    benchmark = frame(spark, items, BENCHMARK)
+    rows = [(1, f"{items[0][1]} and {items[-1][1]}"), (2, " ".join(RNG.choices(words, k=500)))]
+    documents(spark, rows).coalesce(1).write.parquet(str(tmp_path / "corpus.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "corpus.parquet"))
+
+    with written_plans() as plans:
+        found = find_contamination(docs, benchmark)
+    assert "".join([*plans, plan_of(found)]).count("corpus.parquet") == 1
+    assert "Exchange" not in plan_of(found)
+    assert tuples(found, "doc_id", "n_hit", "item_ids") == [(1, 120, ["0", "9999"]), (2, 0, [])]
+    with pytest.raises(TallyhouseError, match="max_benchmark_bytes"):
+        find_contamination(docs, benchmark, max_benchmark_bytes=3_000_000)
+
+
 def test_clean_documents_stay_as_they_are(spark):
     docs = documents(spark, ROWS).withColumn("n_hit", F.lit("own"))
     kept = drop_contaminated(docs, frame(spark, ITEMS, BENCHMARK))
