@@ -1,8 +1,8 @@
 """Identifying the language of texts by logistic regression on TF-IDF character n-grams.
 
-Document frequencies are counted over all labelled texts. One task fits the weights to a bounded
-sample, a fifth of which is kept back to calibrate the probabilities. The model has a fixed size,
-so prediction is one pass over the corpus without a shuffle.
+Document frequencies are counted over all distinct labelled texts. One task fits the weights to a
+bounded sample, a fifth of which is kept back to calibrate the probabilities. The model has a fixed
+size, so prediction is one pass over the corpus without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from tallyhouse.errors import TallyhouseError
 from tallyhouse.llm.batches import decoded, map_texts
 from tallyhouse.llm.documents import with_fields
 from tallyhouse.llm.ftrl import Example, Ftrl, fit_temperature, softmax
+from tallyhouse.llm.staging import looked_up, store, stored
 
 UNDETERMINED = "und"
 
@@ -28,6 +29,8 @@ _LONGEST_NGRAM = 3
 # The weights take a megabyte per language.
 _MOST_LANGUAGES = 256
 _CALIBRATION_FOLDS = 5
+# So many more texts are drawn than needed that even the smallest quota is practically always met.
+_SPARE_TEXTS = 50
 
 
 @dataclass(frozen=True)
@@ -60,16 +63,21 @@ def train_language_model(
     """Learn from the rows that have a label and a letter; no other column is read.
 
     The weights see at most ``sample_rows`` distinct texts, in full, in equal shares per language
-    and chosen by their hash. Without any such row, the model calls every text undetermined.
+    and chosen by their hash, and a repeated row counts once throughout. Without any such row,
+    the model calls every text undetermined. More than 256 labels are a ``TallyhouseError``.
     """
     examples = labelled.where(F.isnotnull(label_col) & F.col(text_col).rlike(_LETTER)).select(
         F.col(label_col).cast("string").alias("label"), F.col(text_col).cast("binary").alias("text")
     )
-    sizes = dict(examples.groupBy("label").count().take(_MOST_LANGUAGES + 1))
+    examples = examples.withColumn("hash", F.xxhash64("text"))
+    distinct = stored(examples.groupBy("label", "hash").agg(F.count("*").alias("copies")))
+    sizes = dict(distinct.groupBy("label").count().take(_MOST_LANGUAGES + 1))
     if len(sizes) > min(_MOST_LANGUAGES, sample_rows):
         raise TallyhouseError(f"{label_col} has more values than can be learned")
     languages = sorted(sizes)
-    idf = 1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(examples)))
+    repeated = store(distinct.where("copies > 1"))
+    counted = looked_up(examples, repeated, ["label", "hash"], hot_in=examples)
+    idf = 1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(counted)))
     idf = idf.astype(np.float32)
     weights, temperature = _fit(_sample(examples, sizes, sample_rows), languages, idf, optimiser)
     return LanguageModel(languages, idf, weights, temperature)
@@ -109,29 +117,31 @@ def _tf_idf(used: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.n
 
 
 def _document_frequencies(examples: DataFrame) -> np.ndarray:
-    """In how many texts each feature occurs. Tasks add up their own texts before the shuffle."""
+    """In how many texts each feature occurs, where the ``copies`` of a text add up to one.
+
+    Tasks add up their own texts before the shuffle.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros(_FEATURES, np.int64)
+        texts = np.zeros(_FEATURES)
         for batch in batches:
-            for text in batch["text"]:
-                texts[_ngram_counts(decoded(text.as_py()))[0]] += 1
+            for text, copies in zip(batch["text"], batch["copies"].to_pylist()):
+                texts[_ngram_counts(decoded(text.as_py()))[0]] += 1 / (copies or 1)
         yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    counted = examples.select("text").mapInArrow(count, "feature BIGINT, texts BIGINT")
+    counted = examples.select("text", "copies").mapInArrow(count, "feature BIGINT, texts DOUBLE")
     features, texts = counted.groupBy("feature").sum("texts").toArrow().columns
-    return np.bincount(features.to_numpy(), texts.to_numpy(), _FEATURES)
+    return np.bincount(features.to_numpy(), texts.to_numpy(), _FEATURES).round()
 
 
 def _sample(examples: DataFrame, sizes: dict[str, int], sample_rows: int) -> DataFrame:
-    """``(label, turn, text)`` for the texts with the least hashes in each language."""
+    """``(label, turn, text)`` for each language's least hashes, given its distinct texts."""
     quota = sample_rows // max(len(sizes), 1)
     # Thinning to about twice the quota first keeps the shuffle and the window small.
     size_of = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))
     size = size_of.cast("MAP<STRING, BIGINT>")[F.col("label")]
     return (
-        examples.withColumn("hash", F.xxhash64("text"))
-        .where(F.pmod("hash", size) < 2 * quota)
+        examples.where((F.col("hash") / 2.0**64 + 0.5) * size <= 2 * quota + _SPARE_TEXTS)
         .dropDuplicates(["label", "hash"])
         .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("hash")))
         .where(F.col("turn") <= quota)

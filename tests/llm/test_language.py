@@ -1,11 +1,14 @@
 """Language identification on made-up languages that differ in their letters."""
 
+from collections import Counter
+from math import copysign, log, sqrt
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import language
 from tallyhouse.llm.ftrl import Ftrl, fit_temperature, softmax
 from tallyhouse.llm.language import identify_language, train_language_model
 from tests.builders import tuples
@@ -58,6 +61,55 @@ def test_the_model_depends_on_neither_ids_nor_row_order(spark, model):
     assert np.array_equal(again.weights, model.weights) and again.temperature == model.temperature
 
 
+def test_repeating_rows_changes_neither_the_sample_nor_the_model(spark, monkeypatch):
+    rng, samples, fit = Random(16), [], language._fit
+    monkeypatch.setattr(language, "_fit", lambda *it: samples.append(tuples(it[0])) or fit(*it))
+    rare = documents(spark, [(n, prose(rng, 40, "wxyzqj"), "dd") for n in range(2)], SCHEMA)
+    once = documents(spark, TRAINING, SCHEMA).union(rare)
+    copies = F.explode(F.sequence(F.lit(1), F.when(F.col("doc_id") < 2, 5_000).otherwise(1)))
+
+    plain = train_language_model(once, sample_rows=200)
+    model = train_language_model(once.withColumn("copy", copies), sample_rows=200)
+    assert samples[0] == samples[1] and Counter(row[0] for row in samples[0])["aa"] == 50
+    assert np.array_equal(model.idf, plain.idf) and np.array_equal(model.weights, plain.weights)
+    assert model.temperature == plain.temperature
+    assert tuples(identify_language(rare, model), "lang_pred") == [("dd",)] * 2
+
+
+def test_hashed_features_are_those_of_plain_tf_idf(spark):
+    texts = ["Abab", "abc ab", "çd"]
+    model = train_language_model(documents(spark, [(1, text, "aa") for text in texts], SCHEMA))
+    grams = [
+        Counter(text[at : at + size] for size in (1, 2, 3) for at in range(len(text) - size + 1))
+        for text in (f" {text.lower()} " for text in texts)
+    ]
+    for text, own in zip(texts, grams):
+        idf = {gram: 1 + log(4 / (1 + sum(gram in other for other in grams))) for gram in own}
+        plain = np.array([(1 + log(count)) * idf[gram] for gram, count in own.items()])
+        _, values = language._tf_idf(*language._ngram_counts(text), model.idf)
+        assert sorted(values) == pytest.approx(sorted(plain / np.linalg.norm(plain)), rel=1e-5)
+
+
+def test_sparse_updates_equal_the_dense_rule_weight_by_weight():
+    rng, rule = np.random.default_rng(2), Ftrl()
+    dense = rng.random((40, 8)) * (rng.random((40, 8)) < 0.4)
+    labels = dense[:, :3].argmax(axis=1)
+    z, n = np.zeros((2, 8, 3))
+
+    @np.vectorize
+    def weight(z: float, n: float) -> float:
+        pull = 0.0 if abs(z) <= rule.l1 else copysign(rule.l1, z) - z
+        return pull / ((rule.beta + sqrt(n)) / rule.alpha + rule.l2)
+
+    shuffler = np.random.default_rng(0)
+    for row in np.concatenate([shuffler.permutation(40) for _ in range(rule.epochs)]):
+        gradient = np.outer(dense[row], softmax(dense[row] @ weight(z, n)) - np.eye(3)[labels[row]])
+        z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / rule.alpha * weight(z, n)
+        n += gradient**2
+    sparse = [(np.flatnonzero(row), row[row > 0], label) for row, label in zip(dense, labels)]
+    assert rule.fit(sparse, features=8, classes=3) == pytest.approx(weight(z, n), abs=1e-4)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     nothing = documents(spark, [], SCHEMA)
     model = train_language_model(nothing)
