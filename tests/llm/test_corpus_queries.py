@@ -2,13 +2,16 @@
 
 import html
 import re
+from hashlib import sha256
 
 import duckdb
 import pytest
 
 from tallyhouse.llm import queries, queries_sql
+from tallyhouse.llm.bpe import Vocabulary
 from tallyhouse.sources.tables import table_path
 from tests.comparison import assert_same_rows
+from tests.llm.test_bpe import published_encoder
 
 
 @pytest.fixture(scope="module")
@@ -21,8 +24,9 @@ def data_dir(data_root) -> str:
     [
         (queries.warc_round_trip, queries_sql.WARC_ROUND_TRIP),
         (queries.decontamination, queries_sql.DECONTAMINATION),
+        (queries.source_divergence, queries_sql.SOURCE_DIVERGENCE),
     ],
-    ids=["warc", "decontamination"],
+    ids=["warc", "decontamination", "divergence"],
 )
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     connection = duckdb.connect()
@@ -44,6 +48,18 @@ def test_extracted_text_is_that_of_the_article_element(spark, data_dir):
         assert (row.text, row.n_chars) == (text, len(text))
 
 
+def test_token_digests_are_those_of_the_published_encoder(spark, data_dir):
+    encode = published_encoder(Vocabulary.read("byte_bpe_50k.tiktoken"))
+
+    def digests(doc_id: int, text: str) -> tuple:
+        spelt = " ".join(map(str, ids := encode(text)))
+        return doc_id, len(ids), *(sha256(it.encode()).hexdigest() for it in (spelt, text))
+
+    docs = queries.read_corpus_table(spark, data_dir, "documents").collect()
+    expected = [digests(row.doc_id, row.text or "") for row in docs]
+    assert_same_rows(queries.byte_bpe(spark, data_dir).collect(), expected)
+
+
 def test_quality_rules_agree_with_the_labels(spark, data_dir):
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     rows = queries.quality_rules(spark, data_dir).join(labels, "doc_id").collect()

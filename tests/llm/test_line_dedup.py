@@ -53,7 +53,7 @@ def test_suffixes_are_sorted_and_know_their_common_prefixes(spark, crowded):
     assert [row.lcp for row in array] == [len(commonprefix(pair)) for pair in neighbours]
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 20), (3, 1)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 1), (1, 20), (3, 1)])
 def test_later_copies_of_repeated_runs_go(spark, crowded, assert_native, min_lines, min_chars):
     rng = Random(6)
     pool = ["}", "  }\r", "else", "", " ", "return none", prose(rng, 5), prose(rng, 9)]
@@ -70,10 +70,11 @@ def test_later_copies_of_repeated_runs_go(spark, crowded, assert_native, min_lin
     assert_native(result)
 
 
-def test_a_short_line_goes_only_within_a_longer_repeat(spark):
+def test_with_a_least_length_a_short_line_goes_only_within_a_longer_repeat(spark):
     notice = "All rights reserved by nobody."
     rows = [(1, f"One\n{notice}\nBye"), (2, f"Two\n\n{notice}\n\nBye\n\nEnd"), (3, "Three\nBye")]
-    cleaned = dedup_lines(frame(spark, rows, "key INT, body STRING"), id_col="key", text_col="body")
+    docs = frame(spark, rows, "key INT, body STRING")
+    cleaned = dedup_lines(docs, min_chars=20, id_col="key", text_col="body")
     assert tuples(cleaned) == [
         (*rows[0], 0, []),
         (2, "Two\n\n\nEnd", 3, [(2, 5)]),
@@ -81,5 +82,10 @@ def test_a_short_line_goes_only_within_a_longer_repeat(spark):
     ]
 
 
+def test_one_line_of_twenty_thousand_equal_ones_stays(spark):
+    docs = documents(spark, [(1, "\n".join(["again"] * 20_000)), (2, "again\nagain\nnew")])
+    assert tuples(dedup_lines(docs), "text", "n_removed") == [("again", 19_999), ("new", 2)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).count() == 0

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import Level, Recipe, leaf_budgets, mix
+from tallyhouse.llm.queries import standard_recipe
 from tests.builders import frame, tuples
 from tests.llm.corpora import collected, documents, odd_documents, prose
 
@@ -68,6 +69,42 @@ def test_each_leaf_gives_whole_epochs_and_then_a_prefix(spark, crowded, monkeypa
     assert_native(mixed)
 
 
+def poured(pool: float, leaves: dict[tuple, int], levels: list[Level]) -> dict[tuple, float]:
+    """Budgets for leaves of these capacities, by sharing out again whatever a node cannot take."""
+    if not levels:
+        return {(): pool}
+    below, granted = defaultdict(dict), {}
+    for (name, *rest), capacity in leaves.items():
+        below[name][tuple(rest)] = capacity
+    while names := below.keys() - granted.keys():
+        weights = {name: levels[0].weights.get(name, levels[0].default) for name in names}
+        unit = (pool - sum(granted.values())) / sum(weights.values())
+        limits = {name: sum(below[name].values()) for name in names}
+        full = {name: limits[name] for name in names if unit * weights[name] >= limits[name]}
+        granted |= full or {name: unit * weights[name] for name in names}
+    return {
+        (name, *rest): budget
+        for name in below
+        for rest, budget in poured(granted[name], below[name], levels[1:]).items()
+    }
+
+
+def test_the_standard_mixture_meets_the_budgets_of_sharing_out_level_by_level(spark):
+    rng, recipe = Random(13), standard_recipe()
+    sources, languages = ["src0", "src1", "src2", "src4", "src8", None], ["en", "de", "fr", None]
+    rows = [
+        (n, prose(rng, 3), *rng.choices(sources, (30, 9, 1, 2, 9, 1)), *rng.choices(languages))
+        for n in range(3_000)
+    ]
+    leaf = F.struct(*(level.name for level in recipe.levels))
+    docs = frame(spark, rows, f"{SCHEMA}, lang STRING").withColumn("path", leaf)
+    capacities = {path: 6 * size for path, size in docs.groupBy("path").count().collect()}
+
+    drawn = dict(mix(docs, recipe).groupBy("path").sum("n_tokens").collect())
+    assert drawn == pytest.approx(poured(9_000, capacities, recipe.levels), abs=5)
+    assert 0 < sum(drawn[path] == capacities[path] for path in drawn) < len(drawn)
+
+
 def test_the_seed_and_not_the_partitioning_decides(spark):
     docs = frame(spark, [(n, None, "only") for n in range(200)], SCHEMA)
     recipe = Recipe([Level("source")], total_tokens=500)

@@ -59,6 +59,26 @@ def test_payloads_from_100_bytes_on_are_stored_once_under_the_least_id(spark, ar
     ]
 
 
+def test_a_plain_reader_finds_the_records_that_one_pass_in_order_would_write(archive):
+    expected, seen = [], set()
+    for _, _, html in sorted(ROWS, key=lambda row: (row[0] is not None, row[0], row[1])):
+        payload = (html or "").encode()
+        is_revisit = len(payload) >= 100 and payload in seen
+        expected.append((b"revisit", b"") if is_revisit else (b"response", payload))
+        seen.add(payload)
+
+    found, rest = [], b"".join(map(gzip.decompress, contents(archive).values()))
+    while rest:
+        head, _, rest = rest.partition(b"\r\n\r\n")
+        fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
+        size = int(fields[b"Content-Length"])
+        assert head.startswith(b"WARC/1.1\r\n") and rest[size : size + 4] == b"\r\n\r\n"
+        if fields[b"WARC-Type"] != b"warcinfo":
+            found.append((fields[b"WARC-Type"], rest[:size].partition(b"\r\n\r\n")[2]))
+        rest = rest[size + 4 :]
+    assert found == expected
+
+
 def test_the_manifest_describes_sorted_files_of_bounded_size(spark, archive):
     manifest, files = sorted(read_manifest(spark, str(archive)).collect()), contents(archive)
     assert {row.file: row.sha256 for row in manifest} == {
