@@ -206,7 +206,7 @@ def _own_changes(corpus: TermShares) -> DataFrame:
     )
     between_floors = _gap("floor", "other_floor")
     return (
-        histograms.repartition(shuffle_partitions(histograms), "id", "share")
+        histograms.repartition(shuffle_partitions(corpus.sources.spark), "id", "share")
         .join(others, "lang")
         .where("id != other_id")
         .groupBy("lang", "source", "item", "id", "other_id")

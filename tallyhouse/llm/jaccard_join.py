@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import list_array, map_texts
 from tallyhouse.llm.documents import digest_of, document_key, pack, unpack
 from tallyhouse.llm.minhash import Similarity, band_keys
-from tallyhouse.llm.staging import stored
-from tallyhouse.llm.text import has_words
+from tallyhouse.llm.staging import looked_up, store, stored
+from tallyhouse.llm.text import has_words, lines_of
 from tallyhouse.llm.verification import Classes, classes_of
 from tallyhouse.llm.words import scrambled
-from tallyhouse.operators.joins import lookup
 
 _DIGIT_BITS = 8
 _MOST_DIGITS = 7
@@ -78,8 +77,9 @@ def jaccard_join(
     :mod:`tallyhouse.llm.documents` describes.
     """
     packed = pack(docs, doc=document_key(id_col, text_col), digest=digest_of(text_col))
+    items = packed.select(F.col("doc").alias("place"), F.col("row")[text_col].alias("text"))
     return unpack(
-        _classes(docs, similarity, forest, id_col, text_col).added_to(packed),
+        _classes(items, similarity, forest).added_to(packed),
         {"class_id": F.coalesce("first", "doc")["id"], "n_links": F.coalesce("links", F.lit(0))},
     )
 
@@ -89,27 +89,63 @@ def drop_near_duplicates(
     similarity: Similarity = Similarity(),
     forest: Forest = Forest(),
     *,
+    uncut: DataFrame | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row of the earliest document in each class of :func:`jaccard_join`, unchanged."""
-    later = _classes(docs, similarity, forest, id_col, text_col).later_places.toDF("doc")
-    turn = F.row_number().over(Window.partitionBy("doc").orderBy("others"))
+    """One row of the earliest document in each class of :func:`jaccard_join`, unchanged.
+
+    Of a repeated row, the copy with the least other columns stays.
+
+    Deleting repeated lines takes from a near copy just what it shares with its original. After such
+    a step, pass the documents as they were as ``uncut``. A document then also goes if its former
+    text falls into the class of an earlier document. A former text counts only if it has the
+    document's id and all its lines.
+    """
+    keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+    items = keyed.selectExpr("struct(doc, false AS is_former) AS place", "text")
+    if uncut is not None:
+        former = _former_texts(keyed, uncut.select(id_col, text_col).toDF("id", "text"))
+        items = items.union(former.selectExpr("struct(doc, true AS is_former)", "text"))
+    later = _classes(items, similarity, forest).later_items.where("place.doc != first.doc")
+    surplus = store(
+        keyed.selectExpr("doc", "false AS is_later")
+        .union(later.selectExpr("place.doc", "true"))
+        .groupBy("doc")
+        .agg(F.max("is_later").alias("is_later"), F.count("*").alias("mentions"))
+        .where("mentions > 1"),
+        F.expr("count_if(NOT is_later) AS repeated"),
+    )
+
     others = F.to_json(F.struct("*").dropFields(text_col))
     packed = pack(docs, doc=document_key(id_col, text_col), others=others)
-    once = packed.withColumn("turn", turn).where("turn = 1")
-    return once.join(later.hint("merge"), "doc", "left_anti").select("row.*")
+    judged = looked_up(packed, surplus, ["doc"], hot_in=keyed)
+    kept = judged.where("is_later IS NULL").select("row")
+    if surplus.metrics["repeated"]:
+        once = judged.where("NOT is_later").groupBy("doc").agg(F.min_by("row", "others"))
+        kept = kept.union(once.drop("doc"))
+    return kept.select("row.*")
+
+
+def _former_texts(docs: DataFrame, uncut: DataFrame) -> DataFrame:
+    """``(doc, text)`` for the documents that have lost lines of a text in ``uncut``."""
+    line_hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(line))
+    remnants = docs.select("doc", "doc.id", line_hashes.alias("lines")).distinct()
+    return stored(
+        uncut.join(remnants.hint("merge"), "id")
+        .where(F.xxhash64("text") != F.col("doc.version"))
+        .where(F.array_size(F.array_except("lines", line_hashes)) == 0)
+        .groupBy("id", "doc")
+        .agg(F.min("text").alias("text"))
+        .drop("id")
+    )
 
 
-def _classes(
-    docs: DataFrame, similarity: Similarity, forest: Forest, id_col: str, text_col: str
-) -> Classes:
+def _classes(items: DataFrame, similarity: Similarity, forest: Forest) -> Classes:
     lengths = forest.prefix_lengths(similarity)
-    items = docs.select(
-        document_key(id_col, text_col).alias("place"), F.col(text_col).alias("text")
-    ).where(has_words(F.col("text")))
+    worded = items.where(has_words(F.col("text")))
     labels = _labels(forest, F.col("text"), similarity)
-    return classes_of(items, labels, lambda texts: _buckets(forest, texts, lengths), similarity)
+    return classes_of(worded, labels, lambda texts: _buckets(forest, texts, lengths), similarity)
 
 
 def _labels(forest: Forest, text: Column, similarity: Similarity) -> Column:
@@ -130,7 +166,7 @@ def _labels(forest: Forest, text: Column, similarity: Similarity) -> Column:
 
 
 def _buckets(forest: Forest, texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """``(bucket, leader, id)``: the trie nodes at which several texts stop."""
+    """``(bucket, leader, members, id)``: the trie nodes at which several texts stop."""
     unmatched = F.lit([_DIGIT_BITS * (forest.depth - length) for length in lengths])
     entries = (
         texts.select("id", "name", F.posexplode("sketch").alias("tree", "label"))
@@ -153,11 +189,11 @@ def _buckets(forest: Forest, texts: DataFrame, lengths: list[int]) -> DataFrame:
 
     ancestors = F.array(*map(ancestor, range(forest.root_depth, max(lengths) + 1)))
     highest_sparse = f"get(filter(ancestors, node -> node.size <= {forest.sparse_node}), 0)"
-    stops = stored(
+    stops = store(
         nodes.withColumn("ancestors", ancestors)
         .withColumn("stop", F.expr(f"coalesce({highest_sparse}, element_at(ancestors, -1))"))
         .where("stop.size > 1")
-        .select("root", "path", "stop.bucket", "stop.leader")
+        .selectExpr("root", "path", "stop.bucket", "stop.leader", "stop.size AS members")
     )
-    reached = lookup(entries, stops, ["root", "path"], hot_in=entries)
-    return reached.where("bucket IS NOT NULL").select("bucket", "leader", "id")
+    reached = looked_up(entries, stops, ["root", "path"], hot_in=entries)
+    return reached.where("bucket IS NOT NULL").select("bucket", "leader", "members", "id")

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
 
-from tallyhouse.llm.batches import decoded
+from tallyhouse.llm.batches import decoded, list_array, map_texts
 from tallyhouse.llm.words import Words, scrambled
 
 
@@ -33,6 +35,18 @@ class Similarity:
         lowered = (decoded(text).lower().encode() for text in texts)
         return Words(lowered).shingles(self.shingle_words)
 
+    def shingle_sets(self, text: Column) -> Column:
+        """The hashes of a text's distinct shingles."""
+
+        def distinct(texts: list[bytes]) -> pa.Array:
+            owners, hashes = self.shingles(texts)
+            order = np.lexsort((hashes, owners))
+            owners, hashes = owners[order], hashes[order].astype(np.int64)
+            is_new = (np.diff(owners, prepend=-1) != 0) | (np.diff(hashes, prepend=0) != 0)
+            return list_array(hashes[is_new], owners[is_new], len(texts))
+
+        return map_texts(distinct, "ARRAY<BIGINT>", text)
+
     def signatures(self, texts: Sequence[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of the texts that have a word, and a row of ``size`` minima for each."""
         owners, shingles = self.shingles(texts)

@@ -5,12 +5,13 @@ links form connected components, and of each component only the earliest paragra
 
 A passage pasted into the middle of a long paragraph leaves the paragraphs as wholes dissimilar.
 So texts are also cut into *sections*, short paragraphs whose limits follow the content and not the
-layout. They are so short that one changed word makes them dissimilar, so a single band, the hash
-of their words, finds their copies.
+layout. Those that occur more than once go through the same bands, verification and components.
+The others are set aside, since one changed word inside makes so short a text dissimilar.
 """
 
 import re
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import list_array, map_texts
 from tallyhouse.llm.cutting import Span, as_pairs, cut_documents
-from tallyhouse.llm.documents import document_key
+from tallyhouse.llm.documents import digest_of, document_key
 from tallyhouse.llm.minhash import Similarity, band_keys
-from tallyhouse.llm.staging import looked_up, store, stored
+from tallyhouse.llm.staging import joined_to, store, stored, stored_alone
 from tallyhouse.llm.text import has_words, merged_spans
 from tallyhouse.llm.verification import classes_of
 from tallyhouse.llm.words import Words
-from tallyhouse.operators.joins import lookup
+from tallyhouse.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -96,62 +97,94 @@ def dedup_paragraphs(
     if not separator.encode().isspace():
         raise ValueError("the separator must be white space")
     keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    split = F.posexplode(F.split("text", re.escape(separator))).alias("index", "text")
-    paragraphs = (
-        keyed.select("doc", split)
-        .where(has_words(F.col("text")))
-        .select(F.struct("doc", "index").alias("place"), "text")
-    )
-    keys = Banding.tuned(similarity, max_hashes).keys(F.col("text"), similarity)
-    later = classes_of(paragraphs, keys, _collisions, similarity).later_places.select("place.*")
-    findings = later.groupBy("doc").agg(F.collect_set("index").alias("paragraphs"))
-    if passage_words:
-        sections = merged_spans(_later_sections(keyed, passage_words))
-        findings = findings.join(sections, "doc", "full")
+    banding = Banding.tuned(similarity, max_hashes)
+    find = partial(_findings, keyed, similarity, banding, separator, passage_words)
 
     def word_spans(text: bytes, indexes: list | None, sections: list | None = None) -> list[Span]:
         sizes = (len(paragraph.split()) for paragraph in text.split(separator.encode()))
         starts = list(accumulate(sizes, initial=0))
         return [(starts[index], starts[index + 1]) for index in indexes or ()] + as_pairs(sections)
 
-    return cut_documents(docs, stored(findings), word_spans, id_col, text_col)
+    return cut_documents(docs, stored_alone(docs.sparkSession, find), word_spans, id_col, text_col)
+
+
+def _findings(
+    docs: DataFrame,
+    similarity: Similarity,
+    banding: Banding,
+    separator: str,
+    passage_words: int | None,
+) -> DataFrame:
+    """Per ``doc``, the indexes of later ``paragraphs`` and the ``spans`` of later sections."""
+
+    def later(items: DataFrame) -> DataFrame:
+        keys = banding.keys(F.col("text"), similarity)
+        return classes_of(items, keys, _collisions, similarity).later_items
+
+    def later_paragraphs() -> DataFrame:
+        split = F.posexplode(F.split("text", re.escape(separator))).alias("index", "text")
+        worded = docs.select("doc", split).where(has_words(F.col("text")))
+        places = later(worded.selectExpr("struct(doc, index) AS place", "text")).select("place.*")
+        return places.groupBy("doc").agg(F.collect_set("index").alias("paragraphs"))
+
+    if not passage_words:
+        return later_paragraphs()
+    length = passage_words // 2 + 1
+    sections = stored_alone(docs.sparkSession, partial(_repeated_sections, docs, length))
+
+    def later_sections() -> DataFrame:
+        # Sections that start a word apart are similar, but neither is a copy of the other.
+        apart = f"place.doc != first.doc OR place.start >= first.start + {length}"
+        places = later(sections).where(apart).select("place.*")
+        return merged_spans(places.withColumn("end", F.col("start") + length))
+
+    whole, parts = side_by_side(docs.sparkSession, later_paragraphs, later_sections)
+    return whole.join(parts, "doc", "full")
 
 
 def _collisions(texts: DataFrame) -> DataFrame:
     entries = texts.select("id", "name", F.explode("sketch").alias("bucket"))
-    shared = stored(
-        entries.groupBy("bucket")
-        .agg(F.min("name").alias("leader"), F.count("*").alias("size"))
-        .where("size > 1")
-        .drop("size")
+    buckets = entries.groupBy("bucket").agg(
+        F.min("name").alias("leader"), F.count("*").alias("members")
     )
-    return lookup(entries.drop("name"), shared, ["bucket"], hot_in=entries).dropna()
+    return joined_to(entries.drop("name"), store(buckets.where("members > 1")), "bucket")
 
 
-def _later_sections(docs: DataFrame, passage_words: int) -> DataFrame:
-    """``(doc, start, end)``: the words of each section that has an earlier copy."""
-    # Minimisers are never further apart than this, so the sections of a passage leave no holes.
-    length = passage_words // 2 + 1
+def _repeated_sections(docs: DataFrame, length: int) -> DataFrame:
+    """``(place, text)`` of the sections that occur more than once among the distinct texts."""
 
-    def cut_sections(texts: list[bytes]) -> pa.Array:
+    def hashed(texts: list[bytes]) -> pa.Array:
         words = Words(texts)
-        owners, starts, _, _ = words.minimisers(passage_words, length)
-        fields = {
-            "start": starts - words.offsets[owners],
-            "band": words.run_hashes(starts, starts + length).astype(np.int64),
-            "check": words.run_hashes(starts, starts + length // 2).astype(np.int64),
-        }
-        return list_array(pa.record_batch(fields).to_struct_array(), owners, len(texts))
-
-    result_type = "ARRAY<STRUCT<start: BIGINT, band: BIGINT, check: BIGINT>>"
-    cut = map_texts(cut_sections, result_type, F.col("text"))
-    sections = stored(docs.select("doc", cut.alias("cut")).select("doc", F.inline("cut")))
-    shared = stored(sections.groupBy("band").count().where("count > 1"))
-    copies = stored(lookup(sections, shared, ["band"], hot_in=sections).where("count > 1"))
-    place = F.struct("doc", "start")
-    earliest = store(copies.groupBy("band", "check").agg(F.min(place).alias("first")))
+        owners, starts = words.syncmers(length)
+        hashes = words.run_hashes(starts, starts + length).astype(np.int64)
+        within = starts - words.offsets[owners]
+        # Periodic text has the same section at every period. One per length is enough to cut it.
+        kept = np.sort(np.unique(hashes + starts - within % length, return_index=True)[1])
+        fields = pa.record_batch({"start": within[kept], "hash": hashes[kept]})
+        return list_array(fields.to_struct_array(), owners[kept], len(texts))
+
+    def quoted(texts: list[bytes], starts: list[list[int]]) -> pa.Array:
+        quotes = [
+            [(start, b" ".join(words[start : start + length])) for start in own]
+            for words, own in zip(map(bytes.split, texts), starts)
+        ]
+        return pa.array(quotes, pa.list_(pa.struct({"start": pa.int64(), "text": pa.binary()})))
+
+    text = F.col("text")
+    cut = map_texts(hashed, "ARRAY<STRUCT<start: BIGINT, hash: BIGINT>>", text)
+    # A later copy of a whole text loses all its paragraphs anyway.
+    sections = stored(
+        docs.select("doc", digest_of(text).alias("digest"), cut.alias("cut"))
+        .groupBy("digest")
+        .agg(F.min("doc").alias("doc"), F.first("cut").alias("cut"))
+    ).select("doc", F.inline("cut"))
+    shared = store(sections.groupBy("hash").count().where("count > 1"))
+    repeated = stored(joined_to(sections, shared, "hash"))
+    wanted = repeated.groupBy("doc").agg(F.collect_list("start").alias("starts"))
+    quotes = map_texts(quoted, "ARRAY<STRUCT<start: BIGINT, text: BINARY>>", text, F.col("starts"))
     return (
-        looked_up(copies, earliest, ["band", "check"], hot_in=copies)
-        .where(place != F.col("first"))
-        .selectExpr("doc", "start", f"start + {length} AS end")
+        docs.join(wanted.hint("merge"), "doc")
+        .select("doc", quotes.alias("quotes"))
+        .select("doc", F.inline("quotes"))
+        .selectExpr("struct(doc, start) AS place", "string(text) AS text")
     )

@@ -1,19 +1,20 @@
 """Intermediate tables on shared storage, which cut lineage and outlive any executor."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.storage.parquet import Written
-from tallyhouse.storage.scratch import write_scratch
+from tallyhouse.storage.parquet import Written, write_folder
+from tallyhouse.storage.scratch import scratch_folder, scratch_scope, write_scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# At under 200 bytes a row, no broadcast exceeds 50 MB.
+# At under 200 bytes a row, or 50 for a bare key, no broadcast exceeds 50 MB.
 _MOST_BROADCAST_ROWS = 250_000
+_KEYS_PER_ROW = 4
 
 _switching = Lock()
 _writers: Counter[SparkSession] = Counter()
@@ -52,13 +53,19 @@ def stored(rows: DataFrame) -> DataFrame:
     return store(rows).read()
 
 
+def stored_alone(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a job, and free the tables that the job stored on the way to it."""
+    target = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(), releasing_shuffles(spark):
+        return write_folder(job(), target).read()
+
+
 def join_side(table: Written) -> DataFrame:
     """A table of a few numbers and digests per row, to be broadcast only if its count allows.
 
-    This spares the many short steps among repeats their shuffles. It is not meant for joins with
-    all texts or lines, whose other side is too large for it on any real corpus.
+    If its rows hold lists, their total length must have been measured as ``items``.
     """
-    return table.read().hint("broadcast" if table.row_count <= _MOST_BROADCAST_ROWS else "merge")
+    return table.read().hint("broadcast" if _is_few(table) else "merge")
 
 
 def looked_up(
@@ -68,6 +75,21 @@ def looked_up(
 
     Beyond the size for a broadcast, this is a shuffle that salts the keys hot in ``hot_in``.
     """
-    if values.row_count <= _MOST_BROADCAST_ROWS:
+    if _is_few(values):
         return rows.join(join_side(values), list(keys), "left")
     return lookup(rows, join_side(values), keys, hot_in=hot_in)
+
+
+def joined_to(scan: DataFrame, values: Written, key: str) -> DataFrame:
+    """The rows of a plain scan whose 64-bit ``key`` is among ``values``, with their columns.
+
+    If at least the keys are few enough to broadcast, the other rows are never shuffled.
+    """
+    if not _is_few(values) and values.row_count <= _KEYS_PER_ROW * _MOST_BROADCAST_ROWS:
+        scan = stored(scan.join(F.broadcast(values.read().select(key)), key, "left_semi"))
+    added = values.read().drop(key).columns
+    return looked_up(scan, values, [key], hot_in=scan).dropna("all", subset=added)
+
+
+def _is_few(table: Written) -> bool:
+    return max(table.row_count, table.metrics.get("items") or 0) <= _MOST_BROADCAST_ROWS

@@ -1,51 +1,26 @@
 """From buckets of possibly similar texts to verified classes, without ever listing the pairs.
 
-A group of ``n`` near copies meets in many buckets and has ``n * n / 2`` links. So each text gets
-one *home*, the least text that it shares a bucket with, and large homes are cut into *cells* of
-bounded size. Two cells whose homes share a bucket form a *tile*. Every candidate pair lies in
-exactly one tile, where a matrix product gives exact intersections. A tile reports only each
-text's number of links and a spanning forest of them.
-
-Tiles still grow with the square of a home's size. But Jaccard distance is a metric, so all texts
-within half the allowed distance of one consensus are linked to each other. Such a *core* becomes a
-home that needs no tiles of its own, and a template copied a billion times costs linear work.
+Exact copies are collapsed first. Crowded buckets are thinned out by :mod:`tallyhouse.llm.crowds`,
+small ones are compared exactly by :mod:`tallyhouse.llm.tiles`, and the links that both report are
+joined into connected components.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain, groupby, repeat
-from operator import itemgetter
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
+from tallyhouse.llm.crowds import thin_out
 from tallyhouse.llm.documents import digest_of
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.staging import join_side, looked_up, store, stored
+from tallyhouse.llm.tiles import verified_links
 from tallyhouse.operators.components import connected_components
 from tallyhouse.storage.parquet import Written
 
-# Cells start small, to spread the work, and grow once a home has many, to copy texts less often.
-_SMALL_CELL_TEXTS = 128
-_MOST_SMALL_CELLS = 32
-_LARGE_CELL_TEXTS = 1024
-_CELL_BYTES = 2**21
-_MATRIX_COLUMNS = 8192
-_REPORT_ROWS = 10_000
-
-
-class _Tile(NamedTuple):
-    """The texts of one or two cells. ``sides`` is -1 and 1 for two, and 0 for one."""
-
-    sides: np.ndarray
-    ids: np.ndarray
-    copies: np.ndarray
-    texts: Sequence[bytes]
+# A bucket with more texts than this is crowded. The links are the same for any value.
+_CROWD = 64
 
 
 @dataclass(frozen=True)
@@ -64,9 +39,9 @@ class Classes:
         return looked_up(rows, self.table, ["digest"], hot_in=self.items)
 
     @property
-    def later_places(self) -> DataFrame:
-        """The ``place`` of each item that is not the first of its class."""
-        return self.added_to(self.items).where("place != first").select("place")
+    def later_items(self) -> DataFrame:
+        """The ``place`` of each item that is not the first of its class, and that ``first``."""
+        return self.added_to(self.items).where("place != first").select("place", "first")
 
 
 def classes_of(
@@ -81,7 +56,7 @@ def classes_of(
         items: ``(place, text)``. Every text has a word, and rows of one place have one text.
         sketch: What the index needs to know of ``text``.
         buckets: The index. It turns the distinct texts ``(id, name, sketch)`` into
-            ``(bucket, leader, id)`` for the buckets that hold several of them, where
+            ``(bucket, leader, members, id)`` for the buckets with several ``members``, where
             ``leader`` is the least name.
         similarity: What counts as similar.
     """
@@ -110,171 +85,51 @@ def classes_of(
 
 
 def _near_copies(
-    items: DataFrame, texts: DataFrame, members: DataFrame, similarity: Similarity
+    items: DataFrame, texts: DataFrame, entries: DataFrame, similarity: Similarity
 ) -> Written:
     """``(id, first, links)`` for each text that is similar to a different one."""
-    homed = (
-        stored(members)
-        .groupBy("id")
-        .agg(F.min("leader").alias("home"), F.collect_list("bucket").alias("buckets"))
-        .join(texts.select("id", "place", "copies", "bytes").hint("merge"), "id")
-    )
-    candidates = stored(items.join(homed.hint("merge"), "place").dropDuplicates(["id"]))
-    reports = store(_reports(candidates, similarity))
-
-    edges = reports.read().where("id != root").selectExpr("root AS a", "id AS b")
+    candidates = _candidates(items, texts, entries, similarity)
+    if candidates.metrics["crowded"]:
+        members, settled = thin_out(candidates.read(), similarity.threshold, _CROWD)
+        reports = stored(verified_links(members, similarity.threshold).union(settled))
+    else:
+        reports = stored(verified_links(candidates.read(), similarity.threshold))
+
+    edges = reports.where("id != root").selectExpr("root AS a", "id AS b")
     components = store(connected_components(edges).toDF("id", "component"))
-    placed = candidates.select("id", "place").join(join_side(components), "id")
+    placed = candidates.read().select("id", "place").join(join_side(components), "id")
     earliest = store(placed.groupBy("component").agg(F.min("place").alias("first")))
-    links = reports.read().groupBy("id").agg(F.sum("links").alias("links"))
+    links = reports.groupBy("id").agg(F.sum("links").alias("links"))
     linked = looked_up(links, components, ["id"])
     found = looked_up(linked, earliest, ["component"], hot_in=components.read())
     return store(found.select("id", "first", "links"))
 
 
-def _reports(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(id, links, root)`` for each linked text of every tile and core.
+def _candidates(
+    items: DataFrame, texts: DataFrame, entries: DataFrame, similarity: Similarity
+) -> Written:
+    """The texts that share a bucket, as members with their small buckets and ``is_crowded``.
 
-    ``root`` is the least id that the text is connected with there.
+    The neighbours of a crowded text count as crowded too, or each would draw it into a tile.
     """
-
-    def with_text(seats: DataFrame) -> DataFrame:
-        return candidates.select("id", "copies", "text").join(join_side(store(seats)), "id")
-
-    def verified(seats: DataFrame) -> DataFrame:
-        return _per_tile(_tiles(with_text(seats)), partial(_links, similarity), "links", "root")
-
-    housed, is_crowded = _with_cells(candidates)
-    if not is_crowded:
-        return verified(_seats(housed))
-
-    crowds = housed.where("cells > 1").selectExpr(
-        "id", "home AS partner", "array(home, cell) AS tile", "0 AS side"
-    )
-    cores = store(_per_tile(with_text(crowds), partial(_core, similarity), "copies", "core"))
-    close = cores.read()
-    totals = close.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
-    within_cores = (
-        looked_up(close, store(totals), ["core"], hot_in=close)
-        .selectExpr("id", "total - copies AS links", "root")
-        .where("links > 0")
-    )
-    moved = looked_up(candidates, cores, ["id"]).withColumn("home", F.coalesce("core", "home"))
-    seats = _seats(_with_cells(moved)[0], F.expr("partner IS DISTINCT FROM core"))
-    return verified(seats).union(within_cores)
-
-
-def _with_cells(candidates: DataFrame) -> tuple[DataFrame, bool]:
-    """Add each text's ``cell`` and its home's ``cells``, and tell if any home has several."""
-    size = F.count("*")
-    cells = F.greatest(
-        F.least(size / _SMALL_CELL_TEXTS, F.lit(_MOST_SMALL_CELLS)),
-        size / _LARGE_CELL_TEXTS,
-        F.sum("bytes") / _CELL_BYTES,
-    )
-    homes = store(
-        candidates.groupBy("home").agg(F.ceil(cells).alias("cells")),
-        F.expr("count_if(cells > 1) AS crowded"),
-    )
-    cell = F.pmod(F.xxhash64("id"), "cells")
-    housed = looked_up(candidates, homes, ["home"], hot_in=candidates).withColumn("cell", cell)
-    return housed, homes.metrics["crowded"] > 0
-
-
-def _seats(housed: DataFrame, is_needed: Column | str = "true") -> DataFrame:
-    """Each text with every ``partner`` home that it shares a bucket with, and that one's cells."""
-    entries = housed.withColumn("bucket", F.explode("buckets"))
-    present = store(entries.selectExpr("bucket", "home AS partner", "cells").distinct())
-    # If this join is shuffled, adaptive execution splits its crowded buckets.
-    partners = entries.drop("cells").join(join_side(present), "bucket").where(is_needed)
-    return partners.select("id", "home", "cell", "partner", "cells").distinct()
-
-
-def _tiles(seats: DataFrame) -> DataFrame:
-    """Each text once for every cell of its partners."""
-    own, other = F.array("home", "cell"), F.array("partner", "other_cell")
-    return seats.withColumn("other_cell", F.explode(F.expr("sequence(0L, cells - 1)"))).withColumns(
-        {
-            "tile": F.concat(F.least(own, other), F.greatest(own, other)),
-            "side": F.when(own < other, -1).when(own > other, 1).otherwise(0),
-        }
+    is_small = F.col("members") <= _CROWD
+    neighbours = Window.partitionBy(F.when(is_small, F.col("bucket")).otherwise(F.col("id")))
+    bucketed = (
+        stored(entries)
+        .withColumn("is_crowded", F.max(~is_small).over(Window.partitionBy("id")))
+        .withColumn("is_crowded", F.max("is_crowded").over(neighbours))
+        .groupBy("id")
+        .agg(
+            F.max("is_crowded").alias("is_crowded"),
+            F.collect_list(F.when(is_small, F.struct("leader", "bucket"))).alias("buckets"),
+        )
+        .join(texts.select("id", "name", "place", "copies").hint("merge"), "id")
     )
-
-
-def _per_tile(seats: DataFrame, work: Callable[[_Tile], Iterable], *results: str) -> DataFrame:
-    """The rows ``(id, *results)`` that ``work`` gives for each tile."""
-    names = ["id", *results]
-
-    def on_tile(rows: Iterator[tuple]) -> Iterable[tuple]:
-        _, *numbers, texts = zip(*rows)
-        return work(_Tile(*map(np.array, numbers), texts))
-
-    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        found = chain.from_iterable(on_tile(tile) for _, tile in groupby(rows, itemgetter(0)))
-        for some in batched(found, _REPORT_ROWS):
-            yield pa.record_batch(list(np.array(some, np.int64).T), names)
-
-    return (
-        seats.select("tile", "side", "id", "copies", F.col("text").cast("binary"))
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(on_partition, ", ".join(f"{name} BIGINT" for name in names))
+    members = (
+        items.join(bucketed.hint("merge"), "place")
+        .dropDuplicates(["id"])
+        .withColumn("shingles", similarity.shingle_sets(F.col("text")))
+        .selectExpr("* EXCEPT (text)", "size(shingles) AS size", "0L AS settled")
+        .withColumn("core", F.lit(None).cast("long"))
     )
-
-
-def _links(similarity: Similarity, tile: _Tile) -> Iterable[tuple]:
-    """``(id, links, root)`` for the texts of a tile that have a link in it."""
-    common = _intersections(*_distinct_shingles(tile.texts, similarity), len(tile.ids))
-    sizes = common.diagonal()
-    similar = common / (sizes[:, None] + sizes - common) >= similarity.threshold
-
-    # Two texts of one cell are counted in that cell's own tile, where both have side 0.
-    counted = similar & (tile.sides[:, None] == -tile.sides)
-    np.fill_diagonal(counted, False)
-    links = counted @ tile.copies
-
-    roots = tile.ids
-    while ((lower := np.where(similar, roots, roots.max()).min(axis=1)) < roots).any():
-        roots = lower
-    return zip(*(column[links > 0] for column in (tile.ids, links, roots)))
-
-
-def _core(similarity: Similarity, cell: _Tile) -> Iterable[tuple]:
-    """``(id, copies, core)`` for the texts close to the shingles that most of their cell has.
-
-    ``core`` is a hash of those shingles, so the cells of a tight group arrive at the same one.
-    """
-    owners, shingles = _distinct_shingles(cell.texts, similarity)
-    values, counts = np.unique(shingles, return_counts=True)
-    consensus = values[2 * counts > len(cell.ids)]
-    common = np.bincount(owners, np.isin(shingles, consensus))
-    jaccard = common / (np.bincount(owners) + len(consensus) - common)
-    is_close = jaccard > (1 + similarity.threshold) / 2
-    core = xxh3_64_intdigest(consensus.tobytes()) >> 1
-    return zip(cell.ids[is_close], cell.copies[is_close], repeat(core))
-
-
-def _distinct_shingles(texts: Sequence[bytes], similarity: Similarity) -> tuple[np.ndarray, ...]:
-    """Each pair of a text and one of its shingles once, in the order of the shingles."""
-    owners, shingles = similarity.shingles(texts)
-    order = np.argsort(shingles, kind="stable")
-    owners, shingles = owners[order], shingles[order]
-    distinct = np.append(True, (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1]))
-    return owners[distinct], shingles[distinct]
-
-
-def _intersections(owners: np.ndarray, shingles: np.ndarray, size: int) -> np.ndarray:
-    """How many distinct shingles each two texts share, with their own counts on the diagonal."""
-    opens = np.append(True, shingles[1:] != shingles[:-1])
-    shared = ~(opens & np.append(opens[1:], True))
-    rows, columns = owners[shared], np.cumsum(opens[shared]) - 1
-    width = np.count_nonzero(opens[shared])
-    common = np.zeros((size, size))
-    for start in range(0, width, _MATRIX_COLUMNS):
-        part = slice(*np.searchsorted(columns, (start, start + _MATRIX_COLUMNS)))
-        incidence = np.zeros((size, min(_MATRIX_COLUMNS, width - start)), np.float32)
-        incidence[rows[part], columns[part] - start] = 1
-        common += incidence @ incidence.T
-    np.fill_diagonal(common, np.bincount(owners, minlength=size))
-    return common
+    return store(members, F.count_if("is_crowded").alias("crowded"))

@@ -60,6 +60,17 @@ class Words:
         last = np.flatnonzero(np.diff(elected, append=-1))
         return owners[first], elected[first], windows[first], windows[last] + width
 
+    def syncmers(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text and first word of each run of ``width`` that has its least hash at either end.
+
+        That depends on the run's own words alone, and any ``2 * width - 2`` words hold such a run
+        (Edgar, "Syncmers are more sensitive than minimizers", 2021).
+        """
+        owners, starts = self._first_words(np.maximum(np.diff(self.offsets) - width + 1, 0))
+        at_ends = np.minimum(self.hashes[starts], self.hashes[starts + width - 1])
+        chosen = at_ends == _sliding_minima(self.hashes, width)[starts]
+        return owners[chosen], starts[chosen]
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the hash of every run of ``width`` words. A shorter text is one run."""
         sizes = np.diff(self.offsets)

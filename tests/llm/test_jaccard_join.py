@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import verification
+from tallyhouse.llm import tiles
 from tallyhouse.llm.jaccard_join import Forest, drop_near_duplicates, jaccard_join
 from tallyhouse.llm.minhash import Similarity
 from tests.llm.corpora import (
@@ -40,24 +40,84 @@ PAIRS = similar_pairs([text for _, text in ROWS])
 LEAST = least_reachable(len(ROWS), PAIRS)
 
 
-def test_classes_and_link_counts_are_those_of_all_pairs(spark, crowded, monkeypatch):
-    monkeypatch.setattr("tallyhouse.llm.verification._SMALL_CELL_TEXTS", 16)
-    links = Counter(index for pair in PAIRS for index in pair)
-    expected = [(*row, ROWS[LEAST[index]][0], links[index]) for index, row in enumerate(ROWS)]
+def assert_equals_all_pairs(spark, rows: list[tuple]) -> None:
+    pairs = similar_pairs([text for _, text in rows])
+    least, links = least_reachable(len(rows), pairs), Counter(at for pair in pairs for at in pair)
+    expected = [(*row, rows[least[index]][0], links[index]) for index, row in enumerate(rows)]
 
-    joined = collected(jaccard_join(documents(spark, ROWS).withColumn("N_Links", F.lit("stale"))))
+    joined = collected(jaccard_join(documents(spark, rows).withColumn("N_Links", F.lit("stale"))))
     assert Counter((r.doc_id, r.text, r.class_id, r.n_links) for r in joined) == Counter(expected)
 
 
-def test_a_tight_group_is_counted_without_any_tile(spark, monkeypatch):
-    rng, seated, tiles = Random(18), [], verification._tiles
-    monkeypatch.setattr(verification, "_tiles", lambda seats: seated.append(seats) or tiles(seats))
+@pytest.fixture
+def tiled(monkeypatch) -> list[int]:
+    """How many copies of texts each comparison has sent to its tiles."""
+    sizes, spread = [], tiles._tiles
+
+    def counting(seats):
+        sizes.append(spread(seats).count())
+        return spread(seats)
+
+    monkeypatch.setattr(tiles, "_tiles", counting)
+    return sizes
+
+
+@pytest.mark.parametrize("crowd", [3, 1_000])
+def test_classes_and_link_counts_are_those_of_all_pairs(spark, crowded, monkeypatch, crowd):
+    monkeypatch.setattr(tiles, "_SMALL_CELL_TEXTS", 16)
+    monkeypatch.setattr("tallyhouse.llm.verification._CROWD", crowd)
+    assert_equals_all_pairs(spark, ROWS)
+
+
+def test_pages_of_templates_that_share_some_filling_have_the_links_of_all_pairs(spark):
+    rng = Random(19)
+    templates = [prose(rng, 100), prose(rng, 40)]
+    templates.append(edited(rng, templates[0]))
+    phrases = [prose(rng, rng.randint(1, 14)) for _ in range(120)]
+
+    def page() -> str:
+        filling = rng.choices(phrases, [1 / rank for rank in range(1, 121)], k=rng.randint(0, 3))
+        return " ".join([rng.choice(templates), *filling, prose(rng, rng.randint(0, 12))])
+
+    assert_equals_all_pairs(spark, [(number, page()) for number in range(900)])
+
+
+def test_a_tight_group_is_counted_without_any_tile(spark, tiled):
+    rng = Random(18)
     template = prose(rng, 150)
     docs = documents(spark, [(number, edited(rng, template)) for number in range(3_000)])
 
     joined = jaccard_join(docs).groupBy("class_id", "n_links").count()
     assert joined.collect() == [(0, 2_999, 3_000)]
-    assert seated[0].count() == 0
+    assert tiled and not any(tiled)
+
+
+@pytest.mark.parametrize("own_words", [[30], range(3, 33)], ids=["no links", "many links"])
+def test_a_loosely_alike_group_needs_fewer_tile_seats_than_it_has_texts(spark, tiled, own_words):
+    rng, each = Random(20), 6_000 // len(own_words)
+    template = prose(rng, 100)
+    rows = [
+        (number, f"{template} page{number} {prose(rng, own - 1)}")
+        for number, own in enumerate([*own_words] * each)
+    ]
+    joined = jaccard_join(documents(spark, rows))
+    found = joined.selectExpr("size(split(text, ' ')) - 100", "n_links").distinct().collect()
+    # Two pages share 96 shingles, so they are similar if they have at most 24 of their own.
+    assert sorted(found) == [
+        (own, sum(each - (own == other) for other in own_words if own + other <= 24))
+        for own in own_words
+    ]
+    assert sum(tiled) < len(rows) / 10
+
+
+def test_a_near_copy_is_known_by_its_uncut_text_but_not_by_a_strangers(spark):
+    rng = Random(21)
+    lines, other = [prose(rng, 40) for _ in range(5)], prose(rng, 50)
+    whole, changed = "\n".join(lines), edited(rng, lines[2])
+    uncut = [(1, whole), (2, whole.replace(lines[2], changed)), (3, whole), (0, other), (4, other)]
+    docs = [(1, whole), (2, changed), (3, prose(rng, 50)), (4, other), (5, None), (None, "x")]
+    kept = drop_near_duplicates(documents(spark, docs), uncut=documents(spark, uncut))
+    assert {row.doc_id for row in collected(kept)} == {1, 3, 4, 5, None}
 
 
 def test_one_row_of_each_class_stays(spark):

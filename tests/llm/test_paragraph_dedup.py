@@ -4,6 +4,8 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.paragraph_dedup import Banding, dedup_paragraphs
@@ -19,7 +21,7 @@ from tests.llm.corpora import (
 )
 
 
-def brute_force(rows: list[tuple]) -> list[tuple]:
+def later_paragraphs(rows: list[tuple]) -> set[tuple]:
     places = [
         (row, index, paragraph)
         for row in in_corpus_order(rows)
@@ -27,7 +29,11 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         if paragraph.split()
     ]
     least = least_reachable(len(places), similar_pairs([place[2] for place in places]))
-    later = {place[:2] for number, place in enumerate(places) if least[number] != number}
+    return {place[:2] for number, place in enumerate(places) if least[number] != number}
+
+
+def brute_force(rows: list[tuple]) -> list[tuple]:
+    later = later_paragraphs(rows)
 
     def cleaned(row: tuple) -> str:
         return "\n".join(p for i, p in enumerate(row[1].split("\n")) if (row, i) not in later)
@@ -35,6 +41,57 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return [(row[0], row[1] and cleaned(row)) for row in rows]
 
 
+def later_section_words(rows: list[tuple]) -> set[tuple]:
+    """``(row, word number)`` in the later sections, by trying every run and comparing all."""
+    sections = {}
+    for row in {row[1]: row for row in reversed(in_corpus_order(rows))}.values():
+        words = row[1].encode().split()
+        hashes = list(map(xxh3_64_intdigest, words))
+        for start in range(len(words) - 25):
+            if min(hashes[start : start + 26]) in (hashes[start], hashes[start + 25]):
+                text = b" ".join(words[start : start + 26]).decode()
+                sections.setdefault((row, text, start // 26), (row, start, text))
+    counts = Counter(text for _, _, text in sections.values())
+    order = {row: number for number, row in enumerate(in_corpus_order(rows))}
+    repeated = [section for section in sections.values() if counts[section[2]] > 1]
+    repeated.sort(key=lambda section: (order[section[0]], section[1]))
+    least = least_reachable(len(repeated), similar_pairs([text for _, _, text in repeated]))
+    return {
+        (row, number)
+        for (row, start, _), first in zip(repeated, least)
+        if row != repeated[first][0] or start >= repeated[first][1] + 26
+        for number in range(start, start + 26)
+    }
+
+
+def test_default_settings_remove_what_comparing_all_paragraphs_and_sections_does(spark):
+    rng = Random(5)
+    passages = [prose(rng, words) for words in (20, 30, 50, 51, 75, 140)]
+    pool = [*passages, *(edited(rng, passages[5], changes) for changes in (1, 2, 3, 5, 8))]
+    pool += ["la " * 300, "tick tock tack " * 60, "Read more"]
+
+    def paragraph() -> str:
+        before, after = (prose(rng, rng.choice([0, 0, 3, 90])) for _ in range(2))
+        return f"{before} {rng.choice(pool).replace(' ', rng.choice('   \n'), 1)} {after}"
+
+    rows = [(n, "\n".join(paragraph() for _ in range(rng.randint(1, 3)))) for n in range(60)]
+    rows += [(60, rows[7][1]), *odd_documents()]
+    later, cut = later_paragraphs(rows), later_section_words(rows)
+
+    cleaned = collected(dedup_paragraphs(documents(spark, rows).withColumn("was", F.col("text"))))
+    assert Counter((row.doc_id, row.was) for row in cleaned) == Counter(rows)
+    for result in cleaned:
+        row = result.doc_id, result.was
+        paragraphs = enumerate((result.was or "").split("\n"))
+        words = [(index, word) for index, paragraph in paragraphs for word in paragraph.split()]
+        kept = [
+            word
+            for number, (index, word) in enumerate(words)
+            if (row, index) not in later and (row, number) not in cut
+        ]
+        assert ((result.text or "").split(), result.n_removed) == (kept, len(words) - len(kept))
+
+
 def test_only_the_earliest_paragraph_of_each_component_stays(spark, crowded):
     rng = Random(3)
     common, drifting = prose(rng, 80), prose(rng, 70)

@@ -1,20 +1,23 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else."""
 
+from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.llm.queries import CORPUS_SCHEMAS, line_dedup, read_corpus_table
 from tallyhouse.llm.staging import stored
 from tallyhouse.sources.tables import table_path
 from tests.builders import frame
-from tests.llm.corpora import documents, edited, prose
+from tests.llm.corpora import documents, edited, odd_documents, prose
 
 RNG = Random(17)
 LETTERS = {"en": "aeioulmnrstk", "de": "aeioubdgzfhw"}
 NOTICE, QUESTION = prose(RNG, 8), prose(RNG, 25)
 CLEAN = [(n, prose(RNG, 120, LETTERS[lang]), lang) for n, lang in enumerate(["en", "de"] * 30)]
+LINES = [prose(RNG, 30) for _ in range(6)]
 PLANTED = [
     (100, None, "en"),
     (101, "", None),
@@ -24,6 +27,8 @@ PLANTED = [
     (105, CLEAN[0][1], "en"),
     (106, edited(RNG, CLEAN[2][1]), "en"),
     (107, f"{prose(RNG, 90)} {QUESTION}", "en"),
+    (108, "\n".join(LINES), "en"),
+    (109, "\n".join([*LINES[:3], edited(RNG, LINES[3]), *LINES[4:]]), "en"),
     (None, prose(RNG, 50_000), "en"),
     CLEAN[5],
 ]
@@ -40,7 +45,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path, CLEAN + PLANTED)
     docs = read_corpus_table(spark, data_dir, "documents")
     *filters, (_, mix_sources) = corpus_pipeline.STAGES
-    for (_, stage), gone in zip(filters, [{100, 101, 102}, {105}, {106}, {107}], strict=True):
+    for (_, stage), gone in zip(filters, [{100, 101, 102}, {105}, {106, 109}, {107}], strict=True):
         with_extras = documents(spark, docs.collect(), CORPUS_SCHEMAS["documents"])
         result = stored(stage(spark, with_extras, data_dir))
         assert result.dtypes == docs.dtypes
@@ -58,6 +63,31 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {row.epoch for row in mixed} == {0, 1}
 
 
+@pytest.mark.parametrize(
+    ("name", "gone"),
+    [
+        ("language_id", [9001, 9002, 9003, None]),
+        ("line_dedup", [9001, 9002, 9003, 9007, None]),
+        ("ngram_jaccard_join", [9005, 9007]),
+        ("decontamination", []),
+        ("source_mixing", [9001, 9002, 9003, None]),
+    ],
+)
+def test_each_stage_on_its_own_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, gone):
+    stage, schema = dict(corpus_pipeline.STAGES)[name], CORPUS_SCHEMAS["documents"]
+    labelled = {9005: "en"} if name == "language_id" else {}
+    rows = [(*row, labelled.get(row[0]), None, None) for row in odd_documents()]
+    data_dir = write_tables(spark, tmp_path, [row[:3] for row in rows])
+    results = ("lang_pred", "score", "removed", "n_hit", "epoch", "draw", "is_later")
+    docs = documents(spark, rows, schema).withColumns(dict.fromkeys(results, F.lit("stale")))
+
+    kept = stage(spark, docs, data_dir)
+    added = ["epoch", "n_tokens", "draw"] if name == "source_mixing" else []
+    assert kept.columns == [*docs.columns[:5], *added]
+    ids = Counter(row.doc_id for row in kept.collect())
+    assert ids == Counter(row[0] for row in rows) - Counter(gone)
+
+
 def test_a_short_footer_of_different_documents_stays_only_in_the_first(spark, tmp_path):
     rng = Random(18)
     bodies = [prose(rng, 12) for _ in range(30)]
