@@ -3,8 +3,14 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
 tables. It works on everything that the stage before it kept. All but the last return the columns
 of ``documents``.
+
+Every stage reads texts in full however long they are, gives no rows for an empty table, and drops
+any further columns, whatever their names. "Earlier" means the smaller id: null is the smallest,
+and a hash of the text breaks ties.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,43 +20,62 @@ from tallyhouse.llm.language import UNDETERMINED, identify_language, train_langu
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.mixing import mix
 from tallyhouse.llm.queries import read_corpus_table, standard_recipe
-from tallyhouse.llm.staging import stored
+from tallyhouse.llm.staging import stored_alone
 from tallyhouse.llm.text import has_words
 
 MIN_LANGUAGE_SCORE = 0.65
-_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and set ``lang`` to the one predicted.
 
     Documents without a letter, null and empty ones included, go. So do those whose language is in
-    doubt, and all of them if none has a label to learn from.
+    doubt, as in a tie, and all of them if none has a label to learn from. A null label is
+    predicted like any other, and other nulls pass through. Repeated rows all stay or all go, and
+    are learned from once.
     """
-    judged = identify_language(docs, train_language_model(docs))
+    judged = identify_language(docs[_COLUMNS], train_language_model(docs))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(is_known).withColumn("lang", F.col("lang_pred")).select(*_COLUMNS)
+    return judged.where(is_known).withColumn("lang", F.col("lang_pred"))[_COLUMNS]
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines. A document that has no word left, or had none, goes."""
-    cleaned = dedup_lines(docs, min_chars=1).where(has_words(F.col("text")))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*_COLUMNS)
+    """Delete every line that occurred earlier, and count ``n_chars`` anew.
+
+    A document that has no word left goes, as does a null or empty one. Other nulls pass through.
+    A repeated row is not a copy of itself, so all its copies stay, cut alike.
+    """
+    cleaned = dedup_lines(docs[_COLUMNS]).where(has_words(F.col("text")))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))[_COLUMNS]
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each group of near copies, and all that have no words."""
-    return drop_near_duplicates(docs.select(*_COLUMNS))
+    """Keep the earliest document of each group of near copies, and of a repeated row one copy.
+
+    The stage before has cut from a near copy the very lines that it shares. So each document is
+    compared both as it is and as it stands in ``documents``. Null and empty texts are similar to
+    nothing and stay, and other nulls pass through.
+    """
+    return drop_near_duplicates(docs[_COLUMNS], uncut=read_corpus_table(spark, sf_dir, "documents"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a window of the benchmark. Null and empty ones stay."""
-    return drop_contaminated(docs.select(*_COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop every document that holds a window of the benchmark.
+
+    Each row is judged alone, so there are no ties and repeated rows fare alike. Null and empty
+    texts stay, and other nulls pass through.
+    """
+    return drop_contaminated(docs[_COLUMNS], read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mixture: one row per chosen document and epoch."""
-    return mix(docs.select(*_COLUMNS), standard_recipe())
+    """Draw the standard mixture: one row per chosen document and ``epoch``.
+
+    Null and empty texts have no tokens and are never drawn. A null source counts as web text, and
+    a null language as a minor one. Repeated rows tie in every draw and are chosen together.
+    """
+    return mix(docs[_COLUMNS], standard_recipe())
 
 
 STAGES = [
@@ -66,5 +91,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
