@@ -4,12 +4,13 @@ Paragraphs that agree in one band of their MinHash signatures are compared exact
 links form connected components, and of each component only the earliest paragraph stays.
 
 A passage pasted into the middle of a long paragraph leaves the paragraphs as wholes dissimilar.
-So texts are also cut into *sections*, short paragraphs whose limits follow the content and not the
-layout. Those that occur more than once go through the same bands, verification and components.
+So what remains is cut into *sections*, short paragraphs whose limits follow the content and not
+the layout. Those that occur more than once go through the same bands, verification and components.
 The others are set aside, since one changed word inside makes so short a text dissimilar.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -21,13 +22,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import list_array, map_texts
 from tallyhouse.llm.cutting import Span, as_pairs, cut_documents
-from tallyhouse.llm.documents import digest_of, document_key
+from tallyhouse.llm.documents import document_key
 from tallyhouse.llm.minhash import Similarity, band_keys
-from tallyhouse.llm.staging import joined_to, store, stored, stored_alone
+from tallyhouse.llm.staging import joined_to, looked_up, store, stored, stored_alone
 from tallyhouse.llm.text import has_words, merged_spans
 from tallyhouse.llm.verification import classes_of
 from tallyhouse.llm.words import Words
-from tallyhouse.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -97,69 +97,71 @@ def dedup_paragraphs(
     if not separator.encode().isspace():
         raise ValueError("the separator must be white space")
     keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    banding = Banding.tuned(similarity, max_hashes)
-    find = partial(_findings, keyed, similarity, banding, separator, passage_words)
-
-    def word_spans(text: bytes, indexes: list | None, sections: list | None = None) -> list[Span]:
-        sizes = (len(paragraph.split()) for paragraph in text.split(separator.encode()))
-        starts = list(accumulate(sizes, initial=0))
-        return [(starts[index], starts[index + 1]) for index in indexes or ()] + as_pairs(sections)
-
-    return cut_documents(docs, stored_alone(docs.sparkSession, find), word_spans, id_col, text_col)
-
-
-def _findings(
-    docs: DataFrame,
-    similarity: Similarity,
-    banding: Banding,
-    separator: str,
-    passage_words: int | None,
-) -> DataFrame:
-    """Per ``doc``, the indexes of later ``paragraphs`` and the ``spans`` of later sections."""
+    keys = Banding.tuned(similarity, max_hashes).keys(F.col("text"), similarity)
+    word_spans = partial(_word_spans, separator.encode())
 
     def later(items: DataFrame) -> DataFrame:
-        keys = banding.keys(F.col("text"), similarity)
         return classes_of(items, keys, _collisions, similarity).later_items
 
     def later_paragraphs() -> DataFrame:
         split = F.posexplode(F.split("text", re.escape(separator))).alias("index", "text")
-        worded = docs.select("doc", split).where(has_words(F.col("text")))
+        worded = keyed.select("doc", split).where(has_words(F.col("text")))
         places = later(worded.selectExpr("struct(doc, index) AS place", "text")).select("place.*")
         return places.groupBy("doc").agg(F.collect_set("index").alias("paragraphs"))
 
-    if not passage_words:
-        return later_paragraphs()
-    length = passage_words // 2 + 1
-    sections = stored_alone(docs.sparkSession, partial(_repeated_sections, docs, length))
-
-    def later_sections() -> DataFrame:
+    def with_later_sections(findings: DataFrame, length: int) -> DataFrame:
+        find = partial(_repeated_sections, keyed, findings, word_spans, length)
         # Sections that start a word apart are similar, but neither is a copy of the other.
         apart = f"place.doc != first.doc OR place.start >= first.start + {length}"
-        places = later(sections).where(apart).select("place.*")
-        return merged_spans(places.withColumn("end", F.col("start") + length))
+        places = later(stored_alone(docs.sparkSession, find)).where(apart).select("place.*")
+        spans = merged_spans(places.withColumn("end", F.col("start") + length))
+        return findings.join(spans, "doc", "full")
+
+    findings = stored_alone(docs.sparkSession, later_paragraphs)
+    if passage_words:
+        extend = partial(with_later_sections, findings, passage_words // 2 + 1)
+        findings = stored_alone(docs.sparkSession, extend)
+    return cut_documents(docs, findings, word_spans, id_col, text_col)
+
 
-    whole, parts = side_by_side(docs.sparkSession, later_paragraphs, later_sections)
-    return whole.join(parts, "doc", "full")
+def _word_spans(
+    separator: bytes, text: bytes, paragraphs: list | None, sections: list | None = None
+) -> list[Span]:
+    """The ranges of a text's words that some of its paragraphs and sections cover."""
+    if not paragraphs:
+        return as_pairs(sections)
+    starts = list(accumulate((len(it.split()) for it in text.split(separator)), initial=0))
+    return [(starts[index], starts[index + 1]) for index in paragraphs] + as_pairs(sections)
 
 
 def _collisions(texts: DataFrame) -> DataFrame:
+    """Nearly all buckets hold one text, so the first shuffle carries nothing but their keys."""
     entries = texts.select("id", "name", F.explode("sketch").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.min("name").alias("leader"), F.count("*").alias("members")
-    )
-    return joined_to(entries.drop("name"), store(buckets.where("members > 1")), "bucket")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"))
+    colliding = stored(joined_to(entries, store(sizes.where("members > 1")), "bucket"))
+    leaders = store(colliding.groupBy("bucket").agg(F.min("name").alias("leader")))
+    return looked_up(colliding.drop("name"), leaders, ["bucket"], hot_in=colliding)
 
 
-def _repeated_sections(docs: DataFrame, length: int) -> DataFrame:
-    """``(place, text)`` of the sections that occur more than once among the distinct texts."""
+def _repeated_sections(
+    docs: DataFrame, findings: DataFrame, word_spans: Callable[..., list[Span]], length: int
+) -> DataFrame:
+    """``(place, text)`` of the sections that recur, among those not wholly removed already."""
 
-    def hashed(texts: list[bytes]) -> pa.Array:
+    def hashed(texts: list[bytes], removed: list[list | None]) -> pa.Array:
         words = Words(texts)
+        stays = np.ones(len(words.hashes), bool)
+        for text, paragraphs, offset in zip(texts, removed, words.offsets.tolist()):
+            for start, end in word_spans(text, paragraphs):
+                stays[offset + start : offset + end] = False
+        staying = np.append(0, np.cumsum(stays))
+
         owners, starts = words.syncmers(length)
         hashes = words.run_hashes(starts, starts + length).astype(np.int64)
         within = starts - words.offsets[owners]
         # Periodic text has the same section at every period. One per length is enough to cut it.
         kept = np.sort(np.unique(hashes + starts - within % length, return_index=True)[1])
+        kept = kept[(staying[starts + length] > staying[starts])[kept]]
         fields = pa.record_batch({"start": within[kept], "hash": hashes[kept]})
         return list_array(fields.to_struct_array(), owners[kept], len(texts))
 
@@ -171,16 +173,13 @@ def _repeated_sections(docs: DataFrame, length: int) -> DataFrame:
         return pa.array(quotes, pa.list_(pa.struct({"start": pa.int64(), "text": pa.binary()})))
 
     text = F.col("text")
-    cut = map_texts(hashed, "ARRAY<STRUCT<start: BIGINT, hash: BIGINT>>", text)
-    # A later copy of a whole text loses all its paragraphs anyway.
-    sections = stored(
-        docs.select("doc", digest_of(text).alias("digest"), cut.alias("cut"))
-        .groupBy("digest")
-        .agg(F.min("doc").alias("doc"), F.first("cut").alias("cut"))
-    ).select("doc", F.inline("cut"))
+    cut = map_texts(hashed, "ARRAY<STRUCT<start: BIGINT, hash: BIGINT>>", text, F.col("paragraphs"))
+    judged = docs.join(findings.hint("merge"), "doc", "left")
+    once = judged.select("doc", cut.alias("cut")).dropDuplicates(["doc"])
+    sections = stored(once).select("doc", F.inline("cut"))
     shared = store(sections.groupBy("hash").count().where("count > 1"))
-    repeated = stored(joined_to(sections, shared, "hash"))
-    wanted = repeated.groupBy("doc").agg(F.collect_list("start").alias("starts"))
+    repeated = joined_to(sections, shared, "hash")
+    wanted = stored(repeated.groupBy("doc").agg(F.collect_list("start").alias("starts")))
     quotes = map_texts(quoted, "ARRAY<STRUCT<start: BIGINT, text: BINARY>>", text, F.col("starts"))
     return (
         docs.join(wanted.hint("merge"), "doc")

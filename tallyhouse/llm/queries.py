@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, language, manifest, quality, warc
+from tallyhouse.llm import bpe, language, quality, warc
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.divergence import term_shares
 from tallyhouse.llm.jaccard_join import jaccard_join

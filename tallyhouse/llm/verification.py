@@ -61,14 +61,9 @@ def classes_of(
         similarity: What counts as similar.
     """
     sketched = stored(
-        items.select(
-            "place",
-            digest_of("text").alias("digest"),
-            F.octet_length("text").alias("bytes"),
-            sketch.alias("sketch"),
-        )
+        items.select("place", digest_of("text").alias("digest"), sketch.alias("sketch"))
     )
-    collapsed = sketched.groupBy("digest", "bytes").agg(
+    collapsed = sketched.groupBy("digest").agg(
         F.min("place").alias("place"),
         F.count("*").alias("copies"),
         F.first("sketch").alias("sketch"),

@@ -43,13 +43,15 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 def later_section_words(rows: list[tuple]) -> set[tuple]:
     """``(row, word number)`` in the later sections, by trying every run and comparing all."""
-    sections = {}
-    for row in {row[1]: row for row in reversed(in_corpus_order(rows))}.values():
-        words = row[1].encode().split()
+    sections, later = {}, later_paragraphs(rows)
+    for row in in_corpus_order(rows):
+        words, paragraphs = row[1].encode().split(), enumerate(row[1].split("\n"))
+        gone = [(row, index) in later for index, paragraph in paragraphs for _ in paragraph.split()]
         hashes = list(map(xxh3_64_intdigest, words))
         for start in range(len(words) - 25):
-            if min(hashes[start : start + 26]) in (hashes[start], hashes[start + 25]):
-                text = b" ".join(words[start : start + 26]).decode()
+            run = slice(start, start + 26)
+            if min(hashes[run]) in (hashes[start], hashes[start + 25]) and not all(gone[run]):
+                text = b" ".join(words[run]).decode()
                 sections.setdefault((row, text, start // 26), (row, start, text))
     counts = Counter(text for _, _, text in sections.values())
     order = {row: number for number, row in enumerate(in_corpus_order(rows))}
