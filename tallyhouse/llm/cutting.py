@@ -1,6 +1,5 @@
 """Cutting ranges of words out of a text while keeping its layout."""
 
-import re
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
@@ -10,11 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import decoded, map_texts
 from tallyhouse.llm.documents import unpack, with_findings
 from tallyhouse.llm.text import SPANS
+from tallyhouse.llm.words import word_edges
 
 Span = tuple[int, int]
 
 ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_WORD = re.compile(r"\S+", re.ASCII)
 
 
 def cut_documents(
@@ -61,12 +60,13 @@ def cut_words(text: str, spans: Iterable[Span]) -> tuple[str, int, list[Span]]:
     Of the two gaps around a cut, the one with more line breaks stays.
     """
     spans = united(spans)
-    words = [word.span() for word in _WORD.finditer(text)]
+    # With one byte for each character, the edges are those of the text itself.
+    words = word_edges(text.encode("latin-1", "replace"))
     kept, removed, resume = [], [], 0
     for first, following in spans:
-        start, end = words[first][0], words[following - 1][1]
-        before = words[first - 1][1] if first else 0
-        after = words[following][0] if following < len(words) else len(text)
+        start, end = words.item(first, 0), words.item(following - 1, 1)
+        before = words.item(first - 1, 1) if first else 0
+        after = words.item(following, 0) if following < len(words) else len(text)
         kept.append(text[resume:before])
         if first and following < len(words):
             kept.append(max(text[end:after], text[before:start], key=lambda gap: gap.count("\n")))

@@ -1,12 +1,15 @@
 """Hashes of words and of runs of words, for a batch of texts at a time."""
 
 from collections.abc import Iterable
-from itertools import chain
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 _BASE = 0x9E3779B97F4A7C15
+_IS_SPACE = bytes(bytes([code]).isspace() for code in range(256))
+_LEADING_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
+# Longer words are rare, and are hashed one by one.
+_SHORT_WORD_BYTES = 24
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -16,6 +19,12 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def word_edges(text: bytes) -> np.ndarray:
+    """One row of start and end for each run of bytes between ASCII white space."""
+    is_space = np.frombuffer((b" %b " % text).translate(_IS_SPACE), bool)
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)
+
+
 class Words:
     """The words of some texts, split at ASCII white space and numbered straight through.
 
@@ -25,16 +34,10 @@ class Words:
     """
 
     def __init__(self, texts: Iterable[bytes]) -> None:
-        sizes = [0]
-
-        def split(text: bytes) -> list[bytes]:
-            words = text.split()
-            sizes.append(len(words))
-            return words
-
-        words = chain.from_iterable(map(split, texts))
-        self.hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
-        self.offsets = np.cumsum(sizes)
+        texts = list(texts)
+        starts, ends = word_edges(joined := b" ".join(texts)).T
+        self.hashes = _word_hashes(joined, starts, ends - starts)
+        self.offsets = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
 
         powers = np.cumprod(np.full(len(self.hashes) + 1, _BASE, np.uint64))
         self._sums = np.zeros_like(powers)
@@ -83,6 +86,19 @@ class Words:
         return owners, np.arange(len(owners)) + skipped[owners]
 
 
+def _word_hashes(text: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash all words at once, eight bytes at a time."""
+    eights = np.ndarray(len(text), "<u8", text + bytes(8), strides=1)
+    hashes, going = sizes.astype(np.uint64) * _BASE, slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        part = eights[starts[going] + done] & _LEADING_BYTES.take(sizes[going] - done, mode="clip")
+        hashes[going] = scrambled(hashes[going] ^ part)
+        going = np.flatnonzero(sizes > done + 8)
+    ends = starts[going] + sizes[going]
+    hashes[going] = [xxh3_64_intdigest(text[start:end]) for start, end in zip(starts[going], ends)]
+    return hashes
+
+
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

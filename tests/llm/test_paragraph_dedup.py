@@ -5,10 +5,10 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.paragraph_dedup import Banding, dedup_paragraphs
+from tallyhouse.llm.words import Words
 from tests.llm.corpora import (
     collected,
     documents,
@@ -47,7 +47,7 @@ def later_section_words(rows: list[tuple]) -> set[tuple]:
     for row in in_corpus_order(rows):
         words, paragraphs = row[1].encode().split(), enumerate(row[1].split("\n"))
         gone = [(row, index) in later for index, paragraph in paragraphs for _ in paragraph.split()]
-        hashes = list(map(xxh3_64_intdigest, words))
+        hashes = Words(words).hashes.tolist()
         for start in range(len(words) - 25):
             run = slice(start, start + 26)
             if min(hashes[run]) in (hashes[start], hashes[start + 25]) and not all(gone[run]):
