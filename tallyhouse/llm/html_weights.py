@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 
@@ -41,24 +42,28 @@ def line_weights(lines: list[Line], elements: list[Element], ratios: np.ndarray)
 def _wrappers(lines: list[Line], elements: list[Element], ratios: np.ndarray) -> set[Element]:
     """The elements whose hint is void, as they hold ``<main>`` or the weightiest text of the page.
 
-    Text under a hint of place counts half, and far less beside a titled story. Text under a surer
-    hint counts only if it has the page's title.
+    Text under a hint of place counts half, unless a titled story with as many paragraphs stands
+    apart from it. Text under a surer hint counts only if it has the page's title.
     """
-    mass, titled, stories = Counter({None: 0}), set(), set()
-    for line, ratio, before in zip(lines, ratios, [None, *lines]):
-        mass[line.element.label] += ratio
-        if before and before.element.tag == "h1" and before.element.box is line.element.box:
-            titled.add(line.element.label if before.element.label is line.element.label else None)
-            if not line.element.label:
-                stories.add(line.element.box)
-    story = max(stories, key=lambda box: (box.size, -box.start), default=elements[0])
+    mass, paragraphs, stories = Counter({None: 0}), Counter(), Counter()
+    titled, title = set(), None
+    for line, ratio in zip(lines, ratios):
+        label = line.element.label
+        mass[label] += ratio
+        if line.element.tag == "h1":
+            title = line.element
+        elif not (line.is_heading or line.is_link):
+            paragraphs[label] += 1
+            if title and title.box.holds(line.element):
+                stories[title.box] += label is None
+                titled.add(label if label is title.label else None)
+    story, story_paragraphs = max(stories.items(), key=itemgetter(1), default=(elements[0], 0))
 
     def claim(label: Element | None) -> float:
         if label is None:
             return mass[None]
-        if label in titled or (label.hint == Hint.PLACE and story.holds(label)):
-            return mass[label] / 2
-        return mass[label] * SUSPECT / 2 if label.hint == Hint.PLACE else 0
+        is_rival = story.holds(label) or paragraphs[label] > story_paragraphs
+        return mass[label] / 2 if label in titled or (label.hint == Hint.PLACE and is_rival) else 0
 
     wrappers = {max(mass, key=claim)}
     for element in reversed(elements):
@@ -95,10 +100,10 @@ def _announced_comments(lines: list[Line], weights: np.ndarray) -> Iterator[int]
 
 
 def _beside_the_story(lines: list[Line], weights: np.ndarray) -> Iterator[int]:
-    """Teasers and unannounced replies, which have fewer paragraphs than the titled story.
+    """What stands outside a titled story and is unlikely to be more of it.
 
-    A teaser is another ``<article>`` with a single paragraph. A reply stands untitled outside a
-    story that marks its own end by ``</article>``.
+    That is suspect text, another ``<article>`` with a single paragraph, and untitled text with
+    fewer paragraphs that comes before the title or after the story's own ``</article>``.
     """
 
     def part_of(line: Line) -> Element:
@@ -111,6 +116,7 @@ def _beside_the_story(lines: list[Line], weights: np.ndarray) -> Iterator[int]:
         if not story.start <= index < story.end:
             part = part_of(line)
             is_teaser = part.tag == "article" and part.size <= 2 < story.size
-            is_minor = part.size < story.size - 1 or weights[index] <= SUSPECT
-            if is_teaser or (story.tag == "article" and part not in titled and is_minor):
+            is_minor = part not in titled and part.size < story.size - (index >= story.end)
+            is_cut_off = index < story.start or story.tag == "article"
+            if weights[index] <= SUSPECT or is_teaser or (is_minor and is_cut_off):
                 yield index

@@ -65,6 +65,8 @@ LAYOUTS = {
     "in a form": "<form>{links}<article><h2>A title</h2>{start}{rest}</article></form>{little}",
     "in a named wrapper": "<div class=content-sidebar-wrap><article><h2>A title</h2>{start}{rest}"
     "</article><div class=sidebar><p>{other}</div></div><div>{little}</div>",
+    "form under the site's name": "<div id=header><h1>Site</h1><p>{little}</div>{links}"
+    "<form><h2>A title</h2>{start}{rest}</form><div>{little}</div>",
     "under its title": "{links}{title}<div class='layout right-sidebar'>{start}{rest}</div>"
     "<div>{little}</div>",
     "named subject": "{links}<article>{title}{start}<section id=side-effects>{rest}</section>",
@@ -81,7 +83,7 @@ LAYOUTS = {
     "bare lists": "<div>{items}</div><div>{story}</div><div>{items}</div>",
     "bare untitled": "<div>{items}</div><div>{plain}</div><div>{little}</div>",
     "bare figures": "<div>{story}</div><div>{items}{prices}</div>",
-    "bare and tag-heavy": "<div>{ticker}</div><div>{story}</div>",
+    "bare and tag-heavy": "<div>{ticker}</div><div>{story}</div><div>{ticker}</div>",
     "bare cells": "<table><tr><td>{items}<td>{story}<td>{ticker}</table>",
     "in two parts": "{links}<div>{title}{start}</div><div class=ad>{notice}</div><div>{rest}</div>",
     "counted comments": "<div>{story}</div><div><div>3 comments</div>{comment}{comment}</div>",
@@ -110,6 +112,13 @@ def test_a_story_is_not_lost_to_a_teaser_or_a_word_about_comments(layout):
     assert "\n\n".join(BLOCKS[1:]) in main_text(layout.format(**PARTS))
 
 
+@pytest.mark.parametrize("story", ["<div>{}</div>", "<main>{}</main>", "<article>{}</article>"])
+def test_a_very_short_story_outweighs_its_longer_surroundings(story):
+    short = story.format("<h1>Hello</h1><div>That is all.</div>")
+    page = "<div>{notice}</div>" + short + "<div class=side><p>{other}</div><footer>{notice}"
+    assert main_text(page.format(**PARTS)) == "Hello\n\nThat is all."
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
