@@ -13,30 +13,38 @@ A text's *common* shingles are those that a whole crowd has. Together with its s
 * It needs a rare shingle too. Then the two texts meet in the small bucket of a rare shingle.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import list_array
 from tallyhouse.llm.staging import joined_to, looked_up, store, stored
 from tallyhouse.llm.tiles import find_cores, verified_links
+from tallyhouse.storage.parquet import Written
 
 # Bounds are met with this much to spare, so that rounding never drops a candidate.
 _SLACK = 1e-6
 _COMMON = "slice(shingles, int(size - settled) + 1, int(settled))"
+_PROFILE = f"array(xxhash64(size, {_COMMON}), xxhash64({_COMMON}, size))"
+_BLOCK_SHINGLES = 2**18
 
 
-def thin_out(candidates: DataFrame, threshold: float, crowd: int) -> tuple[DataFrame, DataFrame]:
+def thin_out(table: Written, threshold: float, crowd: int) -> tuple[DataFrame, DataFrame]:
     """Settle the links that common shingles make, and leave only small buckets for the others.
 
     Args:
-        candidates: Members as :mod:`tallyhouse.llm.tiles` describes them, with a ``name``. Those
-            that lay in a bucket of more than ``crowd`` texts have ``is_crowded`` in its place.
+        table: Members as :mod:`tallyhouse.llm.tiles` describes them, with a ``name``. In place of a
+            crowded bucket they have ``is_crowded``, and ``crowded_shingles`` sums those sizes.
         threshold: The least similarity of a link.
         crowd: A shingle is common if more crowded texts than this have it.
 
     Returns:
         The members that remain to be compared, and ``(id, links, root)`` for the settled links.
     """
-    ordered = _by_rarity(candidates.where("is_crowded"), crowd)
+    candidates = table.read()
+    ordered = _by_rarity(candidates.where("is_crowded"), table.metrics["crowded_shingles"], crowd)
     texts = stored(ordered.join(_prefix_buckets(ordered, threshold).hint("merge"), "id", "left"))
     profiles = _profiles(texts, threshold)
     reports = stored(_links_of_profiles(profiles, threshold))
@@ -58,19 +66,35 @@ def thin_out(candidates: DataFrame, threshold: float, crowd: int) -> tuple[DataF
     return stored(members.join(_open_buckets(candidates, judged).hint("merge"), "id")), settled
 
 
-def _by_rarity(texts: DataFrame, crowd: int) -> DataFrame:
-    """The texts with their rarest ``shingles`` first, and a 128-bit hash of their ``profile``."""
-    uses = texts.select("id", F.explode("shingles").alias("shingle"))
-    shared = store(uses.groupBy("shingle").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    ordered = (
-        looked_up(uses, shared, ["shingle"], hot_in=uses)
-        .groupBy("id")
-        .agg(rarest_first.alias("shingles"), F.count_if(F.col("count") > crowd).alias("settled"))
+def _by_rarity(texts: DataFrame, shingles: int, crowd: int) -> DataFrame:
+    """The texts with their rarest ``shingles`` first, and a 128-bit hash of their ``profile``.
+
+    Texts are dealt into blocks. A block reports each of its shingles once, however many of its
+    texts have it, and hears back only of those that occur again.
+    """
+
+    def reorder(block: pa.Table, shared: pa.Table) -> pa.Table:
+        lists = block["shingles"].combine_chunks()
+        values, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+        known = shared["count"].take(pc.index_in(values, shared["shingle"]))
+        counts = known.fill_null(1).to_numpy()
+        ordered = list_array(values.take(np.lexsort((values, counts, owners))), owners, len(block))
+        common = np.bincount(owners[counts > crowd], minlength=len(block))
+        plain = block.drop_columns("shingles")
+        return plain.append_column("shingles", ordered).append_column("settled", [common])
+
+    block = F.pmod("name", shingles // _BLOCK_SHINGLES + 1).cast("long").alias("block")
+    dealt = texts.select(block, "id", "name", "copies", "size", "core", "shingles")
+    uses = dealt.select("block", F.explode("shingles").alias("shingle"))
+    reported = stored(uses.groupBy("block", "shingle").count())
+    totals = reported.groupBy("shingle").agg(F.sum("count").alias("count")).where("count > 1")
+    answers = joined_to(reported.drop("count"), store(totals), "shingle")
+    return stored(
+        dealt.groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(reorder, f"{dealt.schema.toDDL()}, settled BIGINT")
+        .withColumn("profile", F.expr(_PROFILE))
     )
-    plain = texts.select("id", "name", "copies", "size", "core")
-    profile = F.expr(f"array(xxhash64(size, {_COMMON}), xxhash64({_COMMON}, size))")
-    return stored(ordered.join(plain.hint("merge"), "id").withColumn("profile", profile))
 
 
 def _prefix_buckets(ordered: DataFrame, threshold: float) -> DataFrame:

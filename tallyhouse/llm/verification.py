@@ -84,8 +84,8 @@ def _near_copies(
 ) -> Written:
     """``(id, first, links)`` for each text that is similar to a different one."""
     candidates = _candidates(items, texts, entries, similarity)
-    if candidates.metrics["crowded"]:
-        members, settled = thin_out(candidates.read(), similarity.threshold, _CROWD)
+    if candidates.metrics["crowded_shingles"]:
+        members, settled = thin_out(candidates, similarity.threshold, _CROWD)
         reports = stored(verified_links(members, similarity.threshold).union(settled))
     else:
         reports = stored(verified_links(candidates.read(), similarity.threshold))
@@ -127,4 +127,4 @@ def _candidates(
         .selectExpr("* EXCEPT (text)", "size(shingles) AS size", "0L AS settled")
         .withColumn("core", F.lit(None).cast("long"))
     )
-    return store(members, F.count_if("is_crowded").alias("crowded"))
+    return store(members, F.expr("sum(if(is_crowded, size, 0)) AS crowded_shingles"))
