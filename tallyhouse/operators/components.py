@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from itertools import count
-from math import inf
 
 import numpy as np
 import pyarrow as pa
