@@ -13,6 +13,7 @@ from tallyhouse.report_format import HOUSE_FORMAT, ReportFormat
 from tallyhouse.schemas import PRINTED_COLUMNS
 from tallyhouse.sources.decoders import Decoder, decode_page_dump
 from tallyhouse.sources.landing import reports_in
+from tallyhouse.storage.scratch import write_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -42,10 +43,18 @@ class DecodedReports:
     def undecodable(self) -> DataFrame:
         return self.documents.where("pages IS NULL").select("source")
 
-    def warn_of_undecodable(self) -> None:
-        """Log a warning if any report is undecodable. The search stops at the first."""
-        if example := self.undecodable.first():
-            logger.warning("some reports are undecodable and give no pages, such as %s", example[0])
+    def checked(self, *, strict: bool = False) -> "DecodedReports":
+        """Decode once into scratch space, and log or, if ``strict``, raise what is undecodable."""
+        undecodable = F.when(F.isnull("pages"), F.col("source"))
+        written = write_scratch(
+            self.documents, F.count(undecodable).alias("count"), F.min(undecodable).alias("example")
+        )
+        if written.metrics["count"]:
+            problem = "{count} reports are undecodable, such as {example}".format(**written.metrics)
+            if strict:
+                raise RejectedReportsError(problem)
+            logger.warning("%s; they give no pages", problem)
+        return DecodedReports(written.read())
 
 
 def decode_reports(
@@ -53,9 +62,7 @@ def decode_reports(
 ) -> DecodedReports:
     """Decode every report of a landing folder. In strict mode an undecodable one is an error."""
     decoded = DecodedReports(reports_in(files).select("source", _pages_column(decoder)))
-    if strict and (example := decoded.undecodable.first()):
-        raise RejectedReportsError(f"some reports are undecodable, such as {example.source}")
-    return decoded
+    return decoded.checked(strict=True) if strict else decoded
 
 
 @cache

@@ -28,10 +28,8 @@ def decode_pages(
     spark: SparkSession, data_dir: str, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The text and tables of each page of every decodable report."""
-    decoded = pages.decode_reports(_files(spark, data_dir), options.decoder, strict=options.strict)
-    if not options.strict:
-        decoded.warn_of_undecodable()
-    return decoded.pages
+    decoded = pages.decode_reports(_files(spark, data_dir), options.decoder)
+    return decoded.checked(strict=options.strict).pages
 
 
 def extract_reports(

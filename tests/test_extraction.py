@@ -91,6 +91,13 @@ def test_hidden_names_in_a_real_folder_are_decoded(spark, real_folder):
     assert pages.where("source = '_240131_hidden.pdf'").count() == 2
 
 
+def test_checking_a_sound_archive_decodes_each_report_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    decoder = python_decoder(lambda _: calls.add(1) or [{"text": "page"}])
+    files = landing(spark, {"a.pdf": b"", "b.pdf": b""})
+    assert decode_reports(files, decoder).checked().pages.count() == calls.value == 2
+
+
 def test_listing_a_folder_takes_no_call_to_the_jvm_per_file(spark, tmp_path):
     client = spark.sparkContext._gateway._gateway_client
 
@@ -143,7 +150,7 @@ def test_nothing_may_stand_beside_the_document(spark, caplog):
     sound = {"sound.pdf": b" %b\n" % report_listing("A")}
     decoded = decode_reports(landing(spark, contents | sound))
     assert tuples(decoded.undecodable) == [(name,) for name in contents]
-    decoded.warn_of_undecodable()
+    decoded.checked()
     assert "undecodable" in caplog.text
 
 
