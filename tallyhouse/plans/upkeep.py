@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.compaction import compact, data_files
 from tallyhouse.session import side_by_side
-from tallyhouse.storage.warehouse import BRONZE, LAYERS, Warehouse
+from tallyhouse.storage.warehouse import BRONZE, LAYERS, LOGS, Warehouse
 
 # Loads look up bronze by report, and refreshes look up titles.
-_CLUSTER_BY = {BRONZE: ["source"], "gold/dim_game": ["title"]}
+_CLUSTER_BY = {BRONZE: ["source"], "audit/reports": ["source"], "gold/dim_game": ["title"]}
 
 
 def run_upkeep(warehouse: Warehouse) -> DataFrame:
-    """Compact the five layers, and list their superseded files in ``warehouse.superseded_files``.
+    """Compact the layers and logs, and list their dead files in ``warehouse.superseded_files``.
 
     Each table changes in one commit, so a stop leaves all of them whole.
 
     Returns:
-        ``(table_name, live_files, live_bytes, superseded_files, superseded_bytes)`` per layer.
+        ``(table_name, live_files, live_bytes, superseded_files, superseded_bytes)`` per table.
     """
 
     def tidy(name: str) -> DataFrame:
@@ -43,6 +43,7 @@ def run_upkeep(warehouse: Warehouse) -> DataFrame:
         )
         return files.select(F.lit(name).alias("table_name"), *totals)
 
-    listings = side_by_side(warehouse.spark, *(partial(tidy, name) for name in LAYERS))
-    warehouse.superseded_files.replace(reduce(DataFrame.union, map(superseded, LAYERS, listings)))
-    return reduce(DataFrame.union, map(summary, LAYERS, listings))
+    names = [*LAYERS, *(name for name in LOGS if warehouse.table(name).exists)]
+    listings = side_by_side(warehouse.spark, *(partial(tidy, name) for name in names))
+    warehouse.superseded_files.replace(reduce(DataFrame.union, map(superseded, names, listings)))
+    return reduce(DataFrame.union, map(summary, names, listings))

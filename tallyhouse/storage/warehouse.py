@@ -12,6 +12,11 @@ BRONZE = "bronze/sellers"
 SILVER = "silver/sellers"
 STAR = ("dim_game", "dim_platform", "fct_sales")
 LAYERS = (BRONZE, SILVER, *(f"gold/{name}" for name in STAR))
+# The other tables that gain files with every run.
+LOGS = (
+    *(f"audit/{name}" for name in ("reports", "loaded_files", "loads", "runs", "checks")),
+    *(f"{name}_revisions" for name in (BRONZE, SILVER, "gold/fct_sales")),
+)
 
 
 @dataclass(frozen=True)

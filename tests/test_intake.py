@@ -13,6 +13,7 @@ from tallyhouse import cli, schemas
 from tallyhouse.errors import NoReportsError
 from tallyhouse.plans import elt
 from tallyhouse.plans.intake import load_arrivals, pending_files
+from tallyhouse.plans.upkeep import run_upkeep
 from tallyhouse.sources.inventory import fetch, read_folder, take_inventory
 from tallyhouse.sources.landing import list_reports, newest_report
 from tallyhouse.storage.files import FileSystem
@@ -111,6 +112,8 @@ def test_only_arrivals_are_opened_and_bronze_ends_as_after_a_full_run(spark, war
         with stopped_at_commit(table):
             intake(warehouse, folder)
     intake(warehouse, folder)
+    run_upkeep(warehouse)
+    assert len(warehouse.loaded_files.read().inputFiles()) == 1
     assert pending_files(warehouse, take_inventory(spark, folder)).isEmpty()
 
     whole = Warehouse(spark, f"{warehouse.root}_whole")
