@@ -14,10 +14,11 @@ def is_small(scan: DataFrame) -> bool:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small plain scan out to the idle cores, ahead of costly work on each row.
 
-    A scan that is large enough to occupy half the cores is returned as it is, without a shuffle.
+    A scan with more than a few splits, and enough for half the cores, is returned as it is.
     """
     splits, cores = _splits(scan), _cores(scan)
-    return scan.repartition(min(cores, splits * _FEW_SPLITS)) if 0 < 2 * splits < cores else scan
+    is_worthwhile = 0 < splits < max(min(cores, _FEW_SPLITS), cores / 2)
+    return scan.repartition(min(cores, splits * _FEW_SPLITS)) if is_worthwhile else scan
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
