@@ -22,6 +22,7 @@ from tallyhouse.llm.staging import looked_up, store, stored
 from tallyhouse.llm.text import has_words, lines_of
 from tallyhouse.llm.verification import Classes, classes_of
 from tallyhouse.llm.words import scrambled
+from tallyhouse.operators.joins import lookup
 
 _DIGIT_BITS = 8
 _MOST_DIGITS = 7
@@ -99,14 +100,14 @@ def drop_near_duplicates(
 
     Deleting repeated lines takes from a near copy just what it shares with its original. After such
     a step, pass the documents as they were as ``uncut``. A document then also goes if its former
-    text falls into the class of an earlier document. A former text counts only if it has the
-    document's id and all its lines.
+    text falls into the class of an earlier document. A former text counts only if it has all the
+    document's lines, and an id that no other document has.
     """
     keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    items = keyed.selectExpr("struct(doc, false AS is_former) AS place", "text")
+    editions = keyed
     if uncut is not None:
-        former = _former_texts(keyed, uncut.select(id_col, text_col).toDF("id", "text"))
-        items = items.union(former.selectExpr("struct(doc, true AS is_former)", "text"))
+        editions = keyed.union(_former_texts(keyed, uncut[id_col, text_col].toDF("id", "text")))
+    items = editions.selectExpr("struct(doc, xxhash64(text) AS edition) AS place", "text")
     later = _classes(items, similarity, forest).later_items.where("place.doc != first.doc")
     surplus = store(
         keyed.selectExpr("doc", "false AS is_later")
@@ -130,14 +131,17 @@ def drop_near_duplicates(
 def _former_texts(docs: DataFrame, uncut: DataFrame) -> DataFrame:
     """``(doc, text)`` for the documents that have lost lines of a text in ``uncut``."""
     line_hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(line))
-    remnants = docs.select("doc", "doc.id", line_hashes.alias("lines")).distinct()
+    remnants = (
+        docs.select("doc", "doc.id", line_hashes.alias("lines"))
+        .groupBy("id")
+        .agg(F.min("doc").alias("doc"), F.max("doc").alias("last"), F.first("lines").alias("lines"))
+        .where("doc = last")
+    )
     return stored(
-        uncut.join(remnants.hint("merge"), "id")
+        lookup(uncut, remnants.hint("merge"), ["id"], hot_in=uncut)
         .where(F.xxhash64("text") != F.col("doc.version"))
         .where(F.array_size(F.array_except("lines", line_hashes)) == 0)
-        .groupBy("id", "doc")
-        .agg(F.min("text").alias("text"))
-        .drop("id")
+        .select("doc", "text")
     )
 
 

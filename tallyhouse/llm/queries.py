@@ -12,6 +12,7 @@ from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.mixing import Level, Recipe, mix
 from tallyhouse.llm.paragraph_dedup import dedup_paragraphs
 from tallyhouse.llm.passage_dedup import dedup_passages
+from tallyhouse.operators.partitioning import spread
 from tallyhouse.sources.tables import table_path
 from tallyhouse.storage.scratch import scratch_folder
 
@@ -33,7 +34,8 @@ _OTHER_LANGUAGE_WEIGHT = 0.05
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table. One of a few megabytes is dealt out, since a single core would read it."""
+    return spread(spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
 def standard_recipe() -> Recipe:
