@@ -73,6 +73,11 @@ def _by_rarity(texts: DataFrame, shingles: int, crowd: int) -> DataFrame:
     texts have it, and hears back only of those that occur again.
     """
 
+    def tally(block: pa.Table) -> pa.Table:
+        values, counts = pc.value_counts(pc.list_flatten(block["shingles"])).flatten()
+        numbers = pa.repeat(block["block"][0], len(values))
+        return pa.table({"block": numbers, "shingle": values, "count": counts})
+
     def reorder(block: pa.Table, shared: pa.Table) -> pa.Table:
         lists = block["shingles"].combine_chunks()
         values, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
@@ -85,13 +90,12 @@ def _by_rarity(texts: DataFrame, shingles: int, crowd: int) -> DataFrame:
 
     block = F.pmod("name", shingles // _BLOCK_SHINGLES + 1).cast("long").alias("block")
     dealt = texts.select(block, "id", "name", "copies", "size", "core", "shingles")
-    uses = dealt.select("block", F.explode("shingles").alias("shingle"))
-    reported = stored(uses.groupBy("block", "shingle").count())
+    blocks = dealt.groupBy("block")
+    reported = stored(blocks.applyInArrow(tally, "block BIGINT, shingle BIGINT, count BIGINT"))
     totals = reported.groupBy("shingle").agg(F.sum("count").alias("count")).where("count > 1")
     answers = joined_to(reported.drop("count"), store(totals), "shingle")
     return stored(
-        dealt.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        blocks.cogroup(answers.groupBy("block"))
         .applyInArrow(reorder, f"{dealt.schema.toDDL()}, settled BIGINT")
         .withColumn("profile", F.expr(_PROFILE))
     )

@@ -65,6 +65,7 @@ def tiled(monkeypatch) -> list[int]:
 @pytest.mark.parametrize("crowd", [3, 1_000])
 def test_classes_and_link_counts_are_those_of_all_pairs(spark, crowded, monkeypatch, crowd):
     monkeypatch.setattr(tiles, "_SMALL_CELL_TEXTS", 16)
+    monkeypatch.setattr("tallyhouse.llm.crowds._BLOCK_SHINGLES", 3_000)
     monkeypatch.setattr("tallyhouse.llm.verification._CROWD", crowd)
     assert_equals_all_pairs(spark, ROWS)
 
