@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import list_array, map_texts
 from tallyhouse.llm.documents import digest_of, document_key, pack, unpack
 from tallyhouse.llm.minhash import Similarity, band_keys
-from tallyhouse.llm.staging import looked_up, store, stored
+from tallyhouse.llm.staging import looked_up, store, stored, stored_alone
 from tallyhouse.llm.text import has_words, lines_of
 from tallyhouse.llm.verification import Classes, classes_of
 from tallyhouse.llm.words import scrambled
@@ -99,19 +99,25 @@ def drop_near_duplicates(
     Of a repeated row, the copy with the least other columns stays.
 
     Deleting repeated lines takes from a near copy just what it shares with its original. After such
-    a step, pass the documents as they were as ``uncut``. A document then also goes if its former
-    text falls into the class of an earlier document. A former text counts only if it has all the
+    a step, pass the documents as they were as ``uncut``. Their former texts are then joined too,
+    and a document goes if it is later in either class. A former text counts only if it has all the
     document's lines, and an id that no other document has.
     """
     keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    editions = keyed
+
+    def later_among(texts: DataFrame) -> DataFrame:
+        items = texts.selectExpr("struct(doc, xxhash64(text) AS edition) AS place", "text")
+        later = _classes(items, similarity, forest).later_items
+        return later.where("place.doc != first.doc").select("place.doc")
+
+    later = stored_alone(docs.sparkSession, lambda: later_among(keyed))
     if uncut is not None:
-        editions = keyed.union(_former_texts(keyed, uncut[id_col, text_col].toDF("id", "text")))
-    items = editions.selectExpr("struct(doc, xxhash64(text) AS edition) AS place", "text")
-    later = _classes(items, similarity, forest).later_items.where("place.doc != first.doc")
+        whole = uncut.select(id_col, text_col).toDF("id", "text")
+        formerly = stored_alone(docs.sparkSession, lambda: later_among(_former_texts(keyed, whole)))
+        later = later.union(formerly)
     surplus = store(
         keyed.selectExpr("doc", "false AS is_later")
-        .union(later.selectExpr("place.doc", "true"))
+        .union(later.selectExpr("doc", "true"))
         .groupBy("doc")
         .agg(F.max("is_later").alias("is_later"), F.count("*").alias("mentions"))
         .where("mentions > 1"),
@@ -129,7 +135,7 @@ def drop_near_duplicates(
 
 
 def _former_texts(docs: DataFrame, uncut: DataFrame) -> DataFrame:
-    """``(doc, text)`` for the documents that have lost lines of a text in ``uncut``."""
+    """``(doc, text)`` for each text in ``uncut`` of which a document is what remains."""
     line_hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(line))
     remnants = (
         docs.select("doc", "doc.id", line_hashes.alias("lines"))
@@ -139,7 +145,6 @@ def _former_texts(docs: DataFrame, uncut: DataFrame) -> DataFrame:
     )
     return stored(
         lookup(uncut, remnants.hint("merge"), ["id"], hot_in=uncut)
-        .where(F.xxhash64("text") != F.col("doc.version"))
         .where(F.array_size(F.array_except("lines", line_hashes)) == 0)
         .select("doc", "text")
     )
