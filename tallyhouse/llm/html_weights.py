@@ -13,6 +13,7 @@ from tallyhouse.llm.html_lines import PAGE_TAGS, Element, Line
 # Lines that weigh no more than this are suspect: only their own density can select them.
 SUSPECT = 0.1
 _WEIGHTS = dict.fromkeys(Hint, SUSPECT) | {Hint.NONE: 1.0, Hint.VAGUE: 0.8}
+_NEUTRAL_TAGS = ("article", "div", "section")
 _SENTENCE_CHARS = 80
 # Lines that announce readers' comments, in English, German, French and Spanish.
 _DISCUSSION = re.compile(
@@ -43,7 +44,8 @@ def _wrappers(lines: list[Line], elements: list[Element], ratios: np.ndarray) ->
     """The elements whose hint is void, as they hold ``<main>`` or the weightiest text of the page.
 
     Text under a hint of place counts half, unless a titled story with as many paragraphs stands
-    apart from it. Text under a surer hint counts only if it has the page's title.
+    apart from it. Text under a surer hint counts so if it has the page's title, and otherwise
+    only a little, on a page that marks no other text as its story.
     """
     mass, paragraphs, stories = Counter({None: 0}), Counter(), Counter()
     titled, title = set(), None
@@ -58,12 +60,17 @@ def _wrappers(lines: list[Line], elements: list[Element], ratios: np.ndarray) ->
                 stories[title.box] += label is None
                 titled.add(label if label is title.label else None)
     story, story_paragraphs = max(stories.items(), key=itemgetter(1), default=(elements[0], 0))
+    marked = (it.tag in ("article", "main") and not it.label for it in elements)
+    has_story = story_paragraphs or any(marked)
 
     def claim(label: Element | None) -> float:
         if label is None:
             return mass[None]
         is_rival = story.holds(label) or paragraphs[label] > story_paragraphs
-        return mass[label] / 2 if label in titled or (label.hint == Hint.PLACE and is_rival) else 0
+        if label in titled or (label.hint == Hint.PLACE and is_rival):
+            return mass[label] / 2
+        is_misnamed = not has_story and label.tag in _NEUTRAL_TAGS and paragraphs[label] > 1
+        return mass[label] * SUSPECT if is_misnamed else 0
 
     wrappers = {max(mass, key=claim)}
     for element in reversed(elements):

@@ -24,6 +24,8 @@ from tallyhouse.llm.html_weights import SUSPECT, line_weights
 
 # No line is denser than a full paragraph, so that a very long one is not a cluster of its own.
 _FULL_RATIO = 500
+# At this width a lone line keeps over half its ratio, so a full paragraph is always dense.
+_SIGMA = 0.75
 _PROSE = HEADINGS | {"blockquote", "p", "pre"}
 _STORY_TAGS = ("article", "main", "section")
 _MENU_LINKS = 3
@@ -31,7 +33,7 @@ _BYLINE_LINES = 3
 
 
 def extract_main_text(
-    pages: DataFrame, *, sigma: float = 1.0, html_col: str = "html", text_col: str = "text"
+    pages: DataFrame, *, sigma: float = _SIGMA, html_col: str = "html", text_col: str = "text"
 ) -> DataFrame:
     """Add each page's article as ``text_col``: its blocks in order, with a blank line between.
 
@@ -47,7 +49,7 @@ def extract_main_text(
     return pages.withColumn(text_col, map_texts(extract, "STRING", F.col(html_col)))
 
 
-def main_text(html: str, sigma: float = 1.0) -> str:
+def main_text(html: str, sigma: float = _SIGMA) -> str:
     """The article of one page."""
     lines, elements = parse_lines(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     ratios = tag_ratios(lines)

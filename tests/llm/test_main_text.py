@@ -112,6 +112,17 @@ def test_a_story_is_not_lost_to_a_teaser_or_a_word_about_comments(layout):
     assert "\n\n".join(BLOCKS[1:]) in main_text(layout.format(**PARTS))
 
 
+def test_a_full_paragraph_set_apart_from_a_long_story_stays():
+    page = "<div>{title}" + "<p>{other}" * 40 + "</div>{links}<div><p>{other}</div>{links}"
+    assert main_text(page.format(**PARTS)).split("\n\n") == [BLOCKS[0], *[PARTS["other"]] * 41]
+
+
+@pytest.mark.parametrize("name", ["comment", "advertising-history", "newsletter", "page-header"])
+def test_no_class_name_hides_the_only_story(name):
+    page = "{links}<div class={name}><h2>A title</h2>{start}{rest}</div><footer>{little}</footer>"
+    assert main_text(page.format(name=name, **PARTS)).split("\n\n") == BLOCKS
+
+
 @pytest.mark.parametrize("story", ["<div>{}</div>", "<main>{}</main>", "<article>{}</article>"])
 def test_a_very_short_story_outweighs_its_longer_surroundings(story):
     short = story.format("<h1>Hello</h1><div>That is all.</div>")
