@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,8 @@ def compact(table: Table, cluster_by: Sequence[str] = (), file_bytes: int = _FIL
     """Rewrite the folders of small files as files of about ``file_bytes``, in one commit.
 
     Partitions stay apart and rows keep their load number, so no later job can tell the difference.
-    Rows are sorted by ``cluster_by``, so that filters on it skip most of the new files.
+    Rows are sorted by ``cluster_by``, so that filters on it skip most of the new files. Without
+    it, the files outside partitions are only strung together, which needs no shuffle or sort.
     """
     partitions = (
         data_files(table)
@@ -28,21 +29,22 @@ def compact(table: Table, cluster_by: Sequence[str] = (), file_bytes: int = _FIL
         .groupBy("folder")
         .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
         .where(f"bytes < files * {file_bytes // 4}")
-        .groupBy(_label_of("folder"))
-        .agg(F.collect_list("folder"), F.sum("bytes"), F.sum("files").alias("files"))
+        .groupBy(_label_of("folder").alias("label"))
+        .agg(
+            F.collect_list("folder").alias("folders"),
+            F.sum("bytes").alias("bytes"),
+            F.sum("files").alias("files"),
+        )
         .where("files > 1")
         .collect()
     )
     if not partitions:
         return
-    small = {folder for _, folders, _, _ in partitions for folder in folders}
-    tasks = sum(size for _, _, size, _ in partitions) // file_bytes + 1
-    label = _label_of(table.folder_of("_metadata.file_path"))
-    rows = table.numbered(small).withColumn(PARTITION, label)
-    # The hash parts the rows of a hot key.
-    order = [PARTITION, *cluster_by, F.xxhash64(*map(quoted, table.schema.names))]
-    merged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order[:-1])
-    table.append(merged, instead_of=small)
+    loose = [part for part in partitions if part.label == _UNSORTED and not cluster_by]
+    merged = [table.numbered(part.folders).coalesce(part.bytes // file_bytes + 1) for part in loose]
+    if ordered := [part for part in partitions if part not in loose]:
+        merged.append(_in_order(table, ordered, cluster_by, file_bytes))
+    table.append(*merged, instead_of={folder for part in partitions for folder in part.folders})
 
 
 def data_files(table: Table) -> DataFrame:
@@ -62,6 +64,18 @@ def data_files(table: Table) -> DataFrame:
     )
 
 
+def _in_order(
+    table: Table, partitions: Sequence[Row], cluster_by: Sequence[str], file_bytes: int
+) -> DataFrame:
+    small = {folder for part in partitions for folder in part.folders}
+    tasks = sum(part.bytes for part in partitions) // file_bytes + 1
+    label = _label_of(table.folder_of("_metadata.file_path"))
+    rows = table.numbered(small).withColumn(PARTITION, label)
+    # The hash parts the rows of a hot key.
+    order = [PARTITION, *cluster_by, F.xxhash64(*map(quoted, table.schema.names))]
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order[:-1])
+
+
 def _label_of(folder: Column | str) -> Column:
     label = F.regexp_extract(folder, f"^rows-[^/]+/{PARTITION}=(.+)", 1)
     return F.coalesce(F.nullif(label, F.lit("")), F.lit(_UNSORTED))

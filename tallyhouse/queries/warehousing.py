@@ -5,7 +5,7 @@ A failed check is logged as an error here rather than raised, so that the rows c
 
 from contextlib import suppress
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.extraction.reports import DEFAULT_OPTIONS, ExtractOptions, extract_files
 from tallyhouse.operators import loading, merging, star
+from tallyhouse.operators.counting import row_counts
 from tallyhouse.operators.partitioning import spread
 from tallyhouse.operators.silver import clean_rows
 from tallyhouse.plans import elt, incremental, publishing, upkeep, withdrawal
 from tallyhouse.queries.trial import read_mart, trial_warehouse
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.parquet import Written
 from tallyhouse.storage.scratch import materialize
@@ -240,7 +242,8 @@ def warehouse_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
         elt.rebuild_silver(warehouse)
         elt.rebuild_star(warehouse)
         files = upkeep.run_upkeep(warehouse)
-        sizes = reduce(DataFrame.union, (_table_size(warehouse, name) for name in LAYERS))
+        counts = side_by_side(spark, *(partial(_table_size, warehouse, name) for name in LAYERS))
+        sizes = reduce(DataFrame.union, counts)
         measured = sizes.join(files, "table_name").selectExpr(
             f"{run_no} AS run_no",
             "regexp_replace(table_name, 'gold/|/sellers', '') AS table_name",
@@ -253,16 +256,7 @@ def warehouse_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_size(warehouse: Warehouse, name: str) -> DataFrame:
-    rows = warehouse.table(name).read()
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .select(
-            F.lit(name).alias("table_name"),
-            F.expr("coalesce(sum(count), 0) AS row_count"),
-            F.expr("count(*) AS distinct_rows"),
-        )
-    )
+    return row_counts(warehouse.table(name).read()).select(F.lit(name).alias("table_name"), "*")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,3 +52,11 @@ def test_platform_shares_are_broadcast_when_the_facts_are_not(spark, data_root,
     settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
     _, result = plans_of(analytics.regional_split, spark, data_root)
     assert "platform_id" not in shuffle_keys(result)
+
+
+def test_upkeep_shuffles_whole_tables_only_to_cluster_them(spark, data_root):
+    plans = plans_of(warehousing.warehouse_upkeep, spark, data_root)
+    ordered = [plan for plan in plans if "Sort [table_partition" in plan]
+    assert ordered and not re.search("silver/sellers|gold/fct_sales", "".join(ordered))
+    counting = [plan for plan in plans if "AS run_no" in plan]
+    assert counting and not {"game_title", "sale_id"} & set(shuffle_keys("".join(counting)))

@@ -13,6 +13,7 @@ from tallyhouse.operators.loading import loaded_after
 from tallyhouse.storage.files import FileSystem
 from tallyhouse.storage.scratch import scratch_folder, scratch_scope
 from tallyhouse.storage.table import PARTITION, Table
+from tests.comparison import written_plans
 
 
 def ids(rows) -> list[int]:
@@ -89,6 +90,16 @@ def test_compaction_merges_within_partitions_and_never_adds_files(spark, table):
     assert table.read().columns == ["id"] and ids(table.read()) == [0, 1, 2, 10, 11, 12]
 
 
+def test_files_that_need_no_order_are_merged_without_a_shuffle_or_sort(spark, table):
+    table.append(spark.range(6, numPartitions=3))
+    table.append(spark.range(6, 8, numPartitions=2).selectExpr("id", f"'a' AS {PARTITION}"))
+    with written_plans() as plans:
+        compact(table)
+    assert "Exchange" not in plans[0] and "Sort" not in plans[0]
+    assert [ids(table.numbered([name])) for name in table.folders] == [[*range(6)], [6, 7]]
+    assert len(table.read().inputFiles()) == 2 and table.version == 3
+
+
 def test_a_folder_adopted_from_another_table_is_not_superseded(spark, table, warehouse):
     warehouse.bronze.append(spark.range(3))
     table.adopt(f"{warehouse.bronze.path}/{warehouse.bronze.folders[0]}", spark.range(0).schema)
