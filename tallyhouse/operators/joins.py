@@ -12,6 +12,7 @@ Spark chooses how to join, unless the caller puts a hint on the right side.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,19 +56,33 @@ def narrowed_to(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) ->
     are counted to be few enough, their hashes are broadcast and the stored table is filtered where
     it is read instead of being shuffled. Otherwise it is returned whole.
     """
+    return split_by(stored, delivery, keys)[0]
+
+
+def split_by(
+    stored: DataFrame, delivery: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`narrowed_to` keeps, and the others, which surely match nothing."""
     if is_small(stored):
-        return stored
+        return stored, stored.limit(0)
     leading = F.col(quoted(keys[0]))
     typed = delivery.select(leading.try_cast(stored.schema[keys[0]].dataType))
     values = [value for (value,) in typed.distinct().take(_MOST_PUSHED_VALUES + 1)]
     if len(values) <= _MOST_PUSHED_VALUES:
         is_named = leading.isin([value for value in values if value is not None])
-        return stored.where(is_named | leading.isNull() if None in values else is_named)
+        may_match = is_named | leading.isNull() if None in values else is_named
+        return stored.where(may_match), stored.where(~F.coalesce(may_match, F.lit(False)))
     key_hash = _hash_of(keys, typed_as=stored)
     hashes = delivery.select(key_hash.alias("_hash")).distinct()
     if hashes.count() > MAX_BROADCAST_HASHES:
-        return stored
-    return stored.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
+        return stored, stored.limit(0)
+    against_hashes = partial(stored.join, F.broadcast(hashes), key_hash == F.col("_hash"))
+    return against_hashes("left_semi"), against_hashes("left_anti")
+
+
+def has_hot_key(scan: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key of a plain scan has too many rows to send them all to one task."""
+    return not is_small(scan) and bool(_hot_hashes(scan, keys))
 
 
 def quoted(name: str) -> str:

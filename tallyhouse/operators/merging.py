@@ -7,14 +7,22 @@ adopted archive is split up by its first correction, and later ones touch only t
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import report_date
-from tallyhouse.operators.joins import matching, missing_from, narrowed_to, quoted
+from tallyhouse.operators.joins import (
+    has_hot_key,
+    matching,
+    missing_from,
+    narrowed_to,
+    quoted,
+    split_by,
+)
 from tallyhouse.operators.loading import rows_of_arrivals
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.parquet import Written
+from tallyhouse.storage.scratch import write_scratch
 from tallyhouse.storage.table import LOAD_NO, PARTITION, Table
 
 CORRECTION_KEY = ("source", "as_of", "game_title", "platform")
@@ -46,12 +54,12 @@ def revise(
     The first column of ``outgoing`` is ``source``. The names are logged ahead of the commit, since
     a report that is derived again without need does no harm.
     """
-    if not (touched := _folders_with(table, outgoing)):
+    if not table.folders or not (reports := _reports_with(table, outgoing)).row_count:
         table.append(incoming, progress=progress)
         return
+    touched = set(reports.metrics["folders"])
     stored, version = table.numbered(touched), table.version + 1
-    reports = matching(stored[outgoing.columns].distinct(), outgoing, outgoing.columns)
-    names = reports.selectExpr("source", f"{version}L AS version").distinct()
+    names = reports.read().selectExpr("source", f"{version}L AS version").distinct()
     by_quarter = (
         _without(stored, outgoing)
         .withColumn(PARTITION, _report_quarter())
@@ -103,7 +111,7 @@ def current_rows(table: Table, keys: Sequence[str], of: DataFrame | None = None)
 
 def apply_corrections(table: Table, batches: DataFrame) -> None:
     """Merge batches into a raw table, so that the latest figures for a title and platform hold."""
-    corrected = table.stage(_latest_deliveries(batches, CORRECTION_KEY).distinct())
+    corrected = table.stage(_latest_corrections(batches))
     revise(table, corrected.read().select(*CORRECTION_KEY), corrected)
 
 
@@ -126,19 +134,56 @@ def _latest_deliveries(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows_of_arrivals(batches, last)
 
 
+def _latest_corrections(batches: DataFrame) -> DataFrame:
+    """The distinct rows of each key's last batch.
+
+    A window finds them in one shuffle, but cannot part the rows of a hot key as a salted join does.
+    """
+    if has_hot_key(batches, CORRECTION_KEY):
+        return _latest_deliveries(batches, CORRECTION_KEY).distinct()
+    return (
+        batches.withColumn("_last", F.max("extracted_at").over(Window.partitionBy(*CORRECTION_KEY)))
+        .where("extracted_at <=> _last")
+        .drop("_last")
+        .distinct()
+        .withColumnRenamed("extracted_at", "ingested_at")
+    )
+
+
 def _report_quarter() -> Column:
     return F.coalesce(F.date_format(report_date("source"), "yyyy-QQQ"), F.lit("undated"))
 
 
 def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return missing_from(stored, keys, keys.columns, hot_in=stored)
+    """The rows under other keys. Those that the first column rules out go around the join."""
+    suspects, others = split_by(stored, keys, keys.columns[:1])
+    return missing_from(suspects, keys, keys.columns, hot_in=stored).union(others)
 
 
 def _folders_with(table: Table, keys: DataFrame) -> set[str]:
     """Which of the partitions in a table's manifest hold one of these keys."""
     if not table.folders:
         return set()
+    return {name for (name,) in _whereabouts(table, keys)[["_folder"]].distinct().collect()}
+
+
+def _reports_with(table: Table, keys: DataFrame) -> Written:
+    """The stored reports that hold one of these keys, with their ``folders`` as a metric."""
+    found = _whereabouts(table, keys).select("source", "_folder").distinct()
+    return write_scratch(found, F.collect_set("_folder").alias("folders"))
+
+
+def _whereabouts(table: Table, keys: DataFrame) -> DataFrame:
+    """Those of these keys that are stored, once for each ``_folder`` that holds them.
+
+    Grouping both sides together shuffles each once; reducing and then joining them would twice.
+    """
     folder = table.folder_of("_metadata.file_path").alias("_folder")
-    located = table.read().select(*keys.columns, folder)
-    found = matching(narrowed_to(located, keys, keys.columns).distinct(), keys, keys.columns)
-    return {name for (name,) in found[["_folder"]].distinct().collect()}
+    located = narrowed_to(table.read().select(*keys.columns, folder), keys, keys.columns[:1])
+    return (
+        located.unionByName(keys, allowMissingColumns=True)
+        .groupBy(*keys.columns)
+        .agg(F.expr("collect_set(_folder) AS _folders"), F.expr("any(_folder IS NULL) AS _wanted"))
+        .where("_wanted")
+        .select(*keys.columns, F.explode("_folders").alias("_folder"))
+    )

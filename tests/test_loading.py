@@ -2,10 +2,12 @@
 
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.operators import joins
 from tallyhouse.operators.compaction import compact
 from tallyhouse.operators.loading import append_batches, append_unseen
 from tallyhouse.operators.merging import (
@@ -19,7 +21,7 @@ from tallyhouse.operators.merging import (
 from tallyhouse.storage.table import Table
 from tests.awkward_tables import awkward_tables
 from tests.builders import frame, raw_row, tuples, week
-from tests.comparison import plan_of
+from tests.comparison import plan_of, written_plans
 
 HEADER = "`Game.Title` STRING, `Units sold` INT, source STRING, as_of STRING"
 
@@ -140,6 +142,34 @@ def test_a_correction_rewrites_only_the_quarter_of_its_report(spark, warehouse,
     assert "Filter " not in plan_of(warehouse.bronze.read())
 
 
+@pytest.mark.parametrize("first", [None, "0.pdf"])
+@pytest.mark.parametrize("reports", [2, 250])
+def test_only_the_rows_of_corrected_reports_are_joined(spark, table, large_tables, reports, first):
+    sources = [None, *(f"{number}.pdf" for number in range(400))]
+    corrected = [first, *sources[2 : reports + 1]]
+    keys = [(title, source) for title in ("A", None) for source in sources]
+    stored = (raw_row(title, source=source, ingested_at=week(0)) for title, source in keys)
+    table.append(frame(spark, stored, schemas.BRONZE))
+    rows = (raw_row(None, source=source, extracted_at=week(1)) for source in corrected)
+    with patch("tallyhouse.operators.merging.missing_from", wraps=joins.missing_from) as join:
+        apply_corrections(table, batches_of(spark, *rows))
+
+    assert join.call_args.args[0].count() == 2 * reports
+    expected = [(title, name, week(title is None and name in corrected)) for title, name in keys]
+    assert tuples(table.read(), "game_title", "source", "ingested_at") == sorted(expected, key=repr)
+    assert tuples(revised_after(table, 1)) == sorted(zip(corrected), key=repr)
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_corrections_are_shuffled_once_unless_a_key_is_hot(spark, table, large_tables, is_hot):
+    figures = [("1", 0), ("2", 0), ("2", 1), ("2", 1), ("3", 1)]
+    rows = [raw_row(platform=None, global_text=text, extracted_at=week(n)) for text, n in figures]
+    with written_plans() as plans:
+        apply_corrections(table, batches_of(spark, *rows * (joins.MIN_HOT_ROWS if is_hot else 1)))
+    assert tuples(table.read(), "global_text", "ingested_at") == [("2", week(1)), ("3", week(1))]
+    assert "_salt" in plans[0] if is_hot else plans[0].count("Exchange") == 1
+
+
 def test_a_log_of_changes_never_grows_beyond_twice_its_keys(spark, table):
     for turn in range(5):
         log_changes(table, spark.range(turn % 2, 3).selectExpr("id", f"{turn} AS turn"), ["id"])
